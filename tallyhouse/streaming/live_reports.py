@@ -1,0 +1,130 @@
+"""Three of the standard reports, kept current from a stream."""
+
+from __future__ import annotations
+
+from abc import abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhouse import schemas
+from tallyhouse.changes.upserts import latest_changes
+from tallyhouse.cleaning.medians import Medians
+from tallyhouse.cleaning.orders import clean_orders, completed
+from tallyhouse.functions.amounts import total
+from tallyhouse.functions.status import COMPLETED, has_status
+from tallyhouse.reports import standard
+from tallyhouse.reports.totals import totals_by
+from tallyhouse.schemas import COUNT, MOMENT, NUMBER, TEXT, table
+from tallyhouse.sources.batch_tables import BatchTable, KeyedTable
+from tallyhouse.sources.scratch import cached
+from tallyhouse.streaming.job import StreamingJob
+
+# The month is null for a version of an order that brings no revenue.
+BOOKINGS = table(order_id=TEXT, changed_at=MOMENT, update_id=COUNT, order_year_month=TEXT, amount=NUMBER)
+LIVE_MONTHS = table(order_year_month=TEXT, num_orders=COUNT, total_revenue=NUMBER)
+
+
+class LiveMonthlyRevenue(StreamingJob):
+    """Monthly revenue that follows the order feed, taking revenue back when an order is refunded, corrected or moved.
+
+    A table of bookings says what each order counts for at present. A batch reverses the bookings of the orders for
+    which it has a newer version, books that version, and adds the difference to the previous report.
+    """
+
+    source_schema = schemas.ORDER_UPDATES
+
+    def __init__(self, spark: SparkSession, folder: str, medians: Medians):
+        super().__init__(spark, folder)
+        self.medians = medians
+        self.bookings = KeyedTable(spark, f"{folder}/bookings", BOOKINGS, "order_id")
+        self.report = BatchTable(spark, f"{folder}/report", LIVE_MONTHS)
+
+    def initialize(self, orders: DataFrame) -> None:
+        """Book the clean orders that precede the feed, unless that has been done."""
+        unversioned = {"changed_at": F.lit(None).cast(MOMENT), "update_id": F.lit(None).cast(COUNT)}
+        self.bookings.replace(0, completed(orders).withColumns(unversioned))
+        self.report.replace(0, _by_month(_entries(self.bookings.read(before=1), 1, "order_year_month")))
+
+    def transform(self, feed: DataFrame) -> DataFrame:
+        month = F.when(has_status(COMPLETED), F.col("order_year_month"))
+        return clean_orders(feed, self.medians).withColumn("order_year_month", month).select(*BOOKINGS.names)
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        version = ["order_id", "changed_at", "update_id", "order_year_month"]
+        reversals = _entries(self.bookings.read(before=number, keys=batch.dropna(subset="order_id")), -1, *version)
+        entries = reversals.unionByName(_entries(latest_changes(batch), 1, *version))
+
+        # An order has one new entry and at most one reversal per month. A redelivered update ties with its own
+        # reversal and loses to it.
+        is_reversal = F.col("num_orders") < 0
+        newest = F.max(F.struct("changed_at", "update_id", is_reversal.alias("is_booked")))
+        outdated = entries.withColumn("newest", newest.over(Window.partitionBy("order_id"))).where("NOT newest.is_booked")
+        with cached(outdated) as changes:
+            self.bookings.upsert(number, changes.where(~is_reversal).withColumnRenamed("total_revenue", "amount"))
+            previous = self.report.read(before=number)
+            self.report.replace(number, _by_month(previous.unionByName(changes.select(*previous.columns))))
+
+    def read(self) -> DataFrame:
+        return self.report.read()
+
+
+def _entries(bookings: DataFrame, sign: int, *keys: str) -> DataFrame:
+    figures = [(sign * F.count("*")).alias("num_orders"), (sign * total("amount")).alias("total_revenue")]
+    return bookings.groupBy(*keys).agg(*figures)
+
+
+def _by_month(entries: DataFrame) -> DataFrame:
+    months = entries.dropna(subset="order_year_month").groupBy("order_year_month")
+    sums = months.agg(F.sum("num_orders").alias("num_orders"), F.sum("total_revenue").alias("total_revenue"))
+    return sums.where(F.col("num_orders") > 0)
+
+
+class LiveCustomerReport(StreamingJob):
+    """A report over raw orders as they stream in, against fixed customers, catalogue and medians.
+
+    The state is one row of totals per buyer, so earlier orders are never read again. The report is drawn from all of
+    these rows, since a refund or a later cutoff can change it for customers who have no order in the batch.
+    """
+
+    source_schema = schemas.RAW_ORDERS
+    output_mode = "complete"
+    report_name: str
+
+    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, products: DataFrame, medians: Medians):
+        super().__init__(spark, folder)
+        self.customers = customers
+        self.products = products
+        self.medians = medians
+        self.report = BatchTable(spark, f"{folder}/report", schemas.REPORTS[self.report_name])
+
+    @abstractmethod
+    def draw(self, by_customer: DataFrame) -> DataFrame:
+        """The report for the given totals."""
+
+    def transform(self, feed: DataFrame) -> DataFrame:
+        return totals_by("customer_id", clean_orders(feed, self.medians), self.products)
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        self.report.replace(number, self.draw(batch))
+
+    def read(self) -> DataFrame:
+        return self.report.read()
+
+
+class LiveRegionalAnalysis(LiveCustomerReport):
+    """The regional report, with an exact count of buyers."""
+
+    report_name = "regional_analysis"
+
+    def draw(self, by_customer: DataFrame) -> DataFrame:
+        return standard.regional_analysis(by_customer, self.customers)
+
+
+class LiveTopCustomers(LiveCustomerReport):
+    """The top customers, with a churn cutoff that follows the latest order date seen."""
+
+    report_name = "top_customers"
+
+    def draw(self, by_customer: DataFrame) -> DataFrame:
+        return standard.top_customers(by_customer, self.customers)
