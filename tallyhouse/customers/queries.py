@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cleaning.orders import completed
-from tallyhouse.customers import churn, cohorts, identity, value
+from tallyhouse.customers import churn, cohorts, identity, matching, value
 from tallyhouse.dataset import SalesData
 from tallyhouse.reports import standard
 from tallyhouse.reports.totals import customer_totals, totals_by
@@ -82,3 +82,8 @@ def merged_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and churn of the people who hold several ids, some of whom only look churned under one of them."""
     data = SalesData(spark, data_dir)
     return identity.merged_spend(identity.linked_ids(data.raw_customers), data.orders)
+
+
+def fuzzy_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that probably belong to one person despite garbled names and emails, with the evidence for each."""
+    return matching.match_customers(SalesData(spark, data_dir).raw_customers)

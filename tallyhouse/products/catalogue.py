@@ -22,6 +22,12 @@ def listed_names(products: DataFrame) -> DataFrame:
     return products.select(F.col("product_name").alias("product")).dropna().distinct()
 
 
+def main_categories(products: DataFrame) -> DataFrame:
+    """Each name in the catalogue once, as ``product``, with the ``category`` under which it is listed most often."""
+    named = products.dropna(subset="product_name").groupBy(F.col("product_name").alias("product"))
+    return named.agg(F.mode("category", deterministic=True).alias("category"))
+
+
 def unlisted_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each product text in the orders that is no name in ``products``, with its number of orders."""
     ordered = orders.dropna(subset="product").groupBy("product").agg(F.count("*").alias("num_orders"))

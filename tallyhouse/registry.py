@@ -20,6 +20,7 @@ PACKAGES = (
     "customers",
     "products",
     "estimates",
+    "models",
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
