@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.changes.upserts import newest_first
 from tallyhouse.cleaning.medians import Medians
 from tallyhouse.cleaning.orders import clean_orders, completed
-from tallyhouse.functions.amounts import total
+from tallyhouse.functions.amounts import magnitude, total
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.ordering import first_per_group
 from tallyhouse.operators.reshape import union_all
@@ -30,16 +30,15 @@ def restate_revenue(orders: DataFrame, updates: DataFrame, medians: Medians) ->
     sign = F.when(F.col("step") == 0, 1).otherwise(-1)
     steps = (
         union_all([first_changes.attach(completed(orders)), completed(versions)])
-        .groupBy(month, "known_from", "known_until")
+        .groupBy(month, magnitude("amount"), "known_from", "known_until")
         .agg(F.count("*").alias("orders"), total("amount").alias("revenue"))
         .withColumn("known_from", F.coalesce("known_from", days.agg(F.min(day)).scalar()))
-        .select(month, "orders", "revenue", F.posexplode(F.array("known_from", "known_until")).alias("step", "as_of_date"))
-        .dropna()
-        .groupBy(month, day)
+        .select("*", F.posexplode(F.array("known_from", "known_until")).alias("step", "as_of_date"))
+        .groupBy(month, "magnitude", day)
         .agg(F.sum(sign * F.col("orders")).alias("orders"), F.sum(sign * F.col("revenue")).alias("revenue"))
     )
-    so_far = Window.partitionBy(month).orderBy(day)
-    balances = steps.select(
+    so_far = Window.partitionBy(month, "magnitude").orderBy(day)
+    balances = steps.dropna().select(
         day,
         F.date_sub(F.lead(day).over(so_far), 1).alias("stands_until"),
         month,
@@ -51,7 +50,8 @@ def restate_revenue(orders: DataFrame, updates: DataFrame, medians: Medians) ->
         .withColumn("stands_until", F.coalesce("stands_until", days.agg(F.max(day)).scalar()))
         .withColumn("as_of_date", F.explode(F.sequence(day, "stands_until")))
         .join(days, "as_of_date", "left_semi")
-        .drop("stands_until")
+        .groupBy(day, month)
+        .agg(F.sum("num_orders").alias("num_orders"), F.sum("total_revenue").alias("total_revenue"))
     )
 
 

@@ -25,7 +25,7 @@ def clean_orders(raw: DataFrame, medians: Medians | None = None) -> DataFrame:
 def typed_orders(raw: DataFrame) -> DataFrame:
     """The clean orders with ``amount`` as stated, or null: all of cleaning that needs no look at other rows."""
     return (
-        raw.transform(sentinels_to_null)
+        raw.transform(sentinels_to_null, ["order_id", "customer_id", "product"])
         .transform(drop_unidentified)
         .transform(coerce_types)
         .transform(normalize_statuses)
@@ -63,6 +63,16 @@ def completed(orders: DataFrame) -> DataFrame:
     return orders.where(has_status(COMPLETED))
 
 
+def dated(orders: DataFrame) -> DataFrame:
+    """The orders with a readable date.
+
+    Spark would push a plain filter below the date parser and so run that twice. Exploding one element or none has
+    the same effect and stays where it is.
+    """
+    once_if_dated = F.when(F.col("order_date").isNotNull(), F.array(F.lit(True)))
+    return orders.withColumn("is_dated", F.explode(once_if_dated)).drop("is_dated")
+
+
 def is_purchase() -> Column:
     """Whether an order is completed and both its buyer and its day are known."""
     return has_status(COMPLETED) & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
@@ -70,4 +80,4 @@ def is_purchase() -> Column:
 
 def purchases(orders: DataFrame) -> DataFrame:
     """The orders from which a customer's behaviour over time can be told."""
-    return orders.where(is_purchase())
+    return dated(completed(orders).dropna(subset="customer_id"))

@@ -84,6 +84,8 @@ def churn_history(orders: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     Instead of testing every customer at every month's end, only the months in which a customer's state changes are
     counted, and running sums give the rest.
     """
+    if days < 30:
+        raise ValueError("A monthly history needs a rule of at least 30 days.")
     month, latest_day = F.col("month"), F.col("latest_day")
     buyer = F.when(has_status(COMPLETED), F.col("customer_id")).alias("buyer")
     order_months = orders.groupBy(buyer, month_number(F.col("order_date")).alias("month"))
@@ -95,7 +97,11 @@ def churn_history(orders: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
         .select(F.explode(F.sequence("first_month", month_number(latest_day))).alias("month"), latest_day)
         .select(month, F.least(F.last_day(month_start(month)), latest_day).alias("as_of_date"))
     )
-    changes = _state_changes(order_months.dropna(), days)
+    # The last month ends early, on the latest order date; whoever is still active then does not lapse in it.
+    lapse_day = F.date_add("last_day", days + 1)
+    is_ahead = lapse_day > order_months.agg(F.max("last_day")).scalar()
+    lapses_in = month_number(lapse_day) + is_ahead.cast("int")
+    changes = _state_changes(order_months.dropna().withColumn("lapses_in", lapses_in))
 
     def so_far(change: Column) -> Column:
         return F.sum(change).over(Window.orderBy(month))
@@ -115,10 +121,8 @@ def churn_history(orders: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     )
 
 
-def _state_changes(buyer_months: DataFrame, days: int) -> DataFrame:
+def _state_changes(buyer_months: DataFrame) -> DataFrame:
     """Per month, the buyers who are new, won back or lost at its end."""
-    if days < 30:
-        raise ValueError("A monthly history needs a rule of at least 30 days.")
     month, lapses_in = F.col("month"), F.col("lapses_in")
     in_order = Window.partitionBy("buyer").orderBy(month)
     lapsed_in, next_month = F.lag(lapses_in).over(in_order), F.lead(month).over(in_order)
@@ -128,8 +132,7 @@ def _state_changes(buyer_months: DataFrame, days: int) -> DataFrame:
         *(F.lit("lost"), F.when(next_month.isNull() | (next_month > lapses_in), lapses_in)),
     )
     return (
-        buyer_months.withColumn("lapses_in", month_number(F.date_add("last_day", days + 1)))
-        .select(changes.alias("changes"))
+        buyer_months.select(changes.alias("changes"))
         .select(F.explode("changes").alias("change", "month"))
         .groupBy(month)
         .agg(*[F.count_if(F.col("change") == change).alias(f"num_{change}") for change in ("new", "won_back", "lost")])

@@ -34,3 +34,12 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 def comparable(money: Column | str) -> Column:
     """A sum without its floating-point noise, so that rankings don't depend on the order of addition."""
     return F.round(money, MONEY_DECIMALS)
+
+
+def magnitude(amount: Column | str) -> Column:
+    """The power of a thousand that an amount is of; never null.
+
+    A sum from which amounts are later taken off is kept per magnitude. In a single sum, one absurd amount would
+    swallow the ordinary ones, and they would not come back when it is corrected.
+    """
+    return F.coalesce(F.floor(F.log10(F.abs(amount)) / 3), F.lit(0)).alias("magnitude")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # The layouts that the source systems write: 2024-01-15, 15/01/2024 and 01-15-2024, with or without leading zeros.
 LAYOUTS = {
-    "ymd": "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}",
-    "dmy": "[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}",
-    "mdy": "[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}",
+    "ymd": r"(?!0000)\d\d\d\d-\d\d?-\d\d?",
+    "dmy": r"\d\d?/\d\d?/(?!0000)\d\d\d\d",
+    "mdy": r"\d\d?-\d\d?-(?!0000)\d\d\d\d",
 }
 
 
@@ -33,7 +33,7 @@ def parse_date(text: Column) -> Column:
 
 def year_month(day: Column) -> Column:
     """The day's month as YYYY-MM."""
-    return F.date_format(day, "yyyy-MM")
+    return F.substring(day.cast("string"), 1, len("YYYY-MM"))
 
 
 def month_number(day: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import fold
+from tallyhouse.functions.text import fold, text_array
 
 COMPLETED, PENDING, CANCELLED, REFUNDED = "completed", "pending", "cancelled", "refunded"
 
@@ -22,9 +22,8 @@ SPELLINGS = {
 
 def parse_status(text: Column, spellings: Mapping[str, Sequence[str]] = SPELLINGS) -> Column:
     """The status that the text spells, ignoring case and padding, or null."""
-    meaning = F.create_map(
-        *[F.lit(item) for status, words in spellings.items() for word in words for item in (word, status)]
-    )
+    statuses = {word: status for status, words in spellings.items() for word in words}
+    meaning = F.map_from_arrays(text_array(tuple(statuses)), text_array(tuple(statuses.values())))
     # Few values are padded, so stripping is left to those that are not found as they are.
     return F.coalesce(F.try_element_at(meaning, F.lower(text)), F.try_element_at(meaning, fold(text)))
 

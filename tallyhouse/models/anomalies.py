@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning.orders import completed
+from tallyhouse.cleaning.orders import completed, dated
 from tallyhouse.functions.amounts import comparable, total
 from tallyhouse.functions.dates import month_number
 from tallyhouse.models.revenue_forecast import seasonal_indices
@@ -45,7 +45,7 @@ def explain_anomalies(
     day's surplus or shortfall that it accounts for, and a null ``member`` stands for the orders that have none.
     """
     cells = (
-        with_categories(completed(orders).dropna(subset="order_date"), products)
+        with_categories(dated(completed(orders)), products)
         .groupBy("customer_id", "order_date", "category")
         .agg(total(F.col("amount") * F.col("copies")).alias("revenue"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ordering import running_totals
 
 VALUE_LIMIT_SETTING = "spark.tallyhouse.quantileValueLimit"
-DEFAULT_VALUE_LIMIT = 4_000_000
+DEFAULT_VALUE_LIMIT = 1_000_000
 
 
 def exact_quantiles(
@@ -18,13 +18,13 @@ def exact_quantiles(
 ) -> DataFrame:
     """Each group's quantiles, interpolated linearly, in one column per entry of ``fractions``.
 
-    ``frequencies`` says how often (``frequency``) each ``value`` occurs in each group, holds no nulls and is known to
-    have at most ``max_rows`` rows. Spark's ``percentile`` keeps a group's distinct values in memory, so it is used
-    only if that bound is small. Beyond it the values are ranked across the cluster and the wanted ranks picked out.
+    ``frequencies`` says how often (``frequency``) each distinct ``value`` occurs in each group, holds no nulls and is
+    known to have at most ``max_rows`` rows. Spark's ``percentile`` keeps a group's distinct values in memory, so it is
+    used only if no group has many. Otherwise the values are ranked across the cluster and the wanted ranks picked out.
     """
     limit = int(frequencies.sparkSession.conf.get(VALUE_LIMIT_SETTING, str(DEFAULT_VALUE_LIMIT)))
-    method = _from_memory if max_rows <= limit else _from_ranks
-    return method(frequencies, keys, fractions)
+    groups_are_small = max_rows <= limit or frequencies.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+    return (_from_memory if groups_are_small else _from_ranks)(frequencies, keys, fractions)
 
 
 def _from_memory(frequencies: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:

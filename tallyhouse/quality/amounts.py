@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning.medians import Medians, amount_frequencies, fill_and_trace_amounts
 from tallyhouse.cleaning.orders import completed, typed_orders
 from tallyhouse.functions.amounts import total
+from tallyhouse.functions.text import is_missing
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.sources.scratch import stage
@@ -20,8 +21,8 @@ FENCE_TOLERANCE = 1e-6
 
 def amount_profile(raw_orders: DataFrame) -> DataFrame:
     """Per product: its orders, how many state an amount, how many state an unreadable one, and the exact median."""
-    orders = typed_orders(raw_orders.withColumn("amount_text", F.col("amount")))
-    frequencies = stage(amount_frequencies(orders, F.count("amount_text").alias("with_text")), "amount-frequencies")
+    orders = typed_orders(raw_orders.withColumn("has_text", ~is_missing(F.col("amount"))))
+    frequencies = stage(amount_frequencies(orders, F.count_if("has_text").alias("with_text")), "amount-frequencies")
     is_stated = F.col("value").isNotNull()
     medians = exact_quantiles(frequencies.where(is_stated), ["product"], {"median_amount": 0.5}, frequencies.count())
     counts = frequencies.groupBy("product").agg(

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.customers import clean_records
-from tallyhouse.functions.amounts import total
+from tallyhouse.functions.amounts import magnitude, total
 from tallyhouse.functions.emails import email_domain
 from tallyhouse.functions.status import COMPLETED, has_status
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.schemas import RAW_CUSTOMERS, RAW_ORDERS
+from tallyhouse.sources.scratch import stage
 
 
 def duplicate_customers(raw: DataFrame) -> DataFrame:
@@ -32,17 +34,32 @@ def duplicate_customers(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_orders(orders: DataFrame) -> DataFrame:
-    """Each order id with several clean rows, and the revenue beyond that of its largest completed row."""
-    versions = orders.dropna(subset="order_id").groupBy(*RAW_ORDERS.names).count()
-    is_sale = has_status(COMPLETED)
-    largest_sale = F.coalesce(F.max(F.when(is_sale, F.col("amount"))), F.lit(0))
-    audit = versions.groupBy("order_id").agg(
-        F.sum("count").alias("num_rows"),
-        F.count("*").alias("num_versions"),
-        total("count", is_sale).alias("num_completed"),
-        (total(F.col("amount") * F.col("count"), is_sale) - largest_sale).alias("excess_revenue"),
+    """Each order id with several clean rows, and the revenue beyond that of its largest completed row.
+
+    The repeated ids are found from the id column alone, and only their few rows are then compared in full.
+    """
+    ids = orders.dropna(subset="order_id").groupBy("order_id").count()
+    repeated = Lookup(stage(ids.where(F.col("count") > 1).select("order_id"), "repeated-ids"), "order_id")
+    is_sale, largest = has_status(COMPLETED), F.col("largest_sale")
+    subtotals = (
+        repeated.matching(orders)
+        .groupBy(*RAW_ORDERS.names)
+        .count()
+        .groupBy("order_id", magnitude("amount"))
+        .agg(
+            F.sum("count").alias("num_rows"),
+            F.count("*").alias("num_versions"),
+            total("count", is_sale).alias("num_completed"),
+            total(F.col("amount") * F.col("count"), is_sale).alias("revenue"),
+            F.max(F.when(is_sale, F.col("amount"))).alias("largest_sale"),
+        )
+    )
+    genuine = F.when(largest == F.max(largest).over(Window.partitionBy("order_id")), largest).otherwise(0)
+    return (
+        subtotals.withColumn("excess_revenue", F.col("revenue") - genuine)
+        .groupBy("order_id")
+        .agg(*[F.sum(name).alias(name) for name in ("num_rows", "num_versions", "num_completed", "excess_revenue")])
     )
-    return audit.where(F.col("num_rows") > 1)
 
 
 def email_domains(customers: DataFrame) -> DataFrame:

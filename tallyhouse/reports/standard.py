@@ -33,7 +33,7 @@ def build_reports(totals: SalesTotals, customers: DataFrame, products: DataFrame
 
 def monthly_revenue(by_month: DataFrame) -> DataFrame:
     """The revenue of each month that has a sale."""
-    with_sales = by_month.where(F.col("order_year_month").isNotNull() & (F.col("sales") > 0))
+    with_sales = by_month.dropna(subset="last_completed_date")
     return with_sales.select("order_year_month", F.col("revenue").alias("total_revenue"))
 
 

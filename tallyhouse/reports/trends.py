@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning.orders import completed
+from tallyhouse.cleaning.orders import completed, dated
 from tallyhouse.functions.amounts import total
 from tallyhouse.functions.dates import month_number, month_start, year_month
 from tallyhouse.reports.enrich import with_copies, with_customer_details
@@ -40,7 +40,7 @@ def daily_trend(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     """
     day = F.col("day")
     buyer_days = (
-        with_copies(completed(orders).dropna(subset="order_date"), products)
+        with_copies(dated(completed(orders)), products)
         .groupBy("customer_id", F.unix_date("order_date").alias("day"))
         .agg(F.sum("copies").alias("sales"), total(F.col("amount") * F.col("copies")).alias("revenue"))
     )

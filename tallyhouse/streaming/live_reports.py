@@ -11,7 +11,7 @@ from tallyhouse import schemas
 from tallyhouse.changes.upserts import latest_changes
 from tallyhouse.cleaning.medians import Medians
 from tallyhouse.cleaning.orders import clean_orders, completed
-from tallyhouse.functions.amounts import total
+from tallyhouse.functions.amounts import magnitude, total
 from tallyhouse.functions.status import COMPLETED, has_status
 from tallyhouse.reports import standard
 from tallyhouse.reports.totals import totals_by
@@ -22,6 +22,7 @@ from tallyhouse.streaming.job import StreamingJob
 
 # The month is null for a version of an order that brings no revenue.
 BOOKINGS = table(order_id=TEXT, changed_at=MOMENT, update_id=COUNT, order_year_month=TEXT, amount=NUMBER)
+SUBTOTALS = table(order_year_month=TEXT, magnitude=COUNT, num_orders=COUNT, total_revenue=NUMBER)
 LIVE_MONTHS = table(order_year_month=TEXT, num_orders=COUNT, total_revenue=NUMBER)
 
 
@@ -29,7 +30,7 @@ class LiveMonthlyRevenue(StreamingJob):
     """Monthly revenue that follows the order feed, taking revenue back when an order is refunded, corrected or moved.
 
     A table of bookings says what each order counts for at present. A batch reverses the bookings of the orders for
-    which it has a newer version, books that version, and adds the difference to the previous report.
+    which it has a newer version, books that version, and adds the difference to the monthly subtotals.
     """
 
     source_schema = schemas.ORDER_UPDATES
@@ -38,45 +39,49 @@ class LiveMonthlyRevenue(StreamingJob):
         super().__init__(spark, folder)
         self.medians = medians
         self.bookings = KeyedTable(spark, f"{folder}/bookings", BOOKINGS, "order_id")
+        self.subtotals = BatchTable(spark, f"{folder}/subtotals", SUBTOTALS)
         self.report = BatchTable(spark, f"{folder}/report", LIVE_MONTHS)
 
     def initialize(self, orders: DataFrame) -> None:
         """Book the clean orders that precede the feed, unless that has been done."""
         unversioned = {"changed_at": F.lit(None).cast(MOMENT), "update_id": F.lit(None).cast(COUNT)}
         self.bookings.replace(0, completed(orders).withColumns(unversioned))
-        self.report.replace(0, _by_month(_entries(self.bookings.read(before=1), 1, "order_year_month")))
+        self._post(0, _entries(self.bookings.read(before=1), 1))
 
     def transform(self, feed: DataFrame) -> DataFrame:
         month = F.when(has_status(COMPLETED), F.col("order_year_month"))
         return clean_orders(feed, self.medians).withColumn("order_year_month", month).select(*BOOKINGS.names)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        version = ["order_id", "changed_at", "update_id", "order_year_month"]
+        version = ["order_id", "changed_at", "update_id"]
         reversals = _entries(self.bookings.read(before=number, keys=batch.dropna(subset="order_id")), -1, *version)
         entries = reversals.unionByName(_entries(latest_changes(batch), 1, *version))
 
-        # An order has one new entry and at most one reversal per month. A redelivered update ties with its own
+        # An order has one new entry and at most one reversal per subtotal. A redelivered update ties with its own
         # reversal and loses to it.
         is_reversal = F.col("num_orders") < 0
         newest = F.max(F.struct("changed_at", "update_id", is_reversal.alias("is_booked")))
         outdated = entries.withColumn("newest", newest.over(Window.partitionBy("order_id"))).where("NOT newest.is_booked")
         with cached(outdated) as changes:
             self.bookings.upsert(number, changes.where(~is_reversal).withColumnRenamed("total_revenue", "amount"))
-            previous = self.report.read(before=number)
-            self.report.replace(number, _by_month(previous.unionByName(changes.select(*previous.columns))))
+            self._post(number, changes)
 
     def read(self) -> DataFrame:
         return self.report.read()
 
+    def _post(self, number: int, entries: DataFrame) -> None:
+        postings = self.subtotals.read(before=number).unionByName(entries.select(*SUBTOTALS.names).dropna())
+        self.subtotals.replace(number, _add_up(postings, "order_year_month", "magnitude"))
+        self.report.replace(number, _add_up(self.subtotals.read(), "order_year_month"))
+
 
 def _entries(bookings: DataFrame, sign: int, *keys: str) -> DataFrame:
     figures = [(sign * F.count("*")).alias("num_orders"), (sign * total("amount")).alias("total_revenue")]
-    return bookings.groupBy(*keys).agg(*figures)
+    return bookings.groupBy(*keys, "order_year_month", magnitude("amount")).agg(*figures)
 
 
-def _by_month(entries: DataFrame) -> DataFrame:
-    months = entries.dropna(subset="order_year_month").groupBy("order_year_month")
-    sums = months.agg(F.sum("num_orders").alias("num_orders"), F.sum("total_revenue").alias("total_revenue"))
+def _add_up(entries: DataFrame, *keys: str) -> DataFrame:
+    sums = entries.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in ("num_orders", "total_revenue")])
     return sums.where(F.col("num_orders") > 0)
 
 
