@@ -10,6 +10,7 @@ from tallyhouse.cleaning.medians import Medians, fill_amounts, learn_medians
 from tallyhouse.functions.amounts import parse_amount
 from tallyhouse.functions.dates import parse_date, year_month
 from tallyhouse.functions.status import COMPLETED, has_status, parse_status
+from tallyhouse.operators.costly import filter_in_place
 
 
 def clean_orders(raw: DataFrame, medians: Medians | None = None) -> DataFrame:
@@ -64,13 +65,8 @@ def completed(orders: DataFrame) -> DataFrame:
 
 
 def dated(orders: DataFrame) -> DataFrame:
-    """The orders with a readable date.
-
-    Spark would push a plain filter below the date parser and so run that twice. Exploding one element or none has
-    the same effect and stays where it is.
-    """
-    once_if_dated = F.when(F.col("order_date").isNotNull(), F.array(F.lit(True)))
-    return orders.withColumn("is_dated", F.explode(once_if_dated)).drop("is_dated")
+    """The orders with a readable date."""
+    return filter_in_place(orders, F.col("order_date").isNotNull())
 
 
 def is_purchase() -> Column:

@@ -1,8 +1,8 @@
 """Ids that probably belong to one person, although names are misspelt, reordered or transliterated and emails broken.
 
 No two records are ever compared. Each rule gives a record some keys, which similar records share, and the ids under a
-key are linked to the smallest of them. A rule may also name a witness: the key then links only if no two records under
-it contradict each other in that value, which keeps an incomplete record from bridging two different people.
+key are linked to the smallest of them. The rules for incomplete records name the missing value as a witness. Their keys
+link only if some record lacks it and no two contradict each other in it, so such a record never bridges two people.
 
 ``same_address``
     The emails agree apart from punctuation, and the names apart from one typo.
@@ -88,14 +88,14 @@ def _email_keys(records: DataFrame) -> DataFrame:
 def _rare_name_keys(records: DataFrame, max_chance_namesakes: float) -> DataFrame:
     """A name's chance of recurring is taken to be the product of the shares of ids that bear each of its words."""
     candidates = stage(_linking(_keyed(records, "rare_name", "sorted_name", "mailbox", "words")), "namesakes")
-    without_email = candidates.where(F.col("witness").isNull()).select("key", F.explode("words").alias("word")).distinct()
+    name_parts = candidates.select("key", F.explode("words").alias("word")).distinct()
 
     num_ids = max(records.select("customer_id").distinct().count(), 1)
     bearers = records.select("customer_id", F.explode("words").alias("word")).groupBy("word")
     shares = stage(bearers.agg((F.count_distinct("customer_id") / num_ids).alias("share")), "word-shares")
     rare = (
         Lookup(shares, "word")
-        .attach(without_email)
+        .attach(name_parts)
         .groupBy("key")
         .agg((F.product("share") * num_ids).alias("chance_namesakes"))
         .where(F.col("chance_namesakes") <= max_chance_namesakes)
@@ -115,7 +115,7 @@ def _keyed(records: DataFrame, rule: str, value: str, witness: str | None, *carr
 
 def _linking(keys: DataFrame, heed_witnesses: bool = True) -> DataFrame:
     """The rows whose key several ids share, with the smallest of those ids as ``first_id``."""
-    links = F.min("customer_id") != F.max("customer_id")
+    links = (F.min("customer_id") != F.max("customer_id")) & F.bool_or(F.col("witness").isNull())
     if heed_witnesses:
         links &= F.min("witness").eqNullSafe(F.max("witness"))
     blocks = keys.groupBy("key").agg(F.min("customer_id").alias("first_id"), links.alias("links"))

@@ -12,6 +12,7 @@ from tallyhouse.cleaning.customers import clean_customers
 from tallyhouse.cleaning.fields import sentinels_to_null
 from tallyhouse.cleaning.medians import Medians, fill_amounts, learn_medians
 from tallyhouse.cleaning.orders import typed_orders
+from tallyhouse.operators.costly import spread
 from tallyhouse.session import tune
 
 
@@ -50,7 +51,7 @@ class SalesData:
     @cached_property
     def order_files(self) -> DataFrame:
         """The CSV files that shops sent in, one per row."""
-        return self._read("order_files", schemas.ORDER_FILES)
+        return spread(self._read("order_files", schemas.ORDER_FILES))
 
     @cached_property
     def report_requests(self) -> DataFrame:

@@ -28,7 +28,8 @@ def split_records(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The record's fields as they are written, quotes included."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf",({_FIELD})"), 1)
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf",({_FIELD})"), 1)
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.cleaning.orders import drop_unidentified
+from tallyhouse.cleaning.orders import is_identified
 from tallyhouse.intake.order_files import LOADABLE, check_files, order_records
+from tallyhouse.operators.costly import filter_in_place
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.schemas import COUNT, RAW_ORDERS, TEXT, table
 from tallyhouse.sources.batch_tables import Batches
@@ -76,7 +77,8 @@ def _decide(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def _store_run(decided: DataFrame, folder: str) -> None:
     is_loaded = F.col("action") == "loaded"
-    orders = store_parquet(drop_unidentified(order_records(decided.where(is_loaded))), f"{folder}/orders", "overwrite")
+    identified = filter_in_place(order_records(decided.where(is_loaded)), is_identified())
+    orders = store_parquet(identified, f"{folder}/orders", "overwrite")
     ledger = (
         decided.join(orders.groupBy("file_id").agg(F.count("*").alias("rows_loaded")), "file_id", "left")
         .fillna({"rows_loaded": 0})

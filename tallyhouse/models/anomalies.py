@@ -71,7 +71,7 @@ def score_days(daily: DataFrame) -> DataFrame:
     """Add ``expected_revenue`` and a signed ``anomaly_score`` to daily revenue, and to the silent days in between."""
     date, revenue, expected = F.col("order_date"), F.col("total_revenue"), F.col("expected_revenue")
     days = stage(_with_silent_days(daily), "daily-revenue")
-    monthly = days.groupBy(month_number(date).alias("month")).agg(F.avg(revenue).alias("revenue"))
+    monthly = days.groupBy(month_number(date).alias("month")).agg(F.median(revenue).alias("revenue"))
     season = F.lit(seasonal_indices(monthly))[F.month(date) - 1]
 
     in_order = Window.orderBy(F.unix_date(date))

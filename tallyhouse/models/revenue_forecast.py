@@ -1,8 +1,14 @@
-"""Monthly revenue per category six months ahead: a local trend for each, times a season that all of them share."""
+"""Monthly revenue per category six months ahead.
+
+A forecast is the category's local trend, times the season of the whole business, times the category's own yearly wave.
+Twelve seasonal figures can be learned from all sales together; one category supports only the two of a wave.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.orders import completed
@@ -17,6 +23,8 @@ HELD_OUT_MONTHS = 3
 MONTHLY_DECAY = 0.85
 # Growth rarely keeps its pace, so only this share of the fitted slope is carried forward.
 TREND_DAMPING = 0.5
+# A category's wave is learned from two years on, and never takes its revenue below this share of the usual.
+WAVE_MONTHS, LOWEST_WAVE = 24, 0.25
 
 
 def forecast_revenue(
@@ -41,7 +49,11 @@ def forecast_revenue(
         .join(monthly, ["category", "month"], "left")
         .withColumns({"revenue": F.when(month <= last, F.coalesce("revenue", F.lit(0))), "ahead": month - origin})
     )
-    series = series.withColumn("season", F.lit(seasonal_indices(series.where(ahead <= 0)))[month % 12])
+    series = stage(series, "category-series")
+    shared_season = F.lit(seasonal_indices(series.where(ahead <= 0)))[month % 12]
+    own_wave = F.greatest(sum((F.col(name) * wave for name, wave in _waves().items()), F.lit(1)), F.lit(LOWEST_WAVE))
+    series = series.join(_wave_strengths(series.where(ahead <= 0)), "category")
+    series = series.withColumn("season", shared_season * own_wave)
     trend = F.col("level") + TREND_DAMPING * F.col("slope") * ahead
     return (
         series.where(ahead > 0)
@@ -76,6 +88,25 @@ def seasonal_indices(history: DataFrame) -> list[float]:
     return [indices[number] for number in range(12)] if len(indices) == 12 else [1.0] * 12
 
 
+def _waves() -> dict[str, Column]:
+    angle = F.col("month") * (2 * math.pi / 12)
+    return {"winter_wave": F.cos(angle), "spring_wave": F.sin(angle)}
+
+
+def _wave_strengths(history: DataFrame) -> DataFrame:
+    """How strongly each category's share of revenue follows the waves, less what noise alone would show."""
+    share, months = F.col("share"), F.count("share")
+    explained = sum(F.regr_r2(share, wave) for wave in _waves().values())
+    trust = F.when(months >= WAVE_MONTHS, F.greatest(1 - F.try_divide(F.lit(2), months * explained), F.lit(0)))
+    strengths = [
+        F.coalesce(trust * F.try_divide(F.regr_slope(share, wave), F.avg(share)), F.lit(0)).alias(name)
+        for name, wave in _waves().items()
+    ]
+    totals = history.groupBy("month").agg(F.sum("revenue").alias("all_revenue"))
+    shares = history.join(totals, "month").withColumn("share", F.try_divide("revenue", "all_revenue"))
+    return shares.groupBy("category").agg(*strengths)
+
+
 def _trends(history: DataFrame) -> DataFrame:
     """Per category, the weighted least-squares fit of ``revenue = season * (level + slope * ahead)``."""
     time, value = F.col("ahead"), F.try_divide("revenue", "season")

@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
 
-# A task holds one square tile of counts with this side: 32 MB.
+# A task holds one Arrow batch of groups and one square tile of counts with this side, which takes 32 MB.
 TILE_SIDE = 2048
-# Groups are multiplied this many at a time, which keeps the 32-bit floats of the product exact.
-_GROUPS_PER_PRODUCT = 4096
 
 
 def shared_groups(memberships: DataFrame, num_items: int, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -27,19 +25,20 @@ def shared_groups(memberships: DataFrame, num_items: int, tile_side: int = TILE_
     side = max(1, min(tile_side, num_items))
 
     def incidence(offsets: pa.ListArray) -> np.ndarray:
-        matrix = np.zeros((len(offsets), side), dtype=np.float32)
-        matrix[np.repeat(np.arange(len(offsets)), offsets.value_lengths()), offsets.flatten()] = 1
+        matrix = np.zeros((len(offsets), side), dtype=bool)
+        matrix[np.repeat(np.arange(len(offsets)), offsets.value_lengths()), offsets.flatten()] = True
         return matrix
 
     def count_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_item, first_other = key[0].as_py() * side, key[1].as_py() * side
         counts = np.zeros((side, side), dtype=np.int64)
         for batch in batches:
-            for start in range(0, batch.num_rows, _GROUPS_PER_PRODUCT):
-                groups = batch.slice(start, _GROUPS_PER_PRODUCT)
-                counts += (incidence(groups["offsets"]).T @ incidence(groups["other_offsets"])).astype(np.int64)
+            holders, holdings = incidence(batch["offsets"]).T.copy(), incidence(batch["other_offsets"])
+            for item in range(side):
+                counts[item] += holdings[holders[item]].sum(axis=0)
         items, others = np.nonzero(np.triu(counts, first_item - first_other + 1))
-        yield pa.record_batch({"item": first_item + items, "other": first_other + others, "shared": counts[items, others]})
+        shared = counts[items, others]
+        yield pa.record_batch({"item": first_item + items, "other": first_other + others, "shared": shared})
 
     strips = memberships.groupBy("group", F.floor(F.col("item") / side).alias("tile")).agg(
         F.collect_list((F.col("item") % side).cast("int")).alias("offsets")

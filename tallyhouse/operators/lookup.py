@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from tallyhouse.session import shuffle_partitions
 
@@ -69,6 +69,16 @@ class Lookup:
         return joined.drop(_KEY, _LANE, _TABLE_LANE)
 
 
+def unknown_keys(summary: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of an aggregate whose keys, which are the columns of ``known``, are not in that table.
+
+    Spark may move an anti-join below the aggregation, where it would shuffle every fact by a skewed key. It leaves an
+    outer join where it is.
+    """
+    marked = summary.join(known.distinct().withColumn("_known", F.lit(True)), known.columns, "left")
+    return marked.where(F.col("_known").isNull()).select(*summary.columns)
+
+
 def _lane_counts(facts: DataFrame, on: str) -> list[Column]:
     """The number of tasks that share a row's key, as an expression over the facts and one over the table."""
     if facts.isStreaming:
@@ -81,8 +91,10 @@ def _lane_counts(facts: DataFrame, on: str) -> list[Column]:
 def _row_bytes(rows: DataFrame) -> Column:
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("long")
     for field in rows.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"Cannot measure the nested lookup column {field.name}.")
         if isinstance(field.dataType, (StringType, BinaryType)):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            size += F.coalesce(F.array_size(field.name), F.lit(0)) * _BYTES_PER_FIELD
+        elif not isinstance(field.dataType, AtomicType):
+            raise TypeError(f"Cannot measure the nested lookup column {field.name}.")
     return size

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,26 +41,13 @@ class FullRefresh:
 
     def run(self, rebuild: bool = False) -> dict[str, bool]:
         """Bring all six tables up to date, from scratch if ``rebuild`` is set. Tells which stages had to run."""
-        return {"cleaning": self.clean(rebuild), "reporting": self.report(rebuild)}
+        return {"cleaning": self.clean(rebuild), "reporting": self._report(rebuild)}
 
     def clean(self, rebuild: bool = False) -> bool:
-        """Run the cleaning stage unless it is up to date. Tells whether it ran."""
+        """Run only the cleaning stage, unless it is up to date. Tells whether it ran."""
+        job = partial(run_cleaning, self.spark, self.raw_dir, self.clean_dir)
         inputs = [f"{self.raw_dir}/{name}" for name in (layout.RAW_CUSTOMERS, layout.RAW_ORDERS)]
-        return self._run_stage(
-            "cleaning",
-            lambda: run_cleaning(self.spark, self.raw_dir, self.clean_dir),
-            [*inputs, *self._clean_tables],
-            rebuild,
-        )
-
-    def report(self, rebuild: bool = False) -> bool:
-        """Run the reporting stage unless it is up to date. Tells whether it ran."""
-        return self._run_stage(
-            "reporting",
-            lambda: run_reporting(self.spark, self.clean_dir, self.raw_dir, self.reports.folder),
-            [*self._clean_tables, f"{self.raw_dir}/{layout.RAW_PRODUCTS}", *map(self.reports.path, REPORTS)],
-            rebuild,
-        )
+        return self._run_stage("cleaning", job, inputs, self._clean_tables, rebuild)
 
     def inventory(self) -> DataFrame:
         """The rows, columns and money total of each of the six stored tables, as a check on a run."""
@@ -67,14 +55,22 @@ class FullRefresh:
         tables = {layout.CLEAN_CUSTOMERS: customers, layout.CLEAN_ORDERS: orders, **self.reports.load_all()}
         return stack("table_name", {name: _describe(rows) for name, rows in tables.items()})
 
-    def _run_stage(self, name: str, job: Callable[[], object], tables: Sequence[str], rebuild: bool) -> bool:
+    def _report(self, rebuild: bool) -> bool:
+        job = partial(run_reporting, self.spark, self.clean_dir, self.raw_dir, self.reports.folder)
+        inputs = [*self._clean_tables, f"{self.raw_dir}/{layout.RAW_PRODUCTS}"]
+        return self._run_stage("reporting", job, inputs, [self.reports.path(name) for name in REPORTS], rebuild)
+
+    def _run_stage(
+        self, name: str, job: Callable[[], object], inputs: Sequence[str], outputs: Sequence[str], rebuild: bool
+    ) -> bool:
         note = f"{self._progress_dir}/{name}"
-        current = self._fingerprint(tables)
+        files_read = self._fingerprint(inputs)
+        current = files_read + self._fingerprint(outputs)
         if not rebuild and exists(self.spark, note) and read_start(self.spark, note, len(current)) == current:
             log.info("Skipping %s, which is up to date", name)
             return False
         job()
-        write_marker(self.spark, note, self._fingerprint(tables))
+        write_marker(self.spark, note, files_read + self._fingerprint(outputs))
         return True
 
     def _fingerprint(self, tables: Sequence[str]) -> bytes:

@@ -5,17 +5,16 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.orders import completed
 from tallyhouse.operators.cooccurrence import shared_groups
+from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.ordering import numbered, top_per_group
 from tallyhouse.products.catalogue import listed_names
 from tallyhouse.reports.standard import TOP_COUNT
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import stage
 
 MIN_SUPPORT = Fraction(1, 100)
@@ -30,15 +29,11 @@ def products_bought(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def product_affinity(bought: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """For each product the others that share most buyers with it, and how far above chance that is (``lift``)."""
-    buyers = bought.groupBy("product").agg(F.count("*").alias("buyers"))
-    # Items are numbered in name order, so the number also settles ties by name.
-    items = numbered(buyers, [F.col("product")]).select((F.col("position") - 1).alias("item"), "product", "buyers")
-    items = stage(items, "items")
-    memberships = Lookup(items, "product").attach(bought, "inner").select(F.col("customer_id").alias("group"), "item")
-
+    items = _numbered_products(bought)
+    pairs = shared_groups(_memberships(bought, items), items.count())
     both_ways = F.array(F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))
-    pairs = shared_groups(memberships, items.count()).select(F.inline(both_ways), F.col("shared").alias("shared_buyers"))
-    best = top_per_group(pairs, ["item"], [F.desc("shared_buyers"), F.col("other")], count)
+    partners = pairs.select(F.inline(both_ways), F.col("shared").alias("shared_buyers"))
+    best = top_per_group(partners, ["item"], [F.desc("shared_buyers"), F.col("other")], count)
 
     num_customers = bought.agg(F.count_distinct("customer_id")).scalar()
     lift = F.col("shared_buyers") / F.col("buyers") * num_customers / F.col("other_buyers")
@@ -51,14 +46,25 @@ def product_affinity(bought: DataFrame, count: int = TOP_COUNT) -> DataFrame:
 
 def frequent_sets(bought: DataFrame, min_support: Fraction = MIN_SUPPORT, min_buyers: int = MIN_BUYERS) -> DataFrame:
     """All sets of two or more products bought by at least ``min_support`` of the buyers, and by ``min_buyers``."""
-    baskets = stage(bought.groupBy("customer_id").agg(F.collect_list("product").alias("items")), "baskets")
-    num_customers = max(baskets.count(), 1)
+    num_customers = bought.select("customer_id").distinct().count()
     threshold = max(min_buyers, math.ceil(min_support * num_customers))
-    # Half a buyer below the threshold, so that floating-point error cannot lift the count that Spark derives.
-    growth = FPGrowth(minSupport=min(1.0, (threshold - 0.5) / num_customers))
-    found = growth.setNumPartitions(shuffle_partitions(bought.sparkSession)).fit(baskets).freqItemsets
-    return found.where((F.size("items") > 1) & (F.col("freq") >= threshold)).select(
-        F.array_sort("items").alias("product_set"),
-        F.col("freq").alias("num_buyers"),
-        (F.col("freq") / num_customers).alias("support"),
+    items = _numbered_products(bought, threshold)
+    found = frequent_itemsets(_memberships(bought, items), items.count(), threshold)
+    return (
+        Lookup(items, "item")
+        .attach(found.withColumn("item", F.explode("items")))
+        .groupBy("items", F.col("shared").alias("num_buyers"))
+        .agg(F.sort_array(F.collect_list("product")).alias("product_set"))
+        .select("product_set", "num_buyers", (F.col("num_buyers") / num_customers).alias("support"))
     )
+
+
+def _numbered_products(bought: DataFrame, min_buyers: int = 1) -> DataFrame:
+    """The products with their ``buyers``, numbered from 0 in name order, so that ``item`` settles ties by name."""
+    products = bought.groupBy("product").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= min_buyers)
+    in_order = numbered(products, [F.col("product")])
+    return stage(in_order.select((F.col("position") - 1).alias("item"), "product", "buyers"), "items")
+
+
+def _memberships(bought: DataFrame, items: DataFrame) -> DataFrame:
+    return Lookup(items, "product").attach(bought, "inner").select(F.col("customer_id").alias("group"), "item")

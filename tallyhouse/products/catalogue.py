@@ -9,9 +9,10 @@ from tallyhouse.cleaning.medians import Medians
 from tallyhouse.cleaning.orders import completed
 from tallyhouse.functions.amounts import is_finite, total
 from tallyhouse.functions.text import fold
+from tallyhouse.operators.costly import spread
 from tallyhouse.operators.edit_distance import close_pairs
+from tallyhouse.operators.lookup import unknown_keys
 from tallyhouse.operators.ordering import first_per_group
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import stage
 
 MAX_TYPOS = 2
@@ -31,7 +32,7 @@ def main_categories(products: DataFrame) -> DataFrame:
 def unlisted_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each product text in the orders that is no name in ``products``, with its number of orders."""
     ordered = orders.dropna(subset="product").groupBy("product").agg(F.count("*").alias("num_orders"))
-    return ordered.join(listed_names(products), "product", "left_anti")
+    return unknown_keys(ordered, listed_names(products))
 
 
 def audit_catalogue(orders: DataFrame, products: DataFrame, medians: Medians) -> DataFrame:
@@ -68,9 +69,7 @@ def audit_catalogue(orders: DataFrame, products: DataFrame, medians: Medians) ->
 def suggest_names(orders: DataFrame, products: DataFrame, max_typos: int = MAX_TYPOS) -> DataFrame:
     """For each unlisted product text the nearest catalogue name, case and padding aside, if one is near enough."""
     unlisted = stage(unlisted_products(orders, products), "unlisted-products")
-    # Each text meets dozens of candidate names, which is far more work than its size suggests to Spark.
-    spread = unlisted.repartition(shuffle_partitions(orders.sparkSession), "product")
-    texts = spread.select("product", fold(F.col("product")).alias("text"))
+    texts = spread(unlisted).select("product", fold(F.col("product")).alias("text"))
     names = listed_names(products).select(F.col("product").alias("suggested_name"), fold(F.col("product")).alias("name"))
     pairs = close_pairs(texts, "text", names, "name", max_typos).drop("text", "name")
     nearest = first_per_group(pairs, ["product"], [F.col("distance"), F.col("suggested_name")])

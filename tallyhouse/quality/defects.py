@@ -9,6 +9,7 @@ from tallyhouse.functions.amounts import parse_amount
 from tallyhouse.functions.dates import date_layout, parse_date
 from tallyhouse.functions.status import parse_status
 from tallyhouse.functions.text import is_missing
+from tallyhouse.operators.costly import filter_in_place
 from tallyhouse.operators.reshape import stack
 from tallyhouse.sources.parquet_files import store_parquet
 
@@ -33,7 +34,7 @@ def order_defects() -> dict[str, Column]:
 def defective_orders(raw: DataFrame) -> DataFrame:
     """The raw orders with any defect, untouched, with the ``reasons`` and whether cleaning has ``dropped`` them."""
     reasons = F.concat_ws(",", *[F.when(applies, name) for name, applies in order_defects().items()])
-    return raw.withColumns({"reasons": reasons, "dropped": lacks_both_ids()}).where(F.col("reasons") != "")
+    return filter_in_place(raw.withColumn("reasons", reasons), F.col("reasons") != "").withColumn("dropped", lacks_both_ids())
 
 
 def quarantine_orders(raw: DataFrame, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import total
 from tallyhouse.functions.status import COMPLETED, has_status
+from tallyhouse.operators.lookup import unknown_keys
 from tallyhouse.operators.reshape import stack, union_all
 from tallyhouse.reports.enrich import with_customer_details
 from tallyhouse.reports.totals import SalesTotals
@@ -45,7 +46,7 @@ def orphan_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
         "customer": customers.select(F.col("customer_id").alias("key_value")),
         "product": products.select(F.col("product_name").alias("key_value")),
     }
-    return used.join(stack("kind", known).distinct(), ["kind", "key_value"], "left_anti")
+    return unknown_keys(used, stack("kind", known))
 
 
 def reconcile_reports(totals: SalesTotals, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -25,11 +25,19 @@ _FIRST_LINE = re.compile(r"\s*?([^\r\n]*\S[^\r\n]*)(\r\n|\r|\n|\Z)")
 _RAGGED = "ragged_record"
 
 
-class EmptyInputError(ValueError):
-    """An input exists but holds no records."""
+class InputError(ValueError):
+    """An input exists but cannot be used."""
 
 
-class MissingColumnsError(ValueError):
+class UnfinishedInputError(InputError):
+    """A job is still writing the input, or was stopped while it did."""
+
+
+class EmptyInputError(InputError):
+    """An input holds no records."""
+
+
+class MissingColumnsError(InputError):
     """The header of an input lacks columns that are needed."""
 
 
@@ -44,10 +52,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, allow_empty: bo
     Only an empty field is null, and text is kept exactly, quoted line breaks included. Short records are padded with
     nulls; a record with more fields than the header fails the job that reads it.
 
-    Raises ``FileNotFoundError``, :class:`MissingColumnsError` or, unless ``allow_empty``, :class:`EmptyInputError`.
+    Raises ``FileNotFoundError`` or an :class:`InputError`; with ``allow_empty``, not for the lack of records.
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"{path} does not exist.")
+    if exists(spark, f"{path}/_temporary"):
+        raise UnfinishedInputError(f"{path} has not been written completely.")
     parts = [_read_files(spark, files, header, schema) for header, files in _files_by_header(spark, path).items()]
     rows = union_all(parts) if parts else empty_table(spark, schema)
     if not allow_empty and (not parts or rows.isEmpty()):
@@ -55,9 +65,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, allow_empty: bo
     return rows
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with files that have a header, ISO dates and an empty field for null."""
-    rows.write.mode("overwrite").csv(
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a folder of files that have a header, ISO dates and an empty field for null."""
+    rows.write.mode(mode).csv(
         path, header=True, escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 

@@ -13,9 +13,9 @@ def as_json_records(rows: DataFrame) -> DataFrame:
     return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"))
 
 
-def write_json_records(rows: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with files of JSON lines."""
-    as_json_records(rows).write.mode("overwrite").text(path)
+def write_json_records(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a folder of files with one JSON object per line."""
+    as_json_records(rows).write.mode(mode).text(path)
 
 
 def read_json_records(spark: SparkSession, path: str, key: str) -> DataFrame:

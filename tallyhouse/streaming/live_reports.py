@@ -95,6 +95,7 @@ class LiveCustomerReport(StreamingJob):
     source_schema = schemas.RAW_ORDERS
     output_mode = "complete"
     report_name: str
+    measures: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, products: DataFrame, medians: Medians):
         super().__init__(spark, folder)
@@ -108,7 +109,8 @@ class LiveCustomerReport(StreamingJob):
         """The report for the given totals."""
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return totals_by("customer_id", clean_orders(feed, self.medians), self.products)
+        totals = totals_by("customer_id", clean_orders(feed, self.medians), self.products)
+        return totals.select("customer_id", *self.measures)
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.report.replace(number, self.draw(batch))
@@ -121,6 +123,7 @@ class LiveRegionalAnalysis(LiveCustomerReport):
     """The regional report, with an exact count of buyers."""
 
     report_name = "regional_analysis"
+    measures = ("sales", "numbered_sales", "revenue")
 
     def draw(self, by_customer: DataFrame) -> DataFrame:
         return standard.regional_analysis(by_customer, self.customers)
@@ -130,6 +133,7 @@ class LiveTopCustomers(LiveCustomerReport):
     """The top customers, with a churn cutoff that follows the latest order date seen."""
 
     report_name = "top_customers"
+    measures = ("sales", "revenue", "last_order_date", "last_completed_date")
 
     def draw(self, by_customer: DataFrame) -> DataFrame:
         return standard.top_customers(by_customer, self.customers)

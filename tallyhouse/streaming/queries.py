@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.cleaning.medians import Medians
 from tallyhouse.dataset import SalesData
 from tallyhouse.sources.replay import deliveries, feed_deliveries
 from tallyhouse.sources.scratch import scratch_folder, stage
@@ -26,7 +27,7 @@ from tallyhouse.streaming.windows import CategoryWindows, FeedQuality
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order update once, cleaned with the medians of the order export."""
     data = SalesData(spark, data_dir)
-    job = CleanOrderFeed(spark, scratch_folder(spark, "clean-order-feed"), data.medians)
+    job = CleanOrderFeed(spark, scratch_folder(spark, "clean-order-feed"), _stored_medians(data))
     return job.replay(feed_deliveries(data.order_updates))
 
 
@@ -39,7 +40,7 @@ def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly completed revenue, starting from the clean orders and following the order feed."""
     data = SalesData(spark, data_dir)
-    job = LiveMonthlyRevenue(spark, scratch_folder(spark, "live-monthly-revenue"), data.medians)
+    job = LiveMonthlyRevenue(spark, scratch_folder(spark, "live-monthly-revenue"), _stored_medians(data))
     job.initialize(data.orders)
     return job.replay(feed_deliveries(data.order_updates))
 
@@ -57,7 +58,7 @@ def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of orders reported completed per category in sliding seven-day windows, late reports counted apart."""
     data = SalesData(spark, data_dir)
-    job = CategoryWindows(spark, scratch_folder(spark, "category-windows"), data.products, data.medians)
+    job = CategoryWindows(spark, scratch_folder(spark, "category-windows"), data.products, _stored_medians(data))
     return job.replay(feed_deliveries(data.order_updates))
 
 
@@ -70,7 +71,7 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund in the order feed with the completions that it reverses."""
     data = SalesData(spark, data_dir)
-    job = RefundMatches(spark, scratch_folder(spark, "refund-matches"), data.medians)
+    job = RefundMatches(spark, scratch_folder(spark, "refund-matches"), _stored_medians(data))
     return job.replay(feed_deliveries(data.order_updates))
 
 
@@ -80,8 +81,14 @@ def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.replay(feed_deliveries(SalesData(spark, data_dir).order_updates))
 
 
+def _stored_medians(data: SalesData) -> Medians:
+    path = scratch_folder(data.spark, "stored-medians")
+    data.medians.save(path)
+    return Medians.load(data.spark, path)
+
+
 def _replay_raw_orders(report: type[LiveCustomerReport], data: SalesData) -> DataFrame:
     folder = scratch_folder(data.spark, report.report_name)
-    job = report(data.spark, folder, stage(data.customers, "customers"), data.products, data.medians)
+    job = report(data.spark, folder, stage(data.customers, "customers"), data.products, _stored_medians(data))
     # The export does not say when an order arrived, so the deliveries mix all dates.
     return job.replay(deliveries(data.raw_orders, F.hash("order_id")))

@@ -7,8 +7,11 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from tallyhouse.plain_sql import statement
+
 SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -46,6 +49,12 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]
         return [(name, SPARK_TYPES[str(kind)]) for name, kind, *_ in result.description], result.fetchall()
 
 
+def sql_frame(data_dir: str, name: str) -> pd.DataFrame:
+    """The rows of the named plain SQL statement."""
+    columns, rows = run_sql(data_dir, statement(name))
+    return pd.DataFrame(rows, columns=[column for column, _ in columns])
+
+
 def assert_matches_sql(table: DataFrame, data_dir: str, sql: str) -> None:
     """The table has the statement's columns, types and rows."""
     columns, rows = run_sql(data_dir, sql)
@@ -53,6 +62,21 @@ def assert_matches_sql(table: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(table, rows)
 
 
+def plan_of(table: DataFrame) -> str:
+    """The text of the table's physical plan."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def edit_distance(left: str, right: str) -> int:
+    """The textbook Levenshtein distance, in code points."""
+    costs = list(range(len(right) + 1))
+    for row, letter in enumerate(left, 1):
+        above, costs = costs, [row]
+        for column, other in enumerate(right):
+            costs.append(min(above[column] + (letter != other), above[column + 1] + 1, costs[column] + 1))
+    return costs[-1]
+
+
 def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.operators.lookup import BROADCAST_LIMIT_SETTING
 from tallyhouse.operators.quantiles import VALUE_LIMIT_SETTING
 from tallyhouse.session import defaults, get_session
+from tests.datasets import awkward_tables, write_tables
 
 # With these nothing counts as small, so every operator takes the path that it takes on a large cluster.
 NOTHING_IS_SMALL = {
@@ -44,6 +45,11 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
 @pytest.fixture
 def nothing_is_small(spark: SparkSession) -> Iterator[None]:
     with defaults(spark, NOTHING_IS_SMALL):

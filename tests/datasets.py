@@ -9,7 +9,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 
@@ -32,11 +34,20 @@ def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write all seven tables; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in TABLES.items():
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        pq.write_table(_arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
+def frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A DataFrame of literal rows. Going through Arrow spares each action the start of Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def _arrow_table(rows: Sequence[tuple], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """Every kind of dirt, many ties, and one customer, product, email, order id and row that each dominate."""
     chance = random.Random(seed)
