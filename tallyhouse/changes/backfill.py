@@ -1,4 +1,4 @@
-"""Clean orders stored in one folder per month, so that late orders and corrections rewrite only the months they touch."""
+"""Clean orders stored in one folder per month, so that late changes rewrite only the months they touch."""
 
 from __future__ import annotations
 

@@ -72,15 +72,12 @@ def revenue_by_region_then(orders: DataFrame, periods: DataFrame) -> DataFrame:
     )
     is_purchase = F.col("orders").isNotNull()
     timeline = Window.partitionBy("customer_id").orderBy("day", is_purchase)
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ever = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     latest_region = F.last("region", ignorenulls=True)
     return (
         union_all([moves, buying_days])
-        .withColumns(
-            {
-                "region": latest_region.over(timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-                "region_now": latest_region.over(timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            }
-        )
+        .withColumns({"region": latest_region.over(so_far), "region_now": latest_region.over(ever)})
         .where(is_purchase & F.col("region").isNotNull())
         .groupBy("region", year_month(F.col("day")).alias("order_year_month"))
         .agg(
@@ -102,7 +99,8 @@ def _reported_states(updates: DataFrame) -> DataFrame:
 
 def _only_periods(first_states: DataFrame) -> DataFrame:
     always = F.lit(None).cast(MOMENT)
-    return first_states.withColumns({"version": F.lit(1), "valid_from": always, "valid_to": always}).select(*PERIODS.names)
+    periods = first_states.withColumns({"version": F.lit(1), "valid_from": always, "valid_to": always})
+    return periods.select(*PERIODS.names)
 
 
 def _periods(states: DataFrame) -> DataFrame:

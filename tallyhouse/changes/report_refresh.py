@@ -30,12 +30,14 @@ class RefreshedReports:
 
     def initialize(self, customers: DataFrame, raw_orders: DataFrame) -> ReportStore:
         """Store the clean customers and raw orders to start from, and the first edition."""
-        side_by_side(self.spark, [lambda: self.customers.initialize(customers), lambda: self.orders.initialize(raw_orders)])
+        loads = [lambda: self.customers.initialize(customers), lambda: self.orders.initialize(raw_orders)]
+        side_by_side(self.spark, loads)
         return self._publish(0)
 
     def refresh(self, customer_updates: DataFrame, order_updates: DataFrame) -> ReportStore:
         """Merge a batch of each feed and publish the next edition."""
-        side_by_side(self.spark, [lambda: self.customers.merge(customer_updates), lambda: self.orders.merge(order_updates)])
+        merges = [lambda: self.customers.merge(customer_updates), lambda: self.orders.merge(order_updates)]
+        side_by_side(self.spark, merges)
         return self._publish(self._editions.next_number())
 
     def current(self) -> ReportStore:

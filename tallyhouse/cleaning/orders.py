@@ -13,14 +13,14 @@ from tallyhouse.functions.status import COMPLETED, has_status, parse_status
 from tallyhouse.operators.costly import filter_in_place
 
 
-def clean_orders(raw: DataFrame, medians: Medians | None = None) -> DataFrame:
+def clean_orders(raw: DataFrame, medians: Medians | None = None, keep_ungrouped: bool = False) -> DataFrame:
     """Type the orders and fill their missing amounts.
 
-    The medians are learned from ``raw`` itself unless they are given, as they must be for a stream. Columns other
-    than the six order fields pass through.
+    The medians are learned from ``raw`` itself unless they are given, as they must be for a stream. With
+    ``keep_ungrouped`` an order without a product keeps its stated amount. Further columns pass through.
     """
     orders = typed_orders(raw)
-    return fill_amounts(orders, medians or learn_medians(orders))
+    return fill_amounts(orders, medians or learn_medians(orders), keep_ungrouped)
 
 
 def typed_orders(raw: DataFrame) -> DataFrame:

@@ -4,5 +4,8 @@ WITH orders AS (
 )
 SELECT
     * EXCLUDE (product_median) REPLACE (coalesce(amount, product_median) AS amount),
-    CASE WHEN amount IS NOT NULL THEN 'stated' WHEN product_median IS NOT NULL THEN 'product_median' END AS amount_source
+    CASE
+        WHEN amount IS NOT NULL THEN 'stated'
+        WHEN product_median IS NOT NULL THEN 'product_median'
+    END AS amount_source
 FROM orders

@@ -24,7 +24,7 @@ from tallyhouse.sources.parquet_files import store_parquet
 from tallyhouse.sources.report_store import ReportError, ReportStore
 
 HEADLINE = "headline"
-PREVIEW_ROWS = 100
+ROWS_SHOWN = 100
 
 _WRITERS = {"parquet": store_parquet, "csv": write_csv, "json": write_json_records}
 
@@ -128,4 +128,4 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.out:
         _WRITERS[options.format](rows, options.out, "errorifexists")
     else:
-        rows.show(PREVIEW_ROWS, truncate=60)
+        rows.show(ROWS_SHOWN, truncate=60)

@@ -17,7 +17,7 @@ from tallyhouse.sources.scratch import stage
 
 
 def churn_flags(orders: DataFrame, *more_aggregates: Column, days: int = CHURN_DAYS) -> DataFrame:
-    """Each id with a completed order: its ``last_completed_date``, the ``cutoff_date`` and whether it has ``churned``."""
+    """Each id with a completed order: its ``last_completed_date``, the ``cutoff_date`` and ``churned``."""
     is_sale = has_status(COMPLETED)
     activity = orders.groupBy("customer_id").agg(
         F.bool_or(is_sale).alias("is_buyer"),

@@ -29,7 +29,9 @@ def linked_ids(raw_customers: DataFrame) -> DataFrame:
     would, and an address that a million customers gave makes a million links.
     """
     records = clean_records(raw_customers).where("is_valid_email").select("customer_id", "email").dropna()
-    holders = records.groupBy("email").agg(F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id"))
+    holders = records.groupBy("email").agg(
+        F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id")
+    )
     shared = stage(holders.where(F.col("first_id") != F.col("last_id")).drop("last_id"), "shared-emails")
     return group_members(Lookup(shared, "email").attach(records, "inner").select("customer_id", "first_id"))
 

@@ -82,7 +82,8 @@ def _email_keys(records: DataFrame) -> DataFrame:
         .withColumn("variant", F.explode(variants))
         .select("customer_id", "rule", F.concat_ws(" ", "key", "variant").alias("key"), "witness")
     )
-    return by_name.unionByName(_keyed(shared.where(F.col("rule") == "same_address"), "only_holder", "key", "sorted_name"))
+    shared_addresses = shared.where(F.col("rule") == "same_address")
+    return by_name.unionByName(_keyed(shared_addresses, "only_holder", "key", "sorted_name"))
 
 
 def _rare_name_keys(records: DataFrame, max_chance_namesakes: float) -> DataFrame:

@@ -1,5 +1,7 @@
 WITH bought AS ${purchases},
-span AS (SELECT min(order_date) AS first_day, (SELECT latest_order_date FROM ${churn_cutoff}) AS latest_day FROM bought),
+span AS (
+    SELECT min(order_date) AS first_day, (SELECT latest_order_date FROM ${churn_cutoff}) AS latest_day FROM bought
+),
 months AS (
     SELECT unnest(generate_series(date_trunc('month', first_day), latest_day, INTERVAL 1 MONTH)) AS month, latest_day
     FROM span

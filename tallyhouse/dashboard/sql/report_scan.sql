@@ -13,7 +13,7 @@ answers AS (
 SELECT
     request_id,
     report_name,
-    CASE WHEN report_rows IS NULL THEN 'unknown_report' WHEN report_rows = 0 THEN 'empty_report' ELSE 'ok' END AS outcome,
+    CASE WHEN report_rows > 0 THEN 'ok' WHEN report_rows = 0 THEN 'empty_report' ELSE 'unknown_report' END AS outcome,
     CASE
         WHEN outcome <> 'ok' THEN NULL
         WHEN report_name IN ('monthly_revenue', 'top_customers') THEN coalesce(answer_rows, 0)

@@ -36,4 +36,5 @@ def typo_variants(text: Column) -> Column:
 
     Two texts share a variant if one is the other with a character added, lost, replaced or swapped with its neighbour.
     """
-    return F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, 1)))
+    places = F.sequence(F.lit(1), F.length(text) + 1)
+    return F.transform(places, lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, 1)))

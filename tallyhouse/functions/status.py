@@ -23,7 +23,7 @@ SPELLINGS = {
 def parse_status(text: Column, spellings: Mapping[str, Sequence[str]] = SPELLINGS) -> Column:
     """The status that the text spells, ignoring case and padding, or null."""
     statuses = {word: status for status, words in spellings.items() for word in words}
-    meaning = F.map_from_arrays(text_array(tuple(statuses)), text_array(tuple(statuses.values())))
+    meaning = F.map_from_arrays(text_array(statuses), text_array(statuses.values()))
     # Few values are padded, so stripping is left to those that are not found as they are.
     return F.coalesce(F.try_element_at(meaning, F.lower(text)), F.try_element_at(meaning, fold(text)))
 

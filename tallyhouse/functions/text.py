@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,13 +23,12 @@ def is_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column
     """Whether a raw field is null or one of the markers; never null itself."""
     # Ids and names are longer than any marker, and their length is known without reading them.
     is_short = F.octet_length(text) <= max(len(marker.encode()) for marker in markers)
-    return text.isNull() | (is_short & F.array_contains(text_array(tuple(markers)), text))
+    return text.isNull() | (is_short & F.array_contains(text_array(markers), text))
 
 
-@cache
-def text_array(texts: tuple[str, ...]) -> Column:
-    """The texts as a constant array. It is built once, since every literal costs a call into the JVM."""
-    return F.lit(list(texts))
+def text_array(texts: Iterable[str]) -> Column:
+    """One-line texts as a constant array. They travel as one literal, since each costs a call into the JVM."""
+    return F.split(F.lit("\n".join(texts)), "\n")
 
 
 def strip(text: Column) -> Column:

@@ -10,6 +10,7 @@ from tallyhouse.cleaning.orders import is_identified
 from tallyhouse.intake.order_files import LOADABLE, check_files, order_records
 from tallyhouse.operators.costly import filter_in_place
 from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.schemas import COUNT, RAW_ORDERS, TEXT, table
 from tallyhouse.sources.batch_tables import Batches
 from tallyhouse.sources.parquet_files import read_parquet, store_parquet
@@ -56,11 +57,10 @@ class OrderFileLoader:
 
 def _decide(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add each new file's ``action`` and, if it is resent, the ``first_file_id`` with the same text."""
-    senders = arrivals.select("digest", "file_id", F.col("file_id").alias("new_file_id")).unionByName(
-        ledger.select("digest", "file_id"), allowMissingColumns=True
-    )
+    texts = arrivals.dropna(subset="digest").select("digest", "file_id", F.col("file_id").alias("new_file_id"))
+    originals = ledger.where(F.col("action") == "loaded").join(texts.select("digest").distinct(), "digest")
     repeated_texts = (
-        senders.dropna(subset="digest")
+        union_all([texts, originals.select("digest", "file_id")])
         .groupBy("digest")
         .agg(F.min("file_id").alias("first_file_id"), F.max("new_file_id").alias("last_new_file_id"))
         .where(F.col("first_file_id") < F.col("last_new_file_id"))

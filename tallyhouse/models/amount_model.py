@@ -32,8 +32,8 @@ def predict_amounts(orders: DataFrame) -> DataFrame:
     identity = ["order_id", "customer_id", "product", "order_date"]
     # The inverse hyperbolic sine acts like a logarithm, but also takes zero and negative amounts.
     size, fitted = F.asinh("amount"), F.col("fitted")
-    described = orders.select(*identity, "amount", fold(F.col("product")).alias("product_key"), F.year("order_date").alias("year"))
-    described = stage(described, "amount-examples")
+    traits = {"product_key": fold(F.col("product")), "year": F.year("order_date")}
+    described = stage(orders.select(*identity, "amount").withColumns(traits), "amount-examples")
     is_example = F.col("amount").isNotNull() & ~is_held_out()
 
     middle, lowest, highest = described.where(is_example).agg(_median(size), F.min("amount"), F.max("amount")).first()

@@ -83,7 +83,8 @@ def score_days(daily: DataFrame) -> DataFrame:
         .withColumn("expected_revenue", F.greatest(level * F.col("pattern"), F.lit(0)))
         .withColumn("surprise", _surprise(F.try_divide(revenue, expected)))
         .withColumn("sigma", _MAD_TO_SIGMA * F.median(F.abs("surprise")).over(Window.partitionBy(F.year(date))))
-        .select(date, revenue, expected, (F.col("surprise") / F.greatest("sigma", F.lit(_MIN_SIGMA))).alias("anomaly_score"))
+        .withColumn("anomaly_score", F.col("surprise") / F.greatest("sigma", F.lit(_MIN_SIGMA)))
+        .select(date, revenue, expected, "anomaly_score")
     )
 
 
@@ -93,7 +94,7 @@ def _surprise(ratio: Column) -> Column:
 
 
 def _with_silent_days(daily: DataFrame) -> DataFrame:
-    """Add the days without a sale. Deeper into a silence than the level looks back, nothing would be expected anyway."""
+    """Add the days without a sale. Deeper into a silence than the level looks back, nothing is expected anyway."""
     date, later = F.col("order_date"), F.col("days_later")
     silent_days = F.coalesce(F.datediff(F.lead(date).over(Window.orderBy(date)), date) - 1, F.lit(0))
     return (

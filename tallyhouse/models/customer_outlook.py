@@ -84,13 +84,15 @@ def _features() -> dict[str, Column]:
         **{f"log_{name}": F.log1p(name) for name in counts},
         "log_orders_missed": F.log1p(orders_missed),
         "log_idle_years": F.log1p(F.col("idle_days") / YEAR_DAYS),
+        "same_season": (F.col("look_back") % YEAR_DAYS == 0).cast("double"),
     }
 
 
 def _learn_and_predict(snapshots: DataFrame, label: Column, family: str) -> DataFrame:
     """Fit on the earlier snapshots, and add a ``prediction`` to those taken at the cutoff."""
     features = _features()
-    described = VectorAssembler(inputCols=list(features), outputCol="features").transform(snapshots.withColumns(features))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    described = assembler.transform(snapshots.withColumns(features))
     present = described.where(F.col("look_back") == 0)
     with cached(described.where(F.col("look_back") > 0).select("features", label.alias("label"))) as examples:
         count, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.stddev("label")).first()

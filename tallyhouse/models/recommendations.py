@@ -30,13 +30,14 @@ def recommend(orders: DataFrame, products: DataFrame, cutoff: Column, count: int
     is_earlier = F.col("order_date") < cutoff
     bought = purchases(orders).groupBy("customer_id", "product")
     bought = bought.agg(F.bool_or(is_earlier).alias("bought_earlier"), F.bool_or(~is_earlier).alias("bought_later"))
-    shelving = main_categories(products).select("product", F.concat_ws(" ", F.lit("category"), "category").alias("shelf"))
+    shelf = F.concat_ws(" ", F.lit("category"), "category").alias("shelf")
+    shelving = main_categories(products).select("product", shelf)
     history = stage(Lookup(shelving, "product").attach(bought, "inner"), "purchase-history")
 
     owned = history.where("bought_earlier").select("customer_id", "product", "shelf")
     on_shelves = owned.withColumn("shelf", F.explode(F.array("shelf", F.lit(_ALL_PRODUCTS))))
     shelves = stage(_rank_on_shelves(on_shelves), "shelves")
-    candidates = Lookup(shelves.drop("shelf", "rank"), "place").attach(_free_places(on_shelves, shelves, count), "inner")
+    candidates = Lookup(shelves, "shelf", "rank").attach(_free_ranks(on_shelves, shelves, count), "inner")
 
     liking = F.when(F.col("shelf") == _ALL_PRODUCTS, 0).otherwise(F.col("num_owned") / F.col("market_share"))
     score = F.col("buyers") * (1 + learn_taste_weight(owned) * liking)
@@ -64,23 +65,17 @@ def _rank_on_shelves(on_shelves: DataFrame) -> DataFrame:
     sums = {"rank": F.lit(1), "purchases": F.col("buyers")}
     ranked = running_totals(popularity, [F.desc("buyers"), F.col("product")], sums, ["shelf"])
     market_share = F.col("purchases_all") / ranked.agg(F.max("purchases_all")).scalar()
-    return ranked.select("shelf", "product", "buyers", "rank", _place(F.col("rank")), market_share.alias("market_share"))
+    return ranked.select("shelf", "product", "buyers", "rank", market_share.alias("market_share"))
 
 
-def _free_places(on_shelves: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` places that each customer lacks on each of their shelves. The catalogue bounds the lists."""
-    listing = F.to_json(F.array("shelf", "product"))
-    ranks = Lookup(shelves.select(listing.alias("listing"), "rank"), "listing")
+def _free_ranks(on_shelves: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` ranks that each customer lacks on each of their shelves. The catalogue bounds the lists."""
     free = F.slice(F.array_except(F.sequence(F.lit(1), F.col("num_owned") + count), "owned"), 1, count)
     return (
-        ranks.attach(on_shelves.withColumn("listing", listing))
+        Lookup(shelves, "shelf", "product")
+        .attach(on_shelves)
         .repartition("customer_id")
         .groupBy("customer_id", "shelf")
         .agg(F.collect_list("rank").alias("owned"), F.count("*").alias("num_owned"))
-        .withColumn("rank", F.explode(free))
-        .select("customer_id", "shelf", "num_owned", _place(F.col("rank")))
+        .select("customer_id", "shelf", "num_owned", F.explode(free).alias("rank"))
     )
-
-
-def _place(rank: Column) -> Column:
-    return F.concat_ws(" ", rank, "shelf").alias("place")

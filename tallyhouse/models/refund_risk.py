@@ -22,10 +22,12 @@ LOWEST_RISK, HIGHEST_RISK = 0.0001, 0.9999
 def score_refund_risk(orders: DataFrame, products: DataFrame, cutoff: Column) -> DataFrame:
     """Each completed or refunded order from the cutoff on, with its outcome and the risk learned from earlier ones."""
     columns = ["order_id", "customer_id", "product", "amount", "order_date"]
-    settled = orders.where(F.col("status").isin(COMPLETED, REFUNDED)).select(*columns, has_status(REFUNDED).alias("refunded"))
-    settled = stage(Lookup(main_categories(products), "product").attach(settled), "settled-orders")
+    outcomes = orders.where(F.col("status").isin(COMPLETED, REFUNDED)).withColumn("refunded", has_status(REFUNDED))
+    categories = Lookup(main_categories(products), "product")
+    settled = stage(categories.attach(outcomes.select(*columns, "refunded")), "settled-orders")
     # Copies of an order are no further evidence.
-    earlier = stage(settled.where(F.col("order_date") < cutoff).distinct().select(*RISK_FACTORS, "refunded"), "examples")
+    evidence = settled.where(F.col("order_date") < cutoff).distinct()
+    earlier = stage(evidence.select(*RISK_FACTORS, "refunded"), "refund-examples")
 
     overall = F.lit(earlier.agg((F.count_if("refunded") + 1) / (F.count("*") + 2)).first()[0])
     earlier = earlier.withColumn("risk", overall)

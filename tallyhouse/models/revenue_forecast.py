@@ -30,7 +30,7 @@ WAVE_MONTHS, LOWEST_WAVE = 24, 0.25
 def forecast_revenue(
     orders: DataFrame, products: DataFrame, horizon: int = HORIZON_MONTHS, held_out: int = HELD_OUT_MONTHS
 ) -> DataFrame:
-    """Each category's forecast for ``horizon`` months, of which the first ``held_out`` are known but not learned from."""
+    """Each category's forecast for ``horizon`` months, the first ``held_out`` of them known but not used."""
     month, ahead = F.col("month"), F.col("ahead")
     monthly = (
         with_categories(completed(orders), products)
@@ -74,7 +74,7 @@ def seasonal_indices(history: DataFrame) -> list[float]:
     """
     month, revenue = F.col("month"), F.col("revenue")
     in_order = Window.orderBy(month)
-    year_around = (F.avg(revenue).over(in_order.rangeBetween(-6, 5)) + F.avg(revenue).over(in_order.rangeBetween(-5, 6))) / 2
+    year_around = sum(F.avg(revenue).over(in_order.rangeBetween(start, start + 11)) for start in (-6, -5)) / 2
     has_full_year = F.count("*").over(in_order.rangeBetween(-6, 6)) == 13
     ratios = (
         history.groupBy(month)

@@ -33,7 +33,7 @@ def _tighten(links: DataFrame) -> DataFrame:
     parents = Lookup(links.groupBy("node").agg(F.min("root").alias("parent")), "node")
 
     def step_up(rows: DataFrame, start: str, end: str) -> DataFrame:
-        return parents.attach(rows, on=start).withColumn(end, F.coalesce("parent", start)).drop("parent")
+        return parents.attach(rows, on=[start]).withColumn(end, F.coalesce("parent", start)).drop("parent")
 
     climbed = (
         links.transform(step_up, "node", "own_parent")

@@ -31,7 +31,8 @@ def close_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text: s
         left.withColumn("_segment", segments)
         .withColumn("_gap", offsets)
         .withColumn("_shift", offsets)
-        .where((F.abs(shift) <= segment) & (F.abs(gap - shift) <= max_distance - segment) & (gap <= F.length(left_text)))
+        .where((F.abs(shift) <= segment) & (F.abs(gap - shift) <= max_distance - segment))
+        .where(gap <= F.length(left_text))
         .select(*left.columns, signature(left_text, F.length(left_text) - gap, shift))
     )
     candidates = Lookup(index, "_signature").attach(probes, "inner").drop("_signature")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -18,21 +19,21 @@ HOT_SHARE = 0.001
 # The hot keys of a stream are not known beforehand, so all of its keys are spread over this many tasks.
 STREAM_LANES = 16
 
-_KEY, _LANE, _TABLE_LANE = "_lookup_key", "_lookup_lane", "_lookup_table_lane"
+_LANE, _TABLE_LANE = "_lookup_lane", "_lookup_table_lane"
 _BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 16
 
 
 class Lookup:
-    """A table to be joined to facts on the column ``key``, which both have. A null key matches a null key.
+    """A table to be joined to facts on the columns ``keys``, which both have. A null key matches a null key.
 
     The table is measured once. If it is within the broadcast limit the facts are never shuffled. Otherwise both sides
     are, with the facts of each hot key spread over many tasks and that key's table rows copied to each of them.
     Measuring evaluates ``rows``, so stage them first if they are expensive.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
+    def __init__(self, rows: DataFrame, *keys: str):
         self.rows = rows
-        self.key = key
+        self.keys = keys
 
     @cached_property
     def is_small(self) -> bool:
@@ -40,33 +41,34 @@ class Lookup:
         limit = int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         return (self.rows.agg(F.sum(_row_bytes(self.rows))).first()[0] or 0) <= limit
 
-    def attach(self, facts: DataFrame, how: str = "left", on: str | None = None) -> DataFrame:
+    def attach(self, facts: DataFrame, how: str = "left", on: Sequence[str] = ()) -> DataFrame:
         """The facts with the table's other columns, once per matching row.
 
-        ``how`` is ``left`` or ``inner``, and ``on`` names the facts' key column if it differs from the table's.
+        ``how`` is ``left`` or ``inner``, and ``on`` names the facts' key columns if they differ from the table's.
         """
-        return self._join(facts, on or self.key, how)
+        return self._join(facts, on or self.keys, how)
 
     def matching(self, facts: DataFrame) -> DataFrame:
         """The facts whose key is in the table."""
-        return self._join(facts, self.key, "left_semi")
+        return self._join(facts, self.keys, "left_semi")
 
     def not_matching(self, facts: DataFrame) -> DataFrame:
         """The facts whose key is not in the table."""
-        return self._join(facts, self.key, "left_anti")
+        return self._join(facts, self.keys, "left_anti")
 
-    def _join(self, facts: DataFrame, on: str, how: str) -> DataFrame:
-        table = self.rows.withColumnRenamed(self.key, _KEY)
-        same_key = F.col(on).eqNullSafe(F.col(_KEY))
+    def _join(self, facts: DataFrame, fact_keys: Sequence[str], how: str) -> DataFrame:
+        table_keys = [f"_lookup_{key}" for key in self.keys]
+        table = self.rows.withColumnsRenamed(dict(zip(self.keys, table_keys)))
+        same_key = [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in zip(fact_keys, table_keys)]
         if self.is_small:
-            return facts.join(F.broadcast(table), same_key, how).drop(_KEY)
+            return facts.join(F.broadcast(table), same_key, how).drop(*table_keys)
 
-        fact_lanes, table_lanes = _lane_counts(facts, on)
+        fact_lanes, table_lanes = _lane_counts(facts, fact_keys, table_keys)
         # Salting by input partition also splits exact copies, and a task that is run again picks the same lane.
         salted = facts.withColumn(_LANE, F.pmod(F.spark_partition_id(), fact_lanes))
         copied = table.withColumn(_TABLE_LANE, F.explode(F.sequence(F.lit(0), table_lanes - 1)))
-        joined = salted.join(copied.hint("merge"), same_key & (F.col(_LANE) == F.col(_TABLE_LANE)), how)
-        return joined.drop(_KEY, _LANE, _TABLE_LANE)
+        joined = salted.join(copied.hint("merge"), [*same_key, F.col(_LANE) == F.col(_TABLE_LANE)], how)
+        return joined.drop(*table_keys, _LANE, _TABLE_LANE)
 
 
 def unknown_keys(summary: DataFrame, known: DataFrame) -> DataFrame:
@@ -79,13 +81,13 @@ def unknown_keys(summary: DataFrame, known: DataFrame) -> DataFrame:
     return marked.where(F.col("_known").isNull()).select(*summary.columns)
 
 
-def _lane_counts(facts: DataFrame, on: str) -> list[Column]:
+def _lane_counts(facts: DataFrame, fact_keys: Sequence[str], table_keys: Sequence[str]) -> list[Column]:
     """The number of tasks that share a row's key, as an expression over the facts and one over the table."""
     if facts.isStreaming:
         return [F.lit(STREAM_LANES)] * 2
-    hot = facts.select(F.xxhash64(on).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
+    hot = facts.select(F.xxhash64(*fact_keys).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
     lanes = shuffle_partitions(facts.sparkSession)
-    return [F.when(F.xxhash64(key).isin(hot), lanes).otherwise(1) for key in (on, _KEY)]
+    return [F.when(F.xxhash64(*keys).isin(hot), lanes).otherwise(1) for keys in (fact_keys, table_keys)]
 
 
 def _row_bytes(rows: DataFrame) -> Column:

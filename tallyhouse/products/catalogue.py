@@ -70,7 +70,7 @@ def suggest_names(orders: DataFrame, products: DataFrame, max_typos: int = MAX_T
     """For each unlisted product text the nearest catalogue name, case and padding aside, if one is near enough."""
     unlisted = stage(unlisted_products(orders, products), "unlisted-products")
     texts = spread(unlisted).select("product", fold(F.col("product")).alias("text"))
-    names = listed_names(products).select(F.col("product").alias("suggested_name"), fold(F.col("product")).alias("name"))
+    names = listed_names(products).toDF("suggested_name").withColumn("name", fold(F.col("suggested_name")))
     pairs = close_pairs(texts, "text", names, "name", max_typos).drop("text", "name")
     nearest = first_per_group(pairs, ["product"], [F.col("distance"), F.col("suggested_name")])
     return unlisted.join(nearest, "product", "left")

@@ -43,7 +43,8 @@ def amount_outliers(orders: DataFrame) -> DataFrame:
     reach = FENCE_RANGES * (F.col("q3") - F.col("q1")) + FENCE_TOLERANCE
     low_fence, high_fence = F.col("q1") - reach, F.col("q3") + reach
     # Leaving out the products without any outlier keeps the long tail of rare spellings out of the lookup.
-    affected = quartiles.join(extremes, "product").where((F.col("lowest") < low_fence) | (F.col("highest") > high_fence))
+    has_outliers = (F.col("lowest") < low_fence) | (F.col("highest") > high_fence)
+    affected = quartiles.join(extremes, "product").where(has_outliers)
     fences = Lookup(stage(affected.select("product", "q1", "q3"), "quartiles"), "product")
 
     side = F.when(F.col("amount") < low_fence, "low").when(F.col("amount") > high_fence, "high")

@@ -34,7 +34,8 @@ def order_defects() -> dict[str, Column]:
 def defective_orders(raw: DataFrame) -> DataFrame:
     """The raw orders with any defect, untouched, with the ``reasons`` and whether cleaning has ``dropped`` them."""
     reasons = F.concat_ws(",", *[F.when(applies, name) for name, applies in order_defects().items()])
-    return filter_in_place(raw.withColumn("reasons", reasons), F.col("reasons") != "").withColumn("dropped", lacks_both_ids())
+    defective = filter_in_place(raw.withColumn("reasons", reasons), F.col("reasons") != "")
+    return defective.withColumn("dropped", lacks_both_ids())
 
 
 def quarantine_orders(raw: DataFrame, path: str) -> DataFrame:

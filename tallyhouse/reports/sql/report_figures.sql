@@ -1,4 +1,8 @@
-SELECT 'monthly_revenue' AS report, order_year_month AS row_key, 'total_revenue' AS metric, total_revenue AS metric_value
+SELECT
+    'monthly_revenue' AS report,
+    order_year_month AS row_key,
+    'total_revenue' AS metric,
+    total_revenue AS metric_value
 FROM ${monthly_revenue}
 UNION ALL
 SELECT 'top_customers', customer_id, unnest(['total_spend', 'churned']), unnest([total_spend, churned::DOUBLE])

@@ -6,7 +6,9 @@ WITH sales AS (
 )
 SELECT
     category,
-    row_number() OVER (PARTITION BY category ORDER BY round(s.total_revenue, 4) DESC, product_name)::INTEGER AS position,
+    row_number() OVER (
+        PARTITION BY category ORDER BY round(s.total_revenue, 4) DESC, product_name
+    )::INTEGER AS position,
     product_name,
     s.num_orders,
     s.total_revenue,

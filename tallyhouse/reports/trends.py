@@ -51,7 +51,7 @@ def daily_trend(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     daily = (
         with_customer_details(stays, customers)
         .dropna(subset="region")
-        .select("region", "customer_id", "sales", "revenue", F.posexplode(F.array(day, "leaves_on")).alias("step", "day"))
+        .select("*", F.posexplode(F.array(day, "leaves_on")).alias("step", "day"))
         .groupBy("region", day)
         .agg(
             total("sales", arrives).alias("num_orders"),

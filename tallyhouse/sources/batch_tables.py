@@ -46,7 +46,7 @@ class Batches:
         return sorted(number for number in kinds if number >= start)
 
     def commit(self, number: int, write: Callable[[str], object], full: bool = False) -> None:
-        """Unless it is committed already, have ``write`` fill the batch's folder. A full batch supersedes all before."""
+        """Have ``write`` fill the batch's folder, unless it is committed. A full batch supersedes earlier ones."""
         if number not in self._markers():
             write(self.folder(number))
             write_marker(self.spark, f"{self.root}/_commits/{number}.{_FULL if full else _PARTIAL}")
@@ -91,7 +91,9 @@ class KeyedTable(BatchTable):
     then.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str, compact_after: int = COMPACT_AFTER):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, key: str, compact_after: int = COMPACT_AFTER
+    ):
         super().__init__(spark, folder, schema)
         self.key = key
         self.compact_after = compact_after

@@ -20,8 +20,12 @@ from tallyhouse.sources.filesystem import FileInfo, exists, list_files, read_sta
 # Files beyond this size are worth an extra scan to find out whether several tasks can share them.
 LARGE_FILE_BYTES = 1024**3
 
+# A quote within a quoted field is doubled, and no other character is special: neither the backslash nor NUL.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _MAX_HEADER_BYTES = 64 * 1024
 _FIRST_LINE = re.compile(r"\s*?([^\r\n]*\S[^\r\n]*)(\r\n|\r|\n|\Z)")
+_SPARK_PART_FILE = re.compile(r"part-\d+-(?P<write_id>[0-9a-f-]{36})")
 _RAGGED = "ragged_record"
 
 
@@ -58,7 +62,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, allow_empty: bo
         raise FileNotFoundError(f"{path} does not exist.")
     if exists(spark, f"{path}/_temporary"):
         raise UnfinishedInputError(f"{path} has not been written completely.")
-    parts = [_read_files(spark, files, header, schema) for header, files in _files_by_header(spark, path).items()]
+    groups = _files_by_header(spark, path)
+    parts = []
+    for header, files in groups.items():
+        paths = [_escape_wildcards(name) for name in ([path] if len(groups) == 1 else [file.path for file in files])]
+        is_large = max(file.size for file in files) > LARGE_FILE_BYTES
+        parts.append(_read_files(spark, paths, header, schema, is_large and not _has_quoted_line_breaks(spark, paths)))
     rows = union_all(parts) if parts else empty_table(spark, schema)
     if not allow_empty and (not parts or rows.isEmpty()):
         raise EmptyInputError(f"{path} holds only a header." if parts else f"{path} is empty.")
@@ -68,19 +77,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, allow_empty: bo
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a folder of files that have a header, ISO dates and an empty field for null."""
     rows.write.mode(mode).csv(
-        path, header=True, escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        path, header=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_QUOTING
     )
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[_Header, list[FileInfo]]:
     """Spark binds CSV columns by position, so files are read together only if their headers agree."""
-    files = list_files(spark, path)
+    exports = defaultdict(list)
+    for file in list_files(spark, path):
+        part = _SPARK_PART_FILE.match(file.name)
+        # The parts of one Spark write share their header, so one look serves any number of them.
+        exports[part["write_id"] if part and file.size else file.name].append(file)
     with ThreadPoolExecutor() as pool:
-        headers = list(pool.map(lambda file: _read_header(spark, file), files))
+        headers = list(pool.map(lambda files: _read_header(spark, files[0]), exports.values()))
     groups = defaultdict(list)
-    for file, header in zip(files, headers):
+    for files, header in zip(exports.values(), headers):
         if header is not None:
-            groups[header].append(file)
+            groups[header] += files
     return groups
 
 
@@ -89,18 +102,18 @@ def _read_header(spark: SparkSession, file: FileInfo) -> _Header | None:
     return _Header(tuple(next(csv.reader([line[1]]))), line[2] or "\n") if line else None
 
 
-def _read_files(spark: SparkSession, files: list[FileInfo], header: _Header, schema: StructType) -> DataFrame:
+def _read_files(
+    spark: SparkSession, paths: list[str], header: _Header, schema: StructType, splittable: bool
+) -> DataFrame:
     absent = [name for name in schema.names if name not in header.names]
     if absent:
-        raise MissingColumnsError(f"{files[0].path} lacks the columns {', '.join(absent)}.")
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files]
-    splittable = max(file.size for file in files) > LARGE_FILE_BYTES and not _has_quoted_line_breaks(spark, paths)
+        raise MissingColumnsError(f"{paths[0]} lacks the columns {', '.join(absent)}.")
 
     width = len(header.names)
     by_position = table(**{f"field_{index}": TEXT for index in range(width)}, **{_RAGGED: TEXT})
     # The parser sees how many fields a record has only if it is not told to skip the unused ones.
     reader = spark.read.schema(by_position).options(columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
-    records = reader.csv(paths, header=True, escape='"', lineSep=header.line_end, multiLine=not splittable)
+    records = reader.csv(paths, header=True, lineSep=header.line_end, multiLine=not splittable, **_QUOTING)
     too_long = F.raise_error(F.concat(F.lit("A record has more fields than the header: "), F.col(_RAGGED)))
     is_record = (
         F.when(F.col(_RAGGED).isNull(), True)
@@ -114,3 +127,7 @@ def _read_files(spark: SparkSession, files: list[FileInfo], header: _Header, sch
 def _has_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
     line = F.col("value")
     return not spark.read.text(paths).where(line.contains('"') & ~quotes_are_closed(line)).isEmpty()
+
+
+def _escape_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -61,8 +61,8 @@ class LiveMonthlyRevenue(StreamingJob):
         # reversal and loses to it.
         is_reversal = F.col("num_orders") < 0
         newest = F.max(F.struct("changed_at", "update_id", is_reversal.alias("is_booked")))
-        outdated = entries.withColumn("newest", newest.over(Window.partitionBy("order_id"))).where("NOT newest.is_booked")
-        with cached(outdated) as changes:
+        judged = entries.withColumn("newest", newest.over(Window.partitionBy("order_id")))
+        with cached(judged.where(~F.col("newest.is_booked"))) as changes:
             self.bookings.upsert(number, changes.where(~is_reversal).withColumnRenamed("total_revenue", "amount"))
             self._post(number, changes)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.fields import sentinels_to_null
@@ -14,7 +14,7 @@ from tallyhouse.functions.dates import seconds_between
 from tallyhouse.functions.status import PENDING, REFUNDED, has_status
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.schemas import COUNT, FLAG, MOMENT, NUMBER, ORDER_UPDATES, TEXT, table
-from tallyhouse.sources.batch_tables import BatchTable, KeyedTable
+from tallyhouse.sources.batch_tables import BatchTable
 from tallyhouse.sources.scratch import cached
 from tallyhouse.streaming.job import StreamingJob, first_deliveries
 
@@ -43,14 +43,15 @@ class RefundMatches(StreamingJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         updates = clean_orders(feed, self.medians).dropna(subset="order_id")
-        completions = first_deliveries(completed(updates).select("order_id", "update_id", "changed_at", "amount")).select(
+        updates = updates.select("order_id", "update_id", "changed_at", "status", "amount")
+        completions = first_deliveries(completed(updates)).select(
             "order_id",
             F.pmod(F.hash("update_id"), F.lit(COMPLETION_LANES)).alias("lane"),
             F.col("update_id").alias("completed_update_id"),
             F.col("changed_at").alias("completed_at"),
             F.col("amount").alias("completed_amount"),
         )
-        refunds = first_deliveries(updates.where(has_status(REFUNDED)).select("order_id", "update_id", "changed_at")).select(
+        refunds = first_deliveries(updates.where(has_status(REFUNDED))).select(
             "order_id",
             F.explode(F.lit(list(range(COMPLETION_LANES)))).alias("lane"),
             F.col("update_id").alias("refund_update_id"),
@@ -74,7 +75,8 @@ class StalledOrders(StreamingJob):
     """Lists the orders that stayed pending for over seven days, by the feed's own time.
 
     A late update can move the start of a wait back or settle it after all, so every status change is logged. A batch
-    works out the waits of the orders it mentions from that log.
+    works out the waits of the orders it mentions from that log. Only the waits that are open or ended late are kept,
+    since time alone can put no others on the list.
     """
 
     source_schema = ORDER_UPDATES
@@ -83,7 +85,7 @@ class StalledOrders(StreamingJob):
         super().__init__(spark, folder)
         self.changes = BatchTable(spark, f"{folder}/changes", STATUS_CHANGES)
         self.feed_time = BatchTable(spark, f"{folder}/feed_time", table(changed_at=MOMENT))
-        self.waits = KeyedTable(spark, f"{folder}/waits", WAITS, "order_id")
+        self.waits = BatchTable(spark, f"{folder}/waits", WAITS)
         self.stalled = BatchTable(spark, f"{folder}/stalled", WAITS)
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -98,15 +100,20 @@ class StalledOrders(StreamingJob):
         self.changes.append(number, changes)
         mentioned = Lookup(changes.select("order_id").distinct(), "order_id")
         with cached(mentioned.matching(self.changes.read())) as history:
-            self.waits.upsert(number, _waits(history))
+            fresh = _waits(history).where(F.col("settled_at").isNull() | _is_overdue_at(F.col("settled_at")))
+            self.waits.replace(number, mentioned.not_matching(self.waits.read(before=number)).unionByName(fresh))
 
         waited_until = F.coalesce("settled_at", self.feed_time.read().scalar())
-        self.stalled.replace(number, self.waits.read().where(waited_until - F.col("pending_since") > STALLED_AFTER))
+        self.stalled.replace(number, self.waits.read().where(_is_overdue_at(waited_until)))
 
     def read(self) -> DataFrame:
         return self.stalled.read()
 
 
+def _is_overdue_at(moment: Column) -> Column:
+    return moment - F.col("pending_since") > STALLED_AFTER
+
+
 def _waits(changes: DataFrame) -> DataFrame:
     """When each order first became pending, and when it was first settled after that."""
     first_pending = changes.where("is_pending").groupBy("order_id").agg(F.min("changed_at").alias("pending_since"))

@@ -80,8 +80,8 @@ class FeedQuality(StreamingJob):
         self.hours = KeyedTable(spark, f"{folder}/hours", FEED_HOURS, "hour_start")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        defects = order_defects()
-        faults = {"dropped": lacks_both_ids(), **{name: defects[name] for name in ("no_amount", "no_date", "no_status")}}
+        defects = order_defects() | {"dropped": lacks_both_ids()}
+        faults = {name: defects[name] for name in ("dropped", "no_amount", "no_date", "no_status")}
         deliveries = feed.select("received_at", F.lit(True).alias("is_delivery"))
         updates = first_deliveries(feed).select(
             "received_at",

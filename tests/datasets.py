@@ -52,7 +52,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """Every kind of dirt, many ties, and one customer, product, email, order id and row that each dominate."""
     chance = random.Random(seed)
     customer_ids = [f"C{number:02}" for number in range(60)] + [" C01", "c01", "C\n9", "🛒", "ｚ", "#7"]
-    names = ["Ann Lee", "ANN LEE", "Zoë Ray", "Zoe\N{COMBINING DIAERESIS} Ray", 'Bo "Jr", \\ Ltd\r\nc/o', "Иван", " NA ", "100%"]
+    names = ["Ann Lee", "ANN LEE", "Zoë Ray", "Zoe\N{COMBINING DIAERESIS} Ray", 'Bo "Jr", \\ Ltd\r\nc/o']
+    names += ["Иван", " NA ", "100%"]
     product_names = ["Wok", "Pan, 12\"", "Mug", "Tent", "Rope", "Lamp ", "Señor\nHat", "🛒 Cart", "x" * 3000]
 
     def pick(usual: Sequence, odd: Sequence = (), hot: object = None) -> object:
@@ -64,21 +65,26 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     def day_text(first: date, days: int) -> str:
         day = first + timedelta(chance.randrange(0, days, 3))
         readable = [day.isoformat(), f"{day.day}/{day.month}/{day.year}", f"{day:%m-%d-%Y}"]
-        return pick(readable, [f"{day}\n", f" {day}", f"{day} 10:00", "31/02/2024", "25-12-2023", "0000-01-01", "1/2/24"])
+        unreadable = [f"{day}\n", f" {day}", f"{day} 10:00", "31/02/2024", "25-12-2023", "0000-01-01", "1/2/24"]
+        return pick(readable, unreadable)
 
     def customer() -> tuple:
         emails = [f"user{number}@host{number % 3}.example" for number in range(150)]
+        odd_emails = [" NAN ", " ", "first.last@", "a@b", "a@b@c.d", " USER1@HOST1.EXAMPLE"]
+        odd_regions = ["north", f"North{HARD_SPACE}", " nan ", " NA ", "Unknown", "  ", 'a,"b"\n\\c']
         return (
             pick(customer_ids[5:], hot="C07"),
             pick(names, [" ", f"{WIDE_SPACE}Ann Lee\t", "y" * 3000]),
-            pick(emails, [" NAN ", " ", "first.last@", "a@b", "a@b@c.d", " USER1@HOST1.EXAMPLE"], hot="till@shop.example"),
-            pick(["North", "South", "Île"], ["north", f"North{HARD_SPACE}", " nan ", " NA ", "Unknown", "  ", "a,\"b\"\n\\c"]),
+            pick(emails, odd_emails, hot="till@shop.example"),
+            pick(["North", "South", "Île"], odd_regions),
             day_text(date(2023, 11, 1), 90),
         )
 
     def order() -> tuple:
         amounts = ["10", "10.00", "20.5", "0.25", "-7.25", "0", "35.125"]
-        odd_amounts = [" 5.\t", "\v.5", "1e3", "25E-2", "+8", "1,000", "1d", "0x1p3", "inf", "1e999", "-0", f"5{HARD_SPACE}"]
+        odd_amounts = [" 5.\t", "\v.5", "1e3", "25E-2", "+8"]
+        odd_amounts += ["1,000", "1d", "0x1p3", "inf", "1e999", "-0", f"5{HARD_SPACE}"]
+        statuses = ["completed", "DONE", f"{WIDE_SPACE}Complete ", "done", "Waiting", "canceled", "Money Back"]
         product = pick(product_names, ["wok", " Wok", "Wook", "Unpriced", "Delisted"], hot="Wok")
         return (
             pick([f"O{number}" for number in range(500)], [" O1", "o1"], hot="O7"),
@@ -86,11 +92,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             product,
             None if product == "Unpriced" else pick(amounts, odd_amounts),
             day_text(date(2023, 12, 1), 800),
-            pick(["completed", "DONE", f"{WIDE_SPACE}Complete ", "done", "Waiting", "canceled", "Money Back"], ["in  progress"]),
+            pick(statuses, ["in  progress"]),
         )
 
     def feed(records: list[tuple]) -> list[tuple]:
-        delays = [timedelta(seconds=1.5), timedelta(seconds=-0.5), timedelta(hours=48), timedelta(hours=48, microseconds=1)]
+        delays = [timedelta(seconds=seconds) for seconds in (1.5, -0.5, 48 * 3600, 48 * 3600 + 1e-6)]
         updates = []
         for update_id, record in zip(chance.sample(range(-50, 5000), len(records)), records):
             changed_at = FEED_START + timedelta(days=chance.randrange(0, 45), hours=chance.choice([0, 0, 2.5]))
@@ -98,7 +104,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return updates + chance.sample(updates, 20) + updates[:1] * (len(updates) // 2)
 
     bounds = [None, "", "2024", "2024-03", "2024-03-15", "2025-06", "null", " 2024-05"]
-    terms = [None, "", " ", "ANN", f"{HARD_SPACE}n l\t", "nn lee", "ann leek", "ë", "NA", "%", "_", ".*", "\\", "ИВ", "y" * 500]
+    terms = [None, "", " ", "ANN", f"{HARD_SPACE}n l\t", "nn lee", "ann leek"]
+    terms += ["ë", "NA", "%", "_", ".*", "\\", "ИВ", "y" * 500]
     reports = [*schemas.REPORTS, "monthly_revenue", "top_customers", "Top_Customers", None]
     return {
         "customers_raw": [customer() for _ in range(160)] + [("C08", "Copy", None, "South", None)] * 80,
@@ -133,7 +140,7 @@ def barren_tables() -> dict[str, list[tuple]]:
 
 
 def extreme_tables() -> dict[str, list[tuple]]:
-    """The first and last days of the calendar, the days that the Gregorian reform skipped, and vast and tiny amounts."""
+    """Both ends of the calendar, a day that the Gregorian reform skipped, and vast and tiny amounts."""
     days = ["0001-01-01", "10/10/1582", "12-31-1969", "2024-02-29", "9999-12-31"]
     amounts = ["1e150", "1e-150", "-3", "123456789012345678901234", "0.1"]
     orders = [(f"O{n % 7}", f"C{n % 3}", "Wok", amounts[n % 5], days[n % 5], "done") for n in range(10)]
@@ -143,7 +150,9 @@ def extreme_tables() -> dict[str, list[tuple]]:
         "orders_raw": orders,
         "customers_raw": customers,
         "products": [("P1", "Wok", "Home", 1e-100)],
-        "order_updates": [(n, moments[n % 3], moments[n // 3 % 3], *orders[n][:3], "5", *orders[n][4:]) for n in range(10)],
+        "order_updates": [
+            (n, moments[n % 3], moments[n // 3 % 3], *order[:3], "5", *order[4:]) for n, order in enumerate(orders)
+        ],
         "customer_updates": [(n, moments[n], moments[0], "C1", "Ann", None, f"R{n}", days[n]) for n in range(3)],
         "report_requests": [(1, "monthly_revenue", "0001-01", "9999", None)],
     }

@@ -97,17 +97,21 @@ def test_a_refresh_redoes_exactly_the_stages_that_are_not_up_to_date(spark, root
 
 
 def test_the_command_line_refreshes_and_serves_a_view(spark, root, capsys):
-    assert main(["view", f"{root}/reports", "top_customers"]) == 1
+    view = ["view", f"{root}/reports", "top_customers"]
+    assert main(view) == 1
     assert "run the reporting job first" in capsys.readouterr().err
     assert main(["refresh", str(root)]) == 0
-    assert main(["view", f"{root}/reports", "top_customers", "--search", "AN", "--out", f"{root}/v", "--format", "json"]) == 0
+    assert main([*view, "--search", "AN", "--out", f"{root}/v", "--format", "json"]) == 0
     (part,) = (root / "v").glob("part-*")
     assert json.loads(part.read_text())["customer_id"] == "C1"
 
 
 @pytest.mark.parametrize(
     ("query", "datasets"),
-    [(queries.json_records_export, ["clean_customers", "clean_orders", *REPORTS]), (queries.json_records_sink, REPORTS)],
+    [
+        (queries.json_records_export, ["clean_customers", "clean_orders", *REPORTS]),
+        (queries.json_records_sink, REPORTS),
+    ],
 )
 def test_json_records_give_back_every_value(spark, awkward_dir, query, datasets):
     exported = rows_of(query(spark, awkward_dir))

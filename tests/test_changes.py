@@ -79,13 +79,19 @@ def test_a_backfill_empties_months_and_leaves_the_files_of_others_alone(spark, t
     table.initialize(data.orders)
 
     def january_files():
-        return {(file.name, file.stat().st_mtime_ns) for file in (tmp_path / "orders/order_year_month=2024-01").iterdir()}
+        files = (tmp_path / "orders/order_year_month=2024-01").iterdir()
+        return {(file.name, file.stat().st_mtime_ns) for file in files}
 
     untouched = january_files()
     months = table.backfill(clean_orders(data.order_updates, data.medians))
     assert_same_rows(
         summarize_backfill(months, table.read()),
-        [("2024-01", 1, 1, 10.0, False), ("2024-02", 1, 0, 0.0, True), (None, 1, 0, 0.0, True), ("2024-03", 0, 2, 20.0, True)],
+        [
+            ("2024-01", 1, 1, 10.0, False),
+            ("2024-02", 1, 0, 0.0, True),
+            ("2024-03", 0, 2, 20.0, True),
+            (None, 1, 0, 0.0, True),
+        ],
     )
     once = rows_of(table.read())
     table.backfill(clean_orders(data.order_updates, data.medians))

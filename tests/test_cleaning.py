@@ -35,8 +35,8 @@ def test_ties_and_missing_ids_give_the_same_row_in_any_order(spark):
 
 
 def test_only_orders_without_both_ids_are_dropped_and_they_move_no_median(spark):
-    ids_and_amounts = [("O1", None, "4"), ("NA", "C1", None), ("NA", "C1", None), ("", "null", "1000")]
-    raw = frame(spark, [(order, buyer, "X", amount, None, None) for order, buyer, amount in ids_and_amounts], RAW_ORDERS)
+    orders = [("O1", None, "4"), ("NA", "C1", None), ("NA", "C1", None), ("", "null", "1000")]
+    raw = frame(spark, [(order, buyer, "X", amount, None, None) for order, buyer, amount in orders], RAW_ORDERS)
     assert_same_rows(clean_orders(raw).select("order_id", "amount"), [("O1", 4.0), (None, 4.0), (None, 4.0)])
 
 

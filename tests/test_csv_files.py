@@ -13,9 +13,10 @@ from tallyhouse.session import defaults
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.csv_files import EmptyInputError, MissingColumnsError, read_csv, write_csv
 from tests.compare import assert_same_rows
+from tests.datasets import frame
 
 PAIR = table(a=TEXT, b=TEXT)
-AWKWARD = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "é", "🛒", "x", "NA", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+AWKWARD = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "é", "🛒", "x", "NA", "\0", "\N{BYTE ORDER MARK}"]
 
 
 def awkward_rows(count):
@@ -26,7 +27,7 @@ def awkward_rows(count):
 
 def test_round_trip_keeps_awkward_text(spark, tmp_path):
     rows = awkward_rows(3000)
-    write_csv(spark.createDataFrame(rows, PAIR), str(tmp_path / "t"))
+    write_csv(frame(spark, rows, PAIR), str(tmp_path / "t"))
     assert_same_rows(read_csv(spark, str(tmp_path / "t"), PAIR), rows)
 
 
@@ -41,7 +42,7 @@ def test_reads_awkward_text_from_another_writer(spark, tmp_path, line_end):
 def test_round_trip_keeps_types(spark, tmp_path):
     schema = table(amount=NUMBER, day=DAY, flag=FLAG)
     rows = [(0.1 + 0.2, date(1, 1, 1), True), (-1e300, date(9999, 12, 31), False), (None, None, None)]
-    write_csv(spark.createDataFrame(rows, schema), str(tmp_path / "t"))
+    write_csv(frame(spark, rows, schema), str(tmp_path / "t"))
     assert set(read_csv(spark, str(tmp_path / "t"), schema).collect()) == set(rows)
 
 

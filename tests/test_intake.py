@@ -66,10 +66,13 @@ def expected_ledger(files):
 
 def corrupted_files():
     chance = random.Random(9)
-    headers = ["", HEADER, f'{MARK}"status",{HEADER}', f" \t\r\n{HEADER},x", f"{MARK}{MARK}{HEADER}", f"{MARK}\n{HEADER} "]
+    headers = ["", HEADER, f'{MARK}"status",{HEADER}', f" \t\r\n{HEADER},x"]
+    headers += [f"{MARK}{MARK}{HEADER}", f"{MARK}\n{HEADER} "]
     pieces = [",", ",", '"', '""', '"a,\n"', "\n", "\r", "\r\n", " ", "\t", "\\", "NA", "é", "\f", "\x85", "\x00", MARK]
     texts = [
-        chance.choice(headers) + chance.choice(["", "\n", "\r"]) + "".join(chance.choices(pieces, k=chance.randint(0, 12)))
+        chance.choice(headers)
+        + chance.choice(["", "\n", "\r"])
+        + "".join(chance.choices(pieces, k=chance.randint(0, 12)))
         for _ in range(4000)
     ]
     huge = [f'{HEADER}\n1,2,"' + 'a""\n' * 100_000 + ending for ending in ('"', "")]
@@ -87,7 +90,7 @@ def delivered(request, sample_dir, tmp_path_factory):
 def test_audit(spark, delivered):
     folder, files = delivered
     judged = [(file_id, name, *judge(text)) for file_id, name, text in files]
-    expected = [(file_id, name, outcome, len(orders) or None, width) for file_id, name, outcome, width, orders in judged]
+    expected = [(*verdict, len(orders) or None, width) for *verdict, width, orders in judged]
     assert_same_rows(queries.csv_file_audit(spark, folder), expected)
 
 

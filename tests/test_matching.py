@@ -26,9 +26,10 @@ def test_each_rule_links_and_strangers_stay_apart(spark):
         ("D1", "Zebulon Xanthe", "zx@host.example"),
         ("D2", "xanthe zebulon", "no-email"),
     ]
+    emails_of_namesakes = ["u@one.example", "u@two.example", "u@", "p@x.example", None]
     strangers = [
         *[(f"T{n}", name, "till@shop.example") for n, name in enumerate(["Ann Lee", "Bo Lee", None])],
-        *[(f"N{n}", "Uma Pike", email) for n, email in enumerate(["u@one.example", "u@two.example", "u@", "p@x.example", None])],
+        *[(f"N{n}", "Uma Pike", email) for n, email in enumerate(emails_of_namesakes)],
         *[("J1", "John Smith", "js@host.example"), ("J2", "John Smith", None), (None, "Omar Quill", "oq@host.example")],
         *[(f"F{n}", f"John No{n}" if n % 2 else f"No{n} Smith", f"f{n}@host.example") for n in range(1000)],
     ]

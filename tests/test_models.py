@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,11 @@ from tests.compare import assert_same_rows, sql_frame
 from tests.datasets import write_tables
 
 
+@pytest.fixture(scope="module")
+def data(spark, awkward_dir):
+    return SalesData(spark, awkward_dir)
+
+
 def run(query, spark, folder):
     return query(spark, folder).toArrow().to_pandas()
 
@@ -49,7 +55,8 @@ def test_churn_is_predicted_better_than_by_idle_days(spark, sample_dir):
     expected = [(buyer, (cutoff - day).days, buyer not in returned) for buyer, day in last_days.items()]
     assert_same_frames(result.iloc[:, :3], pd.DataFrame(expected))
     assert result.churn_probability.between(0, 1).all()
-    assert area_under_curve(result.churn_probability, result.churned) > area_under_curve(result.idle_days, result.churned)
+    areas = [area_under_curve(scores, result.churned) for scores in (result.churn_probability, result.idle_days)]
+    assert areas[0] > areas[1]
     assert ((result.churn_probability - result.churned) ** 2).mean() < 0.6 * result.churned.var()
 
 
@@ -103,8 +110,8 @@ def test_amounts_are_guessed_better_than_by_the_product_median(spark, sample_dir
 
 def test_refunds_are_predicted_better_than_by_the_overall_rate(spark, sample_dir):
     result = run(queries.refund_risk, spark, sample_dir)
-    settled = sql_frame(sample_dir, "clean_orders").query("status in ('completed', 'refunded')").dropna(subset="order_date")
-    settled["refunded"] = settled.status == "refunded"
+    orders = sql_frame(sample_dir, "clean_orders").dropna(subset="order_date")
+    settled = orders.assign(refunded=orders.status == "refunded").query("status in ('completed', 'refunded')")
     is_earlier = settled.order_date < cutoff_of(sample_dir)
     assert_same_frames(result.iloc[:, :6], settled.loc[~is_earlier, result.columns[:6]])
 
@@ -140,11 +147,13 @@ def test_categories_of_withheld_and_recased_listings(spark, sample_dir, tmp_path
     listings = sql_frame(sample_dir, "listings").dropna().drop_duplicates("product_name", keep=False)
     withheld = listings.sample(150, random_state=1)
     known = listings.drop(withheld.index)
-    truth = {**dict(zip(withheld.product_name, withheld.category)), **dict(zip(" " + known.product_name.str.upper(), known.category))}
+    truth = dict(zip(withheld.product_name, withheld.category))
+    truth.update(zip(" " + known.product_name.str.upper(), known.category))
     orders = [("O", None, name, None, None, None) for name in truth]
     folder = write_tables(tmp_path, products=known.values.tolist(), orders_raw=orders)
     result = run(queries.product_category_prediction, spark, folder)
-    is_right, is_withheld = result["product"].map(truth) == result.predicted_category, result["product"].isin(withheld.product_name)
+    is_right = result["product"].map(truth) == result.predicted_category
+    is_withheld = result["product"].isin(withheld.product_name)
     assert sorted(result["product"]) == sorted(truth)
     assert is_right[is_withheld].mean() > 0.9 and is_right[~is_withheld].mean() > 0.99
 
@@ -154,9 +163,11 @@ def test_a_bulk_order_and_two_outages_are_found_and_explained(spark, tmp_path):
     bulk_day, northern_outage, full_outage = date(2023, 3, 8), date(2023, 9, 12), date(2024, 5, 2)
     orders = [("O", "trade", "Tent", "3000", str(bulk_day), "done")]
     for day in (date(2022, 1, 1) + timedelta(number) for number in range(1096)):
-        usual = (100 + (day - date(2022, 1, 1)).days / 20) * (0.5 if day.weekday() == 6 else 1) * (1.6 if day.month == 12 else 1)
+        trend = 100 + (day - date(2022, 1, 1)).days / 20
+        usual = trend * (0.5 if day.weekday() == 6 else 1) * (1.6 if day.month == 12 else 1)
         buyers = {full_outage: [], northern_outage: ["south"]}.get(day, ["north", "south"])
-        orders += [("O", buyer, "Wok", f"{usual * chance.uniform(0.85, 1.15):.2f}", str(day), "done") for buyer in buyers]
+        for buyer in buyers:
+            orders.append(("O", buyer, "Wok", f"{usual * chance.uniform(0.85, 1.15):.2f}", str(day), "done"))
     folder = write_tables(
         tmp_path,
         orders_raw=orders,
@@ -170,17 +181,32 @@ def test_a_bulk_order_and_two_outages_are_found_and_explained(spark, tmp_path):
     assert ((result.anomaly_score > 0) == (result.order_date == bulk_day)).all()
 
 
-@pytest.mark.parametrize("model", ["churn", "value", "refunds", "recommendations", "revenue", "amounts"])
-def test_held_out_orders_do_not_sway_a_model(spark, awkward_dir, model):
-    data, cutoff = SalesData(spark, awkward_dir), F.lit(date(2025, 12, 1))
-    is_later = F.col("order_date") >= cutoff
-    predict, is_hidden, column, replacement, truth = {
-        "churn": (lambda orders: predict_churn(orders, cutoff), is_later, "status", "pending", "churned"),
-        "value": (lambda orders: forecast_value(orders, cutoff), is_later, "amount", 9999.0, "actual_spend"),
-        "refunds": (lambda orders: score_refund_risk(orders, data.products, cutoff), is_later & (F.col("status") == "completed"), "status", "refunded", "refunded"),
-        "recommendations": (lambda orders: recommend(orders, data.products, cutoff), is_later, "product", "Rope", "bought_later"),
-        "revenue": (lambda orders: forecast_revenue(orders, data.products), is_later, "amount", 9999.0, "actual_revenue"),
-        "amounts": (predict_amounts, is_held_out(), "amount", 9999.0, "stated_amount"),
-    }[model]
-    altered = data.orders.withColumn(column, F.when(is_hidden, replacement).otherwise(F.col(column)))
-    assert_same_rows(predict(altered).drop(truth), predict(data.orders).drop(truth))
+class TestHeldOutOrdersDoNotSwayAModel:
+    """Changing the orders on which a model is tested changes the truth beside its predictions, and nothing else."""
+
+    CUTOFF = date(2025, 12, 1)
+
+    def check(self, data, predict, truth, column, replacement, where=None):
+        where = F.col("order_date") >= self.CUTOFF if where is None else where
+        altered = data.orders.withColumn(column, F.when(where, replacement).otherwise(F.col(column)))
+        assert_same_rows(predict(altered).drop(truth), predict(data.orders).drop(truth))
+
+    def test_churn(self, data):
+        self.check(data, partial(predict_churn, cutoff=F.lit(self.CUTOFF)), "churned", "status", "pending")
+
+    def test_value(self, data):
+        self.check(data, partial(forecast_value, cutoff=F.lit(self.CUTOFF)), "actual_spend", "amount", 9999.0)
+
+    def test_refunds(self, data):
+        predict = partial(score_refund_risk, products=data.products, cutoff=F.lit(self.CUTOFF))
+        self.check(data, predict, "refunded", "status", F.replace("status", F.lit("completed"), F.lit("refunded")))
+
+    def test_recommendations(self, data):
+        predict = partial(recommend, products=data.products, cutoff=F.lit(self.CUTOFF))
+        self.check(data, predict, "bought_later", "product", "Rope")
+
+    def test_revenue(self, data):
+        self.check(data, partial(forecast_revenue, products=data.products), "actual_revenue", "amount", 9999.0)
+
+    def test_amounts(self, data):
+        self.check(data, predict_amounts, "stated_amount", "amount", 9999.0, where=is_held_out())

@@ -33,7 +33,12 @@ def random_groups():
 
 
 def memberships_of(spark, groups):
-    return frame(spark, [(group, item) for group, items in enumerate(groups) for item in items], "group long, item long")
+    memberships = [(group, item) for group, items in enumerate(groups) for item in items]
+    return frame(spark, memberships, "group long, item long")
+
+
+def text_column(spark, name, texts):
+    return frame(spark, [(text,) for text in texts], f"{name} string")
 
 
 def test_lookup_matches_nulls_and_repeated_keys(spark, either_size):
@@ -54,7 +59,8 @@ def test_lookup_is_broadcast_only_within_the_limit(spark):
 
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_large_lookup_spreads_copies_of_a_hot_key(spark, nothing_is_small, hot_key):
-    facts = spark.range(0, 30_000, 1, 16).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(hot_key).alias("id"))
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(hot_key)
+    facts = spark.range(0, 30_000, 1, 16).withColumn("id", key)
     joined = Lookup(spark.range(100), "id").attach(facts).withColumn("task", F.spark_partition_id())
     hot_rows = joined.groupBy("task").agg(F.count_if(F.col("id").eqNullSafe(hot_key)).alias("rows"))
     assert hot_rows.agg(F.max("rows")).first()[0] < 5000
@@ -70,7 +76,9 @@ def test_running_totals(spark, either_size):
     values = {"hot": list(range(300, 0, -1)), "cold": [5, -2], "single": [9]}
     rows = frame(spark, [(key, value) for key in values for value in values[key]], "key string, value long")
     expected = [
-        (key, value, so_far, sum(group)) for key, group in values.items() for value, so_far in zip(group, accumulate(group))
+        (key, value, so_far, sum(group))
+        for key, group in values.items()
+        for value, so_far in zip(group, accumulate(group))
     ]
     assert_same_rows(running_totals(rows, [F.desc("value")], {"sum": F.col("value")}, ["key"]), expected)
 
@@ -86,7 +94,8 @@ def test_exact_quantiles(spark, either_size):
     groups = {size: [chance.randint(-40, 200) / 8 for _ in range(size)] for size in (1, 2, 3, 4, 1000, 1001)}
     counts = [(key, *count) for key, values in groups.items() for count in Counter(values).items()]
     fractions = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "highest": 1.0}
-    found = exact_quantiles(frame(spark, counts, "key int, value double, frequency long"), ["key"], fractions, len(counts))
+    frequencies = frame(spark, counts, "key int, value double, frequency long")
+    found = exact_quantiles(frequencies, ["key"], fractions, len(counts))
     assert_same_rows(found, [(key, *np.quantile(values, list(fractions.values()))) for key, values in groups.items()])
 
 
@@ -106,14 +115,14 @@ def test_connected_components(spark, either_size):
 
 def test_find_terms(spark, either_size):
     texts, terms = random_texts(1, 60, 14) + ["a" * 3000 + "b🛒"], random_texts(2, 200, 9)[1:] + ["a" * 2500 + "b"]
-    found = find_terms(frame(spark, [*zip(texts), (None,)], "text string"), "text", frame(spark, [*zip(terms)], "term string"))
+    found = find_terms(text_column(spark, "text", [*texts, None]), "text", text_column(spark, "term", terms))
     assert_same_rows(found, [(text, term) for text in texts for term in terms if term in text])
 
 
 @pytest.mark.parametrize("limit", [0, 2, 3])
 def test_close_pairs(spark, limit):
     left, right = random_texts(1, 200, 10), random_texts(2, 200, 10)
-    found = close_pairs(frame(spark, [*zip(left)], "a string"), "a", frame(spark, [*zip(right)], "b string"), "b", limit)
+    found = close_pairs(text_column(spark, "a", left), "a", text_column(spark, "b", right), "b", limit)
     distances = [(a, b, edit_distance(a, b)) for a in left for b in right]
     assert_same_rows(found, [pair for pair in distances if pair[2] <= limit])
 

@@ -90,7 +90,11 @@ def test_an_unknown_sort_key_is_refused(reports):
 def test_unknown_missing_and_empty_reports_are_distinct_errors(spark, tmp_path):
     store = ReportStore(spark, str(tmp_path))
     store.save({"top_customers": frame(spark, [], REPORTS["top_customers"])})
-    errors = {"Top_Customers": UnknownReportError, "monthly_revenue": MissingReportError, "top_customers": EmptyReportError}
+    errors = {
+        "Top_Customers": UnknownReportError,
+        "monthly_revenue": MissingReportError,
+        "top_customers": EmptyReportError,
+    }
     for name, error in errors.items():
         with pytest.raises(error):
             store.load(name)
