@@ -51,8 +51,8 @@ def daily_trend(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     daily = (
         with_customer_details(stays, customers)
         .dropna(subset="region")
-        .select("*", F.posexplode(F.array(day, "leaves_on")).alias("step", "day"))
-        .groupBy("region", day)
+        .select("*", F.posexplode(F.array(day, "leaves_on")).alias("step", "step_day"))
+        .groupBy("region", F.col("step_day").alias("day"))
         .agg(
             total("sales", arrives).alias("num_orders"),
             total("revenue", arrives).alias("total_revenue"),
