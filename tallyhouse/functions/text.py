@@ -27,8 +27,9 @@ def is_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column
 
 
 def text_array(texts: Iterable[str]) -> Column:
-    """One-line texts as a constant array. They travel as one literal, since each costs a call into the JVM."""
-    return F.split(F.lit("\n".join(texts)), "\n")
+    """The texts as a constant array. They travel as one literal, since each costs a call into the JVM."""
+    separator = "\N{UNIT SEPARATOR}"
+    return F.split(F.lit(separator.join(texts)), separator)
 
 
 def strip(text: Column) -> Column:

@@ -85,9 +85,10 @@ def _lane_counts(facts: DataFrame, fact_keys: Sequence[str], table_keys: Sequenc
     """The number of tasks that share a row's key, as an expression over the facts and one over the table."""
     if facts.isStreaming:
         return [F.lit(STREAM_LANES)] * 2
-    hot = facts.select(F.xxhash64(*fact_keys).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
-    lanes = shuffle_partitions(facts.sparkSession)
-    return [F.when(F.xxhash64(*keys).isin(hot), lanes).otherwise(1) for keys in (fact_keys, table_keys)]
+    # Keys are hashed as text, so that the two sides agree even if one has integers and the other longs.
+    hashes = [F.xxhash64(*[F.col(key).cast("string") for key in keys]) for keys in (fact_keys, table_keys)]
+    hot = facts.select(hashes[0].alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
+    return [F.when(hashed.isin(hot), shuffle_partitions(facts.sparkSession)).otherwise(1) for hashed in hashes]
 
 
 def _row_bytes(rows: DataFrame) -> Column:

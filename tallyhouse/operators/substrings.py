@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.costly import spread
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import stage
 
 # A term is filed under its opening characters: as many as the largest of these widths that it reaches.
 ANCHOR_WIDTHS = (1, 4)
+# A text is searched through a window of this many characters. A longer term is then confirmed in the whole text.
+WINDOW = 32
 
 
 def find_terms(rows: DataFrame, column: str, terms: DataFrame) -> DataFrame:
@@ -18,24 +20,34 @@ def find_terms(rows: DataFrame, column: str, terms: DataFrame) -> DataFrame:
 
     At each position of a text, the characters there tell which term lengths are worth trying, and the pieces of
     those lengths are looked up among the terms. The work at a position thus depends on the number of different
-    lengths, however many terms open alike.
+    lengths, however many terms open alike and however long the text is.
     """
-    text, term, start, width = F.col(column), F.col("term"), F.col("_start"), F.col("_width")
-    term_width = F.array_max(F.filter(F.lit(list(ANCHOR_WIDTHS)), lambda each: each <= F.length(term)))
-    anchors = terms.select(F.left(term, term_width).alias("_anchor"), F.length(term).alias("_length")).distinct()
+    piece, window, width = F.col("_piece"), F.col("_window"), F.col("_width")
+    heads = terms.select("term", F.left("term", F.lit(WINDOW)).alias("_piece"))
+    anchor_width = F.array_max(F.filter(F.lit(list(ANCHOR_WIDTHS)), lambda each: each <= F.length(piece)))
+    anchors = heads.select(F.left(piece, anchor_width).alias("_anchor"), F.length(piece).alias("_length")).distinct()
 
-    # A text becomes a row per character here, so the texts are spread evenly first.
     openings = (
-        stage(rows.where(text != "").repartition(shuffle_partitions(rows.sparkSession)), "texts")
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text))))
+        _sorted_windows(spread(stage(rows, "texts")), column)
         .withColumn("_width", F.explode(F.lit(list(ANCHOR_WIDTHS))))
-        .withColumn("_anchor", text.substr(start, width))
-        .where(F.length("_anchor") == width)
+        .where(width <= F.length(window))
+        .withColumn("_anchor", F.left(window, width))
     )
     pieces = (
         Lookup(anchors, "_anchor")
         .attach(openings, "inner")
-        .withColumn("term", text.substr(start, F.col("_length")))
-        .where((F.length(term) == F.col("_length")) & (F.instr(text, term) == start))
+        .where(F.col("_length") <= F.length(window))
+        .withColumn("_piece", F.left(window, "_length"))
+        # Windows that open alike are neighbours, so this keeps each piece of a text once.
+        .where(~F.col("_window_before").startswith(piece))
     )
-    return Lookup(terms.select(term), "term").matching(pieces.select(*rows.columns, term))
+    found = Lookup(heads, "_piece").attach(pieces, "inner")
+    return found.where((piece == F.col("term")) | F.col(column).contains(F.col("term"))).select(*rows.columns, "term")
+
+
+def _sorted_windows(rows: DataFrame, column: str) -> DataFrame:
+    """One row per distinct window of each text, with the window that precedes it in sort order."""
+    windows = F.regexp_extract_all(column, F.lit(rf"(?s)(?=(.{{1,{WINDOW}}}))."), 1)
+    neighbours = F.arrays_zip("_window", F.array_prepend("_window", "").alias("_window_before"))
+    in_order = rows.withColumn("_window", F.sort_array(F.array_distinct(windows)))
+    return in_order.select(*rows.columns, F.inline(neighbours))

@@ -95,15 +95,26 @@ def category_sales(by_product: DataFrame, products: DataFrame) -> DataFrame:
 def regional_analysis(by_customer: DataFrame, customers: DataFrame) -> DataFrame:
     """Buyers, numbered orders, revenue and revenue per buyer of each region that has a sale."""
     buyers = with_customer_details(by_customer.where(F.col("sales") > 0), customers).dropna(subset="region")
-    revenue, num_buyers = F.sum("revenue"), F.count("customer_id")
-    return buyers.groupBy("region").agg(
-        num_buyers.alias("num_customers"),
-        F.sum("numbered_sales").alias("num_orders"),
-        revenue.alias("total_revenue"),
-        F.try_divide(revenue, num_buyers).alias("avg_revenue_per_customer"),
+    return add_up_regions(regional_figures(buyers, F.col("customer_id").isNotNull()))
+
+
+def regional_figures(buyers: DataFrame, is_counted: Column) -> DataFrame:
+    """What the totals of each buyer add to their region. ``is_counted`` says whether they add a customer."""
+    return buyers.select(
+        "region",
+        is_counted.cast("long").alias("num_customers"),
+        F.col("numbered_sales").alias("num_orders"),
+        F.col("revenue").alias("total_revenue"),
     )
 
 
+def add_up_regions(figures: DataFrame) -> DataFrame:
+    """The regional report from partial figures, which may include the rows of an earlier report."""
+    sums = [F.sum(name).alias(name) for name in ("num_customers", "num_orders", "total_revenue")]
+    regions = figures.groupBy("region").agg(*sums)
+    return regions.withColumn("avg_revenue_per_customer", F.try_divide("total_revenue", "num_customers"))
+
+
 def report_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Every number and flag of the given reports as a row: ``report``, ``row_key``, ``metric``, ``metric_value``."""
     return stack("report", {name: _figures(report) for name, report in reports.items()})

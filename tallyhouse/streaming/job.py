@@ -6,10 +6,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import defaults
+from tallyhouse.sources.batch_tables import BatchTable
 from tallyhouse.sources.scratch import cached
 
 # No change is too late to count, so there are no watermarks and state is never dropped. RocksDB keeps it on disk, and
@@ -43,9 +45,13 @@ class StreamingJob(ABC):
     def transform(self, feed: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """What :meth:`store` needs of one batch of the transformed stream. Only this is kept in the cache."""
+        return batch
+
     @abstractmethod
     def store(self, batch: DataFrame, number: int) -> None:
-        """Bring the stored tables up to date with one batch of the transformed stream."""
+        """Bring the stored tables up to date with one condensed batch."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -78,12 +84,19 @@ class StreamingJob(ABC):
         return self.read()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(self.condense(batch)) as rows:
             # State advances only when a batch is computed in full, even one whose output is stored already.
-            batch.count()
-            self.store(batch, batch_id + 1)
+            rows.count()
+            self.store(rows, batch_id + 1)
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each update of a change feed once, however often and however late it is delivered again."""
     return feed.dropDuplicates(["update_id"])
+
+
+def keep_greatest(record: BatchTable, number: int, batch: DataFrame) -> None:
+    """Bring a one-row table of the greatest values seen so far up to date with a batch."""
+    names = record.schema.names
+    candidates = record.read(before=number).union(batch.select(*names))
+    record.replace(number, candidates.agg(*[F.max(name).alias(name) for name in names]))

@@ -1,21 +1,16 @@
-"""Three of the standard reports, kept current from a stream."""
+"""The monthly report, kept current from the order feed."""
 
 from __future__ import annotations
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse import schemas
 from tallyhouse.changes.upserts import latest_changes
 from tallyhouse.cleaning.medians import Medians
 from tallyhouse.cleaning.orders import clean_orders, completed
 from tallyhouse.functions.amounts import magnitude, total
 from tallyhouse.functions.status import COMPLETED, has_status
-from tallyhouse.reports import standard
-from tallyhouse.reports.totals import totals_by
-from tallyhouse.schemas import COUNT, MOMENT, NUMBER, TEXT, table
+from tallyhouse.schemas import COUNT, MOMENT, NUMBER, ORDER_UPDATES, TEXT, table
 from tallyhouse.sources.batch_tables import BatchTable, KeyedTable
 from tallyhouse.sources.scratch import cached
 from tallyhouse.streaming.job import StreamingJob
@@ -33,7 +28,7 @@ class LiveMonthlyRevenue(StreamingJob):
     which it has a newer version, books that version, and adds the difference to the monthly subtotals.
     """
 
-    source_schema = schemas.ORDER_UPDATES
+    source_schema = ORDER_UPDATES
 
     def __init__(self, spark: SparkSession, folder: str, medians: Medians):
         super().__init__(spark, folder)
@@ -52,10 +47,13 @@ class LiveMonthlyRevenue(StreamingJob):
         month = F.when(has_status(COMPLETED), F.col("order_year_month"))
         return clean_orders(feed, self.medians).withColumn("order_year_month", month).select(*BOOKINGS.names)
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return latest_changes(batch)
+
     def store(self, batch: DataFrame, number: int) -> None:
         version = ["order_id", "changed_at", "update_id"]
-        reversals = _entries(self.bookings.read(before=number, keys=batch.dropna(subset="order_id")), -1, *version)
-        entries = reversals.unionByName(_entries(latest_changes(batch), 1, *version))
+        reversals = _entries(self.bookings.read(before=number, keys=batch), -1, *version)
+        entries = reversals.unionByName(_entries(batch, 1, *version))
 
         # An order has one new entry and at most one reversal per subtotal. A redelivered update ties with its own
         # reversal and loses to it.
@@ -83,57 +81,3 @@ def _entries(bookings: DataFrame, sign: int, *keys: str) -> DataFrame:
 def _add_up(entries: DataFrame, *keys: str) -> DataFrame:
     sums = entries.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in ("num_orders", "total_revenue")])
     return sums.where(F.col("num_orders") > 0)
-
-
-class LiveCustomerReport(StreamingJob):
-    """A report over raw orders as they stream in, against fixed customers, catalogue and medians.
-
-    The state is one row of totals per buyer, so earlier orders are never read again. The report is drawn from all of
-    these rows, since a refund or a later cutoff can change it for customers who have no order in the batch.
-    """
-
-    source_schema = schemas.RAW_ORDERS
-    output_mode = "complete"
-    report_name: str
-    measures: tuple[str, ...]
-
-    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, products: DataFrame, medians: Medians):
-        super().__init__(spark, folder)
-        self.customers = customers
-        self.products = products
-        self.medians = medians
-        self.report = BatchTable(spark, f"{folder}/report", schemas.REPORTS[self.report_name])
-
-    @abstractmethod
-    def draw(self, by_customer: DataFrame) -> DataFrame:
-        """The report for the given totals."""
-
-    def transform(self, feed: DataFrame) -> DataFrame:
-        totals = totals_by("customer_id", clean_orders(feed, self.medians), self.products)
-        return totals.select("customer_id", *self.measures)
-
-    def store(self, batch: DataFrame, number: int) -> None:
-        self.report.replace(number, self.draw(batch))
-
-    def read(self) -> DataFrame:
-        return self.report.read()
-
-
-class LiveRegionalAnalysis(LiveCustomerReport):
-    """The regional report, with an exact count of buyers."""
-
-    report_name = "regional_analysis"
-    measures = ("sales", "numbered_sales", "revenue")
-
-    def draw(self, by_customer: DataFrame) -> DataFrame:
-        return standard.regional_analysis(by_customer, self.customers)
-
-
-class LiveTopCustomers(LiveCustomerReport):
-    """The top customers, with a churn cutoff that follows the latest order date seen."""
-
-    report_name = "top_customers"
-    measures = ("sales", "revenue", "last_order_date", "last_completed_date")
-
-    def draw(self, by_customer: DataFrame) -> DataFrame:
-        return standard.top_customers(by_customer, self.customers)

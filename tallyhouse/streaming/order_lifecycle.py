@@ -16,7 +16,7 @@ from tallyhouse.operators.lookup import Lookup
 from tallyhouse.schemas import COUNT, FLAG, MOMENT, NUMBER, ORDER_UPDATES, TEXT, table
 from tallyhouse.sources.batch_tables import BatchTable
 from tallyhouse.sources.scratch import cached
-from tallyhouse.streaming.job import StreamingJob, first_deliveries
+from tallyhouse.streaming.job import StreamingJob, first_deliveries, keep_greatest
 
 REFUND_PERIOD = timedelta(days=30)
 STALLED_AFTER = timedelta(days=7)
@@ -93,9 +93,7 @@ class StalledOrders(StreamingJob):
         return updates.select("order_id", "changed_at", has_status(PENDING).alias("is_pending"))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        times = self.feed_time.read(before=number).union(batch.select("changed_at"))
-        self.feed_time.replace(number, times.agg(F.max("changed_at").alias("changed_at")))
-
+        keep_greatest(self.feed_time, number, batch)
         changes = batch.dropna()
         self.changes.append(number, changes)
         mentioned = Lookup(changes.select("order_id").distinct(), "order_id")

@@ -14,12 +14,8 @@ from tallyhouse.dataset import SalesData
 from tallyhouse.sources.replay import deliveries, feed_deliveries
 from tallyhouse.sources.scratch import scratch_folder, stage
 from tallyhouse.streaming.clean_feeds import CleanOrderFeed, LatestCustomers
-from tallyhouse.streaming.live_reports import (
-    LiveCustomerReport,
-    LiveMonthlyRevenue,
-    LiveRegionalAnalysis,
-    LiveTopCustomers,
-)
+from tallyhouse.streaming.live_customers import LiveCustomerReport, LiveRegionalAnalysis, LiveTopCustomers
+from tallyhouse.streaming.live_revenue import LiveMonthlyRevenue
 from tallyhouse.streaming.order_lifecycle import RefundMatches, StalledOrders
 from tallyhouse.streaming.windows import CategoryWindows, FeedQuality
 

@@ -66,6 +66,11 @@ def test_a_large_lookup_spreads_copies_of_a_hot_key(spark, nothing_is_small, hot
     assert hot_rows.agg(F.max("rows")).first()[0] < 5000
 
 
+def test_a_large_lookup_joins_keys_of_different_widths(spark, nothing_is_small):
+    facts = spark.range(0, 100, 1, 8).select(F.lit(1).alias("id"))
+    assert Lookup(spark.range(3), "id").matching(facts).count() == 100
+
+
 def test_slices_split_a_hot_group(spark, nothing_is_small):
     rows = spark.range(8000).withColumn("key", F.least("id", F.lit(100)))
     sizes = ordered_slices(rows, ["key"], [F.col("id")]).groupBy(SLICE).count()
@@ -114,7 +119,9 @@ def test_connected_components(spark, either_size):
 
 
 def test_find_terms(spark, either_size):
-    texts, terms = random_texts(1, 60, 14) + ["a" * 3000 + "b🛒"], random_texts(2, 200, 9)[1:] + ["a" * 2500 + "b"]
+    long_text = "".join(random_texts(3, 500, 30))
+    texts = [*random_texts(1, 60, 14), "a" * 3000 + "b\n🛒", long_text]
+    terms = [*random_texts(2, 200, 9)[1:], "a" * 2500 + "b\n", "a" * 2500 + "c", "a" * 32, long_text[-50:]]
     found = find_terms(text_column(spark, "text", [*texts, None]), "text", text_column(spark, "term", terms))
     assert_same_rows(found, [(text, term) for text in texts for term in terms if term in text])
 

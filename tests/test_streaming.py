@@ -10,11 +10,12 @@ from tallyhouse.plain_sql import statement_for
 from tallyhouse.quality.defects import lacks_both_ids
 from tallyhouse.streaming.clean_feeds import CleanOrderFeed, LatestCustomers
 from tallyhouse.streaming.job import STATE_SETTINGS
-from tallyhouse.streaming.live_reports import LiveMonthlyRevenue, LiveRegionalAnalysis, LiveTopCustomers
+from tallyhouse.streaming.live_customers import LiveRegionalAnalysis, LiveTopCustomers
+from tallyhouse.streaming.live_revenue import LiveMonthlyRevenue
 from tallyhouse.streaming.order_lifecycle import RefundMatches, StalledOrders
 from tallyhouse.streaming.windows import CategoryWindows, FeedQuality
-from tests.compare import assert_matches_sql, assert_same_rows
-from tests.datasets import TABLES, awkward_tables, frame
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.datasets import TABLES, awkward_tables, frame, write_tables
 from tests.stops import stopped_before_commit_of
 
 # For each query: its job, the fixed tables that the job needs, and the table whose commit the crash prevents.
@@ -69,3 +70,18 @@ def test_unidentified_updates_are_quarantined_once_and_the_session_is_left_as_it
     assert unidentified.schema == schemas.ORDER_UPDATES and not unidentified.isEmpty()
     assert_same_rows(job.quarantine.read(), unidentified)
     assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
+
+
+def test_the_top_ten_change_for_customers_who_have_no_order_in_the_batch(spark, tmp_path):
+    ids = [f"C{number:02}" for number in range(1, 12)]
+    orders = [("O", customer, "Wok", customer[1:], "2024-01-01", "done") for customer in ids]
+    customers = [(customer, "Made Up", None, None, None) for customer in ids]
+    data = SalesData(spark, write_tables(tmp_path / "data", orders_raw=orders, customers_raw=customers))
+    job = LiveTopCustomers(spark, str(tmp_path / "job"), data.customers, data.products, data.medians)
+
+    def flags_after(delivery):
+        return dict(rows_of(job.replay([frame(spark, delivery, schemas.RAW_ORDERS)]).select("customer_id", "churned")))
+
+    assert flags_after(orders) == dict.fromkeys(ids[1:], False)
+    assert flags_after([("O", "C11", "Wok", "-11", None, "done")]) == dict.fromkeys(ids[:-1], False)
+    assert flags_after([("O", None, None, None, "2024-04-01", "cancel")]) == dict.fromkeys(ids[:-1], True)
