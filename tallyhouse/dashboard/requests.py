@@ -11,9 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.dashboard.views import is_in_range, matches_search
+from tallyhouse.dashboard.views import as_search_term, is_in_range
 from tallyhouse.functions.amounts import comparable
-from tallyhouse.functions.text import fold
 from tallyhouse.operators.substrings import find_terms
 from tallyhouse.sources.scratch import stage
 
@@ -26,8 +25,8 @@ def answer_month_ranges(requests: DataFrame, monthly_revenue: DataFrame) -> Data
 
 def answer_searches(requests: DataFrame, top_customers: DataFrame) -> DataFrame:
     """The top customers that match the search term of each request for that report."""
-    asking = _requests_for("top_customers", requests).withColumn("customers", _as_array(top_customers))
-    return asking.select("request_id", F.inline(_customers_asked_for()))
+    asking = _requests_for("top_customers", requests).withColumns(_search_columns(top_customers))
+    return asking.select("request_id", F.inline(_customers_asked_for())).drop("lower_name")
 
 
 def resolve_requests(requests: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -44,14 +43,14 @@ def resolve_requests(requests: DataFrame, reports: Mapping[str, DataFrame]) -> D
         {
             "report_rows": F.coalesce(*sizes),
             "months": _as_array(reports["monthly_revenue"]),
-            "customers": _as_array(reports["top_customers"]),
+            **_search_columns(reports["top_customers"]),
         }
     ).select("request_id", asked, outcome.alias("outcome"), F.when(report_rows > 0, answer_rows).alias("num_rows"))
 
 
 def search_every_customer(requests: DataFrame, spend: DataFrame) -> DataFrame:
     """For each term that users searched the top customers for, what it would find among all paying customers."""
-    terms = _requests_for("top_customers", requests).select(fold(F.col("search_term")).alias("term"))
+    terms = _requests_for("top_customers", requests).select(as_search_term(F.col("search_term")).alias("term"))
     terms = stage(terms.where(F.col("term") != "").groupBy("term").agg(F.count("*").alias("num_requests")), "terms")
     names = spend.select("customer_id", "total_spend", F.lower("name").alias("name"))
     rank = F.struct((-comparable("total_spend")).alias("spend_rank"), "customer_id")
@@ -79,5 +78,10 @@ def _months_asked_for() -> Column:
     return F.filter("months", lambda row: is_in_range(row.order_year_month, F.col("start_month"), F.col("end_month")))
 
 
+def _search_columns(top_customers: DataFrame) -> dict[str, Column]:
+    searchable = top_customers.withColumn("lower_name", F.lower("name"))
+    return {"customers": _as_array(searchable), "term": as_search_term(F.col("search_term"))}
+
+
 def _customers_asked_for() -> Column:
-    return F.filter("customers", lambda row: matches_search(row["name"], F.col("search_term")))
+    return F.filter("customers", lambda row: row.lower_name.contains(F.col("term")))

@@ -21,9 +21,9 @@ def is_in_range(month: Column, start: Column, end: Column) -> Column:
     return (start.isNull() | (month >= start)) & (end.isNull() | (end == "") | (month <= end))
 
 
-def matches_search(name: Column, term: Column) -> Column:
-    """Whether a name holds the term literally, ignoring case and the term's padding. No term matches every name."""
-    return term.isNull() | F.lower(name).contains(fold(term))
+def as_search_term(typed: Column) -> Column:
+    """What is looked for, literally, in lower-cased names. Having no term matches every name."""
+    return F.coalesce(fold(typed), F.lit(""))
 
 
 def revenue_between(monthly_revenue: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def revenue_between(monthly_revenue: DataFrame, start: str | None = None, end: s
 
 def search_customers(top_customers: DataFrame, term: str | None = None) -> DataFrame:
     """The customers of the report whose name holds ``term``."""
-    return top_customers.where(matches_search(F.col("name"), F.lit(term).cast("string")))
+    return top_customers.where(F.lower("name").contains(as_search_term(F.lit(term).cast("string"))))
 
 
 def sort_customers(top_customers: DataFrame, key: str = "total_spend", direction: str | None = None) -> DataFrame:

@@ -14,6 +14,9 @@ CYRILLIC_IN_LATIN = "abvgdeezzijklmnoprstufhccssyeua"
 # Titles and suffixes that people give on one form and leave off the next.
 TITLES = ("mr", "mrs", "ms", "dr", "jr", "sr")
 
+# A longer text is no personal name. It has no typo variants, whose total size is the square of its length.
+LONGEST_NAME = 200
+
 # A quoted nickname, or a delivery note set off by a line break, a backslash or "c/o".
 _ASIDES = r'(?s)"[^"]*+"|(?:[\r\n\\]|\bc/o\b).*+'
 
@@ -37,4 +40,5 @@ def typo_variants(text: Column) -> Column:
     Two texts share a variant if one is the other with a character added, lost, replaced or swapped with its neighbour.
     """
     places = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.transform(places, lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, 1)))
+    variants = F.transform(places, lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, 1)))
+    return F.when(F.length(text) <= LONGEST_NAME, variants).otherwise(F.array(F.xxhash64(text)))

@@ -25,8 +25,12 @@ LOOK_BACK_DAYS = (QUARTER_DAYS, YEAR_DAYS)
 MIN_EXAMPLES = 50
 # A customer's average order is blended with that of a typical customer, who counts as this many orders.
 PRIOR_ORDERS = 2
-# No one is predicted to buy at more than this many times their own long-run pace.
-MAX_PACE_RATIO = 10.0
+
+# These keep one mistyped date or amount from deciding a model: the longest time that anyone counts as a customer, the
+# most that they outdo their own long-run pace, and the quantile of all average orders that theirs can reach.
+MAX_TENURE_DAYS = 10 * YEAR_DAYS
+MAX_PACE_RATIO = 20.0
+MAX_ORDER_QUANTILE = 0.998
 
 
 def predict_churn(orders: DataFrame, cutoff: Column) -> DataFrame:
@@ -43,12 +47,14 @@ def forecast_value(orders: DataFrame, cutoff: Column) -> DataFrame:
     """
     is_past = F.col("age") > 0
     buyers = _snapshots(orders, cutoff, past_spend=total("amount", is_past), actual_spend=total("amount", ~is_past))
-    scored = _learn_and_predict(buyers, F.col("later_orders") / _orders_per_quarter(), "poisson")
-
-    mean_order = F.col("past_spend") / F.col("orders")
-    typical_order = buyers.where(F.col("look_back") == 0).agg(F.percentile_approx(mean_order, 0.5)).scalar()
-    usual_order = (F.col("past_spend") + PRIOR_ORDERS * typical_order) / (F.col("orders") + PRIOR_ORDERS)
-    predicted = F.least("prediction", F.lit(MAX_PACE_RATIO)) * _orders_per_quarter() * F.greatest(usual_order, F.lit(0))
+    pace, max_ratio = _orders_per_quarter(), F.lit(MAX_PACE_RATIO)
+    scored = _learn_and_predict(buyers, F.least(F.col("later_orders") / pace, max_ratio), "poisson")
+
+    count, mean_order = F.col("orders"), F.col("past_spend") / F.col("orders")
+    present = buyers.where(F.col("look_back") == 0)
+    typical, largest = (present.agg(F.percentile_approx(mean_order, q)).scalar() for q in (0.5, MAX_ORDER_QUANTILE))
+    usual_order = (count * F.least(mean_order, largest) + PRIOR_ORDERS * typical) / (count + PRIOR_ORDERS)
+    predicted = F.least("prediction", max_ratio) * pace * F.greatest(usual_order, F.lit(0))
     return scored.select("customer_id", "past_spend", "actual_spend", predicted.alias("predicted_spend"))
 
 
@@ -65,7 +71,7 @@ def _snapshots(orders: DataFrame, cutoff: Column, **more: Column) -> DataFrame:
             F.count_if(age.between(1, QUARTER_DAYS)).alias("orders_in_quarter"),
             F.count_if(age.between(1, YEAR_DAYS)).alias("orders_in_year"),
             F.min(F.when(age > 0, age)).alias("idle_days"),
-            F.max(age).alias("tenure_days"),
+            F.least(F.max(age), F.lit(MAX_TENURE_DAYS)).alias("tenure_days"),
             F.count_if(age.between(1 - QUARTER_DAYS, 0)).alias("later_orders"),
             *[aggregate.alias(name) for name, aggregate in more.items()],
         )

@@ -25,6 +25,8 @@ MONTHLY_DECAY = 0.85
 TREND_DAMPING = 0.5
 # A category's wave is learned from two years on, and never takes its revenue below this share of the usual.
 WAVE_MONTHS, LOWEST_WAVE = 24, 0.25
+# A month is learned from as if it were within this factor of the median of the year around it.
+OUTLIER_FACTOR = 3
 
 
 def forecast_revenue(
@@ -47,7 +49,9 @@ def forecast_revenue(
         .distinct()
         .withColumn("month", F.explode(F.sequence(F.lit(first), F.lit(origin + horizon))))
         .join(monthly, ["category", "month"], "left")
-        .withColumns({"revenue": F.when(month <= last, F.coalesce("revenue", F.lit(0))), "ahead": month - origin})
+        .withColumn("ahead", month - origin)
+        .withColumn("actual_revenue", F.when(month <= last, F.coalesce("revenue", F.lit(0))))
+        .withColumn("revenue", _without_spikes(F.when(ahead <= 0, F.col("actual_revenue"))))
     )
     series = stage(series, "category-series")
     shared_season = F.lit(seasonal_indices(series.where(ahead <= 0)))[month % 12]
@@ -61,7 +65,7 @@ def forecast_revenue(
         .select(
             "category",
             year_month(month_start(month)).alias("order_year_month"),
-            F.col("revenue").alias("actual_revenue"),
+            "actual_revenue",
             F.greatest(F.col("season") * trend, F.lit(0)).alias("forecast_revenue"),
         )
     )
@@ -88,6 +92,11 @@ def seasonal_indices(history: DataFrame) -> list[float]:
     return [indices[number] for number in range(12)] if len(indices) == 12 else [1.0] * 12
 
 
+def _without_spikes(revenue: Column) -> Column:
+    usual = F.percentile(revenue, 0.5).over(Window.partitionBy("category").orderBy("month").rangeBetween(-6, 6))
+    return F.greatest(F.least(revenue, usual * OUTLIER_FACTOR), usual / OUTLIER_FACTOR)
+
+
 def _waves() -> dict[str, Column]:
     angle = F.col("month") * (2 * math.pi / 12)
     return {"winter_wave": F.cos(angle), "spring_wave": F.sin(angle)}

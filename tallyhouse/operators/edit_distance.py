@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.costly import filter_in_place
 from tallyhouse.operators.lookup import Lookup
 
 
@@ -37,4 +38,4 @@ def close_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text: s
     )
     candidates = Lookup(index, "_signature").attach(probes, "inner").drop("_signature")
     measured = candidates.withColumn("distance", F.levenshtein(left_text, right_text, max_distance))
-    return measured.where(F.col("distance") >= 0).distinct()
+    return filter_in_place(measured, F.col("distance") >= 0).distinct()

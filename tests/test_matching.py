@@ -25,6 +25,8 @@ def test_each_rule_links_and_strangers_stay_apart(spark):
         ("B2", None, "oq@host.example"),
         ("D1", "Zebulon Xanthe", "zx@host.example"),
         ("D2", "xanthe zebulon", "no-email"),
+        ("L1", "é" * 300_000, "long@host.example"),
+        ("L2", "E" * 300_000, "long@host.example"),
     ]
     emails_of_namesakes = ["u@one.example", "u@two.example", "u@", "p@x.example", None]
     strangers = [
@@ -40,6 +42,7 @@ def test_each_rule_links_and_strangers_stay_apart(spark):
             ("A5", "A1", 5, "same_mailbox"),
             *[(f"B{n}", "B1", 2, "only_holder") for n in (1, 2)],
             *[(f"D{n}", "D1", 2, "rare_name") for n in (1, 2)],
+            *[(f"L{n}", "L1", 2, "same_address") for n in (1, 2)],
         ],
     )
 

@@ -25,6 +25,19 @@ def data(spark, awkward_dir):
     return SalesData(spark, awkward_dir)
 
 
+@pytest.fixture(scope="module", params=["as given", "with typos"])
+def noisy_dir(request, sample_dir, tmp_path_factory):
+    """The sample tables, and a copy with a made-up order from the year 1 and two of absurd size."""
+    if request.param == "as given":
+        return sample_dir
+    tables = {name: run_sql(sample_dir, f"FROM {name}")[1] for name in ("orders_raw", "products")}
+    bought = sql_frame(sample_dir, "purchases")
+    buyer, product = bought.customer_id.value_counts().index[2], bought["product"].mode()[0]
+    typos = [(buyer, "42", "0001-05-06"), (buyer, "1e7", "2023-05-06"), ("nobody", "-1e6", "2024-06-07")]
+    tables["orders_raw"] += [("O", customer, product, amount, day, "done") for customer, amount, day in typos]
+    return write_tables(tmp_path_factory.mktemp("typos"), **tables)
+
+
 def run(query, spark, folder):
     return query(spark, folder).toArrow().to_pandas()
 
@@ -60,9 +73,9 @@ def test_churn_is_predicted_better_than_by_idle_days(spark, sample_dir):
     assert ((result.churn_probability - result.churned) ** 2).mean() < 0.6 * result.churned.var()
 
 
-def test_spend_is_predicted_better_than_by_past_spend(spark, sample_dir):
-    result = run(queries.customer_value_forecast, spark, sample_dir)
-    past, actual = (part.groupby("customer_id").amount.sum() for part in split_purchases(sample_dir))
+def test_spend_is_predicted_better_than_by_past_spend(spark, noisy_dir):
+    result = run(queries.customer_value_forecast, spark, noisy_dir)
+    past, actual = (part.groupby("customer_id").amount.sum() for part in split_purchases(noisy_dir))
     assert_same_frames(result.iloc[:, :3], past.to_frame().assign(actual=actual).fillna(0).reset_index())
     agreement = result.iloc[:, 1:].rank().corr().actual_spend
     assert agreement.predicted_spend > agreement.past_spend + 0.1
@@ -85,14 +98,15 @@ def test_segments_are_compact_and_numbered_by_spend(spark, sample_dir):
     assert scatter(result.segment) < 0.7 * scatter(scores.m_score)
 
 
-def test_revenue_is_forecast_better_than_by_the_mean_month(spark, sample_dir):
-    result = run(queries.revenue_forecast, spark, sample_dir)
-    sales = sql_frame(sample_dir, "join_products").query("status == 'completed'")
+def test_revenue_is_forecast_better_than_by_the_mean_month(spark, noisy_dir):
+    result = run(queries.revenue_forecast, spark, noisy_dir)
+    sales = sql_frame(noisy_dir, "join_products").query("status == 'completed'")
     revenue = sales.pivot_table("amount", "category", "order_year_month", "sum")
     revenue = revenue[revenue.iloc[:, :-3].notna().any(axis=1)].fillna(0)
     known = result.dropna()
     assert_same_frames(known.iloc[:, :3], revenue.iloc[:, -3:].stack().reset_index())
     assert len(result) == 6 * len(revenue) and (result.forecast_revenue >= 0).all()
+    assert 0.8 < known.forecast_revenue.sum() / known.actual_revenue.sum() < 1.25
     mean_month = known.category.map(revenue.iloc[:, :-3].mean(axis=1))
     assert (known.forecast_revenue - known.actual_revenue).abs().sum() < (mean_month - known.actual_revenue).abs().sum()
 
