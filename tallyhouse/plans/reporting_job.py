@@ -19,6 +19,7 @@ from tallyhouse.reports.totals import sales_totals
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.report_store import ReportStore
+from tallyhouse.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -45,14 +46,14 @@ def run_reporting(spark: SparkSession, clean_dir: str, catalogue_dir: str, repor
     products = sentinels_to_null(read_csv(spark, f"{catalogue_dir}/{layout.RAW_PRODUCTS}", schemas.PRODUCTS))
 
     totals = sales_totals(orders, products)
-    reports = build_reports(totals, customers, products)
     cutoff = churn_cutoff(totals.by_customer, "last_order_date")
-    actions = [
-        join_audit(totals.by_customer, totals.by_product, customers, products).first,
-        cutoff.select([F.col(name).cast("string") for name in cutoff.columns]).first,
-        lambda: ReportStore(spark, report_dir).save(reports),
-    ]
-    joins, dates, _ = side_by_side(spark, actions)
+    with cached(customers.select("customer_id", "name", "region")) as details:
+        actions = [
+            join_audit(totals.by_customer, totals.by_product, details, products).first,
+            cutoff.select([F.col(name).cast("string") for name in cutoff.columns]).first,
+            lambda: ReportStore(spark, report_dir).save(build_reports(totals, details, products)),
+        ]
+        joins, dates, _ = side_by_side(spark, actions)
     audit = ReportingAudit(**joins.asDict(), **dates.asDict())
     log.info("Stored the reports in %s: %s", report_dir, audit)
     return audit

@@ -8,7 +8,7 @@ from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,19 +109,25 @@ def _read_files(
     if absent:
         raise MissingColumnsError(f"{paths[0]} lacks the columns {', '.join(absent)}.")
 
-    width = len(header.names)
-    by_position = table(**{f"field_{index}": TEXT for index in range(width)}, **{_RAGGED: TEXT})
+    places = {header.names.index(name): name for name in schema.names}
+    names = [places.get(place, f"unused_{place}") for place in range(len(header.names))]
+    as_text = table(**dict.fromkeys([*names, _RAGGED], TEXT))
     # The parser sees how many fields a record has only if it is not told to skip the unused ones.
-    reader = spark.read.schema(by_position).options(columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
+    reader = spark.read.schema(as_text).options(columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
     records = reader.csv(paths, header=True, lineSep=header.line_end, multiLine=not splittable, **_QUOTING)
-    too_long = F.raise_error(F.concat(F.lit("A record has more fields than the header: "), F.col(_RAGGED)))
-    is_record = (
-        F.when(F.col(_RAGGED).isNull(), True)
-        .when(F.size(split_fields(F.col(_RAGGED))) > width, too_long)
-        .otherwise(F.col(_RAGGED).contains(",") | F.col("field_0").rlike(r"\S"))
+    typed = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
+    return records.where(_is_record(names)).select(typed)
+
+
+def _is_record(names: list[str]) -> Column:
+    """Of the lines whose number of fields is not the header's, drops the blank ones and fails on the long ones."""
+    line = F.col(_RAGGED)
+    too_long = F.raise_error(F.concat(F.lit("A record has more fields than the header: "), line))
+    return (
+        F.when(line.isNull(), True)
+        .when(F.size(split_fields(line)) > len(names), too_long)
+        .otherwise(line.contains(",") | F.col(names[0]).rlike(r"\S"))
     )
-    named = records.where(is_record).select([f"field_{header.names.index(name)}" for name in schema.names])
-    return named.toDF(*schema.names).withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in schema})
 
 
 def _has_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> bool:

@@ -59,6 +59,12 @@ def test_short_records_are_padded_and_blank_lines_skipped(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), PAIR), [("1", None), (None, "2")])
 
 
+def test_a_short_record_with_a_long_quoted_field_is_not_taken_for_a_long_one(spark, tmp_path):
+    note = "comma, break\n" * 1000
+    (tmp_path / "t.csv").write_text(f'a,b\n\n\n"{note}"\n1,2\n')
+    assert_same_rows(read_csv(spark, str(tmp_path), PAIR), [(note, None), ("1", "2")])
+
+
 def test_a_record_with_too_many_fields_fails(spark, tmp_path):
     (tmp_path / "t.csv").write_text("a,b\n1,2\n1,204,50\n")
     with pytest.raises(SparkRuntimeException, match="more fields than the header"):

@@ -16,7 +16,7 @@ from tallyhouse.models.customer_outlook import forecast_value, predict_churn
 from tallyhouse.models.recommendations import recommend
 from tallyhouse.models.refund_risk import score_refund_risk
 from tallyhouse.models.revenue_forecast import forecast_revenue
-from tests.compare import assert_same_rows, sql_frame
+from tests.compare import assert_same_rows, run_sql, sql_frame
 from tests.datasets import write_tables
 
 
