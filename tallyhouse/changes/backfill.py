@@ -9,15 +9,12 @@ from tallyhouse.changes.upserts import apply_changes, latest_changes
 from tallyhouse.functions.amounts import total
 from tallyhouse.functions.status import COMPLETED, has_status
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.operators.reshape import union_all
+from tallyhouse.operators.reshape import empty_table, union_all
 from tallyhouse.schemas import CLEAN_ORDERS
 from tallyhouse.sources.scratch import stage
 
 MONTH = "order_year_month"
 
-# The folder name that Spark gives to the null value of a partition column.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class MonthlyOrders:
     """A plain partitioned Parquet table. Undated orders form a month of their own."""
@@ -49,13 +46,21 @@ class MonthlyOrders:
             is_touched |= F.col(MONTH).isNull()
         writer = apply_changes(stored.where(is_touched), latest).hint("rebalance", MONTH).write
         writer.partitionBy(MONTH).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
-
-        # A dynamic overwrite passes over a month that gets no rows, which would leave its old rows standing.
-        nothing = latest.select(*CLEAN_ORDERS.names).drop(MONTH).limit(0)
-        for month in [month for month, count in orders_left.items() if count == 0]:
-            nothing.write.mode("overwrite").parquet(f"{self.folder}/{MONTH}={month or _NULL_PARTITION}")
+        for month, count in orders_left.items():
+            if count == 0:
+                self._replace_with_no_rows(month)
         return months.drop("orders_left")
 
+    def _replace_with_no_rows(self, month: str | None) -> None:
+        """A dynamic overwrite passes over a month that gets no rows, which would leave its old rows standing."""
+        stored = self.read()
+        self.spark.sql(
+            f"INSERT OVERWRITE {{stored}} PARTITION ({MONTH} = :month) SELECT * FROM {{nothing}}",
+            args={"month": month},
+            stored=stored,
+            nothing=empty_table(self.spark, stored.drop(MONTH).schema),
+        )
+
 
 def summarize_backfill(months: DataFrame, orders: DataFrame) -> DataFrame:
     """The outcome of :meth:`MonthlyOrders.backfill`, with each month's orders and completed revenue in ``orders``."""

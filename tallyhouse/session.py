@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Sales exports compress tenfold and cost far more to parse than to open, so small files are split finely too.
     "spark.sql.files.openCostInBytes": "256k",
+    # For the same reason, a shuffle of a few megabytes is still worth sharing among the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One median or sketch per catalogue product stays in a hash table instead of falling back to a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
 }
