@@ -10,7 +10,7 @@ from tallyhouse.cleaning.customers import clean_records
 from tallyhouse.cleaning.orders import purchases
 from tallyhouse.functions.amounts import total
 from tallyhouse.functions.dates import year_month
-from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.lookup import keys_of
 from tallyhouse.operators.ordering import SLICE, first_per_group, ordered_slices
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.schemas import COUNT, MOMENT, TEXT, table
@@ -34,14 +34,13 @@ class RegionHistory:
     def initialize(self, customers: DataFrame) -> None:
         """Start from the clean customers, whose regions are taken to have held from the beginning."""
         self._states.replace(0, _first_states(customers))
-        self._periods.replace(0, _only_periods(self._states.read(before=1)))
+        self._periods.replace(0, _only_periods(self._states.read()))
 
     def merge(self, updates: DataFrame) -> None:
         """Take in a batch of the customer feed. Batches may come in any order, and more than once."""
         states = _reported_states(updates)
-        self._states.append(self._states.batches.next_number(), states)
-        touched = Lookup(states.select("customer_id").distinct(), "customer_id")
-        self._periods.upsert(self._periods.batches.next_number(), _periods(touched.matching(self._states.read())))
+        self._states.add_next(states)
+        self._periods.add_next(_periods(self._states.read(only=keys_of(states, "customer_id"))))
 
     def read(self) -> DataFrame:
         """The periods. ``valid_from`` is null at the beginning; ``valid_to`` is exclusive, and null while open."""
@@ -51,7 +50,7 @@ class RegionHistory:
 def region_periods(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """What :class:`RegionHistory` would hold after all ``updates``, worked out in one go."""
     first, reported = _first_states(customers), _reported_states(updates)
-    touched = Lookup(reported.select("customer_id").distinct(), "customer_id")
+    touched = keys_of(reported, "customer_id")
     changing = _periods(touched.matching(first).unionByName(reported))
     return changing.unionByName(_only_periods(touched.not_matching(first)))
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.cleaning.customers import clean_customers, keep_latest_signup
 from tallyhouse.cleaning.fields import sentinels_to_null
 from tallyhouse.functions.text import is_missing
-from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.lookup import keys_of
 from tallyhouse.operators.ordering import first_per_group
 from tallyhouse.schemas import CLEAN_CUSTOMERS, COUNT, MOMENT, ORDER_UPDATES, RAW_ORDERS, table
 from tallyhouse.sources.batch_tables import KeyedTable
@@ -34,7 +34,7 @@ def latest_changes(updates: DataFrame) -> DataFrame:
 
 def apply_changes(orders: DataFrame, latest: DataFrame) -> DataFrame:
     """The orders after each latest change has replaced all rows with its id, or been added."""
-    untouched = Lookup(latest.select("order_id"), "order_id").not_matching(orders)
+    untouched = keys_of(latest, "order_id").not_matching(orders)
     return untouched.unionByName(latest.select(*orders.columns))
 
 
@@ -51,8 +51,9 @@ class CustomerTable:
     def merge(self, updates: DataFrame) -> None:
         """Clean a batch of raw customer records and merge it."""
         with cached(clean_customers(updates)) as incoming:
-            winners = keep_latest_signup(_contenders(self._table.read(keys=incoming), incoming), "is_new")
-            self._table.upsert(self._table.batches.next_number(), winners.where("is_new"))
+            stored = self._table.read(only=keys_of(incoming, "customer_id"))
+            winners = keep_latest_signup(_contenders(stored, incoming), "is_new")
+            self._table.add_next(winners.where("is_new"))
 
     def read(self) -> DataFrame:
         """The current customers. The DataFrame keeps showing this state after later merges."""
@@ -73,13 +74,13 @@ class OrderTable:
 
     def merge(self, updates: DataFrame) -> None:
         """Merge a batch of the order feed, and set its updates without an order id aside."""
-        self._quarantine.upsert(self._quarantine.batches.next_number(), updates.where(is_missing(F.col("order_id"))))
+        self._quarantine.add_next(updates.where(is_missing(F.col("order_id"))))
         with cached(latest_changes(sentinels_to_null(updates))) as incoming:
             # Any update beats a row that has none, so Parquet statistics let the scan skip the starting table.
-            updated_before = self._table.read(keys=incoming).where(F.col("update_id").isNotNull())
+            updated_before = self._table.read(only=keys_of(incoming, "order_id")).where(F.col("update_id").isNotNull())
             order = [*newest_first(), F.col("is_new")]
             winners = first_per_group(_contenders(updated_before, incoming), ["order_id"], order)
-            self._table.upsert(self._table.batches.next_number(), winners.where("is_new"))
+            self._table.add_next(winners.where("is_new"))
 
     def read(self) -> DataFrame:
         """The current orders, with the ``update_id`` that wrote each; null for those that never changed."""

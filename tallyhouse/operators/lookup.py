@@ -71,6 +71,11 @@ class Lookup:
         return joined.drop(*table_keys, _LANE, _TABLE_LANE)
 
 
+def keys_of(rows: DataFrame, key: str) -> Lookup:
+    """The distinct values of a column, for picking out the rows of another table that have them."""
+    return Lookup(rows.select(key).distinct(), key)
+
+
 def unknown_keys(summary: DataFrame, known: DataFrame) -> DataFrame:
     """The rows of an aggregate whose keys, which are the columns of ``known``, are not in that table.
 

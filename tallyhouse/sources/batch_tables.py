@@ -2,7 +2,7 @@
 
 A batch is written to a folder of its own and counts only once its marker file exists. Readers therefore never see half
 a batch, and committing a batch number again, as happens after a stop, changes nothing. No folder is ever removed
-here; those before the latest full version of a table are left to the owner's retention rules.
+here; :meth:`Batches.superseded` names those that the owner may remove.
 """
 
 from __future__ import annotations
@@ -15,21 +15,22 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.schemas import COUNT, table
-from tallyhouse.sources.filesystem import list_files, write_marker
+from tallyhouse.sources.filesystem import exists, list_files, write_marker
 from tallyhouse.sources.parquet_files import read_parquet
 
-# After this many batches of changes a keyed table is written out in full, so that reading it stays cheap.
+# After this many batches a table is written out in full, so that reading it does not get slower and slower.
 COMPACT_AFTER = 32
 
 _FULL, _PARTIAL = "full", "partial"
 
 
 class Batches:
-    """Numbered folders under ``root``, each of which is either committed or invisible."""
+    """Consecutively numbered folders under ``root``, each of which is either committed or invisible."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._kinds: dict[int, str] = {}
 
     def folder(self, number: int) -> str:
         """Where the batch of that number lies."""
@@ -37,44 +38,73 @@ class Batches:
 
     def next_number(self) -> int:
         """The number after that of the last committed batch; 0 if there is none."""
-        return max(self._markers(), default=-1) + 1
+        return max(self._committed(), default=-1) + 1
 
     def current(self, before: int | None = None) -> list[int]:
         """The committed numbers from the latest full batch on, optionally as they stood ``before`` a batch."""
-        kinds = {number: kind for number, kind in self._markers().items() if before is None or number < before}
+        kinds = {number: kind for number, kind in self._committed().items() if before is None or number < before}
         start = max((number for number, kind in kinds.items() if kind == _FULL), default=0)
         return sorted(number for number in kinds if number >= start)
 
+    def superseded(self) -> list[str]:
+        """The folders that are needed neither for the current state nor for repeating the last batch."""
+        oldest_needed = min(self.current(before=self.next_number() - 1), default=0)
+        return [self.folder(number) for number in sorted(self._committed()) if number < oldest_needed]
+
     def commit(self, number: int, write: Callable[[str], object], full: bool = False) -> None:
         """Have ``write`` fill the batch's folder, unless it is committed. A full batch supersedes earlier ones."""
-        if number not in self._markers():
+        if number not in self._committed():
+            kind = _FULL if full else _PARTIAL
             write(self.folder(number))
-            write_marker(self.spark, f"{self.root}/_commits/{number}.{_FULL if full else _PARTIAL}")
+            write_marker(self.spark, self._marker(number, kind))
+            self._kinds[number] = kind
+
+    def _marker(self, number: int, kind: str) -> str:
+        return f"{self.root}/_commits/{number}.{kind}"
 
-    def _markers(self) -> dict[int, str]:
-        names = (file.name.split(".") for file in list_files(self.spark, f"{self.root}/_commits"))
-        return {int(number): kind for number, kind in names}
+    def _committed(self) -> dict[int, str]:
+        """The kind of each committed batch. A stream has very many, so they are listed only when there are new ones."""
+        following = [self._marker(max(self._kinds, default=-1) + 1, kind) for kind in (_FULL, _PARTIAL)]
+        if not self._kinds or any(exists(self.spark, marker) for marker in following):
+            names = (file.name.split(".") for file in list_files(self.spark, f"{self.root}/_commits"))
+            self._kinds = {int(number): kind for number, kind in names}
+        return self._kinds
 
 
 class BatchTable:
-    """A table to which each batch adds rows, or whose rows it replaces."""
+    """A table to which each batch adds rows, or whose rows it replaces. ``compact_after=None`` never rewrites it."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, compact_after: int | None = COMPACT_AFTER):
         self.spark = spark
         self.schema = schema
+        self.compact_after = compact_after
         self.batches = Batches(spark, folder)
 
-    def append(self, number: int, rows: DataFrame) -> None:
+    def add(self, number: int, rows: DataFrame) -> None:
         """Add ``rows`` as the batch of that number."""
-        self.batches.commit(number, lambda folder: self._write(rows, folder))
+        earlier = self.batches.current(before=number)
+        if self.compact_after is None or len(earlier) <= self.compact_after:
+            self.batches.commit(number, lambda folder: self._write(rows, folder))
+        else:
+            incoming = rows.to(self.schema).withColumn("batch", F.lit(number))
+            self.replace(number, self._combine(self._read(earlier).unionByName(incoming), [*earlier, number]))
+
+    def add_next(self, rows: DataFrame) -> None:
+        """Add ``rows`` as the next batch."""
+        self.add(self.batches.next_number(), rows)
 
     def replace(self, number: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, as the batch of that number."""
         self.batches.commit(number, lambda folder: self._write(rows, folder), full=True)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` the batch of that number."""
-        return self._read(self.batches.current(before)).drop("batch")
+    def read(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
+        """The table as it is now or was ``before`` a batch; if ``only`` is given, the rows with a key in it."""
+        numbers = self.batches.current(before)
+        rows = self._read(numbers)
+        return self._combine(rows if only is None else only.matching(rows), numbers)
+
+    def _combine(self, rows: DataFrame, numbers: list[int]) -> DataFrame:
+        return rows.drop("batch")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.to(self.schema).write.mode("overwrite").parquet(folder)
@@ -85,37 +115,20 @@ class BatchTable:
 
 
 class KeyedTable(BatchTable):
-    """A table in which a key's rows are those of the latest batch that has the key.
+    """A table in which added rows take the place of all earlier rows with their ``key``: an upsert.
 
-    An upsert writes only its own rows. The large first version is filtered as it is read, and rewritten only now and
-    then.
+    A batch writes only its own rows. The large first version is filtered as it is read.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType, key: str, compact_after: int = COMPACT_AFTER
     ):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, compact_after)
         self.key = key
-        self.compact_after = compact_after
 
-    def upsert(self, number: int, rows: DataFrame) -> None:
-        """Let ``rows`` take the place of all stored rows with their keys, as the batch of that number."""
-        earlier = self.batches.current(before=number)
-        if len(earlier) <= self.compact_after:
-            self.append(number, rows)
-        else:
-            incoming = rows.to(self.schema).withColumn("batch", F.lit(number))
-            self.replace(number, self._latest(self._read(earlier).unionByName(incoming), earlier[0]))
-
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it is now or was ``before`` a batch; only the keys that occur in ``keys``, if that is given."""
-        numbers = self.batches.current(before)
-        versions = self._read(numbers)
-        if keys is not None:
-            versions = Lookup(keys.select(self.key).distinct(), self.key).matching(versions)
-        return self._latest(versions, numbers[0]) if len(numbers) > 1 else versions.drop("batch")
-
-    def _latest(self, versions: DataFrame, first: int) -> DataFrame:
-        changed = versions.where(F.col("batch") > first).groupBy(self.key).agg(F.max("batch").alias("latest_batch"))
-        is_latest = F.col("batch") == F.coalesce("latest_batch", F.lit(first))
-        return Lookup(changed, self.key).attach(versions).where(is_latest).select(*self.schema.names)
+    def _combine(self, rows: DataFrame, numbers: list[int]) -> DataFrame:
+        if len(numbers) > 1:
+            changes = rows.where(F.col("batch") > numbers[0])
+            latest = Lookup(changes.groupBy(self.key).agg(F.max("batch").alias("latest_batch")), self.key)
+            rows = latest.attach(rows).where(F.col("batch") == F.coalesce("latest_batch", F.lit(numbers[0])))
+        return rows.select(*self.schema.names)

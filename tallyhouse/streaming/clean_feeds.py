@@ -26,15 +26,15 @@ class CleanOrderFeed(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, medians: Medians):
         super().__init__(spark, folder)
         self.medians = medians
-        self.updates = BatchTable(spark, f"{folder}/updates", schemas.CLEAN_ORDER_UPDATES)
+        self.updates = BatchTable(spark, f"{folder}/updates", schemas.CLEAN_ORDER_UPDATES, compact_after=None)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", schemas.ORDER_UPDATES)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return first_deliveries(feed)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.updates.append(number, clean_orders(batch, self.medians))
-        self.quarantine.append(number, batch.where(lacks_both_ids()))
+        self.updates.add(number, clean_orders(batch, self.medians))
+        self.quarantine.add(number, batch.where(lacks_both_ids()))
 
     def read(self) -> DataFrame:
         return self.updates.read()
@@ -64,7 +64,7 @@ class LatestCustomers(StreamingJob):
         return latest.select("customer_id", "record.*", "num_updates", "last_changed_at")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.customers.upsert(number, batch)
+        self.customers.add(number, batch)
 
     def read(self) -> DataFrame:
         return self.customers.read()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning.medians import Medians
 from tallyhouse.cleaning.orders import clean_orders, completed
 from tallyhouse.functions.amounts import comparable
-from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.lookup import keys_of
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.reports import standard
 from tallyhouse.reports.churn_rule import churn_cutoff, flag_churned
@@ -61,12 +61,12 @@ class LiveRegionalAnalysis(LiveCustomerReport):
         return totals_by("customer_id", batch, self.products).select("customer_id", "numbered_sales", "revenue")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        mentioned = Lookup(batch.select("customer_id"), "customer_id")
-        returning = mentioned.matching(self.buyers.read(before=number)).withColumn("is_returning", F.lit(True))
+        mentioned = keys_of(batch, "customer_id")
+        returning = self.buyers.read(before=number, only=mentioned).withColumn("is_returning", F.lit(True))
         buyers = with_customer_details(batch.join(returning, "customer_id", "left"), mentioned.matching(self.customers))
         is_new = F.col("is_returning").isNull() & F.col("customer_id").isNotNull()
         with cached(buyers.dropna(subset="region")) as placed:
-            self.buyers.append(number, placed.where(is_new))
+            self.buyers.add(number, placed.where(is_new))
             figures = union_all([self.report.read(before=number), standard.regional_figures(placed, is_new)])
             self.report.replace(number, standard.add_up_regions(figures))
 
@@ -93,9 +93,9 @@ class LiveTopCustomers(LiveCustomerReport):
 
     def store(self, batch: DataFrame, number: int) -> None:
         keep_greatest(self.latest_date, number, batch)
-        mentioned, leaders = Lookup(batch.select("customer_id"), "customer_id"), self.leaders.read(before=number)
+        mentioned, leaders = keys_of(batch, "customer_id"), self.leaders.read(before=number)
         with cached(standard.customer_spend(batch, mentioned.matching(self.customers)).select(*SPEND.names)) as changed:
-            self.spend.upsert(number, changed)
+            self.spend.add(number, changed)
             if _any_set_back(leaders, changed):
                 contenders = self.spend.read()
             else:

@@ -10,6 +10,7 @@ from tallyhouse.cleaning.medians import Medians
 from tallyhouse.cleaning.orders import clean_orders, completed
 from tallyhouse.functions.amounts import magnitude, total
 from tallyhouse.functions.status import COMPLETED, has_status
+from tallyhouse.operators.lookup import keys_of
 from tallyhouse.schemas import COUNT, MOMENT, NUMBER, ORDER_UPDATES, TEXT, table
 from tallyhouse.sources.batch_tables import BatchTable, KeyedTable
 from tallyhouse.sources.scratch import cached
@@ -41,7 +42,7 @@ class LiveMonthlyRevenue(StreamingJob):
         """Book the clean orders that precede the feed, unless that has been done."""
         unversioned = {"changed_at": F.lit(None).cast(MOMENT), "update_id": F.lit(None).cast(COUNT)}
         self.bookings.replace(0, completed(orders).withColumns(unversioned))
-        self._post(0, _entries(self.bookings.read(before=1), 1))
+        self._post(0, _entries(self.bookings.read(), 1))
 
     def transform(self, feed: DataFrame) -> DataFrame:
         month = F.when(has_status(COMPLETED), F.col("order_year_month"))
@@ -52,7 +53,7 @@ class LiveMonthlyRevenue(StreamingJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         version = ["order_id", "changed_at", "update_id"]
-        reversals = _entries(self.bookings.read(before=number, keys=batch), -1, *version)
+        reversals = _entries(self.bookings.read(before=number, only=keys_of(batch, "order_id")), -1, *version)
         entries = reversals.unionByName(_entries(batch, 1, *version))
 
         # An order has one new entry and at most one reversal per subtotal. A redelivered update ties with its own
@@ -61,7 +62,7 @@ class LiveMonthlyRevenue(StreamingJob):
         newest = F.max(F.struct("changed_at", "update_id", is_reversal.alias("is_booked")))
         judged = entries.withColumn("newest", newest.over(Window.partitionBy("order_id")))
         with cached(judged.where(~F.col("newest.is_booked"))) as changes:
-            self.bookings.upsert(number, changes.where(~is_reversal).withColumnRenamed("total_revenue", "amount"))
+            self.bookings.add(number, changes.where(~is_reversal).withColumnRenamed("total_revenue", "amount"))
             self._post(number, changes)
 
     def read(self) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyhouse.cleaning.medians import Medians
 from tallyhouse.cleaning.orders import clean_orders, completed, normalize_statuses
 from tallyhouse.functions.dates import seconds_between
 from tallyhouse.functions.status import PENDING, REFUNDED, has_status
-from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.lookup import Lookup, keys_of
 from tallyhouse.schemas import COUNT, FLAG, MOMENT, NUMBER, ORDER_UPDATES, TEXT, table
 from tallyhouse.sources.batch_tables import BatchTable
 from tallyhouse.sources.scratch import cached
@@ -39,7 +39,7 @@ class RefundMatches(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, medians: Medians):
         super().__init__(spark, folder)
         self.medians = medians
-        self.matches = BatchTable(spark, f"{folder}/matches", REFUND_MATCHES)
+        self.matches = BatchTable(spark, f"{folder}/matches", REFUND_MATCHES, compact_after=None)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         updates = clean_orders(feed, self.medians).dropna(subset="order_id")
@@ -65,7 +65,7 @@ class RefundMatches(StreamingJob):
         )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.matches.append(number, batch)
+        self.matches.add(number, batch)
 
     def read(self) -> DataFrame:
         return self.matches.read()
@@ -95,9 +95,9 @@ class StalledOrders(StreamingJob):
     def store(self, batch: DataFrame, number: int) -> None:
         keep_greatest(self.feed_time, number, batch)
         changes = batch.dropna()
-        self.changes.append(number, changes)
-        mentioned = Lookup(changes.select("order_id").distinct(), "order_id")
-        with cached(mentioned.matching(self.changes.read())) as history:
+        self.changes.add(number, changes)
+        mentioned = keys_of(changes, "order_id")
+        with cached(self.changes.read(only=mentioned)) as history:
             fresh = _waits(history).where(F.col("settled_at").isNull() | _is_overdue_at(F.col("settled_at")))
             self.waits.replace(number, mentioned.not_matching(self.waits.read(before=number)).unionByName(fresh))
 

@@ -101,7 +101,7 @@ class FeedQuality(StreamingJob):
         )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.hours.upsert(number, batch)
+        self.hours.add(number, batch)
 
     def read(self) -> DataFrame:
         return self.hours.read()

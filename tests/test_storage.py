@@ -4,6 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from tallyhouse.operators.lookup import keys_of
 from tallyhouse.schemas import COUNT, TEXT, table
 from tallyhouse.sources.batch_tables import BatchTable, KeyedTable
 from tallyhouse.sources.scratch import scratch_folder, stage
@@ -18,7 +19,7 @@ def test_a_batch_number_is_taken_once(spark, tmp_path):
     log = BatchTable(spark, str(tmp_path), ENTRIES)
     assert_same_rows(log.read(), [])
     for number, value in [(1, 1), (1, 99), (2, 2)]:
-        log.append(number, frame(spark, [("a", value)], ENTRIES))
+        log.add(number, frame(spark, [("a", value)], ENTRIES))
     log.replace(10, frame(spark, [("b", 3)], ENTRIES))
     assert_same_rows(log.read(before=10), [("a", 1), ("a", 2)])
     assert_same_rows(log.read(), [("b", 3)])
@@ -27,9 +28,9 @@ def test_a_batch_number_is_taken_once(spark, tmp_path):
 def test_an_uncommitted_batch_is_invisible_and_can_be_written_again(spark, tmp_path):
     log = BatchTable(spark, str(tmp_path / "log"), ENTRIES)
     with stopped_before_commit_of("log"):
-        log.append(0, frame(spark, [("a", 1)], ENTRIES))
+        log.add(0, frame(spark, [("a", 1)], ENTRIES))
     assert_same_rows(log.read(), [])
-    log.append(log.batches.next_number(), frame(spark, [("a", 2)], ENTRIES))
+    log.add_next(frame(spark, [("a", 2)], ENTRIES))
     assert_same_rows(log.read(), [("a", 2)])
 
 
@@ -39,11 +40,22 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tm
     keyed.replace(0, frame(spark, expected, ENTRIES))
     for number, keys in enumerate([["a"], [None, "c", "c"], ["a", "b"], ["c"]], 1):
         rows = [(key, number) for key in keys]
-        keyed.upsert(number, frame(spark, rows, ENTRIES))
+        keyed.add(number, frame(spark, rows, ENTRIES))
         expected = [row for row in expected if row[0] not in keys] + rows
         assert_same_rows(keyed.read(), expected)
     assert keyed.batches.current() == [3, 4]
-    assert_same_rows(keyed.read(before=3, keys=frame(spark, [("a", 0), (None, 0)], ENTRIES)), [("a", 1), (None, 2)])
+    wanted = keys_of(frame(spark, [("a", 0), (None, 0)], ENTRIES), "key")
+    assert_same_rows(keyed.read(before=3, only=wanted), [("a", 1), (None, 2)])
+
+
+def test_writers_that_take_turns_compact_a_log_and_free_its_old_folders(spark, tmp_path):
+    writers = [BatchTable(spark, str(tmp_path), ENTRIES, compact_after=2) for _ in range(2)]
+    freed = []
+    for value in range(5):
+        writers[value % 2].add_next(frame(spark, [("a", value)], ENTRIES))
+        freed.append(len(writers[0].batches.superseded()))
+    assert freed == [0, 0, 0, 0, 3]
+    assert_same_rows(writers[1].read(), [("a", value) for value in range(5)])
 
 
 def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
