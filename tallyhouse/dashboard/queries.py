@@ -8,8 +8,8 @@ from tallyhouse.cleaning.orders import completed
 from tallyhouse.dashboard import requests, views
 from tallyhouse.dataset import SalesData
 from tallyhouse.reports.queries import monthly_revenue, top_customers
-from tallyhouse.reports.standard import build_reports, customer_spend
-from tallyhouse.reports.totals import sales_totals, totals_by
+from tallyhouse.reports.standard import customer_spend
+from tallyhouse.reports.totals import totals_by
 from tallyhouse.sources.report_store import ReportStore
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -54,5 +54,5 @@ def search_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_reports(data: SalesData) -> dict[str, DataFrame]:
     store = ReportStore(data.spark, scratch_folder(data.spark, "reports"))
-    store.save(build_reports(sales_totals(data.orders, data.products), data.customers, data.products))
+    store.save(data.reports)
     return store.load_all()

@@ -1,4 +1,4 @@
-"""A folder of sales tables, and the clean tables that follow from it."""
+"""A folder of sales tables, and the clean tables and reports that follow from it."""
 
 from __future__ import annotations
 
@@ -13,7 +13,10 @@ from tallyhouse.cleaning.fields import sentinels_to_null
 from tallyhouse.cleaning.medians import Medians, fill_amounts, learn_medians
 from tallyhouse.cleaning.orders import typed_orders
 from tallyhouse.operators.costly import spread
+from tallyhouse.reports.standard import build_reports
+from tallyhouse.reports.totals import sales_totals
 from tallyhouse.session import tune
+from tallyhouse.sources.scratch import stage
 
 
 class SalesData:
@@ -83,5 +86,11 @@ class SalesData:
         """The clean orders."""
         return fill_amounts(self.typed_orders, self.medians)
 
+    @cached_property
+    def reports(self) -> dict[str, DataFrame]:
+        """The four reports by name, which share one scan of the clean orders and one of the customers."""
+        details = stage(self.customers.select("customer_id", "name", "region"), "customer-details")
+        return build_reports(sales_totals(self.orders, self.products), details, self.products)
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

@@ -4,15 +4,17 @@ Listing the pairs within each group takes quadratic space in its size, and one t
 Here a group is one row of a 0/1 matrix whatever its size, and a task adds up many of them in a tile of fixed size.
 """
 
+from __future__ import annotations
+
+import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shuffle_partitions
-
 # A task holds one Arrow batch of groups and one square tile of counts with this side, which takes 32 MB.
 TILE_SIDE = 2048
 
@@ -23,36 +25,43 @@ def shared_groups(memberships: DataFrame, num_items: int, tile_side: int = TILE_
     ``memberships`` has distinct rows of a ``group`` and an ``item``, which is a number from 0 to ``num_items - 1``.
     """
     side = max(1, min(tile_side, num_items))
+    num_bands = math.ceil(num_items / side)
 
+    # Spark ships nested functions by value, so the executors need no copy of this package.
     def incidence(offsets: pa.ListArray) -> np.ndarray:
         matrix = np.zeros((len(offsets), side), dtype=bool)
         matrix[np.repeat(np.arange(len(offsets)), offsets.value_lengths()), offsets.flatten()] = True
         return matrix
 
-    def count_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_item, first_other = key[0].as_py() * side, key[1].as_py() * side
-        counts = np.zeros((side, side), dtype=np.int64)
+    def split_by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            holders, holdings = incidence(batch["offsets"]).T.copy(), incidence(batch["other_offsets"])
-            for item in range(side):
-                counts[item] += holdings[holders[item]].sum(axis=0)
-        items, others = np.nonzero(np.triu(counts, first_item - first_other + 1))
-        shared = counts[items, others]
-        yield pa.record_batch({"item": first_item + items, "other": first_other + others, "shared": shared})
-
-    strips = memberships.groupBy("group", F.floor(F.col("item") / side).alias("tile")).agg(
+            _, starts, lengths = np.unique(batch["tile"], return_index=True, return_counts=True)
+            yield from map(batch.slice, starts, lengths)
+
+    def count_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile, parts in groupby(split_by_tile(batches), key=lambda part: part["tile"][0].as_py()):
+            counts = np.zeros((side, side), dtype=np.int64)
+            for part in parts:
+                holders, holdings = incidence(part["offsets"]).T.copy(), incidence(part["other_offsets"])
+                for item in range(side):
+                    counts[item] += holdings[holders[item]].sum(axis=0)
+            first_item, first_other = (band * side for band in divmod(tile, num_bands))
+            items, others = np.nonzero(np.triu(counts, first_item - first_other + 1))
+            shared = counts[items, others]
+            yield pa.record_batch({"item": first_item + items, "other": first_other + others, "shared": shared})
+
+    bands = memberships.groupBy("group", F.floor(F.col("item") / side).alias("band")).agg(
         F.collect_list((F.col("item") % side).cast("int")).alias("offsets")
     )
-    if num_items <= side:
-        paired = strips.withColumns({"other_tile": F.col("tile"), "other_offsets": F.col("offsets")})
+    if num_bands == 1:
+        paired = bands.withColumns({"other_band": F.col("band"), "other_offsets": F.col("offsets")})
     else:
-        others = strips.toDF("group", "other_tile", "other_offsets")
-        paired = strips.join(others, "group").where(F.col("tile") <= F.col("other_tile"))
-
-    shards = shuffle_partitions(memberships.sparkSession)
-    partial_counts = (
-        paired.withColumn("shard", F.pmod(F.xxhash64("group"), F.lit(shards)))
-        .groupBy("tile", "other_tile", "shard")
-        .applyInArrow(count_tile, "item long, other long, shared long")
+        other_bands = bands.toDF("group", "other_band", "other_offsets")
+        paired = bands.join(other_bands, "group").where(F.col("band") <= F.col("other_band"))
+    return (
+        paired.select((F.col("band") * num_bands + F.col("other_band")).alias("tile"), "offsets", "other_offsets")
+        .sortWithinPartitions("tile")
+        .mapInArrow(count_tiles, "item long, other long, shared long")
+        .groupBy("item", "other")
+        .agg(F.sum("shared").alias("shared"))
     )
-    return partial_counts.groupBy("item", "other").agg(F.sum("shared").alias("shared"))

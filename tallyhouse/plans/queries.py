@@ -1,5 +1,7 @@
-"""The batch jobs run from end to end on a folder of sales tables. Each works in a scratch folder and returns what it
-stored there."""
+"""The batch jobs, run from end to end on a folder of sales tables.
+
+Each works in a scratch folder and returns what it stored there.
+"""
 
 from __future__ import annotations
 
@@ -12,8 +14,7 @@ from tallyhouse.plans.cleaning_job import read_clean_tables, run_cleaning
 from tallyhouse.plans.exports import export_csv, export_json, sample_customers
 from tallyhouse.plans.full_refresh import FullRefresh
 from tallyhouse.plans.reporting_job import run_reporting
-from tallyhouse.reports.standard import build_reports, report_figures
-from tallyhouse.reports.totals import sales_totals
+from tallyhouse.reports.standard import report_figures
 from tallyhouse.schemas import CLEAN_ORDERS
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.parquet_files import store_parquet
@@ -68,20 +69,16 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_records_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four reports as stored JSON records with explicit nulls: the form in which a dashboard takes them."""
-    return export_json(spark, _reports(SalesData(spark, data_dir)), scratch_folder(spark, "json-export"))
+    return export_json(spark, SalesData(spark, data_dir).reports, scratch_folder(spark, "json-export"))
 
 
 def json_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two clean tables and the four reports as stored JSON records with explicit nulls."""
     data = SalesData(spark, data_dir)
-    tables = {"clean_customers": data.customers, "clean_orders": data.orders, **_reports(data)}
+    tables = {"clean_customers": data.customers, "clean_orders": data.orders, **data.reports}
     return export_json(spark, tables, scratch_folder(spark, "json-export"))
 
 
 def customer_sample_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored extract with all clean orders of a repeatable tenth of the customers, for inspection and trials."""
     return store_parquet(sample_customers(SalesData(spark, data_dir).orders), scratch_folder(spark, "extract"))
-
-
-def _reports(data: SalesData) -> dict[str, DataFrame]:
-    return build_reports(sales_totals(data.orders, data.products), data.customers, data.products)
