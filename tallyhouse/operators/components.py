@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,10 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for Connected Components" (2019). The number of passes grows with the logarithm of the longest chain, the number
     of edges never grows, and no task ever holds a component or a neighbourhood.
     """
-    links = stage(_oriented(edges.toDF("node", "root").withColumn("moved", F.lit(True))), "links")
-    while not links.where("moved").isEmpty():
-        links = stage(_oriented(_tighten(links)), "links")
-    return links.drop("moved")
+    with workspace(edges.sparkSession, "components") as work:
+        links = work.stage(_oriented(edges.toDF("node", "root").withColumn("moved", F.lit(True))), "links")
+        while not links.where("moved").isEmpty():
+            links = work.stage(_oriented(_tighten(links)), "links")
+        return work.keep(links.drop("moved"), "components")
 
 
 def _oriented(links: DataFrame) -> DataFrame:

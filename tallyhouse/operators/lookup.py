@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +16,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 # A key with this share of the facts is hot, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
-# The hot keys of a stream are not known beforehand, so all of its keys are spread over this many tasks.
-STREAM_LANES = 16
 
+_PREFIX = "_lookup_key_"
 _LANE, _TABLE_LANE = "_lookup_lane", "_lookup_table_lane"
 _BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 16
 
@@ -41,29 +40,41 @@ class Lookup:
         limit = int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         return (self.rows.agg(F.sum(_row_bytes(self.rows))).first()[0] or 0) <= limit
 
-    def attach(self, facts: DataFrame, how: str = "left", on: Sequence[str] = ()) -> DataFrame:
+    def attach(
+        self, facts: DataFrame, how: str = "left", on: Sequence[str] = (), hot: Iterable[int] | None = None
+    ) -> DataFrame:
         """The facts with the table's other columns, once per matching row.
 
         ``how`` is ``left`` or ``inner``, and ``on`` names the facts' key columns if they differ from the table's.
+        ``hot`` saves a pass over the facts: :class:`HotKeys` of a cheaper table with the same keys, or ``()`` if no
+        key is frequent. Later filters do not reach the scan through a salted join, so apply them first.
         """
-        return self._join(facts, on or self.keys, how)
+        return self._join(facts, on or self.keys, how, hot)
 
-    def matching(self, facts: DataFrame) -> DataFrame:
+    def matching(self, facts: DataFrame, hot: Iterable[int] | None = None) -> DataFrame:
         """The facts whose key is in the table."""
-        return self._join(facts, self.keys, "left_semi")
+        return self._join(facts, self.keys, "left_semi", hot)
 
-    def not_matching(self, facts: DataFrame) -> DataFrame:
+    def not_matching(self, facts: DataFrame, hot: Iterable[int] | None = None) -> DataFrame:
         """The facts whose key is not in the table."""
-        return self._join(facts, self.keys, "left_anti")
+        return self._join(facts, self.keys, "left_anti", hot)
 
-    def _join(self, facts: DataFrame, fact_keys: Sequence[str], how: str) -> DataFrame:
-        table_keys = [f"_lookup_{key}" for key in self.keys]
+    def _join(self, facts: DataFrame, fact_keys: Sequence[str], how: str, hot: Iterable[int] | None) -> DataFrame:
+        table_keys = [f"{_PREFIX}{key}" for key in self.keys]
         table = self.rows.withColumnsRenamed(dict(zip(self.keys, table_keys)))
         same_key = [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in zip(fact_keys, table_keys)]
         if self.is_small:
             return facts.join(F.broadcast(table), same_key, how).drop(*table_keys)
 
-        fact_lanes, table_lanes = _lane_counts(facts, fact_keys, table_keys)
+        # A stream's hot keys are not known beforehand; join its batches instead where they matter.
+        hot = list(hot if hot is not None else () if facts.isStreaming else HotKeys(facts, *fact_keys))
+        if not hot:
+            return facts.join(table.hint("merge"), same_key, how).drop(*table_keys)
+
+        fact_lanes, table_lanes = (
+            F.when(_key_hash(keys).isin(hot), shuffle_partitions(facts.sparkSession)).otherwise(1)
+            for keys in (fact_keys, table_keys)
+        )
         # Salting by input partition also splits exact copies, and a task that is run again picks the same lane.
         salted = facts.withColumn(_LANE, F.pmod(F.spark_partition_id(), fact_lanes))
         copied = table.withColumn(_TABLE_LANE, F.explode(F.sequence(F.lit(0), table_lanes - 1)))
@@ -71,6 +82,20 @@ class Lookup:
         return joined.drop(*table_keys, _LANE, _TABLE_LANE)
 
 
+class HotKeys:
+    """The hashes of the frequent keys of a table. They are found in one pass when a join first needs them."""
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._hashes = rows.select(_key_hash(keys).alias("hash"))
+
+    @cached_property
+    def _found(self) -> list[int]:
+        return self._hashes.freqItems(["hash"], HOT_SHARE).first()[0]
+
+    def __iter__(self) -> Iterator[int]:
+        return iter(self._found)
+
+
 def keys_of(rows: DataFrame, key: str) -> Lookup:
     """The distinct values of a column, for picking out the rows of another table that have them."""
     return Lookup(rows.select(key).distinct(), key)
@@ -86,14 +111,9 @@ def unknown_keys(summary: DataFrame, known: DataFrame) -> DataFrame:
     return marked.where(F.col("_known").isNull()).select(*summary.columns)
 
 
-def _lane_counts(facts: DataFrame, fact_keys: Sequence[str], table_keys: Sequence[str]) -> list[Column]:
-    """The number of tasks that share a row's key, as an expression over the facts and one over the table."""
-    if facts.isStreaming:
-        return [F.lit(STREAM_LANES)] * 2
-    # Keys are hashed as text, so that the two sides agree even if one has integers and the other longs.
-    hashes = [F.xxhash64(*[F.col(key).cast("string") for key in keys]) for keys in (fact_keys, table_keys)]
-    hot = facts.select(hashes[0].alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
-    return [F.when(hashed.isin(hot), shuffle_partitions(facts.sparkSession)).otherwise(1) for hashed in hashes]
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Keys are hashed as text, so that two sides agree even if one has integers and the other longs."""
+    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
 def _row_bytes(rows: DataFrame) -> Column:

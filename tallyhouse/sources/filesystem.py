@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,13 @@ def read_start(spark: SparkSession, path: str, size: int) -> bytes:
         return bytes(content.readNBytes(size))
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    fs, location = _locate(spark, path)
+    with closing(fs.open(location)) as content:
+        return bytes(content.readAllBytes())
+
+
 def write_marker(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create or replace a small file."""
     fs, location = _locate(spark, path)
@@ -64,6 +72,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Create a folder that did not exist before, and remove it again at the end of the block."""
+    path = make_temporary_folder(spark, parent, name)
+    try:
+        yield path
+    finally:
+        fs, location = _locate(spark, path)
+        fs.delete(location, True)
+        fs.cancelDeleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location

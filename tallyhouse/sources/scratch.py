@@ -13,18 +13,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.filesystem import make_temporary_folder
+from tallyhouse.session import defaults
+from tallyhouse.sources.filesystem import make_temporary_folder, passing_folder
 from tallyhouse.sources.parquet_files import store_parquet
 
+# Spark otherwise keeps a finished job's shuffle files until its next garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _own_folders: dict[str, str] = {}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, visible to every executor."""
-    shared = _shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = make_temporary_folder(spark, shared, f"tallyhouse-{uuid.uuid4().hex}")
-    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{_fresh_name(purpose)}"
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -32,6 +33,34 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return store_parquet(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+class Workspace:
+    """Where a job of several steps keeps the tables between them. Each step frees its shuffle files when it ends."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def path(self, purpose: str) -> str:
+        """A path that nothing uses yet and that goes away with the workspace."""
+        return f"{self.folder}/{_fresh_name(purpose)}"
+
+    def stage(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Like :func:`stage`, for a table that goes away with the workspace."""
+        with defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            return store_parquet(rows, self.path(purpose))
+
+    def keep(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Like :func:`stage`, for the job's result, which outlives the workspace."""
+        with defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            return stage(rows, purpose)
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """A new :class:`Workspace` that is removed at the end of the block."""
+    with passing_folder(spark, _own_folder(spark), _fresh_name(purpose)) as folder:
+        yield Workspace(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block runs several actions on them. Lost parts are recomputed."""
@@ -42,6 +71,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _fresh_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
+def _own_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = make_temporary_folder(spark, shared, _fresh_name("tallyhouse"))
+    return _own_folders[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
