@@ -2,7 +2,7 @@
 
 The index is partitioned by document and ordered by term within each file, so building it shuffles nothing and the
 postings of a frequent word are spread as evenly as the corpus. A search intersects the offset-adjusted lists of each
-phrase's rarest terms, and looks up the other terms only at the positions that survive. The long lists of frequent
+phrase's two rarest terms, and looks up the other terms only at the positions that survive. The long lists of frequent
 words are thus filtered where they lie.
 """
 
@@ -21,7 +21,6 @@ from tallyhouse.sources.scratch import Workspace, workspace
 # A word is a run of anything but ASCII control characters, white space and punctuation.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-_RAREST_TERMS = 3
 # The filter of candidate documents has at most this many rows of 64 bits, which bounds its broadcast.
 _FILTER_WORDS = 1 << 21
 
@@ -72,32 +71,42 @@ class PositionalIndex:
 
         ``shift`` is its distance in the phrase, ``drift`` the number of other words in between, ``offset`` their sum.
         """
-        terms = phrases.select("phrase_id", F.size("terms").alias("size"), F.posexplode("terms").alias("place", "term"))
+        numbered = phrases.withColumns({"phrase": F.monotonically_increasing_id(), "size": F.size("terms")})
+        terms = numbered.select("phrase_id", "phrase", "size", F.posexplode("terms").alias("place", "term"))
         terms = work.stage(terms, "terms")
         frequencies = keys_of(terms, "term").matching(self.postings.select("term")).groupBy("term").count()
-        by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "place")
+        by_rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "place")
         return (
             terms.join(frequencies, "term", "left")
             .withColumn("rarity", F.row_number().over(by_rarity))
             .withColumn("shift", F.col("place") - F.first("place").over(by_rarity))
             .withColumn("drift", F.explode(F.sequence(F.lit(0), F.when(F.col("shift") != 0, max_gap).otherwise(0))))
             .withColumn("offset", F.col("shift") + F.signum("shift").cast("int") * F.col("drift"))
-            .select("phrase_id", "size", "term", "rarity", "shift", "drift", "offset")
+            .select("phrase_id", "phrase", "size", "term", "rarity", "shift", "drift", "offset")
         )
 
     def _intersect_rarest(self, steps: DataFrame) -> DataFrame:
-        """The anchor positions on which the offset-adjusted lists of all of a phrase's rarest terms agree."""
-        adjusted = Lookup(steps.where(F.col("rarity") <= _RAREST_TERMS), "term").attach(self.postings, "inner")
+        """The anchor positions on which the offset-adjusted lists of a phrase's two rarest terms agree.
+
+        Each list becomes bit masks of 64 positions before the shuffle, so allowing for gaps adds next to no rows.
+        """
+        rarest = steps.where(F.col("rarity") <= 2).select("term", "phrase", "size", "rarity", "offset")
+        adjusted = Lookup(rarest, "term").attach(self.postings, "inner")
+        bit = F.expr("shiftleft(1L, anchor & 63)")
+        first, second = (F.bit_or(F.when(F.col("rarity") == F.least("size", F.lit(rank)), bit)) for rank in (1, 2))
+        set_bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit("agreed", place) == 1)
         return (
-            adjusted.groupBy("phrase_id", "size", *DOCUMENT_KEY, (F.col("position") - F.col("offset")).alias("anchor"))
-            .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1, rarity)"))).alias("lists"))
-            .where(F.col("lists") == F.least("size", F.lit(_RAREST_TERMS)))
-            .select("phrase_id", *DOCUMENT_KEY, "anchor")
+            adjusted.withColumn("anchor", F.col("position") - F.col("offset"))
+            .groupBy("phrase", *DOCUMENT_KEY, F.shiftright("anchor", 6).alias("stretch"))
+            .agg(first.bitwiseAND(second).alias("agreed"))
+            .where(F.col("agreed") != 0)
+            .withColumn("place", F.explode(set_bits))
+            .select("phrase", *DOCUMENT_KEY, (F.col("stretch") * 64 + F.col("place")).alias("anchor"))
         )
 
     def _found_steps(self, candidates: DataFrame, steps: DataFrame) -> DataFrame:
         """The steps of each candidate for which the index has the right term at the right position."""
-        wanted = Lookup(steps, "phrase_id").attach(candidates, "inner")
+        wanted = Lookup(steps, "phrase").attach(candidates, "inner")
         wanted = wanted.withColumn("position", F.col("anchor") + F.col("offset")).alias("wanted")
         same = [F.col(f"wanted.{name}").eqNullSafe(F.col(f"posting.{name}")) for name in self.postings.columns]
         return wanted.join(self._postings_near(candidates).alias("posting"), same, "left_semi")
@@ -125,7 +134,7 @@ def _tightest_matches(found: DataFrame, max_gap: int) -> DataFrame:
 
     before, after = F.col("before"), F.col("after")
     return (
-        found.groupBy("phrase_id", "size", *DOCUMENT_KEY, "anchor")
+        found.groupBy("phrase_id", "phrase", "size", *DOCUMENT_KEY, "anchor")
         .agg(walk(F.col("shift") < 0).alias("before"), walk(F.col("shift") > 0).alias("after"))
         .where(before["terms"] + after["terms"] + 1 == F.col("size"))
         .select(
