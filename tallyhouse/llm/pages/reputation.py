@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from itertools import pairwise
-from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from tallyhouse.sources.scratch import workspace
 DEFAULT_STRENGTH, WEAKEST, STRONGEST = 10.0, 1.0, 1000.0
 
 _LEVELS = ("site", "domain", "suffix", "web")
+_GRID_POINTS = 129
 
 
 def host_reputation(
@@ -67,32 +69,51 @@ def host_reputation(
 def prior_strength(evidence: DataFrame, parent: str) -> float:
     """How many pages a parent's rate is worth to its members, each of which has ``bad`` outcomes out of ``n``.
 
-    It follows from the correlation within a member, estimated by the method of moments: an analysis of variance that
-    compares the spread among members of one parent with the binomial spread within them.
+    By the method of moments, this is the binomial variance within members over the true variance among the members of
+    one parent (Kleinman, 1973). A member's weight levels off with its size, so that no single large one decides it.
     """
-    n, bad = F.col("n"), F.col("bad")
+    n, rate = F.col("n"), F.col("bad") / F.col("n")
+    weight = n / (n + DEFAULT_STRENGTH)
+
+    def scatter_from(variance: Column) -> Column:
+        return F.sum(weight * variance) - F.sum(weight**2 * variance) / F.sum(weight)
+
     families = evidence.where(n > 0).groupBy(parent).agg(
-        (F.sum(bad * bad / n) - F.sum(bad) ** 2 / F.sum(n)).alias("between"),
-        (F.count("*") - 1).alias("between_freedom"),
-        F.sum(bad - bad * bad / n).alias("within"),
-        F.sum(n - 1).alias("within_freedom"),
-        (F.sum(n) - F.sum(n * n) / F.sum(n)).alias("size"),
+        (F.sum(weight * rate**2) - F.sum(weight * rate) ** 2 / F.sum(weight)).alias("scatter"),
+        scatter_from(F.lit(1)).alias("per_spread"),
+        scatter_from(1 / n).alias("per_noise"),
+        F.sum(weight * rate * (1 - rate)).alias("within"),
+        F.sum(weight * (n - 1) / n).alias("freedom"),
     )
-    between, between_freedom, within, within_freedom, size = families.drop(parent).groupBy().sum().first()
-    if not between_freedom or within_freedom < 1:
+    scatter, per_spread, per_noise, within, freedom = families.drop(parent).groupBy().sum().first()
+    if scatter is None or min(per_spread, freedom) < 1e-6:
         return DEFAULT_STRENGTH
-    noise = within / within_freedom
-    spread = (between - between_freedom * noise) / size
+    noise = within / freedom
+    spread = (scatter - per_noise * noise) / per_spread
     return STRONGEST if spread <= 0 else min(max(noise / spread, WEAKEST), STRONGEST)
 
 
 def lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The value that a beta variable exceeds with this probability, by the Cornish-Fisher expansion to its skew."""
-    z, total = NormalDist().inv_cdf(1 - confidence), alpha + beta
-    deviation = F.sqrt(alpha * beta / (total + 1)) / total
-    skew = (z * z - 1) * (beta - alpha) / (3 * total * (total + 2))
-    # The expansion fails where the density piles up at 0; leaving out the skew errs on the low side there.
-    return F.greatest(alpha / total + z * deviation + F.when(alpha >= 1, skew).otherwise(0), F.lit(0.0))
+    """The value that a beta variable exceeds with this probability."""
+
+    def quantiles(alphas: pa.Array, betas: pa.Array) -> pa.Array:
+        return pa.array(_beta_quantiles(alphas.to_numpy()[:, None], betas.to_numpy()[:, None], 1 - confidence))
+
+    return F.arrow_udf(quantiles, "double")(alpha, beta)
+
+
+def _beta_quantiles(a: np.ndarray, b: np.ndarray, share: float) -> np.ndarray:
+    """Integrate over the log odds, where the density is smooth for any shapes, on a grid that is finest at its peak."""
+    deviation = np.sqrt(1 / a + 1 / b)
+    fine, reach = np.minimum(deviation, 1), 10 * (deviation + deviation**2)
+    grid = np.log(a / b) + fine * np.sinh(np.arcsinh(reach / fine) * np.linspace(-1, 1, _GRID_POINTS))
+    log_density = a * grid - (a + b) * np.logaddexp(0, grid)
+    density = np.exp(log_density - log_density.max(axis=1, keepdims=True))
+    areas = (density[:, 1:] + density[:, :-1]) * np.diff(grid)
+    excess = areas.cumsum(axis=1) - share * areas.sum(axis=1, keepdims=True)
+    cell = np.arange(len(grid)), (excess >= 0).argmax(axis=1)
+    log_odds = grid[:, 1:][cell] - np.diff(grid)[cell] * excess[cell] / areas[cell]
+    return (1 + np.tanh(log_odds / 2)) / 2
 
 
 def _worth(strength: float) -> Column:
