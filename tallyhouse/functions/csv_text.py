@@ -5,6 +5,8 @@ Every quantifier is possessive, so matching takes linear time and constant stack
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(record), 1)
 
 
+def rest_of_quoted_record(text: Column) -> Column:
+    """For a text that starts inside a quoted field, all of it up to that record's ending; empty if there is none."""
+    return F.regexp_extract(text, rf'\A{_QUOTED_TEXT}"[^,\r\n]*+(?:,{_FIELD})*+[\r\n]', 0)
+
+
 def split_fields(record: Column) -> Column:
     """The record's fields as they are written, quotes included."""
     around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf",({_FIELD})"), 1)
@@ -37,3 +44,12 @@ def unquote(field: Column) -> Column:
     parts = rf'(?s)\A"({_QUOTED_TEXT})"(.*+)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
+
+
+def first_record(text: str) -> tuple[list[str], str] | None:
+    """The values of a document's first record and the text after it; None if there is none or a quote stays open."""
+    record = re.match(rf"(?:[ \t]*+(?:[\r\n]|\Z))*+(?!\Z)({_RECORD})(?=[\r\n]|\Z)", text)
+    if record is None:
+        return None
+    fields = re.findall(rf',(?:"({_QUOTED_TEXT})")?([^,]*+)', f",{record[1]}")
+    return [quoted.replace('""', '"') + plain for quoted, plain in fields], text[record.end() :]

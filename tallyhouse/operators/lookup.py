@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import stage
 
 BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -27,18 +28,30 @@ class Lookup:
 
     The table is measured once. If it is within the broadcast limit the facts are never shuffled. Otherwise both sides
     are, with the facts of each hot key spread over many tasks and that key's table rows copied to each of them.
-    Measuring evaluates ``rows``, so stage them first if they are expensive.
+    Measuring evaluates ``rows``, so use :meth:`staged` if they are expensive.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
         self.rows = rows
         self.keys = keys
 
+    @classmethod
+    def staged(cls, rows: DataFrame, *keys: str) -> Lookup:
+        """Compute ``rows`` once into a stored table, and measure them as they are written."""
+        written = Observation()
+        lookup = cls(stage(rows.observe(written, F.sum(_row_bytes(rows)).alias("size")), "lookup"), *keys)
+        lookup.size = written.get["size"] or 0
+        return lookup
+
     @cached_property
+    def size(self) -> int:
+        """The table's uncompressed size in bytes."""
+        return self.rows.agg(F.sum(_row_bytes(self.rows))).first()[0] or 0
+
+    @property
     def is_small(self) -> bool:
-        """Whether the table's uncompressed size is within the broadcast limit."""
-        limit = int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        return (self.rows.agg(F.sum(_row_bytes(self.rows))).first()[0] or 0) <= limit
+        """Whether the table's size is within the broadcast limit."""
+        return self.size <= int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
     def attach(
         self, facts: DataFrame, how: str = "left", on: Sequence[str] = (), hot: Iterable[int] | None = None

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -12,21 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.csv_text import quotes_are_closed, split_fields
+from tallyhouse.functions.csv_text import first_record, quotes_are_closed, split_fields, split_records, unquote
 from tallyhouse.operators.reshape import empty_table, union_all
-from tallyhouse.schemas import TEXT, table
-from tallyhouse.sources.filesystem import FileInfo, exists, list_files, read_start
+from tallyhouse.sources.csv_pieces import shared_files, whole_files
+from tallyhouse.sources.filesystem import FileInfo, exists, list_files, read_start, write_marker
 
-# Files beyond this size are worth an extra scan to find out whether several tasks can share them.
-LARGE_FILE_BYTES = 1024**3
+# A file beyond this size, or a compressed one, is shared among tasks. The rows are the same either way.
+SHARED_FILE_BYTES = 16 * 1024**2
 
 # A quote within a quoted field is doubled, and no other character is special: neither the backslash nor NUL.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-_MAX_HEADER_BYTES = 64 * 1024
-_FIRST_LINE = re.compile(r"\s*?([^\r\n]*\S[^\r\n]*)(\r\n|\r|\n|\Z)")
+_FIRST_LOOK_BYTES = 16 * 1024
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 _SPARK_PART_FILE = re.compile(r"part-\d+-(?P<write_id>[0-9a-f-]{36})")
-_RAGGED = "ragged_record"
+_FINISHED = "_SUCCESS"
+_BLANK = " \t\r\n\N{BYTE ORDER MARK}".encode()
 
 
 class InputError(ValueError):
@@ -45,94 +45,99 @@ class MissingColumnsError(InputError):
     """The header of an input lacks columns that are needed."""
 
 
-class _Header(NamedTuple):
+class _Opening(NamedTuple):
     names: tuple[str, ...]
-    line_end: str
+    usual_line_end: str
+    has_records: bool
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, allow_empty: bool = False) -> DataFrame:
-    """Read the columns of ``schema``, which are found by name in each file's own header.
+    """Read the columns of ``schema``, which are found by name in each file's own header: its first record.
 
-    Only an empty field is null, and text is kept exactly, quoted line breaks included. Short records are padded with
-    nulls; a record with more fields than the header fails the job that reads it.
+    Records end at LF, CRLF or CR outside quotes, in any mixture; a byte order mark and blank lines are skipped. Only an
+    empty field is null, and text is kept exactly, quoted line breaks included. Short records are padded with nulls. An
+    unclosed quote or a record with more fields than the header fails the job that reads it.
 
     Raises ``FileNotFoundError`` or an :class:`InputError`; with ``allow_empty``, not for the lack of records.
     """
-    if not exists(spark, path):
-        raise FileNotFoundError(f"{path} does not exist.")
-    if exists(spark, f"{path}/_temporary"):
-        raise UnfinishedInputError(f"{path} has not been written completely.")
-    groups = _files_by_header(spark, path)
-    parts = []
-    for header, files in groups.items():
-        paths = [_escape_wildcards(name) for name in ([path] if len(groups) == 1 else [file.path for file in files])]
-        is_large = max(file.size for file in files) > LARGE_FILE_BYTES
-        parts.append(_read_files(spark, paths, header, schema, is_large and not _has_quoted_line_breaks(spark, paths)))
+    exports = _exports(spark, path)
+    groups = defaultdict(list)
+    for opening, files in exports:
+        if absent := [name for name in schema.names if name not in opening.names]:
+            raise MissingColumnsError(f"{files[0].path} lacks the columns {', '.join(absent)}.")
+        for file in files:
+            is_shared = file.size > SHARED_FILE_BYTES or file.name.lower().endswith(_COMPRESSED)
+            groups[opening.names, opening.usual_line_end if is_shared else None].append(_escape_wildcards(file.path))
+
+    parts = [
+        _parse(shared_files(spark, paths, line_end) if line_end else whole_files(spark, paths), names, schema)
+        for (names, line_end), paths in groups.items()
+    ]
     rows = union_all(parts) if parts else empty_table(spark, schema)
-    if not allow_empty and (not parts or rows.isEmpty()):
+    if not allow_empty and not any(opening.has_records for opening, _ in exports) and rows.isEmpty():
         raise EmptyInputError(f"{path} holds only a header." if parts else f"{path} is empty.")
     return rows
 
 
+def column_names(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The widest header among a table's files."""
+    return max((opening.names for opening, _ in _exports(spark, path)), key=len, default=())
+
+
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a folder of files that have a header, ISO dates and an empty field for null."""
     rows.write.mode(mode).csv(
         path, header=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_QUOTING
     )
+    if not exists(rows.sparkSession, f"{path}/{_FINISHED}"):
+        write_marker(rows.sparkSession, f"{path}/{_FINISHED}")
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[_Header, list[FileInfo]]:
-    """Spark binds CSV columns by position, so files are read together only if their headers agree."""
-    exports = defaultdict(list)
+def _exports(spark: SparkSession, path: str) -> list[tuple[_Opening, list[FileInfo]]]:
+    """The files that are not blank, with how they open. The parts of one Spark write share a header and one look."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist.")
+    exports, has_parts = defaultdict(list), False
     for file in list_files(spark, path):
         part = _SPARK_PART_FILE.match(file.name)
-        # The parts of one Spark write share their header, so one look serves any number of them.
+        has_parts |= bool(part) and not path.endswith(file.name)
         exports[part["write_id"] if part and file.size else file.name].append(file)
+    if exists(spark, f"{path}/_temporary") or (has_parts and not exists(spark, f"{path}/{_FINISHED}")):
+        raise UnfinishedInputError(f"{path} has not been written completely.")
     with ThreadPoolExecutor() as pool:
-        headers = list(pool.map(lambda files: _read_header(spark, files[0]), exports.values()))
-    groups = defaultdict(list)
-    for files, header in zip(exports.values(), headers):
-        if header is not None:
-            groups[header] += files
-    return groups
-
-
-def _read_header(spark: SparkSession, file: FileInfo) -> _Header | None:
-    line = _FIRST_LINE.match(read_start(spark, file.path, _MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace"))
-    return _Header(tuple(next(csv.reader([line[1]]))), line[2] or "\n") if line else None
-
-
-def _read_files(
-    spark: SparkSession, paths: list[str], header: _Header, schema: StructType, splittable: bool
-) -> DataFrame:
-    absent = [name for name in schema.names if name not in header.names]
-    if absent:
-        raise MissingColumnsError(f"{paths[0]} lacks the columns {', '.join(absent)}.")
-
-    places = {header.names.index(name): name for name in schema.names}
-    names = [places.get(place, f"unused_{place}") for place in range(len(header.names))]
-    as_text = table(**dict.fromkeys([*names, _RAGGED], TEXT))
-    # The parser sees how many fields a record has only if it is not told to skip the unused ones.
-    reader = spark.read.schema(as_text).options(columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
-    records = reader.csv(paths, header=True, lineSep=header.line_end, multiLine=not splittable, **_QUOTING)
-    typed = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
-    return records.where(_is_record(names)).select(typed)
-
-
-def _is_record(names: list[str]) -> Column:
-    """Of the lines whose number of fields is not the header's, drops the blank ones and fails on the long ones."""
-    line = F.col(_RAGGED)
-    too_long = F.raise_error(F.concat(F.lit("A record has more fields than the header: "), line))
+        openings = pool.map(lambda files: _read_opening(spark, files[0]), exports.values())
+        return [(opening, files) for opening, files in zip(openings, exports.values()) if opening]
+
+
+def _read_opening(spark: SparkSession, file: FileInfo, size: int = _FIRST_LOOK_BYTES) -> _Opening | None:
+    """Read as far into a file as it takes to get past its header."""
+    start = read_start(spark, file.path, size)
+    names, rest = first_record(start.decode("utf-8-sig", errors="replace")) or ((), "")
+    if not rest and len(start) == size:
+        return _read_opening(spark, file, size * 8)
+    line_end = "\r" if start.count(b"\r") > 2 * start.count(b"\n") else "\n"
+    return _Opening(tuple(names), line_end, bool(rest.strip(" \t\r\n"))) if start.strip(_BLANK) else None
+
+
+def _parse(pieces: DataFrame, names: tuple[str, ...], schema: StructType) -> DataFrame:
+    text, record, fields = F.col("text"), F.col("record"), F.col("fields")
+    is_closed = ~text.contains('"') | quotes_are_closed(text)
+    records = F.when(is_closed, split_records(text)).otherwise(F.raise_error("A quoted field is never closed."))
+    too_long = F.raise_error(F.concat(F.lit("A record has more fields than the header: "), record))
+    values = [F.nullif(F.col("values")[index], F.lit("")) for index in range(len(schema))]
+    wanted = F.array(*[unquote(F.get(fields, names.index(name))) for name in schema.names])
     return (
-        F.when(line.isNull(), True)
-        .when(F.size(split_fields(line)) > len(names), too_long)
-        .otherwise(line.contains(",") | F.col(names[0]).rlike(r"\S"))
+        pieces.select("has_header", F.posexplode(records).alias("place", "record"))
+        .where(F.col("place") >= F.col("has_header").cast("int"))
+        .withColumn("fields", _once(split_fields(record)))
+        .select(_once(F.when(F.size(fields) <= len(names), wanted).otherwise(too_long)).alias("values"))
+        .select(*[value.try_cast(field.dataType).alias(field.name) for value, field in zip(values, schema)])
     )
 
 
-def _has_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
-    line = F.col("value")
-    return not spark.read.text(paths).where(line.contains('"') & ~quotes_are_closed(line)).isEmpty()
+def _once(value: Column) -> Column:
+    """A value that is computed for every row exactly once, whichever columns and filters are asked for later."""
+    return F.explode(F.array(value))
 
 
 def _escape_wildcards(path: str) -> str:

@@ -32,6 +32,21 @@ def list_files(spark: SparkSession, path: str) -> list[FileInfo]:
     return sorted(file for file in found if not file.name.startswith(("_", ".")))
 
 
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a wildcard pattern; none if the folder is absent."""
+    fs, location = _locate(spark, folder)
+    if not fs.exists(location):
+        return []
+    matches = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return [entry.getPath().getName() for entry in fs.listStatus(location, matches)]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below ``path``."""
+    fs, location = _locate(spark, path)
+    return fs.getContentSummary(location).getLength()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     fs, location = _locate(spark, path)
@@ -85,5 +100,5 @@ def passing_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location

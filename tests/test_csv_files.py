@@ -3,6 +3,7 @@
 import csv
 import gzip
 import random
+import uuid
 from datetime import date
 
 import pytest
@@ -78,6 +79,7 @@ def test_a_record_with_too_many_fields_fails(spark, tmp_path):
         ("", EmptyInputError, "is empty"),
         (" \n\n", EmptyInputError, "is empty"),
         ("a,b\n", EmptyInputError, "only a header"),
+        (" \na,b", EmptyInputError, "only a header"),
         ("a,B\n1,2\n", MissingColumnsError, "lacks the columns b"),
     ],
 )
@@ -88,12 +90,41 @@ def test_unusable_inputs_are_told_apart(spark, tmp_path, content, error, message
         read_csv(spark, str(tmp_path / "t.csv"), PAIR)
 
 
-@pytest.mark.parametrize(("note", "is_split"), [("one, line", True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, tmp_path, monkeypatch, note, is_split):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
-    rows = [(str(number), note) for number in range(500)]
-    (tmp_path / "t.csv").write_text("a,b\n" + "".join(f'{a},"{b}"\n' for a, b in rows))
-    with defaults(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        loaded = read_csv(spark, str(tmp_path), PAIR)
-        assert (loaded.rdd.getNumPartitions() > 1) == is_split
-        assert_same_rows(loaded, rows)
+@pytest.fixture(params=["whole", "shared"])
+def either_reader(request, spark, monkeypatch):
+    """Files are read whole, or in byte ranges and chunks so small that many of them start inside quotes."""
+    tiny = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    if request.param == "shared":
+        monkeypatch.setattr(csv_files, "SHARED_FILE_BYTES", 0)
+    with defaults(spark, tiny if request.param == "shared" else {}):
+        yield request.param
+
+
+def test_an_untidy_file_gives_the_same_rows_to_one_task_and_to_many(spark, tmp_path, either_reader):
+    chance, rows = random.Random(9), [*awkward_rows(400), *[("two\nlines", "1")] * 30]
+    text = "\N{BYTE ORDER MARK}" + "\n  \r\n" * 5 + "a,b"
+    for row in rows:
+        fields = ['"' + (value or "").replace('"', '""') + '"' for value in row]
+        text += chance.choice(["\n", "\r\n", "\r", "\n \n"]) + ",".join(fields)
+    text += '\n"Bob" Smith,5" nail' * 4 + "\n\N{BYTE ORDER MARK}x,2024-01-15\r" * 4
+    (tmp_path / "t.csv").write_bytes(text.encode())
+    loaded = read_csv(spark, str(tmp_path / "t.csv"), PAIR)
+    assert (loaded.rdd.getNumPartitions() > 1) == (either_reader == "shared")
+    assert_same_rows(loaded, rows + [("Bob Smith", '5" nail'), ("\N{BYTE ORDER MARK}x", "2024-01-15")] * 4)
+
+
+def test_an_unclosed_quote_fails(spark, tmp_path, either_reader):
+    (tmp_path / "t.csv").write_bytes(b'a,b\r1,2\r3,"4' + b"\r5,6" * 10)
+    with pytest.raises(SparkRuntimeException, match="never closed"):
+        read_csv(spark, str(tmp_path), PAIR).collect()
+
+
+def test_a_header_of_any_length_is_read(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('"' + "long,\n" * 30_000 + '",b,a\nx,2,1')
+    assert_same_rows(read_csv(spark, str(tmp_path), PAIR), [("1", "2")])
+
+
+def test_parts_without_their_marker_are_taken_for_unfinished(spark, tmp_path):
+    (tmp_path / f"part-00000-{uuid.uuid4()}-c000.csv").write_text("a,b\n1,2\n")
+    with pytest.raises(csv_files.UnfinishedInputError):
+        read_csv(spark, str(tmp_path), PAIR)
