@@ -14,7 +14,7 @@ from tallyhouse.operators.lookup import keys_of
 from tallyhouse.operators.ordering import SLICE, first_per_group, ordered_slices
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.schemas import COUNT, MOMENT, TEXT, table
-from tallyhouse.sources.batch_tables import BatchTable, KeyedTable
+from tallyhouse.sources.batch_tables import KeyedLog, KeyedTable
 
 STATES = table(customer_id=TEXT, region=TEXT, changed_at=MOMENT, update_id=COUNT)
 PERIODS = table(customer_id=TEXT, version=IntegerType(), region=TEXT, valid_from=MOMENT, valid_to=MOMENT)
@@ -28,7 +28,7 @@ class RegionHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._states = BatchTable(spark, f"{folder}/states", STATES)
+        self._states = KeyedLog(spark, f"{folder}/states", STATES, "customer_id")
         self._periods = KeyedTable(spark, f"{folder}/periods", PERIODS, "customer_id")
 
     def initialize(self, customers: DataFrame) -> None:

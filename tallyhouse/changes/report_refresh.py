@@ -10,8 +10,7 @@ from tallyhouse.cleaning.orders import clean_orders
 from tallyhouse.reports.standard import build_reports, report_figures
 from tallyhouse.reports.totals import sales_totals
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.batch_tables import Batches
-from tallyhouse.sources.report_store import MissingReportError, ReportStore
+from tallyhouse.sources.report_store import ReportStore
 
 
 class RefreshedReports:
@@ -26,34 +25,28 @@ class RefreshedReports:
         self.products = products
         self.customers = CustomerTable(spark, f"{folder}/customers")
         self.orders = OrderTable(spark, f"{folder}/orders")
-        self._editions = Batches(spark, f"{folder}/reports")
+        self._reports = ReportStore(spark, f"{folder}/reports")
 
     def initialize(self, customers: DataFrame, raw_orders: DataFrame) -> ReportStore:
         """Store the clean customers and raw orders to start from, and the first edition."""
         loads = [lambda: self.customers.initialize(customers), lambda: self.orders.initialize(raw_orders)]
         side_by_side(self.spark, loads)
-        return self._publish(0)
+        return self.current() if self._reports.editions.current() else self._publish()
 
     def refresh(self, customer_updates: DataFrame, order_updates: DataFrame) -> ReportStore:
         """Merge a batch of each feed and publish the next edition."""
         merges = [lambda: self.customers.merge(customer_updates), lambda: self.orders.merge(order_updates)]
         side_by_side(self.spark, merges)
-        return self._publish(self._editions.next_number())
+        return self._publish()
 
     def current(self) -> ReportStore:
         """The latest complete edition."""
-        editions = self._editions.current()
-        if not editions:
-            raise MissingReportError(f"No reports have been published in {self._editions.root}.")
-        return ReportStore(self.spark, self._editions.folder(editions[-1]))
+        return self._reports.fixed()
 
-    def _publish(self, edition: int) -> ReportStore:
-        self._editions.commit(edition, self._write_reports, full=True)
-        return self.current()
-
-    def _write_reports(self, folder: str) -> None:
+    def _publish(self) -> ReportStore:
         totals = sales_totals(clean_orders(self.orders.read()), self.products)
-        ReportStore(self.spark, folder).save(build_reports(totals, self.customers.read(), self.products))
+        self._reports.save(build_reports(totals, self.customers.read(), self.products))
+        return self.current()
 
 
 def compare_editions(old: ReportStore, new: ReportStore) -> DataFrame:

@@ -77,7 +77,7 @@ class OrderTable:
         self._quarantine.add_next(updates.where(is_missing(F.col("order_id"))))
         with cached(latest_changes(sentinels_to_null(updates))) as incoming:
             # Any update beats a row that has none, so Parquet statistics let the scan skip the starting table.
-            updated_before = self._table.read(only=keys_of(incoming, "order_id")).where(F.col("update_id").isNotNull())
+            updated_before = self._table.read(only=keys_of(incoming, "order_id"), where=F.isnotnull("update_id"))
             order = [*newest_first(), F.col("is_new")]
             winners = first_per_group(_contenders(updated_before, incoming), ["order_id"], order)
             self._table.add_next(winners.where("is_new"))

@@ -18,7 +18,7 @@ from tallyhouse.quality import counters
 from tallyhouse.quality.defects import date_spellings
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv_files import read_csv, write_csv
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import Workspace, workspace
 
 log = logging.getLogger(__name__)
 
@@ -56,17 +56,18 @@ def run_cleaning(spark: SparkSession, raw_dir: str, clean_dir: str) -> CleaningR
     """
     raw_customers = read_csv(spark, f"{raw_dir}/{layout.RAW_CUSTOMERS}", schemas.RAW_CUSTOMERS)
     raw_orders = read_csv(spark, f"{raw_dir}/{layout.RAW_ORDERS}", schemas.RAW_ORDERS)
-    loads = [
-        lambda: _load("customers", raw_customers, {"rows_before": F.count("*")}),
-        lambda: _load("orders", raw_orders, counters.order_counters()),
-    ]
-    customers, orders = side_by_side(spark, loads)
-    writes = [
-        lambda: _store_customers(customers, f"{clean_dir}/{layout.CLEAN_CUSTOMERS}"),
-        lambda: _store_orders(orders, f"{clean_dir}/{layout.CLEAN_ORDERS}"),
-        lambda: _store_unreadable_dates(orders.rows, customers.rows, f"{clean_dir}/{layout.UNREADABLE_DATES}"),
-    ]
-    report = CleaningReport(*side_by_side(spark, writes))
+    with workspace(spark, "cleaning") as work:
+        loads = [
+            lambda: _load("customers", raw_customers, {"rows_before": F.count("*")}, work),
+            lambda: _load("orders", raw_orders, counters.order_counters(), work),
+        ]
+        customers, orders = side_by_side(spark, loads)
+        writes = [
+            lambda: _store_customers(customers, f"{clean_dir}/{layout.CLEAN_CUSTOMERS}"),
+            lambda: _store_orders(orders, f"{clean_dir}/{layout.CLEAN_ORDERS}"),
+            lambda: _store_unreadable_dates(orders.rows, customers.rows, f"{clean_dir}/{layout.UNREADABLE_DATES}"),
+        ]
+        report = CleaningReport(*side_by_side(spark, writes))
     log.info("Cleaned customers: %s", report.customers)
     log.info("Cleaned orders: %s", report.orders)
     log.info("%d unreadable dates are listed in %s/%s", report.unreadable_dates, clean_dir, layout.UNREADABLE_DATES)
@@ -81,9 +82,9 @@ def read_clean_tables(spark: SparkSession, clean_dir: str, allow_empty: bool = F
     )
 
 
-def _load(name: str, raw: DataFrame, raw_counters: Mapping[str, Column]) -> _Loaded:
+def _load(name: str, raw: DataFrame, raw_counters: Mapping[str, Column], work: Workspace) -> _Loaded:
     observed, figures = _observe(raw, counters=raw_counters, missing=counters.missing_counts(raw.columns))
-    loaded = _Loaded(stage(observed, name), figures.get["counters"].asDict(), figures.get["missing"].asDict())
+    loaded = _Loaded(work.stage(observed, name), figures.get["counters"].asDict(), figures.get["missing"].asDict())
     log.info("Loaded %s: %d rows, %d columns", name, loaded.counters["rows_before"], len(raw.columns))
     return loaded
 

@@ -47,7 +47,7 @@ class FullRefresh:
         """Run only the cleaning stage, unless it is up to date. Tells whether it ran."""
         job = partial(run_cleaning, self.spark, self.raw_dir, self.clean_dir)
         inputs = [f"{self.raw_dir}/{name}" for name in (layout.RAW_CUSTOMERS, layout.RAW_ORDERS)]
-        return self._run_stage("cleaning", job, inputs, self._clean_tables, rebuild)
+        return self._run_stage("cleaning", job, inputs, lambda: self._clean_tables, rebuild)
 
     def inventory(self) -> DataFrame:
         """The rows, columns and money total of each of the six stored tables, as a check on a run."""
@@ -58,19 +58,19 @@ class FullRefresh:
     def _report(self, rebuild: bool) -> bool:
         job = partial(run_reporting, self.spark, self.clean_dir, self.raw_dir, self.reports.folder)
         inputs = [*self._clean_tables, f"{self.raw_dir}/{layout.RAW_PRODUCTS}"]
-        return self._run_stage("reporting", job, inputs, [self.reports.path(name) for name in REPORTS], rebuild)
+        return self._run_stage("reporting", job, inputs, lambda: [*map(self.reports.path, REPORTS)], rebuild)
 
     def _run_stage(
-        self, name: str, job: Callable[[], object], inputs: Sequence[str], outputs: Sequence[str], rebuild: bool
+        self, name: str, job: Callable[[], object], inputs: list[str], outputs: Callable[[], list[str]], rebuild: bool
     ) -> bool:
         note = f"{self._progress_dir}/{name}"
         files_read = self._fingerprint(inputs)
-        current = files_read + self._fingerprint(outputs)
+        current = files_read + self._fingerprint(outputs())
         if not rebuild and exists(self.spark, note) and read_start(self.spark, note, len(current)) == current:
             log.info("Skipping %s, which is up to date", name)
             return False
         job()
-        write_marker(self.spark, note, files_read + self._fingerprint(outputs))
+        write_marker(self.spark, note, files_read + self._fingerprint(outputs()))
         return True
 
     def _fingerprint(self, tables: Sequence[str]) -> bytes:

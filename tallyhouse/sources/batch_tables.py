@@ -8,20 +8,32 @@ here; :meth:`Batches.superseded` names those that the owner may remove.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.lookup import Lookup, keys_of
 from tallyhouse.schemas import COUNT, table
-from tallyhouse.sources.filesystem import exists, list_files, write_marker
+from tallyhouse.sources.filesystem import exists, matching_names, size_of, write_marker
 from tallyhouse.sources.parquet_files import read_parquet
 
-# After this many batches a table is written out in full, so that reading it does not get slower and slower.
-COMPACT_AFTER = 32
+# Beyond this many batches the latest ones are merged, so that reading a table does not get slower and slower.
+COMPACT_AFTER = 16
+ROWS_PER_BUCKET = 500_000
 
-_FULL, _PARTIAL = "full", "partial"
+# A batch is merged with those after it once they have reached this share of its size.
+_MERGE_SHARE = 0.5
+
+
+class Commit(NamedTuple):
+    """A batch stands for all numbers from ``first`` to its own. Its ``size`` is in bytes."""
+
+    number: int
+    first: int
+    size: int
+    buckets: int
 
 
 class Batches:
@@ -30,7 +42,7 @@ class Batches:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._kinds: dict[int, str] = {}
+        self._commits: dict[int, Commit] = {}
 
     def folder(self, number: int) -> str:
         """Where the batch of that number lies."""
@@ -40,39 +52,51 @@ class Batches:
         """The number after that of the last committed batch; 0 if there is none."""
         return max(self._committed(), default=-1) + 1
 
+    def commits(self, before: int | None = None) -> list[Commit]:
+        """The batches that no later one supersedes, optionally as they stood ``before`` a batch."""
+        found = []
+        for commit in sorted(self._committed().values(), reverse=True):
+            if before is None or commit.number < before:
+                found.append(commit)
+                before = commit.first
+        return found[::-1]
+
     def current(self, before: int | None = None) -> list[int]:
-        """The committed numbers from the latest full batch on, optionally as they stood ``before`` a batch."""
-        kinds = {number: kind for number, kind in self._committed().items() if before is None or number < before}
-        start = max((number for number, kind in kinds.items() if kind == _FULL), default=0)
-        return sorted(number for number in kinds if number >= start)
+        """The numbers of :meth:`commits`."""
+        return [commit.number for commit in self.commits(before)]
 
     def superseded(self) -> list[str]:
         """The folders that are needed neither for the current state nor for repeating the last batch."""
-        oldest_needed = min(self.current(before=self.next_number() - 1), default=0)
-        return [self.folder(number) for number in sorted(self._committed()) if number < oldest_needed]
+        needed = {*self.current(), *self.current(before=self.next_number() - 1)}
+        return [self.folder(number) for number in sorted(self._committed()) if number not in needed]
 
-    def commit(self, number: int, write: Callable[[str], object], full: bool = False) -> None:
-        """Have ``write`` fill the batch's folder, unless it is committed. A full batch supersedes earlier ones."""
-        if number not in self._committed():
-            kind = _FULL if full else _PARTIAL
-            write(self.folder(number))
-            write_marker(self.spark, self._marker(number, kind))
-            self._kinds[number] = kind
+    def commit(self, number: int, write: Callable[[str], int | None], first: int | None = None) -> None:
+        """Have ``write`` fill the batch's folder, unless it is committed; it may return a number of buckets.
 
-    def _marker(self, number: int, kind: str) -> str:
-        return f"{self.root}/_commits/{number}.{kind}"
+        The batch supersedes those from ``first`` on.
+        """
+        if number not in self._committed():
+            buckets = write(self.folder(number)) or 1
+            size = size_of(self.spark, self.folder(number))
+            commit = Commit(number, number if first is None else first, size, buckets)
+            write_marker(self.spark, f"{self.root}/_commits/{'-'.join(map(str, commit))}")
+            self._commits[number] = commit
 
-    def _committed(self) -> dict[int, str]:
-        """The kind of each committed batch. A stream has very many, so they are listed only when there are new ones."""
-        following = [self._marker(max(self._kinds, default=-1) + 1, kind) for kind in (_FULL, _PARTIAL)]
-        if not self._kinds or any(exists(self.spark, marker) for marker in following):
-            names = (file.name.split(".") for file in list_files(self.spark, f"{self.root}/_commits"))
-            self._kinds = {int(number): kind for number, kind in names}
-        return self._kinds
+    def _committed(self) -> dict[int, Commit]:
+        """A stream has very many markers, so they are fetched only when there are new ones."""
+        markers = f"{self.root}/_commits"
+        if not self._commits or matching_names(self.spark, markers, f"{max(self._commits) + 1}-*"):
+            commits = (Commit(*map(int, name.split("-"))) for name in matching_names(self.spark, markers, "[0-9]*"))
+            self._commits = {commit.number: commit for commit in commits}
+        return self._commits
 
 
 class BatchTable:
-    """A table to which each batch adds rows, or whose rows it replaces. ``compact_after=None`` never rewrites it."""
+    """A table to which each batch adds rows, or whose rows it replaces. ``compact_after=None`` never rewrites it.
+
+    Small batches are merged among themselves. A large one is rewritten only when those after it add up to half its
+    size, so over the life of the table each row is written a logarithmic number of times.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, compact_after: int | None = COMPACT_AFTER):
         self.spark = spark
@@ -82,12 +106,12 @@ class BatchTable:
 
     def add(self, number: int, rows: DataFrame) -> None:
         """Add ``rows`` as the batch of that number."""
-        earlier = self.batches.current(before=number)
-        if self.compact_after is None or len(earlier) <= self.compact_after:
-            self.batches.commit(number, lambda folder: self._write(rows, folder))
-        else:
-            incoming = rows.to(self.schema).withColumn("batch", F.lit(number))
-            self.replace(number, self._combine(self._read(earlier).unionByName(incoming), [*earlier, number]))
+        merged = self._due_for_merging(self.batches.commits(before=number))
+
+        def write(folder: str) -> int | None:
+            return self._write(self._appended(self._view(merged), rows.to(self.schema)) if merged else rows, folder)
+
+        self.batches.commit(number, write, merged[0].first if merged else None)
 
     def add_next(self, rows: DataFrame) -> None:
         """Add ``rows`` as the next batch."""
@@ -95,40 +119,104 @@ class BatchTable:
 
     def replace(self, number: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, as the batch of that number."""
-        self.batches.commit(number, lambda folder: self._write(rows, folder), full=True)
+        self.batches.commit(number, lambda folder: self._write(rows, folder), first=0)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was ``before`` a batch."""
+        return self._view(self.batches.commits(before))
+
+    def _due_for_merging(self, commits: list[Commit]) -> list[Commit]:
+        if self.compact_after is None or len(commits) <= self.compact_after:
+            return []
+        merged = commits[-1:]
+        for commit in reversed(commits[:-1]):
+            if sum(later.size for later in merged) < _MERGE_SHARE * commit.size:
+                break
+            merged.insert(0, commit)
+        return merged if len(merged) > 1 else []
 
-    def read(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
-        """The table as it is now or was ``before`` a batch; if ``only`` is given, the rows with a key in it."""
-        numbers = self.batches.current(before)
-        rows = self._read(numbers)
-        return self._combine(rows if only is None else only.matching(rows), numbers)
+    def _view(self, commits: list[Commit]) -> DataFrame:
+        return self._scan([self.batches.folder(commit.number) for commit in commits]).drop("batch")
 
-    def _combine(self, rows: DataFrame, numbers: list[int]) -> DataFrame:
-        return rows.drop("batch")
+    def _appended(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return stored.unionByName(rows)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str) -> int | None:
         rows.to(self.schema).write.mode("overwrite").parquet(folder)
 
-    def _read(self, numbers: list[int]) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType(self.schema.fields + table(batch=COUNT).fields)
-        return read_parquet(self.spark, [*map(self.batches.folder, numbers)], schema, basePath=self.batches.root)
+        return read_parquet(self.spark, folders, schema, basePath=self.batches.root).select(*schema.names)
 
 
-class KeyedTable(BatchTable):
-    """A table in which added rows take the place of all earlier rows with their ``key``: an upsert.
-
-    A batch writes only its own rows. The large first version is filtered as it is read.
-    """
+class KeyedLog(BatchTable):
+    """A table whose batches are cut into buckets by ``key``, so that looking up a few keys reads a few buckets."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, key: str, compact_after: int = COMPACT_AFTER
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: str,
+        compact_after: int = COMPACT_AFTER,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
     ):
         super().__init__(spark, folder, schema, compact_after)
         self.key = key
+        self.rows_per_bucket = rows_per_bucket
+
+    def read(self, before: int | None = None, only: Lookup | None = None, where: Column | None = None) -> DataFrame:
+        """The table as it is now or was ``before`` a batch; with ``only``, just the rows whose key is in that.
+
+        ``where`` reaches the scan: rows that fail it are treated as if they had never been stored.
+        """
+        return self._view(self.batches.commits(before), only, where)
+
+    def _view(self, commits: list[Commit], only: Lookup | None = None, where: Column | None = None) -> DataFrame:
+        most = max((commit.buckets for commit in commits), default=1)
+        touched = None
+        if only is not None and most > 1:
+            touched = only.rows.select(self._bucket(most)).distinct().toArrow()[0].to_pylist()
+
+        def scan(chosen: list[Commit]) -> DataFrame:
+            rows = self._scan([folder for commit in chosen for folder in self._folders(commit, touched)])
+            rows = rows if where is None else rows.where(where)
+            return rows if only is None or not chosen else only.matching(rows)
+
+        return self._resolve(commits, scan).select(*self.schema.names)
+
+    def _resolve(self, commits: list[Commit], scan: Callable[[list[Commit]], DataFrame]) -> DataFrame:
+        return scan(commits)
+
+    def _folders(self, commit: Commit, touched: list[int] | None) -> list[str]:
+        """Every number of buckets is a power of two, so a key's bucket among many tells its bucket among fewer."""
+        folder, wanted = self.batches.folder(commit.number), {bucket % commit.buckets for bucket in touched or ()}
+        if touched is None or len(wanted) == commit.buckets:
+            return [folder]
+        return [path for bucket in wanted if exists(self.spark, path := f"{folder}/bucket={bucket}")]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast(self.schema[self.key].dataType)), F.lit(buckets))
+
+    def _write(self, rows: DataFrame, folder: str) -> int:
+        buckets = 1 << (rows.count() // self.rows_per_bucket).bit_length()
+        dealt = rows.to(self.schema).withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        dealt.sortWithinPartitions("bucket", self.key).write.partitionBy("bucket").mode("overwrite").parquet(folder)
+        return buckets
+
+
+class KeyedTable(KeyedLog):
+    """A table in which added rows take the place of all earlier rows with their ``key``: an upsert.
+
+    A batch writes only its own rows. The large first version is filtered as it is read.
+    """
+
+    def _resolve(self, commits: list[Commit], scan: Callable[[list[Commit]], DataFrame]) -> DataFrame:
+        if len(commits) < 2:
+            return scan(commits)
+        latest = Lookup(scan(commits[1:]).groupBy(self.key).agg(F.max("batch").alias("latest_batch")), self.key)
+        is_latest = F.col("batch") == F.coalesce("latest_batch", F.lit(commits[0].number))
+        return latest.attach(scan(commits)).where(is_latest)
 
-    def _combine(self, rows: DataFrame, numbers: list[int]) -> DataFrame:
-        if len(numbers) > 1:
-            changes = rows.where(F.col("batch") > numbers[0])
-            latest = Lookup(changes.groupBy(self.key).agg(F.max("batch").alias("latest_batch")), self.key)
-            rows = latest.attach(rows).where(F.col("batch") == F.coalesce("latest_batch", F.lit(numbers[0])))
-        return rows.select(*self.schema.names)
+    def _appended(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return keys_of(rows, self.key).not_matching(stored).unionByName(rows)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import REPORTS
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.batch_tables import Batches
 from tallyhouse.sources.csv_files import EmptyInputError, read_csv, write_csv
 
 
@@ -29,21 +30,35 @@ class EmptyReportError(ReportError):
 
 
 class ReportStore:
-    """One CSV table per report, at ``<folder>/<report name>``."""
+    """Numbered editions of the reports, each a folder with one CSV table per report.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    An edition is written aside and appears all at once, so a run that fails leaves the one before it in service. The
+    store follows the latest edition unless it is fixed to one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, edition: int | None = None):
         self.spark = spark
         self.folder = folder
+        self.editions = Batches(spark, folder)
+        self._edition = edition
+
+    def fixed(self) -> ReportStore:
+        """A store that keeps serving the edition that this one serves now."""
+        return ReportStore(self.spark, self.folder, self._served())
 
     def path(self, name: str) -> str:
         """Where the named report is kept."""
         if name not in REPORTS:
             raise UnknownReportError(f"There is no report {name!r}; choose from {', '.join(REPORTS)}.")
-        return f"{self.folder}/{name}"
+        return f"{self.editions.folder(self._served())}/{name}"
 
     def save(self, reports: Mapping[str, DataFrame]) -> None:
-        """Replace the given reports, keeping the order of their rows."""
-        side_by_side(self.spark, [partial(write_csv, rows, self.path(name)) for name, rows in reports.items()])
+        """Publish the given reports as the next edition, keeping the order of their rows."""
+
+        def write(folder: str) -> None:
+            side_by_side(self.spark, [partial(write_csv, rows, f"{folder}/{name}") for name, rows in reports.items()])
+
+        self.editions.commit(self.editions.next_number(), write, first=0)
 
     def load(self, name: str, allow_empty: bool = False) -> DataFrame:
         """The named report with its schema, or the :class:`ReportError` that says why there is none."""
@@ -54,6 +69,10 @@ class ReportStore:
         except EmptyInputError as error:
             raise EmptyReportError(f"{name} has no rows.") from error
 
-    def load_all(self) -> dict[str, DataFrame]:
-        """All four reports by name, empty or not."""
-        return {name: self.load(name, allow_empty=True) for name in REPORTS}
+    def load_all(self, names: Collection[str] = tuple(REPORTS)) -> dict[str, DataFrame]:
+        """The reports of one edition by name, empty or not."""
+        edition = self.fixed()
+        return dict(zip(names, side_by_side(self.spark, [partial(edition.load, name, True) for name in names])))
+
+    def _served(self) -> int:
+        return self.editions.next_number() - 1 if self._edition is None else self._edition

@@ -3,12 +3,14 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import keys_of
 from tallyhouse.schemas import COUNT, TEXT, table
-from tallyhouse.sources.batch_tables import BatchTable, KeyedTable
-from tallyhouse.sources.scratch import scratch_folder, stage
-from tests.compare import assert_same_rows
+from tallyhouse.sources.batch_tables import COMPACT_AFTER, BatchTable, KeyedTable
+from tallyhouse.sources.filesystem import exists
+from tallyhouse.sources.scratch import scratch_folder, stage, workspace
+from tests.compare import assert_same_rows, plan_of
 from tests.datasets import frame
 from tests.stops import stopped_before_commit_of
 
@@ -58,6 +60,36 @@ def test_writers_that_take_turns_compact_a_log_and_free_its_old_folders(spark, t
     assert_same_rows(writers[1].read(), [("a", value) for value in range(5)])
 
 
+@pytest.fixture
+def large_table(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ENTRIES, "key", rows_per_bucket=2000)
+    keyed.replace(0, spark.range(50_000).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value")))
+    return keyed
+
+
+def test_forty_small_batches_never_rewrite_the_base(spark, large_table):
+    for number in range(1, 41):
+        large_table.add(number, spark.sql(f"SELECT '{number % 30}' AS key, {-number} AS value"))
+    assert large_table.batches.current()[0] == 0 and len(large_table.batches.current()) <= COMPACT_AFTER + 1
+    assert_same_rows(large_table.read().where("value < 30"), [(str(number % 30), -number) for number in range(11, 41)])
+
+
+def test_a_few_keys_are_read_from_their_buckets_and_filters_reach_the_scan(spark, large_table, nothing_is_small):
+    large_table.add(1, frame(spark, [("7", -1)], ENTRIES))
+    wanted = keys_of(frame(spark, [("7", 0), ("8", 0), ("absent", 0)], ENTRIES), "key")
+    found = large_table.read(only=wanted, where=F.isnotnull("value"))
+    assert len(found.inputFiles()) <= 4 and len(large_table.read().inputFiles()) > 30
+    assert "IsNotNull(value)" in plan_of(found) and "PushedFilters: []" not in plan_of(found)
+    assert_same_rows(found, [("7", -1), ("8", 8)])
+
+
+def test_a_workspace_goes_away_and_what_it_keeps_stays(spark):
+    with workspace(spark, "numbers") as work:
+        kept = work.keep(work.stage(spark.range(3), "passing"), "lasting")
+        assert exists(spark, work.folder)
+    assert not exists(spark, work.folder) and kept.count() == 3
+
+
 def test_staged_rows_lie_in_the_shared_checkpoint_folder(spark):
     files = stage(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
