@@ -5,6 +5,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,9 +43,9 @@ class StreamingJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    @abstractmethod
     def transform(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The streaming part of the job. Joins belong in :meth:`condense`, where a batch's hot keys can be found."""
+        return feed
 
     def condense(self, batch: DataFrame) -> DataFrame:
         """What :meth:`store` needs of one batch of the transformed stream. Only this is kept in the cache."""
@@ -92,7 +94,21 @@ class StreamingJob(ABC):
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each update of a change feed once, however often and however late it is delivered again."""
-    return feed.dropDuplicates(["update_id"])
+    return without_nearby_copies(feed).dropDuplicates(["update_id"])
+
+
+def without_nearby_copies(feed: DataFrame) -> DataFrame:
+    """Keep one copy of an update per Arrow batch.
+
+    Streaming deduplication has no step before its shuffle, so a flood of copies would otherwise meet in one task.
+    """
+
+    def is_first(update_ids: pa.Array) -> pa.Array:
+        first = np.zeros(len(update_ids), bool)
+        first[np.unique(update_ids.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+        return pa.array(first)
+
+    return feed.where(F.arrow_udf(is_first, "boolean").asNondeterministic()("update_id"))
 
 
 def keep_greatest(record: BatchTable, number: int, batch: DataFrame) -> None:

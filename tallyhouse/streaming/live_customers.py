@@ -1,7 +1,7 @@
 """The two reports by customer, kept current while raw orders stream in.
 
-A batch is added up by customer first. Only the customers that it mentions are then joined, written and folded into
-the previous report, so neither earlier orders nor other customers are shuffled again.
+A batch is added up by customer first. Only the customers that it mentions are then looked up, in tables that are
+bucketed by id, and folded into the previous report.
 """
 
 from __future__ import annotations
@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 from tallyhouse.cleaning.medians import Medians
 from tallyhouse.cleaning.orders import clean_orders, completed
 from tallyhouse.functions.amounts import comparable
-from tallyhouse.operators.lookup import keys_of
+from tallyhouse.operators.lookup import Lookup, keys_of
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.reports import standard
 from tallyhouse.reports.churn_rule import churn_cutoff, flag_churned
 from tallyhouse.reports.enrich import with_customer_details
 from tallyhouse.reports.totals import totals_by
 from tallyhouse.schemas import DAY, NUMBER, RAW_ORDERS, REPORTS, TEXT, table
-from tallyhouse.sources.batch_tables import BatchTable, KeyedTable
+from tallyhouse.sources.batch_tables import BatchTable, KeyedLog, KeyedTable
 from tallyhouse.sources.scratch import cached
 from tallyhouse.streaming.job import StreamingJob, keep_greatest
 
+DETAILS = table(customer_id=TEXT, name=TEXT, region=TEXT)
 SPEND = table(customer_id=TEXT, name=TEXT, region=TEXT, total_spend=NUMBER, last_completed_date=DAY)
 
 
@@ -40,10 +41,16 @@ class LiveCustomerReport(StreamingJob, ABC):
         self.products = products
         self.medians = medians
         self.report = BatchTable(spark, f"{folder}/report", REPORTS[self.report_name])
+        self._details = KeyedLog(spark, f"{folder}/customers", DETAILS, "customer_id")
 
     def read(self) -> DataFrame:
         return self.report.read()
 
+    def details_of(self, mentioned: Lookup) -> DataFrame:
+        """The names and regions of some customers, from a copy of all of them that the first batch stores."""
+        self._details.replace(0, self.customers)
+        return self._details.read(only=mentioned)
+
 
 class LiveRegionalAnalysis(LiveCustomerReport):
     """The regional report. A log of the ids that have bought before keeps the count of buyers exact."""
@@ -52,18 +59,16 @@ class LiveRegionalAnalysis(LiveCustomerReport):
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, products: DataFrame, medians: Medians):
         super().__init__(spark, folder, customers, products, medians)
-        self.buyers = BatchTable(spark, f"{folder}/buyers", table(customer_id=TEXT))
-
-    def transform(self, feed: DataFrame) -> DataFrame:
-        return completed(clean_orders(feed, self.medians))
+        self.buyers = KeyedLog(spark, f"{folder}/buyers", table(customer_id=TEXT), "customer_id")
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return totals_by("customer_id", batch, self.products).select("customer_id", "numbered_sales", "revenue")
+        totals = totals_by("customer_id", completed(clean_orders(batch, self.medians)), self.products)
+        return totals.select("customer_id", "numbered_sales", "revenue")
 
     def store(self, batch: DataFrame, number: int) -> None:
         mentioned = keys_of(batch, "customer_id")
         returning = self.buyers.read(before=number, only=mentioned).withColumn("is_returning", F.lit(True))
-        buyers = with_customer_details(batch.join(returning, "customer_id", "left"), mentioned.matching(self.customers))
+        buyers = with_customer_details(batch.join(returning, "customer_id", "left"), self.details_of(mentioned))
         is_new = F.col("is_returning").isNull() & F.col("customer_id").isNotNull()
         with cached(buyers.dropna(subset="region")) as placed:
             self.buyers.add(number, placed.where(is_new))
@@ -72,14 +77,13 @@ class LiveRegionalAnalysis(LiveCustomerReport):
 
 
 class LiveTopCustomers(LiveCustomerReport):
-    """The top customers, with a churn cutoff that follows the latest order date seen. The state is their totals.
+    """The top customers, with a churn cutoff that follows the latest order date seen.
 
     The next leaders are among the last ones and the customers in the batch, unless negative amounts have set a leader
     back. Only then is everyone's spend read again.
     """
 
     report_name = "top_customers"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, products: DataFrame, medians: Medians):
         super().__init__(spark, folder, customers, products, medians)
@@ -87,14 +91,16 @@ class LiveTopCustomers(LiveCustomerReport):
         self.spend = KeyedTable(spark, f"{folder}/spend", SPEND, "customer_id")
         self.leaders = BatchTable(spark, f"{folder}/leaders", SPEND)
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        totals = totals_by("customer_id", clean_orders(feed, self.medians), self.products)
+    def condense(self, batch: DataFrame) -> DataFrame:
+        totals = totals_by("customer_id", clean_orders(batch, self.medians), self.products)
         return totals.select("customer_id", "sales", "revenue", "last_order_date", "last_completed_date")
 
     def store(self, batch: DataFrame, number: int) -> None:
         keep_greatest(self.latest_date, number, batch)
         mentioned, leaders = keys_of(batch, "customer_id"), self.leaders.read(before=number)
-        with cached(standard.customer_spend(batch, mentioned.matching(self.customers)).select(*SPEND.names)) as changed:
+        added = standard.customer_spend(batch, self.details_of(mentioned)).select(*SPEND.names)
+        spend = self.spend.read(before=number, only=mentioned).union(added).groupBy(*DETAILS.names)
+        with cached(spend.agg(F.sum("total_spend"), F.max("last_completed_date")).toDF(*SPEND.names)) as changed:
             self.spend.add(number, changed)
             if _any_set_back(leaders, changed):
                 contenders = self.spend.read()

@@ -44,12 +44,10 @@ class LiveMonthlyRevenue(StreamingJob):
         self.bookings.replace(0, completed(orders).withColumns(unversioned))
         self._post(0, _entries(self.bookings.read(), 1))
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        month = F.when(has_status(COMPLETED), F.col("order_year_month"))
-        return clean_orders(feed, self.medians).withColumn("order_year_month", month).select(*BOOKINGS.names)
-
     def condense(self, batch: DataFrame) -> DataFrame:
-        return latest_changes(batch)
+        month = F.when(has_status(COMPLETED), F.col("order_year_month"))
+        versions = clean_orders(batch, self.medians).withColumn("order_year_month", month)
+        return latest_changes(versions.select(*BOOKINGS.names))
 
     def store(self, batch: DataFrame, number: int) -> None:
         version = ["order_id", "changed_at", "update_id"]

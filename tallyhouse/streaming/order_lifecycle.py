@@ -8,64 +8,55 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.fields import sentinels_to_null
-from tallyhouse.cleaning.medians import Medians
-from tallyhouse.cleaning.orders import clean_orders, completed, normalize_statuses
+from tallyhouse.cleaning.medians import Medians, fill_amounts
+from tallyhouse.cleaning.orders import normalize_statuses, typed_orders
 from tallyhouse.functions.dates import seconds_between
-from tallyhouse.functions.status import PENDING, REFUNDED, has_status
+from tallyhouse.functions.status import COMPLETED, PENDING, REFUNDED, has_status
 from tallyhouse.operators.lookup import Lookup, keys_of
+from tallyhouse.operators.tiles import tiled_join
 from tallyhouse.schemas import COUNT, FLAG, MOMENT, NUMBER, ORDER_UPDATES, TEXT, table
-from tallyhouse.sources.batch_tables import BatchTable
+from tallyhouse.sources.batch_tables import BatchTable, KeyedLog, KeyedTable
 from tallyhouse.sources.scratch import cached
 from tallyhouse.streaming.job import StreamingJob, first_deliveries, keep_greatest
 
 REFUND_PERIOD = timedelta(days=30)
 STALLED_AFTER = timedelta(days=7)
 
-# The completions of one order are spread over this many state keys. Refunds are rare, and each visits them all.
-COMPLETION_LANES = 8
-
 REFUND_MATCHES = table(
     refund_update_id=COUNT, completed_update_id=COUNT, order_id=TEXT, completed_amount=NUMBER, seconds_to_refund=COUNT
 )
+SETTLEMENTS = table(order_id=TEXT, update_id=COUNT, changed_at=MOMENT, is_refund=FLAG, amount=NUMBER)
 STATUS_CHANGES = table(order_id=TEXT, changed_at=MOMENT, is_pending=FLAG)
 WAITS = table(order_id=TEXT, pending_since=MOMENT, settled_at=MOMENT)
 
 
 class RefundMatches(StreamingJob):
-    """Pairs each refund with the order's completions of the 30 days before it, whichever of the two arrives first."""
+    """Pairs each refund with the order's completions of the 30 days before it, whichever of the two arrives first.
+
+    Both are logged by order. A batch reads the log of the orders that it mentions and finds the pairs that it completes.
+    """
 
     source_schema = ORDER_UPDATES
 
     def __init__(self, spark: SparkSession, folder: str, medians: Medians):
         super().__init__(spark, folder)
         self.medians = medians
+        self.settlements = KeyedLog(spark, f"{folder}/settlements", SETTLEMENTS, "order_id")
         self.matches = BatchTable(spark, f"{folder}/matches", REFUND_MATCHES, compact_after=None)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        updates = clean_orders(feed, self.medians).dropna(subset="order_id")
-        updates = updates.select("order_id", "update_id", "changed_at", "status", "amount")
-        completions = first_deliveries(completed(updates)).select(
-            "order_id",
-            F.pmod(F.hash("update_id"), F.lit(COMPLETION_LANES)).alias("lane"),
-            F.col("update_id").alias("completed_update_id"),
-            F.col("changed_at").alias("completed_at"),
-            F.col("amount").alias("completed_amount"),
-        )
-        refunds = first_deliveries(updates.where(has_status(REFUNDED))).select(
-            "order_id",
-            F.explode(F.lit(list(range(COMPLETION_LANES)))).alias("lane"),
-            F.col("update_id").alias("refund_update_id"),
-            F.col("changed_at").alias("refunded_at"),
-        )
-        completed_at, refunded_at = F.col("completed_at"), F.col("refunded_at")
-        return (
-            refunds.join(completions, ["order_id", "lane"])
-            .where((refunded_at - completed_at).between(timedelta(0), REFUND_PERIOD))
-            .withColumn("seconds_to_refund", seconds_between(completed_at, refunded_at))
-        )
+        updates = typed_orders(feed).dropna(subset="order_id").where(F.col("status").isin(COMPLETED, REFUNDED))
+        return first_deliveries(updates.select("order_id", "update_id", "changed_at", "status", "product", "amount"))
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return fill_amounts(batch, self.medians).withColumn("is_refund", has_status(REFUNDED)).select(*SETTLEMENTS.names)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.matches.add(number, batch)
+        self.settlements.add(number, batch)
+        earlier = self.settlements.read(before=number, only=keys_of(batch, "order_id"))
+        history = earlier.withColumn("is_new", F.lit(False)).union(batch.withColumn("is_new", F.lit(True)))
+        with cached(history):
+            self.matches.add(number, _new_matches(history))
 
     def read(self) -> DataFrame:
         return self.matches.read()
@@ -74,38 +65,58 @@ class RefundMatches(StreamingJob):
 class StalledOrders(StreamingJob):
     """Lists the orders that stayed pending for over seven days, by the feed's own time.
 
-    A late update can move the start of a wait back or settle it after all, so every status change is logged. A batch
-    works out the waits of the orders it mentions from that log. Only the waits that are open or ended late are kept,
-    since time alone can put no others on the list.
+    A late update can move the start of a wait back or settle it after all, so every status change is logged by order.
+    A batch works out and writes the waits of the orders it mentions, and of no others. The passing of time puts an open
+    wait on the list without a write, since the list is the stored waits that are overdue at the stored feed time.
     """
 
     source_schema = ORDER_UPDATES
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.changes = BatchTable(spark, f"{folder}/changes", STATUS_CHANGES)
+        self.changes = KeyedLog(spark, f"{folder}/changes", STATUS_CHANGES, "order_id")
+        self.waits = KeyedTable(spark, f"{folder}/waits", WAITS, "order_id")
         self.feed_time = BatchTable(spark, f"{folder}/feed_time", table(changed_at=MOMENT))
-        self.waits = BatchTable(spark, f"{folder}/waits", WAITS)
-        self.stalled = BatchTable(spark, f"{folder}/stalled", WAITS)
 
-    def transform(self, feed: DataFrame) -> DataFrame:
-        updates = normalize_statuses(sentinels_to_null(feed, ["order_id"]))
-        return updates.select("order_id", "changed_at", has_status(PENDING).alias("is_pending"))
+    def condense(self, batch: DataFrame) -> DataFrame:
+        updates = normalize_statuses(sentinels_to_null(batch, ["order_id"]))
+        return updates.select("order_id", "changed_at", has_status(PENDING).alias("is_pending")).distinct()
 
     def store(self, batch: DataFrame, number: int) -> None:
-        keep_greatest(self.feed_time, number, batch)
         changes = batch.dropna()
         self.changes.add(number, changes)
-        mentioned = keys_of(changes, "order_id")
-        with cached(self.changes.read(only=mentioned)) as history:
-            fresh = _waits(history).where(F.col("settled_at").isNull() | _is_overdue_at(F.col("settled_at")))
-            self.waits.replace(number, mentioned.not_matching(self.waits.read(before=number)).unionByName(fresh))
-
-        waited_until = F.coalesce("settled_at", self.feed_time.read().scalar())
-        self.stalled.replace(number, self.waits.read().where(_is_overdue_at(waited_until)))
+        with cached(self.changes.read(only=keys_of(changes, "order_id"))) as history, cached(_waits(history)) as waits:
+            self.waits.add(number, waits)
+        keep_greatest(self.feed_time, number, batch)
 
     def read(self) -> DataFrame:
-        return self.stalled.read()
+        return self.waits.read().where(_is_overdue_at(F.coalesce("settled_at", self.feed_time.read().scalar())))
+
+
+def _new_matches(history: DataFrame) -> DataFrame:
+    """The pairs of which at least one side is new. A refund looks only in its own 30-day period and the one before."""
+    period = F.floor(F.unix_date(F.col("changed_at").cast("date")) / REFUND_PERIOD.days)
+    completions = history.where(~F.col("is_refund")).select(
+        "order_id",
+        period.alias("period"),
+        F.col("is_new").alias("completion_is_new"),
+        F.col("update_id").alias("completed_update_id"),
+        F.col("changed_at").alias("completed_at"),
+        F.col("amount").alias("completed_amount"),
+    )
+    refunds = (
+        history.where("is_refund")
+        .withColumn("period", F.explode(F.array(period - 1, period)))
+        .withColumn("completion_is_new", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new")))))
+        .withColumnsRenamed({"update_id": "refund_update_id", "changed_at": "refunded_at"})
+        .drop("is_refund", "is_new", "amount")
+    )
+    completed_at, refunded_at = F.col("completed_at"), F.col("refunded_at")
+    return (
+        tiled_join(refunds, completions, ["order_id", "period", "completion_is_new"])
+        .where((refunded_at - completed_at).between(timedelta(0), REFUND_PERIOD))
+        .withColumn("seconds_to_refund", seconds_between(completed_at, refunded_at))
+    )
 
 
 def _is_overdue_at(moment: Column) -> Column:

@@ -7,15 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning.medians import Medians
-from tallyhouse.cleaning.orders import clean_orders, completed
+from tallyhouse.cleaning.medians import Medians, fill_amounts
+from tallyhouse.cleaning.orders import completed, typed_orders
 from tallyhouse.functions.amounts import total
 from tallyhouse.functions.dates import seconds_between
+from tallyhouse.operators.lookup import keys_of
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.quality.defects import lacks_both_ids, order_defects
 from tallyhouse.reports.enrich import with_categories
 from tallyhouse.schemas import COUNT, DAY, MOMENT, NUMBER, ORDER_UPDATES, TEXT, table
-from tallyhouse.sources.batch_tables import BatchTable, KeyedTable
+from tallyhouse.sources.batch_tables import KeyedTable
+from tallyhouse.sources.scratch import cached
 from tallyhouse.streaming.job import StreamingJob, first_deliveries
 
 WINDOW_LENGTH, WINDOW_STEP = "7 days", "1 day"
@@ -35,23 +37,27 @@ FEED_HOURS = table(
 
 
 class CategoryWindows(StreamingJob):
-    """The value of orders reported completed per category in sliding seven-day windows, with late reports apart."""
+    """The value of orders reported completed per category in sliding seven-day windows, with late reports apart.
+
+    A batch writes only the windows that it falls into.
+    """
 
     source_schema = ORDER_UPDATES
-    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame, medians: Medians):
         super().__init__(spark, folder)
         self.products = products
         self.medians = medians
-        self.windows = BatchTable(spark, f"{folder}/windows", CATEGORY_WINDOWS)
+        self.windows = KeyedTable(spark, f"{folder}/windows", CATEGORY_WINDOWS, "window_start")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        sales = completed(clean_orders(feed, self.medians))
-        sales = first_deliveries(sales.select("update_id", "changed_at", "received_at", "product", "amount"))
+        sales = completed(typed_orders(feed))
+        return first_deliveries(sales.select("update_id", "changed_at", "received_at", "product", "amount"))
+
+    def condense(self, batch: DataFrame) -> DataFrame:
         is_late = F.col("received_at") - F.col("changed_at") > LATE_AFTER
         return (
-            with_categories(sales, self.products)
+            with_categories(fill_amounts(batch, self.medians), self.products)
             .dropna(subset="category")
             .groupBy(F.window("changed_at", WINDOW_LENGTH, WINDOW_STEP), "category")
             .agg(
@@ -60,10 +66,14 @@ class CategoryWindows(StreamingJob):
                 total("copies", is_late).alias("num_late"),
             )
             .withColumn("window_start", F.col("window.start").cast("date"))
+            .select(*CATEGORY_WINDOWS.names)
         )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.windows.replace(number, batch)
+        earlier = self.windows.read(before=number, only=keys_of(batch, "window_start"))
+        totals = earlier.union(batch).groupBy("window_start", "category").sum()
+        with cached(totals.toDF(*CATEGORY_WINDOWS.names)) as touched:
+            self.windows.add(number, touched)
 
     def read(self) -> DataFrame:
         return self.windows.read()

@@ -9,7 +9,7 @@ from tallyhouse.dataset import SalesData
 from tallyhouse.plain_sql import statement_for
 from tallyhouse.quality.defects import lacks_both_ids
 from tallyhouse.streaming.clean_feeds import CleanOrderFeed, LatestCustomers
-from tallyhouse.streaming.job import STATE_SETTINGS
+from tallyhouse.streaming.job import STATE_SETTINGS, without_nearby_copies
 from tallyhouse.streaming.live_customers import LiveRegionalAnalysis, LiveTopCustomers
 from tallyhouse.streaming.live_revenue import LiveMonthlyRevenue
 from tallyhouse.streaming.order_lifecycle import RefundMatches, StalledOrders
@@ -85,3 +85,9 @@ def test_the_top_ten_change_for_customers_who_have_no_order_in_the_batch(spark,
     assert flags_after(orders) == dict.fromkeys(ids[1:], False)
     assert flags_after([("O", "C11", "Wok", "-11", None, "done")]) == dict.fromkeys(ids[:-1], False)
     assert flags_after([("O", None, None, None, "2024-04-01", "cancel")]) == dict.fromkeys(ids[:-1], True)
+
+
+def test_a_flood_of_copies_is_collapsed_before_the_shuffle(spark):
+    feed = spark.range(0, 30_000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS update_id")
+    collapsed = without_nearby_copies(feed).selectExpr("count_if(update_id < 0)", "count_if(update_id > 0)")
+    assert rows_of(collapsed) == [(3, 20_000)]
