@@ -46,6 +46,11 @@ def month_start(number: Column) -> Column:
     return F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1))
 
 
+def month_label(number: Column) -> Column:
+    """The month with the given :func:`month_number` as YYYY-MM, even beyond the last year of the calendar."""
+    return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """The time between two zoneless timestamps in whole seconds, towards minus infinity."""
     return F.floor((later - earlier).cast("decimal(20,6)")).cast("long")

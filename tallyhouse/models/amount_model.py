@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold
-from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.lookup import HotKeys, Lookup
 from tallyhouse.sources.scratch import stage
 
 # Stated amounts on every fifth day of the month are kept from the model, to test it on.
@@ -40,8 +40,8 @@ def predict_amounts(orders: DataFrame) -> DataFrame:
     modelled = described.withColumn("fitted", F.lit(middle or 0.0))
     for key, shrinkage in SHRINKAGE.items():
         effect = _median(size - fitted) * F.count("*") / (F.count("*") + shrinkage)
-        effects = stage(modelled.where(is_example).groupBy(key).agg(effect.alias("effect")), "amount-effects")
-        with_effect = Lookup(effects, key).attach(modelled)
+        effects = Lookup.staged(modelled.where(is_example).groupBy(key).agg(effect.alias("effect")), key)
+        with_effect = effects.attach(modelled, hot=HotKeys(described, key))
         modelled = with_effect.withColumn("fitted", fitted + F.coalesce("effect", F.lit(0))).drop("effect")
 
     predicted = F.greatest(F.lit(lowest or 0.0), F.least(F.lit(highest or 0.0), F.sinh(fitted)))

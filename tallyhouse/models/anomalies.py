@@ -1,7 +1,7 @@
 """Days whose revenue departs from trend, season and weekday, and who or what is behind each departure.
 
-The expectation is built from medians, so an odd day does not hide itself by shifting its own baseline. It runs over
-one row per calendar day.
+The expectation is built from medians of the ordinary days alone, so neither an odd day nor an outage of months hides
+itself by shifting its own baseline. It runs over one row per calendar day.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ from tallyhouse.sources.scratch import stage
 
 # A day is flagged when it lies this many robust standard deviations from its expectation.
 THRESHOLD = 3.0
-# The level of trade is the median over this many days to either side.
-LEVEL_DAYS = 28
+# The level of trade is the median over this many ordinary days to either side: at a first look, and then for good.
+ROUGH_LEVEL_DAYS, LEVEL_DAYS = 91, 28
+# In telling when the shop was in business, a usual day of trade speaks for it as much as this many silent days against.
+SILENT_DAYS_PER_TRADING_DAY = 30
 DIMENSIONS = ("region", "category", "customer_id")
 CAUSES_PER_DIMENSION = 3
 
@@ -68,23 +70,32 @@ def explain_anomalies(
 
 
 def score_days(daily: DataFrame) -> DataFrame:
-    """Add ``expected_revenue`` and a signed ``anomaly_score`` to daily revenue, and to the silent days in between."""
-    date, revenue, expected = F.col("order_date"), F.col("total_revenue"), F.col("expected_revenue")
-    days = stage(_with_silent_days(daily), "daily-revenue")
-    monthly = days.groupBy(month_number(date).alias("month")).agg(F.median(revenue).alias("revenue"))
+    """Add ``expected_revenue`` and a signed ``anomaly_score`` to daily revenue, and to every silent day of business."""
+    rough = _scored(_with_silent_days(daily), F.col("total_revenue") != 0, ROUGH_LEVEL_DAYS)
+    return _scored(rough, F.coalesce(F.abs("anomaly_score") < THRESHOLD, F.lit(True)), LEVEL_DAYS)
+
+
+def _scored(days: DataFrame, is_ordinary: Column, level_days: int) -> DataFrame:
+    """Score all days against what the ordinary ones teach. The level is carried across any run of other days."""
+    date, revenue, ordinary = F.col("order_date"), F.col("total_revenue"), F.col("ordinary_revenue")
+    days = stage(days.select(date, revenue, F.when(is_ordinary, revenue).alias("ordinary_revenue")), "daily-revenue")
+    monthly = days.dropna().groupBy(month_number(date).alias("month")).agg(F.median(ordinary).alias("revenue"))
     season = F.lit(seasonal_indices(monthly))[F.month(date) - 1]
 
     in_order = Window.orderBy(F.unix_date(date))
     weekday = F.median("share_of_week").over(Window.partitionBy(F.dayofweek(date)))
-    level = F.percentile(F.try_divide(revenue, "pattern"), 0.5).over(in_order.rangeBetween(-LEVEL_DAYS, LEVEL_DAYS))
+    nearby = Window.orderBy("ordinary_days_so_far").rangeBetween(-level_days, level_days)
+    level = F.percentile(F.try_divide(ordinary, "pattern"), 0.5).over(nearby)
+    this_year = F.median(F.when(ordinary.isNotNull(), F.abs("surprise"))).over(Window.partitionBy(F.year(date)))
+    sigma = _MAD_TO_SIGMA * F.greatest(this_year, F.median(F.abs("surprise")).over(Window.partitionBy()))
     return (
         days.withColumn("share_of_week", F.try_divide(revenue, F.avg(revenue).over(in_order.rangeBetween(-3, 3))))
+        .withColumn("ordinary_days_so_far", F.count(ordinary).over(in_order))
         .withColumn("pattern", season * weekday)
         .withColumn("expected_revenue", F.greatest(level * F.col("pattern"), F.lit(0)))
-        .withColumn("surprise", _surprise(F.try_divide(revenue, expected)))
-        .withColumn("sigma", _MAD_TO_SIGMA * F.median(F.abs("surprise")).over(Window.partitionBy(F.year(date))))
-        .withColumn("anomaly_score", F.col("surprise") / F.greatest("sigma", F.lit(_MIN_SIGMA)))
-        .select(date, revenue, expected, "anomaly_score")
+        .withColumn("surprise", _surprise(F.try_divide(revenue, "expected_revenue")))
+        .withColumn("anomaly_score", F.col("surprise") / F.greatest(sigma, F.lit(_MIN_SIGMA)))
+        .select(date, revenue, "expected_revenue", "anomaly_score")
     )
 
 
@@ -94,11 +105,23 @@ def _surprise(ratio: Column) -> Column:
 
 
 def _with_silent_days(daily: DataFrame) -> DataFrame:
-    """Add the days without a sale. Deeper into a silence than the level looks back, nothing is expected anyway."""
-    date, later = F.col("order_date"), F.col("days_later")
-    silent_days = F.coalesce(F.datediff(F.lead(date).over(Window.orderBy(date)), date) - 1, F.lit(0))
+    """Add every day without a sale while the shop was in business, so that a stray date opens no silence of centuries.
+
+    It was in business during the stretch of days in which trade most outweighs silence: a maximum-sum run.
+    """
+    date, revenue, later = F.col("order_date"), F.col("total_revenue"), F.col("days_later")
+    in_order, overall = Window.orderBy(date), Window.partitionBy()
+    share_of_usual = F.try_divide(F.abs(revenue), F.median(F.abs(revenue)).over(overall))
+    balance = F.sum("credit").over(in_order) + F.row_number().over(in_order) - F.unix_date(date)
+    opening = F.min(F.struct((F.col("balance") - F.col("credit")).alias("balance"), date)).over(in_order)
+    run = F.struct(F.col("balance") - F.col("opening.balance"), F.col("opening.order_date").alias("first"), date)
+    in_business = (date >= F.col("best.first")) & (date < F.col("best.order_date"))
     return (
-        daily.withColumn("silent_days", F.least(silent_days, F.lit(LEVEL_DAYS)))
+        daily.withColumn("credit", SILENT_DAYS_PER_TRADING_DAY * F.least(share_of_usual, F.lit(1.0)))
+        .withColumn("balance", balance)
+        .withColumn("opening", opening)
+        .withColumn("best", F.max(run).over(overall))
+        .withColumn("silent_days", F.when(in_business, F.datediff(F.lead(date).over(in_order), date) - 1).otherwise(0))
         .withColumn("days_later", F.explode(F.sequence(F.lit(0), "silent_days")))
         .select(
             F.date_add(date, later).alias("order_date"),
@@ -108,20 +131,27 @@ def _with_silent_days(daily: DataFrame) -> DataFrame:
 
 
 def _members_on(days: DataFrame, cells: DataFrame) -> DataFrame:
-    """For each of the days, what every member of that month brought on it, and its share of the other days."""
+    """For each of the days, what every member brought on it, and its share of the nearest month's ordinary days."""
     month = F.trunc("order_date", "month").alias("month")
     members = cells.unpivot(["order_date", "revenue"], list(DIMENSIONS), "dimension", "member")
-    these_days, their_months = Lookup(days, "order_date"), Lookup(days.select(month, "order_date"), "month")
-
+    these_days = Lookup(days, "order_date")
     month_totals = these_days.not_matching(cells).groupBy(month).agg(F.sum("revenue").alias("month_revenue"))
+    month_totals = Lookup.staged(month_totals, "month")
+    their_months = Lookup.staged(_nearest_months(days.select(month, "order_date"), month_totals.rows), "month")
+
     ordinary = their_months.matching(these_days.not_matching(members).withColumn("month", month))
-    shares = (
-        Lookup(stage(month_totals, "month-totals"), "month")
-        .attach(ordinary.groupBy("month", "dimension", "member").agg(F.sum("revenue").alias("ordinary_revenue")))
-        .withColumn("usual_share", F.try_divide("ordinary_revenue", "month_revenue"))
-    )
+    shares = month_totals.attach(
+        ordinary.groupBy("month", "dimension", "member").agg(F.sum("revenue").alias("ordinary_revenue"))
+    ).withColumn("usual_share", F.try_divide("ordinary_revenue", "month_revenue"))
     return (
         union_all([these_days.matching(members), their_months.attach(shares)])
         .groupBy("order_date", "dimension", "member")
         .agg(total("revenue").alias("member_revenue"), total("usual_share").alias("usual_share"))
     )
+
+
+def _nearest_months(days: DataFrame, ordinary_months: DataFrame) -> DataFrame:
+    """Move each day from a month without ordinary days to the last one that has some, or else to the first."""
+    known = F.when(F.col("order_date").isNull(), F.col("month"))
+    nearest = F.coalesce(F.max(known).over(Window.orderBy("month")), F.min(known).over(Window.partitionBy()))
+    return union_all([days, ordinary_months.select("month")]).select(nearest.alias("month"), "order_date").dropna()

@@ -12,6 +12,8 @@ from tallyhouse.functions.text import fold
 from tallyhouse.products.catalogue import unlisted_products
 from tallyhouse.sources.scratch import cached
 
+_EVERY_TRIPLE = 2**31 - 1
+
 
 def predict_categories(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each product text without a categorised listing, with its orders and a ``predicted_category``.
@@ -37,7 +39,7 @@ def _classify(texts: DataFrame, examples: DataFrame) -> DataFrame:
             return texts.withColumn("guess", F.lit(first).cast("string"))
         steps = [
             StringIndexer(inputCol="category", outputCol="label"),
-            CountVectorizer(inputCol="triples", outputCol="features", binary=True),
+            CountVectorizer(inputCol="triples", outputCol="features", binary=True, vocabSize=_EVERY_TRIPLE),
             LogisticRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-3),
         ]
         model = Pipeline(stages=steps).fit(training)

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.orders import purchases
 from tallyhouse.functions.amounts import total
+from tallyhouse.models.robust import credibility
 from tallyhouse.reports.churn_rule import CHURN_DAYS
 from tallyhouse.sources.scratch import cached, stage
 
@@ -21,16 +22,16 @@ YEAR_DAYS = 364
 # The models learn from the quarter just gone, and from the one in the same season a year ago.
 LOOK_BACK_DAYS = (QUARTER_DAYS, YEAR_DAYS)
 
-# With fewer examples than this, everyone gets the average.
-MIN_EXAMPLES = 50
+# The belief that no feature matters counts for this many examples.
+PRIOR_EXAMPLES = 10
 # A customer's average order is blended with that of a typical customer, who counts as this many orders.
 PRIOR_ORDERS = 2
-
-# These keep one mistyped date or amount from deciding a model: the longest time that anyone counts as a customer, the
-# most that they outdo their own long-run pace, and the quantile of all average orders that theirs can reach.
-MAX_TENURE_DAYS = 10 * YEAR_DAYS
-MAX_PACE_RATIO = 20.0
-MAX_ORDER_QUANTILE = 0.998
+# Orders, and time as a customer, fade by a factor of e over this many days. A mistyped year thus counts for nothing.
+MEMORY_DAYS = 3 * YEAR_DAYS
+# An amount loses its credibility at about this distance in natural logarithms from the customer's usual one.
+AMOUNT_SCALE = 4.5
+# An example's pull on the model stops growing once its buyer outdoes their own pace about this many times.
+SURGE_SCALE = 20.0
 
 
 def predict_churn(orders: DataFrame, cutoff: Column) -> DataFrame:
@@ -47,17 +48,27 @@ def forecast_value(orders: DataFrame, cutoff: Column) -> DataFrame:
     """
     is_past = F.col("age") > 0
     buyers = _snapshots(orders, cutoff, past_spend=total("amount", is_past), actual_spend=total("amount", ~is_past))
-    pace, max_ratio = _orders_per_quarter(), F.lit(MAX_PACE_RATIO)
-    scored = _learn_and_predict(buyers, F.least(F.col("later_orders") / pace, max_ratio), "poisson")
-
-    count, mean_order = F.col("orders"), F.col("past_spend") / F.col("orders")
-    present = buyers.where(F.col("look_back") == 0)
-    typical, largest = (present.agg(F.percentile_approx(mean_order, q)).scalar() for q in (0.5, MAX_ORDER_QUANTILE))
-    usual_order = (count * F.least(mean_order, largest) + PRIOR_ORDERS * typical) / (count + PRIOR_ORDERS)
-    predicted = F.least("prediction", max_ratio) * pace * F.greatest(usual_order, F.lit(0))
+    scored = _learn_and_predict(buyers, F.col("later_orders") / _orders_per_quarter(), "poisson")
+    predicted = F.col("prediction") * _orders_per_quarter() * F.greatest("usual_order", F.lit(0))
+    scored = scored.join(_usual_orders(purchases(orders).where(F.col("order_date") < cutoff)), "customer_id", "left")
     return scored.select("customer_id", "past_spend", "actual_spend", predicted.alias("predicted_spend"))
 
 
+def _usual_orders(earlier: DataFrame) -> DataFrame:
+    """Each buyer's mean amount, weighting each by how credible it is for that buyer. Large accounts keep their size."""
+    count, size = F.col("orders"), F.col("size")
+    bands = earlier.dropna(subset="amount").groupBy("customer_id", F.round(F.log1p(F.abs("amount"))).alias("size"))
+    bands = stage(bands.agg(F.count("*").alias("orders"), F.avg("amount").alias("amount")), "amount-bands")
+    typical = F.lit(bands.agg(F.percentile_approx("amount", 0.5)).first()[0] or 0.0)
+
+    own = Window.partitionBy("customer_id")
+    sizes = F.sum(count * size).over(own) + PRIOR_ORDERS * F.log1p(F.abs(typical))
+    centre = sizes / (F.sum(count).over(own) + PRIOR_ORDERS)
+    weighted = bands.withColumn("orders", count * credibility(size - centre, AMOUNT_SCALE))
+    usual = (F.sum(count * F.col("amount")) + PRIOR_ORDERS * typical) / (F.sum(count) + PRIOR_ORDERS)
+    return weighted.groupBy("customer_id").agg(usual.alias("usual_order"))
+
+
 def _snapshots(orders: DataFrame, cutoff: Column, **more: Column) -> DataFrame:
     """Each buyer as seen at the cutoff and ``look_back`` days before it, from one scan of the orders."""
     age, look_back = F.col("age"), F.col("look_back")
@@ -71,7 +82,8 @@ def _snapshots(orders: DataFrame, cutoff: Column, **more: Column) -> DataFrame:
             F.count_if(age.between(1, QUARTER_DAYS)).alias("orders_in_quarter"),
             F.count_if(age.between(1, YEAR_DAYS)).alias("orders_in_year"),
             F.min(F.when(age > 0, age)).alias("idle_days"),
-            F.least(F.max(age), F.lit(MAX_TENURE_DAYS)).alias("tenure_days"),
+            total(F.exp(-age / MEMORY_DAYS), age > 0).alias("faded_orders"),
+            (-MEMORY_DAYS * F.expm1(-F.max(age) / MEMORY_DAYS)).alias("tenure_days"),
             F.count_if(age.between(1 - QUARTER_DAYS, 0)).alias("later_orders"),
             *[aggregate.alias(name) for name, aggregate in more.items()],
         )
@@ -80,7 +92,8 @@ def _snapshots(orders: DataFrame, cutoff: Column, **more: Column) -> DataFrame:
 
 
 def _orders_per_quarter() -> Column:
-    return F.col("orders") * QUARTER_DAYS / (F.col("tenure_days") + QUARTER_DAYS)
+    """A buyer's long-run pace, counted from half an order in the quarter before their first."""
+    return (F.col("faded_orders") + 0.5) * QUARTER_DAYS / (F.col("tenure_days") + QUARTER_DAYS)
 
 
 def _features() -> dict[str, Column]:
@@ -95,14 +108,20 @@ def _features() -> dict[str, Column]:
 
 
 def _learn_and_predict(snapshots: DataFrame, label: Column, family: str) -> DataFrame:
-    """Fit on the earlier snapshots, and add a ``prediction`` to those taken at the cutoff."""
+    """Fit on the earlier snapshots, and add a ``prediction`` to those taken at the cutoff.
+
+    The ridge penalty is a fixed prior, so with few examples everyone gets about the average. Four neutral examples that
+    together weigh as much as one keep the fit defined when there are none, or when all have the same outcome.
+    """
     features = _features()
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    described = assembler.transform(snapshots.withColumns(features))
-    present = described.where(F.col("look_back") == 0)
-    with cached(described.where(F.col("look_back") > 0).select("features", label.alias("label"))) as examples:
-        count, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.stddev("label")).first()
-        if count < MIN_EXAMPLES or not spread:
-            return present.withColumn("prediction", F.lit(((mean or 0) * count + 1) / (count + 2)))
-        model = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-2, maxIter=12).fit(examples)
-    return model.transform(present)
+    described = snapshots.withColumns(features)
+    weight = 1 / F.hypot(F.lit(1.0), label / SURGE_SCALE)
+    earlier = described.where(F.col("look_back") > 0).select(*features, label.alias("label"), weight.alias("weight"))
+    corners = [*[F.col("id") % 2] * len(features), F.floor(F.col("id") / 2), F.lit(0.25)]
+    neutral = snapshots.sparkSession.range(4, numPartitions=1).select(*corners)
+    with cached(assembler.transform(earlier.union(neutral)).select("features", "label", "weight")) as examples:
+        ridge = PRIOR_EXAMPLES / examples.count()
+        learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=ridge, tol=1e-2, maxIter=12)
+        model = learner.fit(examples)
+    return model.transform(assembler.transform(described.where(F.col("look_back") == 0)))

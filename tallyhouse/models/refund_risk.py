@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.status import COMPLETED, REFUNDED, has_status
-from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.lookup import HotKeys, Lookup
 from tallyhouse.products.catalogue import main_categories
 from tallyhouse.sources.scratch import stage
 
@@ -33,8 +33,8 @@ def score_refund_risk(orders: DataFrame, products: DataFrame, cutoff: Column) ->
     earlier = earlier.withColumn("risk", overall)
     recent = settled.where(F.col("order_date") >= cutoff).withColumn("risk", overall)
     for trait in RISK_FACTORS:
-        factors = _learn_factors(earlier, trait)
-        earlier, recent = _apply_factors(earlier, factors), _apply_factors(recent, factors)
+        factors, hot = _learn_factors(earlier, trait), HotKeys(settled, trait)
+        earlier, recent = _apply_factors(earlier, factors, hot), _apply_factors(recent, factors, hot)
     return recent.select(*columns, "refunded", F.col("risk").alias("refund_probability"))
 
 
@@ -51,7 +51,7 @@ def _learn_factors(examples: DataFrame, trait: str) -> Lookup:
     return Lookup(groups.select(trait, ((1 + variance * observed) / (1 + variance * expected)).alias("factor")), trait)
 
 
-def _apply_factors(orders: DataFrame, factors: Lookup) -> DataFrame:
+def _apply_factors(orders: DataFrame, factors: Lookup, hot: HotKeys) -> DataFrame:
     risk = F.col("risk") * F.coalesce("factor", F.lit(1))
     bounded = F.greatest(F.lit(LOWEST_RISK), F.least(F.lit(HIGHEST_RISK), risk))
-    return factors.attach(orders).withColumn("risk", bounded).drop("factor")
+    return factors.attach(orders, hot=hot).withColumn("risk", bounded).drop("factor")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.orders import completed
 from tallyhouse.functions.amounts import total
-from tallyhouse.functions.dates import month_number, month_start, year_month
+from tallyhouse.functions.dates import month_label, month_number
+from tallyhouse.models.robust import credibility
 from tallyhouse.reports.enrich import with_categories
 from tallyhouse.sources.scratch import stage
 
@@ -23,10 +24,12 @@ HELD_OUT_MONTHS = 3
 MONTHLY_DECAY = 0.85
 # Growth rarely keeps its pace, so only this share of the fitted slope is carried forward.
 TREND_DAMPING = 0.5
-# A category's wave is learned from two years on, and never takes its revenue below this share of the usual.
-WAVE_MONTHS, LOWEST_WAVE = 24, 0.25
-# A month is learned from as if it were within this factor of the median of the year around it.
-OUTLIER_FACTOR = 3
+# With this many months of history, half of a category's apparent wave is believed.
+WAVE_MONTHS = 18
+# A month loses its credibility when it departs from the category's usual selling month by about this many times that.
+OUTLIER_SCALE = 3
+# Seasonal figures are drawn towards 1 as if that had been seen for this part of a year.
+SEASON_PRIOR_YEARS = 0.05
 
 
 def forecast_revenue(
@@ -55,16 +58,18 @@ def forecast_revenue(
     )
     series = stage(series, "category-series")
     shared_season = F.lit(seasonal_indices(series.where(ahead <= 0)))[month % 12]
-    own_wave = F.greatest(sum((F.col(name) * wave for name, wave in _waves().items()), F.lit(1)), F.lit(LOWEST_WAVE))
+    own_wave = F.exp(sum(F.col(name) * wave for name, wave in _waves().items()))
     series = series.join(_wave_strengths(series.where(ahead <= 0)), "category")
     series = series.withColumn("season", shared_season * own_wave)
-    trend = F.col("level") + TREND_DAMPING * F.col("slope") * ahead
+    line, mean = F.col("level") + TREND_DAMPING * F.col("slope") * ahead, F.col("mean")
+    # Below the recent mean the line bends into a decay, so that a falling trend never reaches zero.
+    trend = F.when(line >= mean, line).when(mean > 0, mean * F.exp(F.try_divide(line, mean) - 1))
     return (
         series.where(ahead > 0)
         .join(_trends(series.where(ahead <= 0)), "category")
         .select(
             "category",
-            year_month(month_start(month)).alias("order_year_month"),
+            month_label(month).alias("order_year_month"),
             "actual_revenue",
             F.greatest(F.col("season") * trend, F.lit(0)).alias("forecast_revenue"),
         )
@@ -74,27 +79,32 @@ def forecast_revenue(
 def seasonal_indices(history: DataFrame) -> list[float]:
     """For January to December, the ``revenue`` of such a ``month`` relative to the year around it.
 
-    All twelve are 1 until the history is long enough to show each of them, which takes two years.
+    A month counts the less the more of that year is missing, so the figures grow out of 1 as the history lengthens.
     """
     month, revenue = F.col("month"), F.col("revenue")
     in_order = Window.orderBy(month)
     year_around = sum(F.avg(revenue).over(in_order.rangeBetween(start, start + 11)) for start in (-6, -5)) / 2
-    has_full_year = F.count("*").over(in_order.rangeBetween(-6, 6)) == 13
+    completeness = (F.count("*").over(in_order.rangeBetween(-6, 6)) / 13) ** 8
+    ratio = F.greatest(F.percentile(revenue / F.col("usual"), 0.5, F.ceil(100 * F.col("weight"))), F.lit(0))
     ratios = (
         history.groupBy(month)
         .agg(F.sum(revenue).alias("revenue"))
-        .withColumn("usual", F.when(has_full_year, year_around))
+        .withColumns({"usual": year_around, "weight": completeness})
         .where(F.col("usual") > 0)
         .groupBy(month % 12)
-        .agg(F.greatest(F.median(revenue / F.col("usual")), F.lit(0)))
+        .agg((F.sum("weight") * ratio + SEASON_PRIOR_YEARS) / (F.sum("weight") + SEASON_PRIOR_YEARS))
     )
     indices = dict(ratios.collect())
-    return [indices[number] for number in range(12)] if len(indices) == 12 else [1.0] * 12
+    return [indices.get(number, 1.0) for number in range(12)]
 
 
 def _without_spikes(revenue: Column) -> Column:
-    usual = F.percentile(revenue, 0.5).over(Window.partitionBy("category").orderBy("month").rangeBetween(-6, 6))
-    return F.greatest(F.least(revenue, usual * OUTLIER_FACTOR), usual / OUTLIER_FACTOR)
+    """Blend a month with the median of the selling months around it, as far as it is not credible. Idle months stay."""
+    sold = F.coalesce(revenue > 0, F.lit(False))
+    year_around = Window.partitionBy("category").orderBy("month").rangeBetween(-6, 6)
+    usual = F.percentile(F.when(sold, revenue), 0.5).over(year_around)
+    believed = credibility(F.try_divide(revenue - usual, usual), OUTLIER_SCALE)
+    return F.when(revenue != 0, F.coalesce(usual + believed * (revenue - usual), revenue)).otherwise(revenue)
 
 
 def _waves() -> dict[str, Column]:
@@ -106,7 +116,8 @@ def _wave_strengths(history: DataFrame) -> DataFrame:
     """How strongly each category's share of revenue follows the waves, less what noise alone would show."""
     share, months = F.col("share"), F.count("share")
     explained = sum(F.regr_r2(share, wave) for wave in _waves().values())
-    trust = F.when(months >= WAVE_MONTHS, F.greatest(1 - F.try_divide(F.lit(2), months * explained), F.lit(0)))
+    experience = months**4 / (months**4 + WAVE_MONTHS**4)
+    trust = experience * F.greatest(1 - F.try_divide(F.lit(2), months * explained), F.lit(0))
     strengths = [
         F.coalesce(trust * F.try_divide(F.regr_slope(share, wave), F.avg(share)), F.lit(0)).alias(name)
         for name, wave in _waves().items()
@@ -125,4 +136,5 @@ def _trends(history: DataFrame) -> DataFrame:
     )
     variance = mean_square - mean_time**2
     slope = F.when(variance > 1e-9, F.try_divide(mean_product - mean_time * mean_value, variance)).otherwise(0.0)
-    return history.groupBy("category").agg((mean_value - slope * mean_time).alias("level"), slope.alias("slope"))
+    level = mean_value - slope * mean_time
+    return history.groupBy("category").agg(level.alias("level"), slope.alias("slope"), mean_value.alias("mean"))

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tallyhouse.dataset import SalesData
 from tallyhouse.models import queries
 from tallyhouse.models.amount_model import is_held_out, predict_amounts
+from tallyhouse.models.anomalies import score_days
 from tallyhouse.models.customer_outlook import forecast_value, predict_churn
 from tallyhouse.models.recommendations import recommend
 from tallyhouse.models.refund_risk import score_refund_risk
 from tallyhouse.models.revenue_forecast import forecast_revenue
 from tests.compare import assert_same_rows, run_sql, sql_frame
-from tests.datasets import write_tables
+from tests.datasets import frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -195,6 +196,46 @@ def test_a_bulk_order_and_two_outages_are_found_and_explained(spark, tmp_path):
     assert ((result.anomaly_score > 0) == (result.order_date == bulk_day)).all()
 
 
+def test_every_day_of_a_long_outage_is_flagged_and_stray_dates_add_no_silence(spark):
+    chance, days = random.Random(3), [date(2022, 1, 1) + timedelta(number) for number in range(1096)]
+    outages, strays = {*days[200:245], *days[600:690]}, [date(1970, 1, 1), date(2025, 6, 1), date(9999, 12, 31)]
+    revenue = [(day, 1000 * chance.uniform(0.9, 1.1)) for day in [*days, *strays] if day not in outages]
+    scored = score_days(frame(spark, revenue, "order_date date, total_revenue double")).toArrow().to_pandas()
+    assert sorted(scored.order_date) == sorted([*days, *strays])
+    assert set(scored.order_date[scored.anomaly_score.abs() >= 3]) == outages
+
+
+def forecasts_of(spark, folder, sales):
+    orders = [("O", None, product, amount, day, "done") for product, amount, day in sales]
+    products = [("P1", "Wok", "Home", 1.0), ("P2", "Tent", "Camp", 1.0)]
+    return run(queries.revenue_forecast, spark, write_tables(folder, orders_raw=orders, products=products))
+
+
+@pytest.mark.parametrize("months", [20, 36])
+def test_a_category_that_sells_rarely_is_forecast_above_zero(spark, tmp_path, months):
+    days = [f"{2022 + month // 12}-{month % 12 + 1}-15" for month in range(months)]
+    sales = [*[("Wok", "900", day) for day in days], *[("Tent", "100", day) for day in days[::5]]]
+    result = forecasts_of(spark, tmp_path, sales).set_index("category").forecast_revenue
+    assert result["Camp"].between(2, 100).all() and result["Home"].between(700, 1100).all()
+
+
+def test_months_beyond_the_calendar_keep_the_key_unique(spark, tmp_path):
+    result = forecasts_of(spark, tmp_path, [("Wok", "5", "9999-01-01"), ("Wok", "5", "9999-12-31")])
+    assert sorted(result.order_year_month) == ["10000-01", "10000-02", "10000-03", "9999-10", "9999-11", "9999-12"]
+
+
+@pytest.mark.parametrize("buyers", [12, 600])
+def test_a_large_account_is_forecast_at_its_own_size(spark, buyers):
+    orders = spark.range(buyers * 80).selectExpr(
+        f"cast(id % {buyers} AS string) AS customer_id",
+        f"if(id % {buyers} = 0, 5000d, 20d) AS amount",
+        f"date_add(DATE'2023-01-01', cast(id DIV {buyers} AS int) * 10) AS order_date",
+        "'completed' AS status",
+    )
+    result = forecast_value(orders, F.lit(date(2024, 12, 5))).toArrow().to_pandas()
+    assert (result.predicted_spend / result.actual_spend).between(0.7, 1.3).all()
+
+
 class TestHeldOutOrdersDoNotSwayAModel:
     """Changing the orders on which a model is tested changes the truth beside its predictions, and nothing else."""
 
