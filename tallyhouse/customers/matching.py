@@ -8,6 +8,10 @@ link only if some record lacks it and no two contradict each other in it, so suc
     The emails agree apart from punctuation, and the names apart from one typo.
 ``same_mailbox``
     Likewise, but an email has lost its host, and only one full address is known for that name and mailbox.
+``similar_host``
+    Name and mailbox agree, and the hosts apart from one typo. At most one of them may be a host in common use.
+``added_aside``
+    The emails agree, and the names once a nickname or delivery note is taken off, of which only one version is known.
 ``only_holder``
     A record has no name, and only one name is known at its address.
 ``rare_name``
@@ -21,22 +25,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.customers import clean_records
 from tallyhouse.customers.identity import group_members, with_group_sizes
-from tallyhouse.functions.names import name_words, typo_variants
+from tallyhouse.functions.names import name_words, typo_variants, without_asides
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.sources.scratch import stage
 
 # From the strongest evidence to the weakest.
-RULES = ("same_address", "same_mailbox", "only_holder", "rare_name")
+RULES = ("same_address", "same_mailbox", "similar_host", "added_aside", "only_holder", "rare_name")
 
 # A name is rare if chance alone would give it this many other bearers at most.
 MAX_CHANCE_NAMESAKES = 0.01
+# A host is in common use, and so no typo, if it has this share of all addresses on top of this number.
+COMMON_HOST_SHARE, COMMON_HOST_RECORDS = 0.001, 5
 
 
 def match_customers(raw_customers: DataFrame, max_chance_namesakes: float = MAX_CHANCE_NAMESAKES) -> DataFrame:
     """Each id that matches another, with its group's smallest id and size, and the strongest rule that linked it."""
     records = stage(_comparable_records(raw_customers), "comparable-customers")
-    keys = stage(_email_keys(records).unionByName(_rare_name_keys(records, max_chance_namesakes)), "match-keys")
+    keys = [_email_keys(records), _similar_host_keys(records), _rare_name_keys(records, max_chance_namesakes)]
+    keys = stage(union_all(keys), "match-keys")
     links = stage(_linking(keys).select("customer_id", "first_id", "rule").distinct(), "matches")
 
     strength = F.array_position(F.lit(list(RULES)), F.col("rule"))
@@ -50,6 +57,9 @@ def _comparable_records(raw: DataFrame) -> DataFrame:
     def letters_and_digits(text: Column) -> Column:
         return F.nullif(F.regexp_replace(text, r"[^\p{L}\p{N}]", ""), F.lit(""))
 
+    def in_sorted_order(words: Column) -> Column:
+        return F.nullif(F.array_join(F.sort_array(words), ""), F.lit(""))
+
     # A text with neither an at sign nor a dot, such as "no-email", is a remark and not a damaged address.
     has_host = email.rlike("[@.]") & ~email.endswith("@")
     return (
@@ -58,19 +68,21 @@ def _comparable_records(raw: DataFrame) -> DataFrame:
         .select(
             "customer_id",
             name_words(F.col("name")).alias("words"),
+            name_words(without_asides(F.col("name"))).alias("bare_name"),
+            F.nullif(F.regexp_extract(email, "(?s)@(.*)", 1), F.lit("")).alias("host"),
             F.when(has_host, letters_and_digits(email)).alias("address"),
             F.when(email.rlike("[@.]"), letters_and_digits(F.substring_index(email, "@", 1))).alias("mailbox"),
         )
         .distinct()
-        .withColumn("sorted_name", F.nullif(F.array_join(F.sort_array("words"), ""), F.lit("")))
+        .withColumns({"sorted_name": in_sorted_order(F.col("words")), "bare_name": in_sorted_order(F.col("bare_name"))})
     )
 
 
 def _email_keys(records: DataFrame) -> DataFrame:
     contacts = union_all(
         [
-            _keyed(records, "same_address", "address", None, "words", "sorted_name"),
-            _keyed(records, "same_mailbox", "mailbox", "address", "words", "sorted_name"),
+            _keyed(records, "same_address", "address", None, "words", "sorted_name", "bare_name"),
+            _keyed(records, "same_mailbox", "mailbox", "address", "words", "sorted_name", "bare_name"),
         ]
     )
     # Most emails belong to a single id. Leaving those out first spares them the many variants of a name.
@@ -83,7 +95,24 @@ def _email_keys(records: DataFrame) -> DataFrame:
         .select("customer_id", "rule", F.concat_ws(" ", "key", "variant").alias("key"), "witness")
     )
     shared_addresses = shared.where(F.col("rule") == "same_address")
-    return by_name.unionByName(_keyed(shared_addresses, "only_holder", "key", "sorted_name"))
+    asides = shared_addresses.withColumns(
+        {"key": F.concat("key", F.lit(" "), "bare_name"), "full_name": F.nullif("sorted_name", "bare_name")}
+    )
+    only_holders = _keyed(shared_addresses, "only_holder", "key", "sorted_name")
+    return union_all([by_name, _keyed(asides, "added_aside", "key", "full_name"), only_holders])
+
+
+def _similar_host_keys(records: DataFrame) -> DataFrame:
+    hosted = records.dropna(subset="host").withColumn("person", F.concat("mailbox", F.lit(" "), "sorted_name"))
+    enough = COMMON_HOST_RECORDS + COMMON_HOST_SHARE * hosted.agg(F.count("*")).scalar()
+    common = hosted.groupBy("host").count().where(F.col("count") >= enough).select("host", F.col("host").alias("witness"))
+    namesakes = _linking(_keyed(hosted, "similar_host", "person", None, "host")).drop("witness")
+    return (
+        Lookup.staged(common, "host")
+        .attach(namesakes)
+        .withColumn("variant", F.explode(typo_variants(F.col("host"))))
+        .select("customer_id", "rule", F.concat_ws(" ", "key", "variant").alias("key"), "witness")
+    )
 
 
 def _rare_name_keys(records: DataFrame, max_chance_namesakes: float) -> DataFrame:
@@ -120,4 +149,4 @@ def _linking(keys: DataFrame, heed_witnesses: bool = True) -> DataFrame:
     if heed_witnesses:
         links &= F.min("witness").eqNullSafe(F.max("witness"))
     blocks = keys.groupBy("key").agg(F.min("customer_id").alias("first_id"), links.alias("links"))
-    return Lookup(stage(blocks.where("links").drop("links"), "blocks"), "key").attach(keys, "inner")
+    return Lookup.staged(blocks.where("links").drop("links"), "key").attach(keys, "inner")

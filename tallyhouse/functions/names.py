@@ -7,6 +7,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.binding import let
+
 # The Russian alphabet in the Latin letters of ISO 9, without their accents. The hard and soft signs are dropped.
 CYRILLIC = "абвгдеёжзийклмнопрстуфхцчшщыэюяъь"
 CYRILLIC_IN_LATIN = "abvgdeezzijklmnoprstufhccssyeua"
@@ -14,12 +16,11 @@ CYRILLIC_IN_LATIN = "abvgdeezzijklmnoprstufhccssyeua"
 # Titles and suffixes that people give on one form and leave off the next.
 TITLES = ("mr", "mrs", "ms", "dr", "jr", "sr")
 
-# A longer text is no personal name. It has no typo variants, whose total size is the square of its length.
-LONGEST_NAME = 200
-
 # A quoted nickname, or a delivery note set off by a line break, a backslash or "c/o".
 _ASIDES = r'(?s)"[^"]*+"|(?:[\r\n\\]|\bc/o\b).*+'
 
+_HASH_RANGE = 1 << 60
+
 _BASE_LETTERS = {
     letter: unicodedata.normalize("NFD", letter)[0]
     for letter in map(chr, range(0xE0, 0x250))
@@ -27,9 +28,14 @@ _BASE_LETTERS = {
 }
 
 
+def without_asides(name: Column) -> Column:
+    """A name without what looks like a nickname or a delivery note, but may as well be a part of the name."""
+    return F.regexp_replace(F.lower(name), _ASIDES, " ")
+
+
 def name_words(name: Column) -> Column:
-    """The words of a name in plain lower-case letters, without accents, titles, nicknames and delivery notes."""
-    bare = F.regexp_replace(F.regexp_replace(F.lower(name), _ASIDES, " "), r"\p{M}", "")
+    """All words of a name in plain lower-case letters, without accents and titles."""
+    bare = F.regexp_replace(F.lower(name), r"\p{M}", "")
     latin = F.translate(bare, "".join(_BASE_LETTERS) + CYRILLIC, "".join(_BASE_LETTERS.values()) + CYRILLIC_IN_LATIN)
     return F.array_except(F.regexp_extract_all(latin, F.lit(r"[\p{L}\p{N}]++"), 0), F.lit(list(TITLES)))
 
@@ -38,7 +44,21 @@ def typo_variants(text: Column) -> Column:
     """Hashes of the text and of each way to drop one character from it.
 
     Two texts share a variant if one is the other with a character added, lost, replaced or swapped with its neighbour.
+    A text's hash is the sum of the hashes of its letter triples. Dropping a character changes only the three around
+    it, so all variants together take linear time.
     """
-    places = F.sequence(F.lit(1), F.length(text) + 1)
-    variants = F.transform(places, lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, 1)))
-    return F.when(F.length(text) <= LONGEST_NAME, variants).otherwise(F.array(F.xxhash64(text)))
+
+    def variants(letters: Column) -> Column:
+        def triple(place: Column, *offsets: int) -> Column:
+            return F.pmod(F.xxhash64(*[letters[place + offset] for offset in offsets]), F.lit(_HASH_RANGE))
+
+        def dropping(place: Column, whole: Column) -> Column:
+            lost = triple(place, 0, 1, 2) + triple(place, 1, 2, 3) + triple(place, 2, 3, 4)
+            changed = F.pmod(whole - lost + triple(place, 0, 1, 3) + triple(place, 1, 3, 4), F.lit(_HASH_RANGE))
+            return F.when(place + 4 < F.size(letters), changed).otherwise(whole)
+
+        places, zero = F.sequence(F.lit(0), F.size(letters) - 3), F.lit(0).cast("long")
+        summed = F.aggregate(places, zero, lambda so_far, place: (so_far + triple(place, 0, 1, 2)) % _HASH_RANGE)
+        return let(summed, lambda whole: F.array_distinct(F.transform(places, lambda place: dropping(place, whole))))
+
+    return let(F.split(F.concat(F.lit("^^"), text, F.lit("$$")), ""), variants)

@@ -27,10 +27,20 @@ def test_each_rule_links_and_strangers_stay_apart(spark):
         ("D2", "xanthe zebulon", "no-email"),
         ("L1", "é" * 300_000, "long@host.example"),
         ("L2", "E" * 300_000, "long@host.example"),
+        ("M1", "Maria Lopez", "maria@host.example"),
+        ("M2", "Maria Lopez", "maria@hsot.example"),
+        ("P1", "Paul Reed", "pr@host.example"),
+        ("P2", "Paul Reed\nc/o the front desk", "pr@host.example"),
+        ("Q1", "".join(map(str, range(150))), "digits@host.example"),
+        ("Q2", "".join(map(str, range(150))).replace("140", "14x"), "digits@host.example"),
     ]
     emails_of_namesakes = ["u@one.example", "u@two.example", "u@", "p@x.example", None]
+    surnames = ["Smith", "Kowalski", "Okafor", "Nguyen", "Haddad", "Berg"]
+    at_one_counter = [f"{first}\n{last}" for first in ("Anna", "Pedro", "Mei", "Tomasz", "Ruth") for last in surnames]
     strangers = [
         *[(f"T{n}", name, "till@shop.example") for n, name in enumerate(["Ann Lee", "Bo Lee", None])],
+        *[(f"S{n}", name, "counter@shop.example") for n, name in enumerate(at_one_counter)],
+        *[(f"H{n}", f"Kim Ray{n // 2}", f"kim{n // 2}@mail{n % 2}.example") for n in range(20)],
         *[(f"N{n}", "Uma Pike", email) for n, email in enumerate(emails_of_namesakes)],
         *[("J1", "John Smith", "js@host.example"), ("J2", "John Smith", None), (None, "Omar Quill", "oq@host.example")],
         *[(f"F{n}", f"John No{n}" if n % 2 else f"No{n} Smith", f"f{n}@host.example") for n in range(1000)],
@@ -42,6 +52,9 @@ def test_each_rule_links_and_strangers_stay_apart(spark):
             ("A5", "A1", 5, "same_mailbox"),
             *[(f"B{n}", "B1", 2, "only_holder") for n in (1, 2)],
             *[(f"D{n}", "D1", 2, "rare_name") for n in (1, 2)],
+            *[(f"M{n}", "M1", 2, "similar_host") for n in (1, 2)],
+            *[(f"P{n}", "P1", 2, "added_aside") for n in (1, 2)],
+            *[(f"Q{n}", "Q1", 2, "same_address") for n in (1, 2)],
             *[(f"L{n}", "L1", 2, "same_address") for n in (1, 2)],
         ],
     )
