@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.costly import filter_in_place
 from tallyhouse.operators.lookup import Lookup
 
+_SHORT_TEXT = 500
+
 
 def close_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text: str, max_distance: int) -> DataFrame:
     """The distinct pairs of rows whose texts are at most ``max_distance`` edits apart, with their ``distance``.
@@ -37,5 +39,47 @@ def close_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text: s
         .select(*left.columns, signature(left_text, F.length(left_text) - gap, shift))
     )
     candidates = Lookup(index, "_signature").attach(probes, "inner").drop("_signature")
-    measured = candidates.withColumn("distance", F.levenshtein(left_text, right_text, max_distance))
+    measured = candidates.withColumn("distance", bounded_distance(F.col(left_text), F.col(right_text), max_distance))
     return filter_in_place(measured, F.col("distance") >= 0).distinct()
+
+
+def bounded_distance(left: Column, right: Column, max_distance: int) -> Column:
+    """The edit distance, or -1 if it exceeds ``max_distance``. Spark's own function is quadratic in long texts."""
+    is_short = F.length(left) <= _SHORT_TEXT
+    return F.when(is_short, F.levenshtein(left, right, max_distance)).otherwise(by_diagonals(left, right, max_distance))
+
+
+def by_diagonals(left: Column, right: Column, max_distance: int) -> Column:
+    """:func:`bounded_distance` in near-linear time, after Landau and Vishkin (1989).
+
+    For each shift between the texts, it tracks how far into ``left`` a given number of edits reaches. The stretch on
+    which they agree from there on is found by bisection.
+    """
+    goal = F.length(right) - F.length(left) + max_distance
+    strides = F.transform(F.sequence(F.log2(F.length(left) + 1).cast("int"), F.lit(0)), lambda bit: (2**bit).cast("int"))
+
+    def slide(start: Column, shift: Column) -> Column:
+        end = F.least(F.length(left), F.length(right) - shift)
+
+        def advance(at: Column, stride: Column) -> Column:
+            agree = (at + stride <= end) & (left.substr(at + 1, stride) == right.substr(at + shift + 1, stride))
+            return F.when(agree, at + stride).otherwise(at)
+
+        is_possible = start.isNotNull() & (end >= F.greatest(F.lit(0), -shift))
+        return F.when(is_possible, F.aggregate(strides, F.least(start, end), advance))
+
+    def one_more_edit(state: Column, edits: Column) -> Column:
+        def reach(own: Column, index: Column) -> Column:
+            start = F.greatest(own + 1, F.get(state["reach"], index - 1), F.get(state["reach"], index + 1) + 1)
+            return slide(start, index - max_distance)
+
+        further = F.struct(F.transform(state["reach"], reach).alias("reach"), edits.alias("edits"))
+        return F.when(has_arrived(state), state).otherwise(further)
+
+    def has_arrived(state: Column) -> Column:
+        return F.get(state["reach"], goal) == F.length(left)
+
+    unreached = [None] * max_distance
+    start = F.struct(F.lit([*unreached, -1, *unreached]).cast("array<int>").alias("reach"), F.lit(-1).alias("edits"))
+    counts = F.sequence(F.lit(0), F.lit(max_distance))
+    return F.aggregate(counts, start, one_more_edit, lambda last: F.when(has_arrived(last), last["edits"]).otherwise(-1))

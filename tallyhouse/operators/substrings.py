@@ -20,15 +20,16 @@ def find_terms(rows: DataFrame, column: str, terms: DataFrame) -> DataFrame:
 
     At each position of a text, the characters there tell which term lengths are worth trying, and the pieces of
     those lengths are looked up among the terms. The work at a position thus depends on the number of different
-    lengths, however many terms open alike and however long the text is.
+    lengths, however many terms open alike and however long the text is. Windows carry a row number, not the text.
     """
     piece, window, width = F.col("_piece"), F.col("_window"), F.col("_width")
     heads = terms.select("term", F.left("term", F.lit(WINDOW)).alias("_piece"))
     anchor_width = F.array_max(F.filter(F.lit(list(ANCHOR_WIDTHS)), lambda each: each <= F.length(piece)))
     anchors = heads.select(F.left(piece, anchor_width).alias("_anchor"), F.length(piece).alias("_length")).distinct()
 
+    texts = stage(rows.withColumn("_row", F.monotonically_increasing_id()), "texts")
     openings = (
-        _sorted_windows(spread(stage(rows, "texts")), column)
+        _sorted_windows(spread(texts.select("_row", column)), column)
         .withColumn("_width", F.explode(F.lit(list(ANCHOR_WIDTHS))))
         .where(width <= F.length(window))
         .withColumn("_anchor", F.left(window, width))
@@ -41,7 +42,7 @@ def find_terms(rows: DataFrame, column: str, terms: DataFrame) -> DataFrame:
         # Windows that open alike are neighbours, so this keeps each piece of a text once.
         .where(~F.col("_window_before").startswith(piece))
     )
-    found = Lookup(heads, "_piece").attach(pieces, "inner")
+    found = Lookup(heads, "_piece").attach(pieces, "inner").select("_row", piece, "term").join(texts, "_row")
     return found.where((piece == F.col("term")) | F.col(column).contains(F.col("term"))).select(*rows.columns, "term")
 
 
@@ -50,4 +51,4 @@ def _sorted_windows(rows: DataFrame, column: str) -> DataFrame:
     windows = F.regexp_extract_all(column, F.lit(rf"(?s)(?=(.{{1,{WINDOW}}}))."), 1)
     neighbours = F.arrays_zip("_window", F.array_prepend("_window", "").alias("_window_before"))
     in_order = rows.withColumn("_window", F.sort_array(F.array_distinct(windows)))
-    return in_order.select(*rows.columns, F.inline(neighbours))
+    return in_order.select("_row", F.inline(neighbours))

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import shared_groups
 from tallyhouse.operators.costly import filter_in_place
-from tallyhouse.operators.edit_distance import close_pairs
+from tallyhouse.operators.edit_distance import by_diagonals, close_pairs
 from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from tallyhouse.operators.ordering import SLICE, ordered_slices, running_totals, top_per_group
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.substrings import find_terms
+from tallyhouse.operators.tiles import tiled_join
 from tallyhouse.session import defaults
 from tests.compare import assert_same_rows, edit_distance, plan_of
 from tests.datasets import frame
@@ -152,3 +153,29 @@ def test_filter_in_place_computes_a_column_once(spark):
     condition = (F.col("digest") > "4") & (F.col("digest") < "a")
     assert plan_of(filter_in_place(digests, condition)).count("md5(") == 1
     assert_same_rows(filter_in_place(digests, condition), digests.where(condition))
+
+
+@pytest.mark.parametrize("limit", [1, 3])
+def test_distances_by_diagonals(spark, limit):
+    pairs = [(left, right) for left in random_texts(1, 60, 7) for right in random_texts(2, 60, 7)]
+    found = frame(spark, pairs, "a string, b string").select("*", by_diagonals(F.col("a"), F.col("b"), limit))
+    distances = [edit_distance(*pair) for pair in pairs]
+    assert_same_rows(found, [(*pair, d if d <= limit else -1) for pair, d in zip(pairs, distances)])
+
+
+def test_very_long_texts_are_searched_and_compared_whole(spark, either_size):
+    text = "".join(random.Random(3).choices("abcdé", k=200_000))
+    texts = frame(spark, [(text,)], "text string")
+    others = frame(spark, [(f"x{text[:-1]}",), (f"x{text[:-2]}",)], "other string")
+    assert_same_rows(close_pairs(texts, "text", others, "other", 2).select("distance"), [(2,)])
+    terms = frame(spark, [(text[-50:],), (f"{text[-50:]}x",), ("é",)], "term string")
+    assert_same_rows(find_terms(texts, "text", terms).select("term"), [(text[-50:],), ("é",)])
+
+
+def test_a_tiled_join_spreads_a_key_that_is_hot_on_either_side(spark, nothing_is_small):
+    left = [(key, n) for key, size in {"a": 300, "b": 1, "c": 15, "d": 30}.items() for n in range(size)]
+    right = [(key, n) for key, size in {"a": 1, "b": 300, "c": 15}.items() for n in range(size)]
+    joined = tiled_join(frame(spark, left, "key string, l int"), frame(spark, right, "key string, r int"), ["key"], 10)
+    rows = joined.select("*", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in rows], [(key, m, n) for key, m in left for other, n in right if key == other])
+    assert max(Counter((row[0], row[3]) for row in rows if row[0] != "c").values()) < 100
