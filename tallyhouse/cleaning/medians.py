@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.schemas import NUMBER, TEXT, table
-from tallyhouse.sources.scratch import cached, stage
+from tallyhouse.sources.scratch import workspace
 
 _MEDIAN = {"median_amount": 0.5}
 _STORED = table(product=TEXT, median_amount=NUMBER)
@@ -23,11 +23,11 @@ class Medians:
     by_product: Lookup
     overall: float | None
 
-    def save(self, path: str) -> None:
+    def save(self, path: str, mode: str = "errorifexists") -> None:
         """Store the medians, so that later batches and restarted streams fill amounts with the same values."""
         rows = self.by_product.rows
         overall = rows.sparkSession.range(1).select(F.lit(None).cast(TEXT), F.lit(self.overall).cast(NUMBER))
-        rows.union(overall).write.parquet(path)
+        rows.union(overall).write.mode(mode).parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Medians:
@@ -40,7 +40,7 @@ class Medians:
 def amount_frequencies(orders: DataFrame, *more_aggregates: Column) -> DataFrame:
     """How often (``frequency``) each product has each stated amount (``value``, null where none is stated).
 
-    Prices repeat, so this is far smaller than the orders, and a best seller is spread over many tasks.
+    Prices repeat, so this grows more slowly than the orders, and a best seller is spread over many tasks.
     """
     amounts = orders.where(F.col("product").isNotNull()).groupBy("product", F.col("amount").alias("value"))
     return amounts.agg(F.count("*").alias("frequency"), *more_aggregates)
@@ -51,16 +51,15 @@ def learn_medians(orders: DataFrame) -> Medians:
 
     The overall median covers the orders with a product as they are after the product medians have been filled in.
     """
-    with cached(amount_frequencies(orders)) as frequencies:
-        num_rows = frequencies.count()
-        stated = frequencies.where(F.col("value").isNotNull())
-        by_product = stage(exact_quantiles(stated, ["product"], _MEDIAN, num_rows), "medians")
-
-        gaps = frequencies.where(F.col("value").isNull()).join(by_product, "product")
-        filled = stated.select("value", "frequency").union(gaps.select("median_amount", "frequency"))
-        pooled = filled.groupBy("value").agg(F.sum("frequency").alias("frequency"))
-        overall = exact_quantiles(pooled, [], _MEDIAN, num_rows).first().median_amount
-    return Medians(Lookup(by_product, "product"), overall)
+    value, frequency, written = F.col("value"), F.col("frequency"), Observation()
+    with workspace(orders.sparkSession, "medians") as work:
+        frequencies = work.stage(amount_frequencies(orders).observe(written, F.count("*").alias("rows")), "frequencies")
+        num_rows, stated = written.get["rows"], frequencies.where(value.isNotNull())
+        by_product = Lookup.staged(exact_quantiles(stated, ["product"], _MEDIAN, num_rows), "product")
+
+        gaps = by_product.attach(frequencies.where(value.isNull()), "inner", hot=())
+        filled = stated.select(value, frequency).union(gaps.select("median_amount", frequency))
+        return Medians(by_product, exact_quantiles(filled, [], _MEDIAN, num_rows).first().median_amount)
 
 
 def fill_amounts(orders: DataFrame, medians: Medians, keep_ungrouped: bool = False) -> DataFrame:

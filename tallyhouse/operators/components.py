@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import Lookup
-from tallyhouse.sources.scratch import workspace
+from tallyhouse.operators.lookup import HotKeys, Lookup
+from tallyhouse.sources.scratch import Workspace, workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with workspace(edges.sparkSession, "components") as work:
         links = work.stage(_oriented(edges.toDF("node", "root").withColumn("moved", F.lit(True))), "links")
         while not links.where("moved").isEmpty():
-            links = work.stage(_oriented(_tighten(links)), "links")
+            links = work.stage(_oriented(_tighten(links, work)), "links")
         return work.keep(links.drop("moved"), "components")
 
 
@@ -30,11 +30,13 @@ def _oriented(links: DataFrame) -> DataFrame:
     return links.where(F.col("node") != F.col("root")).groupBy(*ends).agg(F.max("moved").alias("moved"))
 
 
-def _tighten(links: DataFrame) -> DataFrame:
-    parents = Lookup(links.groupBy("node").agg(F.min("root").alias("parent")), "node")
+def _tighten(links: DataFrame, work: Workspace) -> DataFrame:
+    parents = Lookup(work.stage(links.groupBy("node").agg(F.min("root").alias("parent")), "parents"), "node")
+    # A frequent parent is a frequent end of links, so one pass over those serves all three joins.
+    hot = HotKeys(links.select(F.explode(F.array("node", "root")).alias("end")), "end")
 
     def step_up(rows: DataFrame, start: str, end: str) -> DataFrame:
-        return parents.attach(rows, on=[start]).withColumn(end, F.coalesce("parent", start)).drop("parent")
+        return parents.attach(rows, on=[start], hot=hot).withColumn(end, F.coalesce("parent", start)).drop("parent")
 
     climbed = (
         links.transform(step_up, "node", "own_parent")

@@ -18,8 +18,8 @@ def exact_quantiles(
 ) -> DataFrame:
     """Each group's quantiles, interpolated linearly, in one column per entry of ``fractions``.
 
-    ``frequencies`` says how often (``frequency``) each distinct ``value`` occurs in each group, holds no nulls and is
-    known to have at most ``max_rows`` rows. Spark's ``percentile`` keeps a group's distinct values in memory, so it is
+    ``frequencies`` says how often (``frequency``) a ``value`` occurs in a group, in one row or several. It has no nulls
+    and at most ``max_rows`` rows. Spark's ``percentile`` keeps a group's distinct values in memory, so it is
     used only if no group has many. Otherwise the values are ranked across the cluster and the wanted ranks picked out.
     """
     limit = int(frequencies.sparkSession.conf.get(VALUE_LIMIT_SETTING, str(DEFAULT_VALUE_LIMIT)))
@@ -34,7 +34,8 @@ def _from_memory(frequencies: DataFrame, keys: Sequence[str], fractions: Mapping
 
 def _from_ranks(frequencies: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
     value, last_rank = F.col("value"), F.col("seen") - 1
-    ranked = running_totals(frequencies, [value], {"seen": F.col("frequency")}, keys)
+    distinct = frequencies.groupBy(*keys, value).agg(F.sum("frequency").alias("frequency"))
+    ranked = running_totals(distinct, [value], {"seen": F.col("frequency")}, keys)
     quantiles = []
     for name, fraction in fractions.items():
         rank = (F.col("seen_all") - 1) * fraction

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.cleaning.fields import sentinels_to_null
+from tallyhouse.operators.reshape import stack
 from tallyhouse.plans import layout
 from tallyhouse.plans.cleaning_job import read_clean_tables
 from tallyhouse.quality.joins import join_audit
@@ -47,9 +48,10 @@ def run_reporting(spark: SparkSession, clean_dir: str, catalogue_dir: str, repor
 
     totals = sales_totals(orders, products)
     cutoff = churn_cutoff(totals.by_customer, "last_order_date")
+    per_key = stack("side", {"customer": totals.by_customer, "product": totals.by_product})
     with cached(customers.select("customer_id", "name", "region")) as details:
         actions = [
-            join_audit(totals.by_customer, totals.by_product, details, products).first,
+            join_audit(per_key, details, products).first,
             cutoff.select([F.col(name).cast("string") for name in cutoff.columns]).first,
             lambda: ReportStore(spark, report_dir).save(build_reports(totals, details, products)),
         ]

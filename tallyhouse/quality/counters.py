@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning.customers import clean_records, keep_latest_signup
+from tallyhouse.functions.amounts import parse_amount
+from tallyhouse.functions.dates import parse_date
+from tallyhouse.functions.status import parse_status
 from tallyhouse.functions.text import is_missing
 from tallyhouse.operators.reshape import measure
 from tallyhouse.quality.defects import lacks_both_ids
@@ -35,6 +38,18 @@ def null_profile(raw: DataFrame, clean: DataFrame) -> DataFrame:
     return before.join(after, "column_name", "left")
 
 
+def order_null_profile(raw: DataFrame) -> DataFrame:
+    """The :func:`null_profile` of orders from a single scan. Amounts stay null only if there is no median at all."""
+    kept, before = ~lacks_both_ids(), missing_counts(raw.columns)
+    lacks = {name: is_missing(F.col(name)) for name in raw.columns}
+    lacks |= {"order_date": parse_date(F.col("order_date")).isNull(), "status": parse_status(F.col("status")).isNull()}
+    after = {name: F.count_if(kept & is_null) for name, is_null in lacks.items()}
+    has_median = F.bool_or(kept & ~lacks["product"] & parse_amount(F.col("amount")).isNotNull())
+    after["amount"] = F.when(has_median, 0).otherwise(F.count_if(kept))
+    both = {name: F.struct(before[name].alias("nulls_before"), after[name].alias("nulls_after")) for name in before}
+    return measure(raw, both, "column_name", "nulls").select("column_name", "nulls.*")
+
+
 def order_counters() -> dict[str, Column]:
     """What cleaning does to raw orders. Amounts that are present but unreadable are filled too, yet not counted."""
     dropped = lacks_both_ids()

@@ -8,24 +8,32 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import total
 from tallyhouse.functions.status import COMPLETED, has_status
 from tallyhouse.operators.lookup import unknown_keys
-from tallyhouse.operators.reshape import stack, union_all
+from tallyhouse.operators.reshape import stack
 from tallyhouse.reports.enrich import with_customer_details
 from tallyhouse.reports.totals import SalesTotals
 
 
-def join_audit(by_customer: DataFrame, by_product: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def orders_per_key(orders: DataFrame) -> DataFrame:
+    """The ``order_rows`` of each ``customer_id`` and of each ``product`` from one scan; ``side`` says which."""
+    side = F.when(F.grouping("product") == 1, "customer").otherwise("product").alias("side")
+    grouped = orders.groupingSets([["customer_id"], ["product"]], "customer_id", "product")
+    return grouped.agg(side, F.count("*").alias("order_rows"))
+
+
+def join_audit(per_key: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row: the orders of any status, the rows after each join, and the rows without a customer or product name."""
-    customer_side = with_customer_details(by_customer, customers).select(
-        F.col("order_rows").alias("rows_after_customers"),
-        F.when(F.col("name").isNull(), F.col("order_rows")).alias("no_customer"),
-    )
-    product_side = _with_listings(by_product, products).select(
-        F.col("order_rows").alias("num_orders"),
-        F.col("joined_rows").alias("rows_after_products"),
-        F.when(F.col("product_name").isNull(), F.col("joined_rows")).alias("no_product"),
+    by_customer, rows = F.col("side") == "customer", F.col("order_rows")
+    pairs = rows * F.coalesce("copies", F.lit(1))
+    # Each side's rows have a null in the other's key. Joining on their own key instead keeps them from piling up.
+    own_key = F.when(by_customer, F.col("customer_id")).otherwise(F.col("product"))
+    keyed = per_key.withColumns({"customer_id": own_key, "product": own_key})
+    return _with_listings(with_customer_details(keyed, customers), products).agg(
+        total(rows, ~by_customer).alias("num_orders"),
+        total(rows, by_customer).alias("rows_after_customers"),
+        total(pairs, ~by_customer).alias("rows_after_products"),
+        total(rows, by_customer & F.col("name").isNull()).alias("no_customer"),
+        total(pairs, ~by_customer & F.col("product_name").isNull()).alias("no_product"),
     )
-    counts = ["num_orders", "rows_after_customers", "rows_after_products", "no_customer", "no_product"]
-    return union_all([customer_side, product_side]).agg(*[total(name).alias(name) for name in counts])
 
 
 def orphan_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyhouse.cleaning.orders import completed
 from tallyhouse.dataset import SalesData
 from tallyhouse.operators.reshape import stack
 from tallyhouse.quality import amounts, counters, defects, duplicates, joins
-from tallyhouse.reports.totals import sales_totals, totals_by
+from tallyhouse.reports.totals import sales_totals
 from tallyhouse.sources.scratch import scratch_folder
 
 
@@ -17,7 +17,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in every customer and order column, before and after cleaning."""
     data = SalesData(spark, data_dir)
     customers = counters.null_profile(data.raw_customers, data.customers)
-    orders = counters.null_profile(data.raw_orders, data.orders)
+    orders = counters.order_null_profile(data.raw_orders)
     return stack("dataset", {"customers": customers, "orders": orders})
 
 
@@ -80,9 +80,7 @@ def email_domain_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders find no customer or no product, and whether the joins multiply rows."""
     data = SalesData(spark, data_dir)
-    by_customer = totals_by("customer_id", data.typed_orders, data.products)
-    by_product = totals_by("product", data.typed_orders, data.products)
-    return joins.join_audit(by_customer, by_product, data.customers, data.products)
+    return joins.join_audit(joins.orders_per_key(data.typed_orders), data.customers, data.products)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,23 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import Lookup
-from tallyhouse.sources.scratch import stage
+from tallyhouse.operators.lookup import HotKeys, Lookup
 
 
 def enrich_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every order with its customer's details, once per listing of its product. No order is lost."""
-    return join_products(join_customers(orders, customers), products)
+    return join_products(join_customers(orders, customers), products, HotKeys(orders, "product"))
 
 
 def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the customer's columns to each order; nulls if there is no such customer."""
-    return Lookup(stage(customers, "customers"), "customer_id").attach(orders)
+    return Lookup.staged(customers, "customer_id").attach(orders)
 
 
-def join_products(orders: DataFrame, products: DataFrame) -> DataFrame:
+def join_products(orders: DataFrame, products: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Pair each order with every listing of its product; nulls if there is none."""
-    return Lookup(products.withColumn("product", F.col("product_name")), "product").attach(orders)
+    return Lookup(products.withColumn("product", F.col("product_name")), "product").attach(orders, hot=hot)
 
 
 def with_customer_details(summary: DataFrame, customers: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Order totals by month, customer and product, from which the reports are drawn.
 
-Orders are added up before they meet customers or categories. They are therefore never shuffled, and an account that
-places a third of all orders reaches the joins as one row.
+Orders are added up before they meet customers or categories. Only their partial sums are shuffled, and an account
+that places a third of all orders reaches the joins as one row.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import total
 from tallyhouse.functions.status import COMPLETED, has_status
 from tallyhouse.reports.enrich import with_copies
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.parquet_files import read_parquet
+from tallyhouse.sources.scratch import scratch_folder, stage
 
 
 class SalesTotals(NamedTuple):
@@ -24,7 +25,7 @@ class SalesTotals(NamedTuple):
 
 
 def totals_by(key: str, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per value of ``key``, null included, over clean orders of every status. Works on streams too.
+    """One row per value of ``key``, null included, over clean orders of every status.
 
     ``order_rows`` and ``last_order_date`` cover all orders. ``completed_orders``, ``priced_orders`` (those with an
     amount), ``completed_amount`` and ``last_completed_date`` cover the completed ones. The rest count an order once
@@ -44,7 +45,9 @@ def sales_totals(orders: DataFrame, products: DataFrame) -> SalesTotals:
     keys = ["order_year_month", "customer_id", "product"]
     grouped_by = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys]).alias("grouped_by")
     grouped = with_copies(orders, products).groupingSets([[key] for key in keys], *keys).agg(grouped_by, *_measures())
-    totals = stage(grouped, "sales-totals")
+    path = scratch_folder(orders.sparkSession, "sales-totals")
+    grouped.write.partitionBy("grouped_by").parquet(path)
+    totals = read_parquet(orders.sparkSession, [path], grouped.schema)
     measures = totals.drop("grouped_by", *keys).columns
     return SalesTotals(*[totals.where(F.col("grouped_by") == key).select(key, *measures) for key in keys])
 
