@@ -10,17 +10,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyhouse import lasting
 from tallyhouse.dashboard import views
+from tallyhouse.dashboard.requests import answer_requests
+from tallyhouse.dataset import SalesData
+from tallyhouse.intake.exports import load_exports
 from tallyhouse.operators.ordering import sort_by_key
 from tallyhouse.plans.cleaning_job import run_cleaning
+from tallyhouse.plans.consolidation import consolidate_orders
 from tallyhouse.plans.full_refresh import FullRefresh
+from tallyhouse.plans.repair_job import run_repair
 from tallyhouse.plans.reporting_job import run_reporting
 from tallyhouse.registry import all_queries
-from tallyhouse.schemas import REPORTS
+from tallyhouse.schemas import REPORT_REQUESTS, REPORTS
 from tallyhouse.session import get_session
 from tallyhouse.sources.csv_files import InputError, write_csv
 from tallyhouse.sources.json_files import write_json_records
-from tallyhouse.sources.parquet_files import store_parquet
+from tallyhouse.sources.parquet_files import read_parquet, store_parquet
 from tallyhouse.sources.report_store import ReportError, ReportStore
 
 HEADLINE = "headline"
@@ -77,6 +83,26 @@ def _parser() -> argparse.ArgumentParser:
     view.add_argument("--sort", choices=views.SORT_KEYS, default="total_spend", help="sort key of top_customers")
     view.add_argument("--direction", choices=views.DIRECTIONS)
 
+    answer = command("answer", _answer, output)
+    answer.add_argument("report_dir")
+    answer.add_argument("requests", help="a Parquet table of dashboard requests")
+
+    load = command("load", _load)
+    load.add_argument("raw_dir", help="holds customers.csv, orders.csv and products.csv")
+    load.add_argument("data_dir", help="gets the three Parquet tables")
+
+    for name, run in (("consolidate", _consolidate), ("repair", _repair)):
+        job = command(name, run)
+        job.add_argument("data_dir", help="holds the Parquet tables")
+        job.add_argument("out_dir")
+
+    for name, run, jobs in (("merge", _merge, lasting.MERGES), ("stream", _stream, lasting.STREAMS)):
+        job = command(name, run, output)
+        job.add_argument("name", choices=jobs)
+        job.add_argument("data_dir", help="holds the Parquet tables to start from")
+        job.add_argument("arrivals", help="a Parquet table or folder with the new rows")
+        job.add_argument("state_dir", help="where the job keeps its tables from one run to the next")
+
     query = command("query", _query, output)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir", help="holds the Parquet tables")
@@ -113,6 +139,41 @@ def _view(options: argparse.Namespace) -> None:
     _deliver(rows, options)
 
 
+def _answer(options: argparse.Namespace) -> None:
+    """Answer a table of dashboard requests from the stored reports."""
+    requests = read_parquet(get_session(), [options.requests], REPORT_REQUESTS)
+    _deliver(answer_requests(requests, options.report_dir), options)
+
+
+def _load(options: argparse.Namespace) -> None:
+    """Store the three CSV exports as the Parquet tables that the other commands read."""
+    load_exports(get_session(), options.raw_dir, options.data_dir)
+
+
+def _consolidate(options: argparse.Namespace) -> None:
+    """Build one clean order table from the export, the feed, the shops' files and the web shop."""
+    data = SalesData(get_session(), options.data_dir)
+    consolidate_orders(data.raw_orders, data.order_updates, data.order_files, data.web_orders, options.out_dir)
+
+
+def _repair(options: argparse.Namespace) -> None:
+    """Store the orders with broken keys mended and duplicates collapsed."""
+    data = SalesData(get_session(), options.data_dir)
+    run_repair(data.orders, data.customers, data.products, options.out_dir)
+
+
+def _merge(options: argparse.Namespace) -> None:
+    """Merge a batch of changes or delivered files into a stored table."""
+    data = SalesData(get_session(), options.data_dir)
+    _deliver(lasting.merge(options.name, data, options.arrivals, options.state_dir), options)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Bring a streaming job up to date with the files that are new in a folder."""
+    data = SalesData(get_session(), options.data_dir)
+    _deliver(lasting.catch_up(options.name, data, options.arrivals, options.state_dir), options)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
     _deliver(all_queries()[options.name](get_session(), options.data_dir), options)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cleaning.orders import completed
@@ -10,13 +12,15 @@ from tallyhouse.dataset import SalesData
 from tallyhouse.reports.queries import monthly_revenue, top_customers
 from tallyhouse.reports.standard import customer_spend
 from tallyhouse.reports.totals import totals_by
+from tallyhouse.schemas import REPORTS
 from tallyhouse.sources.report_store import ReportStore
 from tallyhouse.sources.scratch import scratch_folder
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue, buyers, orders and categories, and the range of months, rolled up from the stored reports."""
-    return views.headline_totals(_stored_reports(SalesData(spark, data_dir)))
+    store = _store_reports(SalesData(spark, data_dir), views.HEADLINE_REPORTS)
+    return views.headline_totals(store.load_all(views.HEADLINE_REPORTS))
 
 
 def revenue_month_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +36,13 @@ def sort_customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stored reports can answer each dashboard request, and with how many rows."""
     data = SalesData(spark, data_dir)
-    return requests.resolve_requests(data.report_requests, _stored_reports(data))
+    return requests.resolve_requests(data.report_requests, _store_reports(data).load_all())
+
+
+def dashboard_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that answer each dashboard request, taken from the stored reports alone."""
+    data = SalesData(spark, data_dir)
+    return requests.answer_requests(data.report_requests, _store_reports(data).folder)
 
 
 def revenue_month_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +62,7 @@ def search_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.search_every_customer(data.report_requests, spend)
 
 
-def _stored_reports(data: SalesData) -> dict[str, DataFrame]:
+def _store_reports(data: SalesData, names: Iterable[str] = tuple(REPORTS)) -> ReportStore:
     store = ReportStore(data.spark, scratch_folder(data.spark, "reports"))
-    store.save(data.reports)
-    return store.load_all()
+    store.save({name: data.reports[name] for name in names})
+    return store

@@ -1,21 +1,57 @@
 """Answering a whole table of dashboard requests at once.
 
 The two reports that take parameters are small by construction: a top list, and at most one row per calendar month.
-Each travels to the requests as one array, so the requests are answered where they lie, without a shuffle.
+Each travels to the requests as one array, so the requests are answered where they lie, without a shuffle. The other
+two have as many rows as the data has categories or regions, and are measured before they are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.dashboard.views import as_search_term, is_in_range
 from tallyhouse.functions.amounts import comparable
+from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.ordering import running_totals
+from tallyhouse.operators.reshape import stack, union_all
 from tallyhouse.operators.substrings import find_terms
+from tallyhouse.reports.standard import by_falling_spend
+from tallyhouse.sources.report_store import ReportStore
 from tallyhouse.sources.scratch import stage
 
+ANSWER_COLUMNS = (
+    "request_id position outcome order_year_month customer_id name region category total_revenue total_spend churned "
+    "avg_order_value num_orders num_customers avg_revenue_per_customer"
+).split()
+
+
+def answer_requests(requests: DataFrame, report_dir: str) -> DataFrame:
+    """The rows that answer each request, numbered in ``position``, from the stored reports alone.
+
+    A request that cannot be answered or matches nothing gets one row with position 0 and its ``outcome``. Raises
+    ``MissingReportError`` if the reports have never been stored.
+    """
+    reports = ReportStore(requests.sparkSession, report_dir).load_all()
+    top = reports["top_customers"].select(F.row_number().over(Window.orderBy(*by_falling_spend())).alias("rank"), "*")
+    months = _requests_for("monthly_revenue", requests).withColumn("months", _as_array(reports["monthly_revenue"]))
+    customers = _requests_for("top_customers", requests).withColumns(_search_columns(top))
+
+    whole = stack("report_name", {name: reports[name] for name in ("category_performance", "regional_analysis")})
+    whole = running_totals(whole, [F.coalesce("category", "region")], {"position": F.lit(1)}, ["report_name"])
+    answers = union_all(
+        [
+            _numbered_rows(months, _months_asked_for()),
+            _numbered_rows(customers, _customers_asked_for()),
+            Lookup.staged(whole, "report_name").attach(requests.select("request_id", "report_name"), "inner"),
+        ]
+    )
+    unanswered = resolve_requests(requests, reports).where(F.coalesce("num_rows", F.lit(0)) == 0)
+    rows = union_all([answers.withColumn("outcome", F.lit("ok")), unanswered.withColumn("position", F.lit(0))])
+    return rows.withColumn("position", F.col("position").cast("int")).select(*ANSWER_COLUMNS)
+
 
 def answer_month_ranges(requests: DataFrame, monthly_revenue: DataFrame) -> DataFrame:
     """The months within the bounds of each request for the monthly report."""
@@ -70,6 +106,12 @@ def _requests_for(report_name: str, requests: DataFrame) -> DataFrame:
     return requests.where(F.col("report_name") == report_name)
 
 
+def _numbered_rows(requests: DataFrame, rows: Column) -> DataFrame:
+    """The rows in an array, numbered from 1 in the order of their first field."""
+    placed = requests.select("request_id", F.posexplode(F.sort_array(rows)).alias("place", "row"))
+    return placed.select("request_id", (F.col("place") + 1).alias("position"), "row.*")
+
+
 def _as_array(report: DataFrame) -> Column:
     return report.agg(F.collect_list(F.struct(*report.columns))).scalar()
 

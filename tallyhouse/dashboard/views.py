@@ -14,6 +14,7 @@ from tallyhouse.reports.standard import by_falling_spend
 # The columns by which the top customers can be sorted, and the direction that each takes unless one is given.
 SORT_KEYS = {"name": "asc", "region": "asc", "total_spend": "desc", "churned": "asc"}
 DIRECTIONS = ("asc", "desc")
+HEADLINE_REPORTS = ("monthly_revenue", "category_performance", "regional_analysis")
 
 
 def is_in_range(month: Column, start: Column, end: Column) -> Column:

@@ -15,7 +15,7 @@ from tallyhouse.cleaning.orders import typed_orders
 from tallyhouse.operators.costly import spread
 from tallyhouse.reports.standard import build_reports
 from tallyhouse.reports.totals import sales_totals
-from tallyhouse.session import tune
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import stage
 
 
@@ -23,7 +23,7 @@ class SalesData:
     """The tables ``<folder>/<name>.parquet``, each a file or a folder of files. Only those in use need exist."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.folder = folder
 
     @cached_property
@@ -31,6 +31,11 @@ class SalesData:
         """The order export, as delivered."""
         return self._read("orders_raw", schemas.RAW_ORDERS)
 
+    @cached_property
+    def web_orders(self) -> DataFrame:
+        """The web shop's own order export, as delivered."""
+        return self._read("web_orders", schemas.RAW_ORDERS)
+
     @cached_property
     def raw_customers(self) -> DataFrame:
         """The customer export, as delivered."""
@@ -89,8 +94,11 @@ class SalesData:
     @cached_property
     def reports(self) -> dict[str, DataFrame]:
         """The four reports by name, which share one scan of the clean orders and one of the customers."""
-        details = stage(self.customers.select("customer_id", "name", "region"), "customer-details")
-        return build_reports(sales_totals(self.orders, self.products), details, self.products)
+        scans = [
+            lambda: sales_totals(self.orders, self.products),
+            lambda: stage(self.customers.select("customer_id", "name", "region"), "customer-details"),
+        ]
+        return build_reports(*side_by_side(self.spark, scans), self.products)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

@@ -9,6 +9,11 @@ RAW_PRODUCTS = "products.csv"
 CLEAN_CUSTOMERS = "customers_clean"
 CLEAN_ORDERS = "orders_clean"
 UNREADABLE_DATES = "unreadable_dates"
+REJECTED_FILES = "rejected_files"
+
+# In the folder of the repair job.
+REPAIRED_ORDERS = "orders_repaired"
+REPLACEMENTS = "replacements"
 
 # Under the root folder of a full refresh.
 RAW_FOLDER = "raw"

@@ -11,8 +11,10 @@ from tallyhouse.dataset import SalesData
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans import layout
 from tallyhouse.plans.cleaning_job import read_clean_tables, run_cleaning
+from tallyhouse.plans.consolidation import CONSOLIDATED_ORDERS, consolidate_orders
 from tallyhouse.plans.exports import export_csv, export_json, sample_customers
 from tallyhouse.plans.full_refresh import FullRefresh
+from tallyhouse.plans.repair_job import run_repair
 from tallyhouse.plans.reporting_job import run_reporting
 from tallyhouse.reports.standard import report_figures
 from tallyhouse.schemas import CLEAN_ORDERS
@@ -60,6 +62,19 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return resumed.inventory()
 
 
+def consolidated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored clean orders of the whole business: the export, its change feed, the shops' files and the web shop."""
+    data, clean_dir = SalesData(spark, data_dir), scratch_folder(spark, "consolidated")
+    consolidate_orders(data.raw_orders, data.order_updates, data.order_files, data.web_orders, clean_dir)
+    return read_csv(spark, f"{clean_dir}/{layout.CLEAN_ORDERS}", CONSOLIDATED_ORDERS, allow_empty=True)
+
+
+def order_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored orders with broken customer ids and product names mended and exact duplicates collapsed."""
+    data = SalesData(spark, data_dir)
+    return run_repair(data.orders, data.customers, data.products, scratch_folder(spark, "repair"))
+
+
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean orders as read back from a CSV export, with every value and type intact."""
     path = scratch_folder(spark, "csv-export")

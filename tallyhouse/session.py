@@ -22,7 +22,7 @@ TUNING = {
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
+    """Start or reuse a session, with :data:`TUNING`. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = (
         SparkSession.builder.appName("tallyhouse")
         .config("spark.ui.enabled", "false")
@@ -30,11 +30,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
-    return tune((builder.master(master) if master else builder).getOrCreate())
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply :data:`TUNING` wherever the session's owner has not chosen a value."""
+    spark = (builder.master(master) if master else builder).getOrCreate()
     _set_where_unset(spark, TUNING)
     return spark
 

@@ -23,6 +23,7 @@ TABLES = {
     "customer_updates": schemas.CUSTOMER_UPDATES,
     "order_files": schemas.ORDER_FILES,
     "report_requests": schemas.REPORT_REQUESTS,
+    "web_orders": schemas.RAW_ORDERS,
 }
 
 WIDE_SPACE, HARD_SPACE = "\N{IDEOGRAPHIC SPACE}", "\N{NO-BREAK SPACE}"
@@ -31,7 +32,7 @@ FEED_START = datetime(2026, 3, 1)
 
 
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
-    """Write all seven tables; those that are not given are empty."""
+    """Write all tables; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in TABLES.items():
         pq.write_table(_arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")

@@ -3,20 +3,29 @@
 import json
 import math
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
+from tallyhouse.dashboard.requests import answer_requests
+from tallyhouse.dataset import SalesData
+from tallyhouse.intake.exports import load_exports
 from tallyhouse.plain_sql import statement
 from tallyhouse.plans import queries
 from tallyhouse.plans.cleaning_job import read_clean_tables, run_cleaning
+from tallyhouse.plans.consolidation import consolidate_orders
 from tallyhouse.plans.exports import sample_customers
 from tallyhouse.plans.full_refresh import FullRefresh
+from tallyhouse.plans.repair_job import run_repair
 from tallyhouse.plans.reporting_job import ReportingAudit, run_reporting
-from tallyhouse.schemas import REPORTS
+from tallyhouse.schemas import REPORT_REQUESTS, REPORTS
 from tallyhouse.sources.csv_files import EmptyInputError, UnfinishedInputError
+from tallyhouse.sources.report_store import MissingReportError, ReportStore
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.datasets import FEED_START, frame, write_tables
+from tests.stops import stopped_before_commit_of
 
 RAW_FILES = {
     "customers.csv": (
@@ -59,13 +68,108 @@ def test_cleaning_and_reporting_store_their_tables_and_tell_what_they_did(spark,
 
     audit = run_reporting(spark, f"{root}/clean", f"{root}/raw", f"{root}/reports")
     assert audit == ReportingAudit(4, 4, 7, 1, 1, "2024-06-30", "2024-04-01")
-    assert stored_lines(root / "reports/monthly_revenue") == ["2024-01,20.0", "2024-06,20.0"]
-    assert stored_lines(root / "reports/top_customers") == ["C2,Bo,Unknown,40.0,false", "C1,Ann,North,20.0,true"]
-    assert stored_lines(root / "reports/category_performance") == ["Home,30.0,10.0,3"]
+    edition = Path(ReportStore(spark, f"{root}/reports").path("top_customers")).parent
+    assert stored_lines(edition / "monthly_revenue") == ["2024-01,20.0", "2024-06,20.0"]
+    assert stored_lines(edition / "top_customers") == ["C2,Bo,Unknown,40.0,false", "C1,Ann,North,20.0,true"]
+    assert stored_lines(edition / "category_performance") == ["Home,30.0,10.0,3"]
+
+
+@pytest.mark.parametrize(("header_end", "record_end"), [("\n", "\r\n"), ("\r\n", "\n")])
+def test_blank_lines_and_mixed_line_ends_change_no_value(spark, root, header_end, record_end):
+    header, *records = RAW_FILES["customers.csv"].splitlines()
+    (root / "raw/customers.csv").write_bytes(f" \n{header}{header_end}{record_end.join(records)}{record_end}".encode())
+    run_cleaning(spark, f"{root}/raw", f"{root}/clean")
+    assert [line.split(",")[4] for line in stored_lines(root / "clean/customers_clean")] == ["2024-02-01", ""]
+
+
+def test_requests_are_answered_from_the_last_complete_edition(spark, tmp_path):
+    store = ReportStore(spark, str(tmp_path / "reports"))
+    asked = [(number, name, None, None, None) for number, name in enumerate(["monthly_revenue", "top_customers", "x"])]
+
+    def publish(month):
+        rows = {"monthly_revenue": [(month, 1.0)]}
+        store.save({name: frame(spark, rows.get(name, []), schema) for name, schema in REPORTS.items()})
+
+    def answers():
+        return sorted(row[:4] for row in rows_of(answer_requests(frame(spark, asked, REPORT_REQUESTS), store.folder)))
+
+    with pytest.raises(MissingReportError):
+        answers()
+    publish("2024-01")
+    with stopped_before_commit_of("reports"):
+        publish("2024-02")
+    assert answers() == [(0, 1, "ok", "2024-01"), (1, 0, "empty_report", None), (2, 0, "unknown_report", None)]
+    publish("2024-03")
+    assert rows_of(store.load("monthly_revenue")) == [("2024-03", 1.0)]
+
+
+def test_exports_are_loaded_only_if_all_are_well_formed(spark, root):
+    (root / "raw/products.csv").write_text(RAW_FILES["products.csv"] + 'P3,"Hat')
+    with pytest.raises(Exception, match="never closed"):
+        load_exports(spark, f"{root}/raw", f"{root}/data")
+    assert not (root / "data").exists()
+    (root / "raw/products.csv").write_text("note,unit_price,category,product_name,product_id\n,NaN,NA, Hat,P3\n,,,,")
+    assert load_exports(spark, f"{root}/raw", f"{root}/data") == dict(orders=(5, 6), customers=(3, 5), products=(2, 5))
+    assert_same_rows(SalesData(spark, f"{root}/data").raw_products, [("P3", " Hat", None, None), (None,) * 4])
+
+
+def test_four_sources_are_cleaned_as_one_table(spark, tmp_path):
+    def order(order_id, amount):
+        return order_id, None, "Wok", amount, None, None
+
+    sent = "order_id,customer_id,product,amount,order_date,status\nO1,,Wok,30\n,,Wok,900"
+    updates = [(1, order("O1", "800")), (2, order("O1", "10")), (2, order("O1", "10")), (3, order("NA", "700"))]
+    tables = {
+        "orders_raw": [order("O1", "1000"), order("O2", "20"), order("NA", "600")],
+        "order_updates": [(number, FEED_START, FEED_START, *fields) for number, fields in updates],
+        "order_files": [(7, "b.csv", sent), (5, "a.csv", sent), (6, "c.csv", None)],
+        "web_orders": [order("O1", None)] * 2,
+    }
+    data = SalesData(spark, write_tables(tmp_path, **tables))
+    counts = consolidate_orders(data.raw_orders, data.order_updates, data.order_files, data.web_orders, str(tmp_path))
+    assert counts == {"export": (2, 1), "feed": (1, 1), "shop": (2, 1), "web": (2, 2)}
+    assert stored_lines(tmp_path / "rejected_files") == ["6,c.csv,missing"]
+    assert sorted(stored_lines(tmp_path / "orders_clean")) == [
+        "export,O2,,Wok,20.0,,,,,",
+        "feed,O1,,Wok,10.0,,,,2,",
+        "shop,O1,,Wok,30.0,,,,,5",
+        *["web,O1,,Wok,20.0,,,,,"] * 2,
+    ]
 
 
-def test_nothing_is_written_when_an_input_is_unusable(spark, root):
-    (root / "raw/orders.csv").write_text(RAW_FILES["orders.csv"].splitlines()[0])
+def test_repair_mends_keys_and_collapses_only_numbered_copies(spark, tmp_path):
+    orders = [("O1", "C1", "Teapot"), ("O1", " c1", "Teapot"), ("O1", "C1", "Teapto"), ("O1", "c1", "Sofa")]
+    orders += [(None, "C9", None)] * 2
+    tables = {
+        "orders_raw": [(*order, "5", None, None) for order in orders],
+        "customers_raw": [(customer, None, None, None, None) for customer in ("c1", "C1", None)],
+        "products": [("P1", "Teapot", "Home", 1.0)],
+    }
+    data = SalesData(spark, write_tables(tmp_path, **tables))
+    repaired = run_repair(data.orders, data.customers, data.products, str(tmp_path / "repair"))
+    expected = [("O1", "C1", "Teapot", 3, True, True), ("O1", "c1", "Sofa", 1, False, False)]
+    expected += [(None, "C9", None, 1, False, False)] * 2
+    assert_same_rows([row[:3] + row[7:] for row in rows_of(repaired)], expected)
+    replaced = [("customer_id", " c1", 1, "C1"), ("product", "Teapto", 1, "Teapot")]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "repair/replacements")), replaced)
+
+
+@pytest.mark.parametrize("command", [["merge", "orders"], ["stream", "clean_orders"]], ids=" ".join)
+def test_the_command_line_keeps_state_from_one_run_to_the_next(spark, tmp_path, command):
+    data_dir, inbox = write_tables(tmp_path / "data"), tmp_path / "inbox"
+    inbox.mkdir()
+    for number in (1, 2):
+        update = (number, FEED_START, FEED_START, f"O{number}", *[None] * 5)
+        batch = Path(write_tables(tmp_path / f"batch{number}", order_updates=[update]), "order_updates.parquet")
+        (inbox / f"{number}.parquet").write_bytes(batch.read_bytes())
+        arrivals = str(batch if "merge" in command else inbox)
+        assert main([*command, data_dir, arrivals, f"{tmp_path}/state", "--out", f"{tmp_path}/out{number}"]) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out2").select("order_id"), [("O1",), ("O2",)])
+
+
+@pytest.mark.parametrize("opening", ["", " \n"])
+def test_nothing_is_written_when_an_input_is_unusable(spark, root, opening):
+    (root / "raw/orders.csv").write_text(opening + RAW_FILES["orders.csv"].splitlines()[0])
     with pytest.raises(EmptyInputError):
         FullRefresh(spark, str(root)).run()
     with pytest.raises(FileNotFoundError):
