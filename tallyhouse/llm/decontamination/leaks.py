@@ -21,7 +21,7 @@ WINDOW_WORDS, MAX_GAP = 10, 2
 def find_leaks(
     index: PositionalIndex, benchmark: DataFrame, width: int = WINDOW_WORDS, max_gap: int = MAX_GAP
 ) -> DataFrame:
-    """Every occurrence of a window: ``item_id``, the document's key, and the ``start``, ``end`` and ``gap`` in words."""
+    """Every occurrence of a window: ``item_id``, the document's key, and ``start``, ``end`` and ``gap`` in words."""
     if width < 1:
         raise ValueError("width must be at least 1.")
     items = benchmark.select("item_id", terms_of("text").alias("words")).where(F.size("words") > 0)

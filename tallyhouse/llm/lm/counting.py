@@ -104,5 +104,6 @@ def _answer_from_own_sums(parts: pa.Table) -> pa.Table:
 def _answer(parts: pa.Table, indices: list[np.ndarray], totals: list[np.ndarray], n_distinct: int) -> pa.Table:
     packer = Packer()
     cells = {name: [packer.pack(counts[index]) for index in indices] for name, counts in zip(_COUNTS, totals)}
-    told_once = [n_distinct] + [0] * (len(parts) - 1)
+    blocks = parts["block"].to_numpy()
+    told_once = np.where(blocks == blocks.min(), n_distinct, 0)
     return pa.table({"block": parts["block"], "prefix": parts["prefix"], **cells, "n_distinct": told_once})

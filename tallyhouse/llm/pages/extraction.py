@@ -80,7 +80,8 @@ def extract_main_text(
     identity = ", ".join(f"{name} {kind}" for name, kind in pages.select("page_id", "url").dtypes)
     schema = f"{identity}, text string, n_template_words bigint"
     extracted = shards.cogroup(_to_each_shard(template)).applyInArrow(extract, schema)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_words")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_words")
 
 
 def _plan_hosts(pages: DataFrame, min_share: float, min_share_in_article: float, shard_bytes: int) -> DataFrame:

@@ -62,8 +62,13 @@ def host_reputation(
             posterior = _updated(with_parent, others_bad / others, strength)
 
         alpha, beta = F.col("alpha"), F.col("beta")
-        rates = [(alpha / (alpha + beta)).alias("bad_rate"), lower_bound(alpha, beta, confidence).alias("bad_rate_bound")]
-        return work.keep(posterior.select("site", F.col("n").cast("long").alias("n_labelled"), *rates), "reputation")
+        rated = posterior.select(
+            "site",
+            F.col("n").cast("long").alias("n_labelled"),
+            (alpha / (alpha + beta)).alias("bad_rate"),
+            lower_bound(alpha, beta, confidence).alias("bad_rate_bound"),
+        )
+        return work.keep(rated, "reputation")
 
 
 def prior_strength(evidence: DataFrame, parent: str) -> float:

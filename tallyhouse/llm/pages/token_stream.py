@@ -54,7 +54,7 @@ class TokenStream:
     def main_texts(
         self, template: pa.Array, page_counts: np.ndarray, min_pages_in_article: int
     ) -> tuple[pa.Array, np.ndarray]:
-        """Each page's text without the ``template`` substrings and the furniture, and how many words the former cover."""
+        """Each page's text without furniture and ``template`` substrings, and how many words the latter cover."""
         is_word = pc.not_equal(self._words, EDGE).to_numpy(zero_copy_only=False)
         edges, block = np.flatnonzero(~is_word), np.cumsum(~is_word) - 1
         block_page = self._page[edges]
@@ -94,7 +94,9 @@ class TokenStream:
         return spread
 
 
-def _copies_of_pages(spread: np.ndarray, edges: np.ndarray, block_page: np.ndarray, is_content: np.ndarray) -> np.ndarray:
+def _copies_of_pages(
+    spread: np.ndarray, edges: np.ndarray, block_page: np.ndarray, is_content: np.ndarray
+) -> np.ndarray:
     """On how many pages the rarest content block of each page occurs; 0 if most of some block is its own.
 
     A page with nothing of its own is a copy of other pages. Only what is more widespread than that is its template.
@@ -107,7 +109,7 @@ def _copies_of_pages(spread: np.ndarray, edges: np.ndarray, block_page: np.ndarr
 
 
 def _long_or_whole_runs(covered: np.ndarray, is_word: np.ndarray, length: int) -> np.ndarray:
-    """The covered runs that fill their block or have ``length`` words: not a repeat that spills over by a word or two."""
+    """The covered runs that fill their block or have ``length`` words: not a repeat that spills over by a word."""
     changes = np.flatnonzero(np.diff(covered)) + 1
     starts, ends = changes[::2], changes[1::2]
     chosen = (ends - starts >= length) | ~(is_word[starts - 1] | is_word[ends])

@@ -10,7 +10,7 @@ LEVELS = 48
 
 
 class Tree(NamedTuple):
-    """A full binary tree in heap order: a row goes from node ``n`` to ``2n + 1`` if its feature exceeds the threshold."""
+    """A full binary tree: a row goes from node ``n`` to ``2n + 1`` above the threshold, and else to ``2n``."""
 
     feature: np.ndarray
     threshold: np.ndarray

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache
 from itertools import islice
 
 import numpy as np
@@ -42,26 +43,23 @@ class PiiDetector:
     calibration: np.ndarray
     thresholds: np.ndarray
 
-    @classmethod
-    def default(cls, examples: int = 12_000, precision: float = TARGET_PRECISION) -> PiiDetector:
-        """A detector learned from generated sentences, for corpora without labels. It is the same every time."""
-        rows = [row for text, spans in labelled_examples(examples) for row in _labelled_candidates(text, spans)]
-        return cls._learn(np.array(rows, np.uint8), precision)
-
-    @classmethod
+    @staticmethod
     def fit(
-        cls, labelled: DataFrame, max_candidates: int = MAX_TRAINING_CANDIDATES, precision: float = TARGET_PRECISION
+        labelled: DataFrame, max_candidates: int = MAX_TRAINING_CANDIDATES, precision: float = TARGET_PRECISION
     ) -> PiiDetector:
         """Learn from ``text`` and its true ``spans`` (kind, start, end), on a sample of at most ``max_candidates``."""
 
+        def as_span(label: dict) -> Span:
+            return Span(label["start"], KINDS.index(label["kind"]), label["end"])
+
         def candidates(texts: pa.Array, spans: pa.Array) -> pa.Array:
-            truths = [[Span(s["start"], KINDS.index(s["kind"]), s["end"]) for s in own or []] for own in spans.to_pylist()]
+            truths = [map(as_span, labels or []) for labels in spans.to_pylist()]
             return pa.array(list(map(_labelled_candidates, texts.to_pylist(), truths)), pa.list_(pa.list_(pa.int8())))
 
         proposed = F.arrow_udf(candidates, "array<array<tinyint>>")(text_of(), "spans")
         rows = labelled.select(F.xxhash64("text").alias("lot"), F.explode(proposed).alias("row"))
         sample = rows.orderBy("lot", "row").limit(max_candidates).toArrow()["row"]
-        return cls._learn(np.array(sample.to_pylist(), np.uint8), precision)
+        return _learn(np.array(sample.to_pylist(), np.uint8), precision)
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Add ``spans``, replacing a column of that name: kind, start, end, probability and whether it is certain.
@@ -112,18 +110,25 @@ class PiiDetector:
                     accepted[number].append((span, probability))
         return accepted
 
-    @classmethod
-    def _learn(cls, candidates: np.ndarray, precision: float) -> PiiDetector:
-        """Grow the trees on the first three quarters of the candidates, and calibrate them on the rest."""
-        if len(candidates) < 4:
-            raise ValueError("The labelled texts hold too few candidates to learn from.")
-        rows, labels, cut = candidates[:, :-1], candidates[:, -1] > 0, len(candidates) * 3 // 4
-        trees = boost(rows[:cut], labels[:cut])
-        margins, labels, kinds = margins_of(trees, rows[cut:]), labels[cut:], rows[cut:, 0]
-        calibration = platt_scaling(margins, labels)
-        chances = sigmoid(np.polyval(calibration, margins))
-        bars = [_threshold(chances[kinds == kind], labels[kinds == kind], precision) for kind in range(len(KINDS))]
-        return cls(trees, calibration, np.array(bars))
+
+@cache
+def default_detector(examples: int = 12_000, precision: float = TARGET_PRECISION) -> PiiDetector:
+    """A detector learned from generated sentences, for corpora without labels. It is the same every time."""
+    rows = [row for text, spans in labelled_examples(examples) for row in _labelled_candidates(text, spans)]
+    return _learn(np.array(rows, np.uint8), precision)
+
+
+def _learn(candidates: np.ndarray, precision: float) -> PiiDetector:
+    """Grow the trees on the first three quarters of the candidates, and calibrate them on the rest."""
+    if len(candidates) < 4:
+        raise ValueError("The labelled texts hold too few candidates to learn from.")
+    rows, labels, cut = candidates[:, :-1], candidates[:, -1] > 0, len(candidates) * 3 // 4
+    trees = boost(rows[:cut], labels[:cut])
+    margins, labels, kinds = margins_of(trees, rows[cut:]), labels[cut:], rows[cut:, 0]
+    calibration = platt_scaling(margins, labels)
+    chances = sigmoid(np.polyval(calibration, margins))
+    bars = [_threshold(chances[kinds == kind], labels[kinds == kind], precision) for kind in range(len(KINDS))]
+    return PiiDetector(trees, calibration, np.array(bars))
 
 
 def _labelled_candidates(text: str, truth: Iterable[Span]) -> list[list[int]]:

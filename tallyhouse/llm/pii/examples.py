@@ -14,7 +14,8 @@ from tallyhouse.llm.pii.features import CUES, OTHER_CUES, TOP_LEVEL_DOMAINS, iba
 # B a number up to 255 and Y a year.
 EVIDENT_FORMS = {
     "email": "W [at] W [dot] T|W(at)W.T|W.W[at]W[.]T|W at W dot T|W dot W at W dot T|W @ W.T|W.Wé@W.T|W {at} W.W.T",
-    "ip": "2XXX:XXX:XXXX:XXXX:XXX:XXXX:XX:XXXX|2XXX:XXX::XXXX:XXX|2XXX:XXXX:XXXX::X|fe80::XXXX:XX:XXXX:XXXX|B[.]B[.]B[.]B",
+    "ip": "2XXX:XXX:XXXX:XXXX:XXX:XXXX:XX:XXXX|2XXX:XXX::XXXX:XXX|2XXX:XXXX:XXXX::X|"
+    "fe80::XXXX:XX:XXXX:XXXX|B[.]B[.]B[.]B",
     "card": "4###.####.####.####|5### - #### - #### - ####|4### #### #### ####|5###-####-####-####|37## ###### #####",
     "phone": "(N##) N##-####|N##-N##-####|N##.N##.####|1-N##-N##-####|0N ## ## ## ##|0N.##.##.##.##|0N# #### ####|"
     "0N## / #######|(0N##) ######|+N# (0)N## ######|+1 (N##) N##-####|00N# N## ### ####",
@@ -29,7 +30,8 @@ AMBIGUOUS_FORMS = {
     "ssn": "4##N#####|2## N# ####",
 }
 HARMLESS_FORMS = (
-    "Y-0N-1#|1#.0N.Y|0N/2#/Y|Y-0N-2# 1#:2#:3#|1#:3#:0#|Y-Y|Y – Y|Y Y Y|#.#.##|##.#.#####.####|N##.N##.N##.N##|1#########|"
+    "Y-0N-1#|1#.0N.Y|0N/2#/Y|Y-0N-2# 1#:2#:3#|1#:3#:0#|Y-Y|Y – Y|Y Y Y|"
+    "#.#.##|##.#.#####.####|N##.N##.N##.N##|1#########|"
     "1############|$N######|N ### ###|N.###.###|N#.###.###.###|N.#######|N#.###### N.######|978-#-###-#####-#|"
     "978##########|#-###-#####-#|#####-####|LL-######-##|## ## ### # ## ###|# # # # # # # # #|### ### ### ### ### ###|"
     "#### #### #### #### #### ####|XXXXXXXX-XXXX-XXXX-XXXX-XXXXXXXXXXXX|XXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXX|"

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import load_tokenizer, read_table
 from tallyhouse.llm.decontamination.leaks import contamination_report
-from tallyhouse.llm.documents import text_of
 from tallyhouse.llm.language_id import LanguageModel
 from tallyhouse.llm.lm.scoring import score_documents
 from tallyhouse.llm.pages.extraction import extract_main_text
 from tallyhouse.llm.pages.reputation import host_reputation
 from tallyhouse.llm.pages.url_filter import ALLOW, BLOCK, judge_urls
 from tallyhouse.llm.pages.urls import path_of
-from tallyhouse.llm.pii.detector import PiiDetector
+from tallyhouse.llm.pii.detector import default_detector
 from tallyhouse.llm.simhash.dedup import near_duplicate_groups
 from tallyhouse.llm.substring_dedup import remove_repeats
 
@@ -29,10 +28,7 @@ URL_RULES = {
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token ids of every document, and whether decoding them gives its text back."""
-    tokenizer = load_tokenizer(spark)
-    encoded = tokenizer.tokenize(_texts(spark, data_dir))
-    round_trip = tokenizer.decode("token_ids") == text_of()
-    return encoded.select("doc_id", "token_ids", "n_tokens", round_trip.alias("round_trip"))
+    return load_tokenizer(spark).tokenize(_texts(spark, data_dir)).drop("text")
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +52,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     certain = F.filter("spans", lambda span: span["certain"])
-    found = PiiDetector.default().find(_texts(spark, data_dir))
+    found = default_detector().find(_texts(spark, data_dir))
     counts = map(count, ("email", "ip", "card", "phone"))
     digest = F.sha2(listed(certain), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))

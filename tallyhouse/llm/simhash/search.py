@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.simhash.vantage_tree import VantageTree, close_pairs
 
@@ -31,7 +30,7 @@ def near_pairs(fingerprints: DataFrame, distance: int, shard_size: int = SHARD_S
 
 
 def spanning_links(fingerprints: DataFrame, distance: int, shard_size: int = SHARD_SIZE) -> DataFrame:
-    """Links that connect just what :func:`near_pairs` connects, at most one per fingerprint and shard that it visits."""
+    """Links that connect just what :func:`near_pairs` connects, at most one per fingerprint and shard."""
     return _search(fingerprints, distance, shard_size, _spanning_forest)
 
 

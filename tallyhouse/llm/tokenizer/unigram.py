@@ -53,12 +53,12 @@ class UnigramTokenizer:
         self._joinable = _joinable_bytes(list(words))
 
     def tokenize(self, docs: DataFrame) -> DataFrame:
-        """Add ``token_ids`` and ``n_tokens`` for ``text``, replacing columns of those names.
+        """Add ``token_ids``, ``n_tokens`` and ``round_trip`` (the ids decode to ``text``), replacing such columns.
 
         Each row is treated on its own, so repeated rows and null ids stay as they are and an empty table stays empty.
         """
-        encoded = docs.withColumn("token_ids", self.encode("text"))
-        return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+        checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": self.decode("token_ids") == text_of()}
+        return docs.withColumn("token_ids", self.encode("text")).withColumns(checks)
 
     def encode(self, text: str | Column) -> Column:
         """The ids of a whole text of any length; none for a null or empty one.

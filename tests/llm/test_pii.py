@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm.pii.boosting import boost, margins_of, platt_scaling, sigmoid
 from tallyhouse.llm.pii.candidates import KINDS, certain_spans
-from tallyhouse.llm.pii.detector import PiiDetector
+from tallyhouse.llm.pii.detector import PiiDetector, default_detector
 from tallyhouse.llm.pii.examples import labelled_examples
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents
@@ -36,7 +36,7 @@ HARMLESS = [
 
 @pytest.fixture(scope="module")
 def detector():
-    return PiiDetector.default()
+    return default_detector()
 
 
 def plain_spans(text):

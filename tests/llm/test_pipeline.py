@@ -24,7 +24,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     unwanted = [(3, "1234 5678 !"), (4, prose(2, 80).upper()), (5, f"{prose(4, 40)} {QUESTION}")]
     result = run(spark, tmp_path, [clean[0], private, *unwanted, *ODD_ROWS])
 
-    assert result.columns == [*COLUMNS, "token_ids", "n_tokens"]
+    assert result.columns == [*COLUMNS, "token_ids", "n_tokens", "round_trip"]
     expected = [*clean, (2, f"{prose(3, 40)} [EMAIL]")]
     found = result.select("doc_id", load_tokenizer(spark).decode("token_ids"), "score", "n_chars")
     assert_same_rows(found, [(doc_id, text, "in the way", len(text)) for doc_id, text in expected])

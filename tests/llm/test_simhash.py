@@ -70,7 +70,8 @@ def test_every_close_pair_is_found_exactly_once(spark, points, distance, shard_s
 
 
 def test_few_links_connect_what_all_pairs_connect(spark, points):
-    links, pairs = rows_of(spanning_links(spark.createDataFrame(pa.table({"simhash": points})), 2)), all_close_pairs(points, 2)
+    links = rows_of(spanning_links(spark.createDataFrame(pa.table({"simhash": points})), 2))
+    pairs = all_close_pairs(points, 2)
     assert components(points, links) == components(points, pairs)
     assert len(links) < len(pairs) / 2
 

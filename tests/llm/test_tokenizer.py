@@ -84,7 +84,8 @@ def test_a_vocabulary_without_byte_pieces_is_refused():
 
 def test_splits_are_as_likely_as_those_of_the_sentencepiece_library(vocabulary, tokenizer, sample_dir):
     texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()[:150]
-    lines = [line for text in texts for line in text.replace(". ", ".\n").splitlines()] + ["  two  spaces\r\n\U0001f9ff"]
+    lines = [line for text in texts for line in text.replace(". ", ".\n").splitlines()]
+    lines.append("  two  spaces\r\n\U0001f9ff")
     theirs = sentencepiece.SentencePieceProcessor(model_proto=unigram_model_file(vocabulary.pieces)).encode(lines)
     ours = tokenizer.encode_batch(pa.array(lines)).to_pylist()
     scores = np.array([piece.score for piece in vocabulary.pieces])
@@ -109,6 +110,6 @@ def test_odd_ids_decode_to_defined_text(tokenizer):
 def test_tables_round_trip_without_a_shuffle_of_their_own(spark, rows):
     tokenizer, docs = load_tokenizer(spark), documents(spark, rows, "token_ids n_tokens")
     encoded = tokenizer.tokenize(docs)
-    assert encoded.dtypes[2:] == [("token_ids", "array<int>"), ("n_tokens", "bigint")]
+    assert encoded.dtypes[2:] == [("token_ids", "array<int>"), ("n_tokens", "bigint"), ("round_trip", "boolean")]
     assert_same_rows(encoded.select("doc_id", tokenizer.decode("token_ids")), [(i, text or "") for i, text in rows])
     assert plan_of(encoded).count("Exchange") == plan_of(docs).count("Exchange")

@@ -25,7 +25,8 @@ OUTCOMES = {
 
 def pages(spark, rows):
     urls, outcomes = zip(*rows) if rows else ((), ())
-    return spark.createDataFrame(pa.table({"url": pa.array(urls, pa.string()), "is_bad": pa.array(outcomes, pa.bool_())}))
+    columns = {"url": pa.array(urls, pa.string()), "is_bad": pa.array(outcomes, pa.bool_())}
+    return spark.createDataFrame(pa.table(columns))
 
 
 @pytest.fixture(scope="module")
