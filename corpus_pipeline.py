@@ -6,14 +6,17 @@ the last return the columns that they were given. Ids and texts may be null or r
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import load_tokenizer, read_table
 from tallyhouse.llm.decontamination.leaks import drop_contaminated
 from tallyhouse.llm.language_id import LanguageModel
-from tallyhouse.llm.pii.detector import PiiDetector
+from tallyhouse.llm.pii.detector import default_detector
 from tallyhouse.llm.simhash.dedup import drop_near_duplicates
+from tallyhouse.session import get_session
 from tallyhouse.sources.scratch import workspace
 
 
@@ -34,12 +37,12 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags, and bring ``n_chars`` up to date where there is such a column."""
-    redacted = PiiDetector.default().redact(docs)
+    redacted = default_detector().redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the ``token_ids`` of each text and their number."""
+    """Add the ``token_ids`` of each text, their number, and whether decoding them gives the text back."""
     return load_tokenizer(spark).tokenize(docs)
 
 
@@ -53,10 +56,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is stored, so a lost executor repeats no earlier stage."""
+    """Apply the stages to the ``documents`` table. Each result is stored, so a lost executor repeats no stage."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (last_name, last) = STAGES
     with workspace(spark, "corpus-pipeline") as work:
         for name, apply in earlier:
             docs = work.stage(apply(spark, docs, sf_dir), name)
         return work.keep(last(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and tokenise a corpus.")
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the result")
+    options = parser.parse_args()
+    run(get_session(), options.data_dir).write.parquet(options.out)
