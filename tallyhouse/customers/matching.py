@@ -105,7 +105,7 @@ def _email_keys(records: DataFrame) -> DataFrame:
 def _similar_host_keys(records: DataFrame) -> DataFrame:
     hosted = records.dropna(subset="host").withColumn("person", F.concat("mailbox", F.lit(" "), "sorted_name"))
     enough = COMMON_HOST_RECORDS + COMMON_HOST_SHARE * hosted.agg(F.count("*")).scalar()
-    common = hosted.groupBy("host").count().where(F.col("count") >= enough).select("host", F.col("host").alias("witness"))
+    common = hosted.groupBy("host").count().where(F.col("count") >= enough).selectExpr("host", "host AS witness")
     namesakes = _linking(_keyed(hosted, "similar_host", "person", None, "host")).drop("witness")
     return (
         Lookup.staged(common, "host")

@@ -9,5 +9,5 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once. Inside an array function Spark would compute it for each element."""
+    """``use(value)``, with the value computed once and not for each element of an array function."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

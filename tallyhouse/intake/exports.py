@@ -56,5 +56,5 @@ def load_exports(spark: SparkSession, raw_dir: str, data_dir: str) -> dict[str,
 
 def loaded_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all three stored tables, each with the ``dataset`` that it is from."""
-    tables = {name: read_parquet(spark, [f"{data_dir}/{table}"], schema) for name, (_, table, schema) in EXPORTS.items()}
-    return stack("dataset", tables)
+    rows = {name: read_parquet(spark, [f"{data_dir}/{table}"], schema) for name, (_, table, schema) in EXPORTS.items()}
+    return stack("dataset", rows)

@@ -56,7 +56,8 @@ def by_diagonals(left: Column, right: Column, max_distance: int) -> Column:
     which they agree from there on is found by bisection.
     """
     goal = F.length(right) - F.length(left) + max_distance
-    strides = F.transform(F.sequence(F.log2(F.length(left) + 1).cast("int"), F.lit(0)), lambda bit: (2**bit).cast("int"))
+    bits = F.sequence(F.log2(F.length(left) + 1).cast("int"), F.lit(0))
+    strides = F.transform(bits, lambda bit: (2**bit).cast("int"))
 
     def slide(start: Column, shift: Column) -> Column:
         end = F.least(F.length(left), F.length(right) - shift)
@@ -82,4 +83,4 @@ def by_diagonals(left: Column, right: Column, max_distance: int) -> Column:
     unreached = [None] * max_distance
     start = F.struct(F.lit([*unreached, -1, *unreached]).cast("array<int>").alias("reach"), F.lit(-1).alias("edits"))
     counts = F.sequence(F.lit(0), F.lit(max_distance))
-    return F.aggregate(counts, start, one_more_edit, lambda last: F.when(has_arrived(last), last["edits"]).otherwise(-1))
+    return F.aggregate(counts, start, one_more_edit, lambda end: F.when(has_arrived(end), end["edits"]).otherwise(-1))

@@ -50,7 +50,7 @@ def apply_replacements(orders: DataFrame, replacements: DataFrame) -> DataFrame:
 
 def collapse_copies(orders: DataFrame) -> DataFrame:
     """One row, with ``num_copies``, for equal rows that have an order id. Without one, equal rows may be two sales."""
-    flags = [F.max(flag).alias(flag) for flag in _FLAGS.values()]
-    numbered = orders.dropna(subset="order_id").groupBy(*CLEAN_ORDERS.names).agg(F.count("*").alias("num_copies"), *flags)
+    figures = [F.count("*").alias("num_copies"), *[F.max(flag).alias(flag) for flag in _FLAGS.values()]]
+    numbered = orders.dropna(subset="order_id").groupBy(*CLEAN_ORDERS.names).agg(*figures)
     unnumbered = orders.where(F.isnull("order_id")).withColumn("num_copies", F.lit(1))
     return numbered.unionByName(unnumbered.select(*numbered.columns))

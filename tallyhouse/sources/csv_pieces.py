@@ -29,10 +29,10 @@ def shared_files(spark: SparkSession, paths: list[str], line_end: str) -> DataFr
     """Each file as many rows of ``text``, cut at ``line_end``. ``has_header`` marks the one with its first record."""
     chunks = stage(_with_quote_notes(_chunks(spark, paths, line_end)), "csv-chunks")
     seams = Lookup.staged(_seams(chunks), "chunk")
-    untouched = seams.not_matching(chunks.select("chunk", "text"), hot=()).select("text", F.lit(False).alias("has_header"))
+    text, moved, never = F.col("text"), F.col("moved"), F.lit(False)
+    untouched = seams.not_matching(chunks, hot=()).select(text, never.alias("has_header"))
 
-    text, moved = F.col("text"), F.col("moved")
-    head = F.struct(F.col("piece_before").alias("piece"), F.left(text, moved).alias("part"), F.lit(False).alias("leads"))
+    head = F.struct(F.col("piece_before").alias("piece"), F.left(text, moved).alias("part"), never.alias("leads"))
     rest = F.struct("piece", F.substr(text, moved + 1).alias("part"), F.col("has_header").alias("leads"))
     parts = seams.attach(chunks, "inner", hot=()).select("file", "start", "chunk", F.inline(F.array(head, rest)))
     in_order = F.sort_array(F.collect_list(F.struct("start", "chunk", "part")))["part"]

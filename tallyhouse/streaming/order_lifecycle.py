@@ -33,7 +33,7 @@ WAITS = table(order_id=TEXT, pending_since=MOMENT, settled_at=MOMENT)
 class RefundMatches(StreamingJob):
     """Pairs each refund with the order's completions of the 30 days before it, whichever of the two arrives first.
 
-    Both are logged by order. A batch reads the log of the orders that it mentions and finds the pairs that it completes.
+    Both are logged by order. A batch reads the log of the orders it mentions and finds the pairs that it completes.
     """
 
     source_schema = ORDER_UPDATES
@@ -49,7 +49,8 @@ class RefundMatches(StreamingJob):
         return first_deliveries(updates.select("order_id", "update_id", "changed_at", "status", "product", "amount"))
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return fill_amounts(batch, self.medians).withColumn("is_refund", has_status(REFUNDED)).select(*SETTLEMENTS.names)
+        filled = fill_amounts(batch, self.medians)
+        return filled.withColumn("is_refund", has_status(REFUNDED)).select(*SETTLEMENTS.names)
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.settlements.add(number, batch)
