@@ -72,7 +72,7 @@ def by_diagonals(left: Column, right: Column, max_distance: int) -> Column:
     def one_more_edit(state: Column, edits: Column) -> Column:
         def reach(own: Column, index: Column) -> Column:
             start = F.greatest(own + 1, F.get(state["reach"], index - 1), F.get(state["reach"], index + 1) + 1)
-            return slide(start, index - max_distance)
+            return F.when(F.abs(index - max_distance) <= edits, slide(start, index - max_distance))
 
         further = F.struct(F.transform(state["reach"], reach).alias("reach"), edits.alias("edits"))
         return F.when(has_arrived(state), state).otherwise(further)

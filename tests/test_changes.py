@@ -47,7 +47,7 @@ def test_orders_and_their_quarantine(spark, data, tmp_path):
     table.initialize(data.raw_orders)
     assert_matches_sql(table.read(), data.folder, statement("upsert_orders"))
     assert_same_rows(table.quarantined(), data.order_updates.where(is_missing(F.col("order_id"))).distinct())
-    assert spark.read.parquet(str(tmp_path / "orders/batch=3")).isEmpty()
+    assert spark.read.schema(data.raw_orders.schema).parquet(str(tmp_path / "orders/batch=3")).isEmpty()
 
 
 def test_region_history(spark, data, tmp_path):
