@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import DOCUMENT_KEY, keyed, text_of
-from tallyhouse.operators.lookup import Lookup, keys_of
+from tallyhouse.operators.lookup import HotKeys, Lookup, keys_of
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.parquet_files import store_parquet
 from tallyhouse.sources.scratch import Workspace, workspace
 
 # A word is a run of anything but ASCII control characters, white space and punctuation.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# The filter of candidate documents has at most this many rows of 64 bits, which bounds its broadcast.
+# The Bloom filter of candidate sites has at most this many rows of 64 bits, which bounds its broadcast.
 _FILTER_WORDS = 1 << 21
 
 
@@ -64,7 +65,8 @@ class PositionalIndex:
         with workspace(phrases.sparkSession, "phrase-search") as work:
             steps = work.stage(self._steps(phrases, max_gap, work), "steps")
             candidates = work.stage(self._intersect_rarest(steps), "candidates")
-            return work.keep(_tightest_matches(self._found_steps(candidates, steps), max_gap), "phrase-matches")
+            matches = _tightest_matches(self._found_steps(candidates, steps, max_gap), max_gap)
+            return work.keep(matches, "phrase-matches")
 
     def _steps(self, phrases: DataFrame, max_gap: int, work: Workspace) -> DataFrame:
         """Where each term may lie relative to its phrase's rarest one, the anchor.
@@ -88,36 +90,51 @@ class PositionalIndex:
     def _intersect_rarest(self, steps: DataFrame) -> DataFrame:
         """The anchor positions on which the offset-adjusted lists of a phrase's two rarest terms agree.
 
-        Each list becomes bit masks of 64 positions before the shuffle, so allowing for gaps adds next to no rows.
+        A posting is shuffled once, with the others of its document, however many phrases ask for its term. The lists
+        are then intersected as bit masks, one for each stretch of 64 positions.
         """
         rarest = steps.where(F.col("rarity") <= 2).select("term", "phrase", "size", "rarity", "offset")
-        adjusted = Lookup(rarest, "term").attach(self.postings, "inner")
+        lists = keys_of(rarest, "term").matching(self.postings)
+        lists = lists.repartition(shuffle_partitions(steps.sparkSession), *DOCUMENT_KEY)
+        adjusted = Lookup(rarest, "term").attach(lists, "inner")
         bit = F.expr("shiftleft(1L, anchor & 63)")
         first, second = (F.bit_or(F.when(F.col("rarity") == F.least("size", F.lit(rank)), bit)) for rank in (1, 2))
         set_bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit("agreed", place) == 1)
         return (
             adjusted.withColumn("anchor", F.col("position") - F.col("offset"))
-            .groupBy("phrase", *DOCUMENT_KEY, F.shiftright("anchor", 6).alias("stretch"))
+            .groupBy("phrase", "size", *DOCUMENT_KEY, _stretch_of(F.col("anchor")).alias("stretch"))
             .agg(first.bitwiseAND(second).alias("agreed"))
             .where(F.col("agreed") != 0)
             .withColumn("place", F.explode(set_bits))
-            .select("phrase", *DOCUMENT_KEY, (F.col("stretch") * 64 + F.col("place")).alias("anchor"))
+            .select("phrase", "size", *DOCUMENT_KEY, (F.col("stretch") * 64 + F.col("place")).alias("anchor"))
         )
 
-    def _found_steps(self, candidates: DataFrame, steps: DataFrame) -> DataFrame:
+    def _found_steps(self, candidates: DataFrame, steps: DataFrame, max_gap: int) -> DataFrame:
         """The steps of each candidate for which the index has the right term at the right position."""
-        wanted = Lookup(steps, "phrase").attach(candidates, "inner")
-        wanted = wanted.withColumn("position", F.col("anchor") + F.col("offset")).alias("wanted")
-        same = [F.col(f"wanted.{name}").eqNullSafe(F.col(f"posting.{name}")) for name in self.postings.columns]
-        return wanted.join(self._postings_near(candidates).alias("posting"), same, "left_semi")
-
-    def _postings_near(self, candidates: DataFrame) -> DataFrame:
-        """The postings of the candidates' documents and of a few others, picked by a one-hash Bloom filter."""
-        word = F.pmod(F.shiftright("text_key", 6), F.lit(_FILTER_WORDS)).alias("filter_word")
-        bit = F.expr("shiftleft(1L, text_key & 63)")
-        bloom = candidates.groupBy(word).agg(F.bit_or(bit).alias("filter_bits"))
-        sieved = self.postings.select("*", word).join(F.broadcast(bloom), "filter_word")
-        return sieved.where(bit.bitwiseAND(F.col("filter_bits")) != 0).select(*self.postings.columns)
+        anchor, reach = F.col("anchor"), F.col("size") - 1 + max_gap
+        stretches = F.explode(F.sequence(_stretch_of(anchor - reach), _stretch_of(anchor + reach)))
+        visits = candidates.withColumn("stretch", stretches).withColumn("site", F.struct(*DOCUMENT_KEY, "stretch"))
+        visits = visits.join(self._postings_at(visits), "site")
+        tried = Lookup(steps.drop("size"), "phrase").attach(visits, "inner", hot=HotKeys(candidates, "phrase"))
+        return tried.where(F.get("postings", anchor + F.col("offset") - F.col("stretch") * 64)["term"] == F.col("term"))
+
+    def _postings_at(self, visits: DataFrame) -> DataFrame:
+        """The ``postings``, by position, of each visited ``site`` and of a few others that pass a Bloom filter."""
+        word = F.pmod(F.shiftright(F.xxhash64("site"), 6), F.lit(_FILTER_WORDS)).alias("filter_word")
+        bit = F.expr("shiftleft(1L, cast(xxhash64(site) & 63 AS int))")
+        bloom = visits.groupBy(word).agg(F.bit_or(bit).alias("filter_bits"))
+        return (
+            self.postings.withColumn("site", F.struct(*DOCUMENT_KEY, _stretch_of(F.col("position")).alias("stretch")))
+            .select("*", word)
+            .join(F.broadcast(bloom), "filter_word")
+            .where(bit.bitwiseAND(F.col("filter_bits")) != 0)
+            .groupBy("site")
+            .agg(F.sort_array(F.collect_set(F.struct("position", "term"))).alias("postings"))
+        )
+
+
+def _stretch_of(position: Column) -> Column:
+    return F.shiftright(position, 6)
 
 
 def _tightest_matches(found: DataFrame, max_gap: int) -> DataFrame:
