@@ -31,14 +31,14 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_where_unset(spark, TUNING)
+    set_where_unset(spark, TUNING)
     return spark
 
 
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` within a block, wherever the session's owner has not chosen a value."""
-    applied = _set_where_unset(spark, settings)
+    applied = set_where_unset(spark, settings)
     try:
         yield
     finally:
@@ -58,7 +58,8 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
         return [action.result() for action in running]
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply ``settings`` for good wherever the session's owner has not chosen a value, and tell which those were."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import parse_amount
 from tallyhouse.functions.dates import parse_date, year_month
 from tallyhouse.functions.emails import email_domain, is_valid_email
-from tallyhouse.functions.names import name_words
+from tallyhouse.functions.names import name_words, without_asides
 from tallyhouse.functions.status import parse_status
 from tallyhouse.functions.text import WHITE_SPACE, is_missing, strip
 from tests.compare import rows_of
@@ -105,4 +105,5 @@ def test_strip_removes_exactly_the_outer_unicode_white_space(spark):
 def test_spellings_of_a_name_give_the_same_words(spark):
     spellings = ["Irène Borisova", "IRE\N{COMBINING GRAVE ACCENT}NE  Borisova 🛒", "Ирене Борисова"]
     spellings += ['Dr. Irene "Rina" Borisova', "Irene Borisova\nc/o reception", "Irene Borisova \\ accounts"]
-    assert_maps(spark, name_words, dict.fromkeys(spellings, ["irene", "borisova"]))
+    assert_maps(spark, lambda name: name_words(without_asides(name)), dict.fromkeys(spellings, ["irene", "borisova"]))
+    assert_maps(spark, name_words, {"Anna\nSmith": ["anna", "smith"]})
