@@ -16,17 +16,23 @@ from tallyhouse.llm.decontamination.leaks import drop_contaminated
 from tallyhouse.llm.language_id import LanguageModel
 from tallyhouse.llm.pii.detector import default_detector
 from tallyhouse.llm.simhash.dedup import drop_near_duplicates
-from tallyhouse.session import get_session
+from tallyhouse.session import get_session, set_where_unset
 from tallyhouse.sources.scratch import workspace
 
+# Executors keep the off-heap memory of their largest Arrow batches, which a later stage that fills the heap then lacks.
+# A stage's result is computed after it has returned, so the stages that run Python leave this in the session.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own ``lang``, and drop texts without a letter or a clear language."""
+    set_where_unset(spark, SMALL_BATCHES)
     return LanguageModel.fit(docs).accept(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact or near copies, keep one row with the smallest id."""
+    set_where_unset(spark, SMALL_BATCHES)
     return drop_near_duplicates(docs)
 
 
@@ -37,12 +43,14 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags, and bring ``n_chars`` up to date where there is such a column."""
+    set_where_unset(spark, SMALL_BATCHES)
     redacted = default_detector().redact(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the ``token_ids`` of each text, their number, and whether decoding them gives the text back."""
+    set_where_unset(spark, SMALL_BATCHES)
     return load_tokenizer(spark).tokenize(docs)
 
 
