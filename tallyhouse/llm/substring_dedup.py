@@ -3,12 +3,15 @@
 Only hashes and positions are shuffled to find them. A window is known by two independent hashes: one picks its shard
 and the other, of 64 bits, tells it from the rest of that shard. With 30 million windows per shuffle partition, about
 one window in 10^12 is mistaken for a repeat, whatever the size of the corpus.
+
+A first pass finds the most frequent windows. They need no further counting and are scattered over all shards, so a
+passage that fills a third of the corpus burdens none. Where a window goes never depends on the order of the rows, so a
+task that is run again after the loss of an executor sends every shard just what it sent before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,8 @@ from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import workspace
 
 WINDOW_WORDS = 35
+# At most this many hashes of frequent windows are broadcast: 8 MB. It affects only the balance, never the result.
+MAX_FREQUENT = 1 << 20
 
 _CHUNK_BYTES = 4 << 20
 
@@ -63,11 +68,17 @@ def repeated_intervals(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
 def _repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     """The windows cross the shuffle as arrays, one row per chunk and shard, which takes a third less room than rows."""
     shards = shuffle_partitions(docs.sparkSession)
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_windows(docs, width))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_windows_by_shard(chunk, width, shards, frequent.value) for chunk in _in_chunks(batches))
+
     fields = {"hash": "bigint", "known": "boolean", "doc_id": id_type(docs), "text_key": "int", "position": "int"}
     schema = ", ".join(["shard int", *[f"{name} array<{kind}>" for name, kind in fields.items()]])
     return (
         keyed(docs)
-        .mapInArrow(partial(_hash_windows, width=width, shards=shards), schema)
+        .withColumn("salt", F.xxhash64(*DOCUMENT_KEY, F.spark_partition_id()))
+        .mapInArrow(route, schema)
         .repartitionById(shards, "shard")
         .select("shard", F.inline(F.arrays_zip(*fields)))
         .withColumn("copies", F.count("*").over(Window.partitionBy("hash", "shard")))
@@ -75,48 +86,67 @@ def _repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _hash_windows(batches: Iterator[pa.RecordBatch], width: int, shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in chunks(batch["text"], _CHUNK_BYTES):
-            yield _windows_by_shard(batch[rows], width, shards)
+def _frequent_windows(docs: DataFrame, width: int) -> np.ndarray:
+    """The sorted hashes of the windows that each make up ``1 / MAX_FREQUENT`` or more of all repeats within chunks."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _in_chunks(batches):
+            stream, starts, _ = _word_stream(chunk["text"], width)
+            hashes, copies = np.unique(rolling_hashes(stream, width)[starts], return_counts=True)
+            yield pa.record_batch({"hash": hashes[copies > 1].view(np.int64), "copies": copies[copies > 1]})
+
+    tallies = docs.select(text_of().alias("text")).mapInArrow(tally, "hash bigint, copies bigint")
+    with workspace(docs.sparkSession, "frequent-windows") as work:
+        counts = work.stage(tallies.groupBy("hash").agg(F.sum("copies").alias("copies")), "counts")
+        frequent = counts.where(F.col("copies") >= counts.agg(F.sum("copies") / MAX_FREQUENT).scalar())
+        return np.sort(frequent.select("hash").toArrow()["hash"].to_numpy().view(np.uint64))
+
 
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in chunks(batch["text"], _CHUNK_BYTES))
 
-def _windows_by_shard(docs: pa.RecordBatch, width: int, shards: int) -> pa.RecordBatch:
-    words = [word_hashes(text.split()) for text in docs["text"].cast(pa.large_binary()).to_pylist()]
-    lengths, stream = np.array([len(own) for own in words]), np.concatenate(words)
+
+def _word_stream(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words, the places among them at which a window starts, and how many windows each text has."""
+    words = [word_hashes(text.split()) for text in texts.cast(pa.large_binary()).to_pylist()]
+    lengths = np.array([len(own) for own in words])
     counts = np.maximum(lengths - width + 1, 0)
-    starts = ranges(bounds_of(lengths)[:-1], counts)
+    return np.concatenate(words), ranges(bounds_of(lengths)[:-1], counts), counts
+
+
+def _windows_by_shard(docs: pa.RecordBatch, width: int, shards: int, frequent: np.ndarray) -> pa.RecordBatch:
+    stream, starts, counts = _word_stream(docs["text"], width)
+    owner, position = np.repeat(np.arange(len(docs)), counts), ranges(0, counts).astype(np.int32)
     hashes = rolling_hashes(stream, width)[starts]
-    known, salt = _local_repeats(hashes)
+    known = _is_among(hashes, frequent)
+    salt = scrambled(docs["salt"].to_numpy().view(np.uint64)[owner] + position.astype(np.uint64)) * known
     shard = scrambled(rolling_hashes(stream, width, OTHER_BASE)[starts] + salt) % np.uint64(shards)
 
-    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-    sizes = np.bincount(shard.view(np.int64))
+    needed = np.flatnonzero(~_is_implied(known, position, width))
+    order = needed[np.argsort(shard[needed].astype(np.min_scalar_type(shards)), kind="stable")]
+    sizes = np.bincount(shard[needed].view(np.int64))
     used = np.flatnonzero(sizes)
-    owner = np.repeat(np.arange(len(docs)), counts)[order]
     columns = {
         "hash": (hashes + salt)[order].view(np.int64),
         "known": known[order],
-        "doc_id": docs["doc_id"].take(owner),
-        "text_key": docs["text_key"].take(owner),
-        "position": ranges(0, counts)[order].astype(np.int32),
+        "doc_id": docs["doc_id"].take(owner[order]),
+        "text_key": docs["text_key"].take(owner[order]),
+        "position": position[order],
     }
     packed = {name: lists(values, bounds_of(sizes[used])) for name, values in columns.items()}
     return pa.record_batch({"shard": used.astype(np.int32), **packed})
 
 
-def _local_repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows repeat within their chunk, and a salt for all copies of these but one.
+def _is_among(hashes: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    if not len(ascending):
+        return np.zeros(len(hashes), bool)
+    return ascending.take(np.searchsorted(ascending, hashes), mode="clip") == hashes
 
-    They need no counting, and one copy is enough to tell other chunks. The salt scatters the rest, so a passage that
-    fills a third of the corpus reaches its own shard only once per chunk.
-    """
-    order = np.argsort(hashes)
-    again = np.flatnonzero(np.diff(hashes[order]) == 0) + 1
-    known, salt = np.zeros(len(hashes), bool), np.zeros(len(hashes), np.uint64)
-    known[order[again]] = known[order[again - 1]] = True
-    salt[order[again]] = order[again] + 1
-    return known, salt
+
+def _is_implied(known: np.ndarray, position: np.ndarray, width: int) -> np.ndarray:
+    """The known repeats that add nothing: the ends of their run, and every ``width``-th window, cover all its words."""
+    is_inner = known & np.roll(known, 1) & np.roll(known, -1) & (np.roll(position, -1) > 0)
+    return is_inner & (position % width > 0)
 
 
 def _cut_batch(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:

@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import substring_dedup
 from tallyhouse.llm.queries import repeated_passages
-from tallyhouse.llm.substring_dedup import _windows_by_shard, remove_repeats
+from tallyhouse.llm.substring_dedup import _frequent_windows, _windows_by_shard, remove_repeats
 from tallyhouse.plain_sql import statement
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
@@ -45,11 +46,45 @@ def test_touching_windows_merge_and_the_layout_stays(spark):
     assert rows_of(found) == [([1, 9], [7, 12], "keep\tthis  too ")]
 
 
-def test_copies_of_one_window_are_spread_over_the_shards():
-    docs = pa.record_batch({"doc_id": [1], "text_key": [1], "text": ["again " * 20_000]})
-    sizes = _windows_by_shard(docs, 35, 16)["hash"].value_lengths().to_numpy()
+def test_copies_of_one_window_are_spread_over_the_shards(spark):
+    text = "again " * 35 * 20_000
+    frequent = _frequent_windows(documents(spark, [(1, text)]), 35)
+    docs = pa.record_batch({"doc_id": [1], "text_key": [1], "salt": [1], "text": [text]})
+    sizes = _windows_by_shard(docs, 35, 16, frequent)["hash"].value_lengths().to_numpy()
     assert len(sizes) == 16 and sizes.max() < 1.2 * np.mean(sizes)
 
 
+def test_a_task_that_sees_its_rows_in_another_order_sends_each_shard_the_same(spark):
+    rows = [(number, f"{prose(number % 4, 60)} {prose(100 + number, 40)}") for number in range(12)]
+    frequent = _frequent_windows(documents(spark, rows).coalesce(1), 35)
+
+    def sent(*chunks):
+        found = Counter()
+        for ids, texts in (zip(*chunk) for chunk in chunks):
+            docs = pa.record_batch({"doc_id": ids, "text_key": ids, "salt": ids, "text": texts})
+            for shard, *columns in map(dict.values, _windows_by_shard(docs, 35, 16, frequent).to_pylist()):
+                found.update((shard, *window) for window in zip(*columns))
+        return found
+
+    assert len(frequent) > 0 and sent(rows) == sent(rows[:4:-1], rows[4::-1])
+
+
+def test_the_bound_on_frequent_windows_changes_no_result(spark, monkeypatch):
+    rows = [*ROWS, (8, "often " * 900)]
+    docs = documents(spark, rows).coalesce(1)
+    monkeypatch.setattr(substring_dedup, "MAX_FREQUENT", 2)
+    assert len(_frequent_windows(docs, 35)) == 1
+    found = rows_of(remove_repeats(docs).select("doc_id", "n_words", "n_removed", "kept_text"))
+    assert_same_rows([(*figures, words_of(kept)) for *figures, kept in found], brute_force(rows))
+
+
+@pytest.mark.parametrize("width", [1, 4])
+def test_runs_of_frequent_windows_are_removed_whole(spark, width):
+    rows = [(number, prose(number % 50, number % 31, vocabulary=12)) for number in range(80)]
+    result = remove_repeats(documents(spark, rows), width)
+    found = rows_of(result.select("doc_id", "n_words", "n_removed", "kept_text"))
+    assert_same_rows([(*figures, words_of(kept)) for *figures, kept in found], brute_force(rows, width))
+
+
 def test_the_sample_corpus_matches_sql(spark, sample_dir):
     assert_matches_sql(repeated_passages(spark, sample_dir), sample_dir, statement("repeated_passages"))
