@@ -19,8 +19,13 @@ from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.parquet_files import store_parquet
 from tallyhouse.sources.scratch import Workspace, workspace
 
-# A word is a run of anything but ASCII control characters, white space and punctuation.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of anything but ASCII control characters, white space and punctuation. These are listed one by one,
+# because Java looks single characters up in a table but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
+
+# No word is empty, so this term can stand for the end of a document. Its postings give the documents' lengths.
+_END = ""
 
 # The Bloom filter of candidate sites has at most this many rows of 64 bits, which bounds its broadcast.
 _FILTER_WORDS = 1 << 21
@@ -32,7 +37,7 @@ def terms_of(text: str | Column) -> Column:
 
 
 class PositionalIndex:
-    """``postings`` has one row per word of the corpus: ``term``, the document's key and ``position``, from 0."""
+    """``postings`` has a row per word and document end: ``term``, the document's key and ``position``, from 0."""
 
     def __init__(self, postings: DataFrame):
         self.postings = postings
@@ -40,7 +45,8 @@ class PositionalIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> PositionalIndex:
         """Index every word of every document in a new folder."""
-        words = keyed(docs).select(*DOCUMENT_KEY, F.posexplode(_words("text")).alias("position", "word"))
+        ended = F.array_append(_words("text"), _END)
+        words = keyed(docs).select(*DOCUMENT_KEY, F.posexplode(ended).alias("position", "word"))
         postings = words.select(_folded(F.col("word")).alias("term"), *DOCUMENT_KEY, "position")
         # Ordering by a hash brings each term's postings together with a radix sort instead of string comparisons.
         return cls(store_parquet(postings.sortWithinPartitions(F.hash("term")), path))
@@ -51,8 +57,9 @@ class PositionalIndex:
         return cls(spark.read.parquet(path))
 
     def lengths(self) -> DataFrame:
-        """``n_words`` of each document that has any."""
-        return self.postings.groupBy(*DOCUMENT_KEY).agg((F.max("position") + 1).cast("long").alias("n_words"))
+        """``n_words`` of each document."""
+        ends = self.postings.where(F.col("term") == _END)
+        return ends.groupBy(*DOCUMENT_KEY).agg(F.max("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, max_gap: int = 0) -> DataFrame:
         """Where the ``terms`` of each ``phrase_id`` occur in order, with at most ``max_gap`` other words among them.

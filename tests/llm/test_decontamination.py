@@ -70,6 +70,12 @@ def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
     assert_same_rows(found.drop("text_key"), expected)
 
 
+def test_an_index_knows_the_length_of_every_document(spark, tmp_path):
+    rows = [*ODD_ROWS, (7, "x".join(map(chr, range(300))))]
+    lengths = PositionalIndex.build(documents(spark, rows), str(tmp_path / "index")).lengths()
+    assert_same_rows(lengths.drop("text_key"), [(doc_id, len(terms(text))) for doc_id, text in set(rows)])
+
+
 @pytest.mark.parametrize("rows, items", [([], ITEMS), (ROWS[:2], [])], ids=["no documents", "no items"])
 def test_either_table_may_be_empty(spark, rows, items):
     report = contamination_report(documents(spark, rows), benchmark(spark, items))
