@@ -10,7 +10,7 @@ KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
 
 # Every pattern needs one of these, and none crosses a line, so other lines are passed over.
 _CLUE = re.compile(r"[0-9@:\[({]")
-_SPELLED_DOT = (" dot ", " DOT ")
+_SPELLED_CLUE = re.compile(" (?:at|dot) ", re.I)
 
 # The standard forms. A run of address characters is consumed even without an @, so that it is not tried again.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
@@ -44,7 +44,7 @@ def lines_with_clues(text: str) -> Iterator[tuple[int, str]]:
     """The offset and content of each line in which a pattern could match."""
     offset = 0
     for line in text.split("\n"):
-        if _CLUE.search(line) or _SPELLED_DOT[0] in line or _SPELLED_DOT[1] in line:
+        if _CLUE.search(line) or _SPELLED_CLUE.search(line):
             yield offset, line
         offset += len(line) + 1
 

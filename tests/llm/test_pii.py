@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.pii.boosting import boost, margins_of, platt_scaling, sigmoid
-from tallyhouse.llm.pii.candidates import KINDS, certain_spans
+from tallyhouse.llm.pii.candidates import KINDS, candidate_spans, certain_spans, lines_with_clues
 from tallyhouse.llm.pii.detector import PiiDetector, default_detector
 from tallyhouse.llm.pii.examples import labelled_examples
 from tests.compare import assert_same_rows, rows_of
@@ -18,6 +18,8 @@ REDACTED = {
     "Mail ann@example.org or +44 20 7946 0958 now": "Mail [EMAIL] or [PHONE] now",
     "Call me on (415) 555-0134 tomorrow": "Call me on [PHONE] tomorrow",
     "write to jane [at] example [dot] org please": "write to [EMAIL] please",
+    "contact jane.doe at example.com": "contact [EMAIL]",
+    "first line\nwrite to jane At example Dot org please": "first line\nwrite to [EMAIL] please",
     "my phone is 4155550134": "my phone is [PHONE]",
     "SSN 123-45-6789.": "SSN [SSN].",
     "IBAN DE89 3704 0044 0532 0130 00": "IBAN [IBAN]",
@@ -66,6 +68,21 @@ def test_the_standard_forms_equal_their_plain_patterns(pieces):
     assert sorted(certain_spans("".join(pieces))) == plain_spans("".join(pieces))
 
 
+@given(st.lists(st.sampled_from([*"a.1: @", "a.b", " at ", " AT ", " Dot ", "[at]", "(AT)", "{.}"]), max_size=9))
+@settings(deadline=None, max_examples=500)
+def test_no_line_that_a_pattern_matches_is_passed_over(pieces):
+    line = f"a{''.join(pieces)}b"
+    if certain_spans(line) or candidate_spans(line):
+        assert list(lines_with_clues(line)) == [(0, line)]
+
+
+def test_findings_are_equal_with_and_without_the_search_for_clues(detector, monkeypatch):
+    lines = [case(text) for text, _ in labelled_examples(1000, seed=2) for case in (str, str.upper, str.title)]
+    found = detector.findings(lines)
+    monkeypatch.setattr("tallyhouse.llm.pii.detector.lines_with_clues", lambda line: [(0, line)])
+    assert found == detector.findings(lines)
+
+
 def test_boosting_learns_an_interaction_and_calibration_finds_the_true_odds():
     random = np.random.default_rng(0)
     rows = random.integers(0, 10, (6000, 3)).astype(np.uint8)
