@@ -3,7 +3,10 @@
 A suffix array over the token stream of a host's pages finds the long substrings that many distinct pages share. A
 large host is cut into shards, each with an array of its own. Whatever is frequent on the host is frequent in some
 shard, so the shards' findings are then counted on all of the host's pages, and the result is that of one array over
-the whole host. Only the visible text is shuffled, once; all three steps read that shuffle.
+the whole host. The visible text is shuffled once, and all steps read that shuffle.
+
+On a large host, the sidebar of one section is on many pages and yet may repeat in no shard. So there the hashes of all
+substrings outside the articles are counted across the shards as well.
 
 Repetition cannot reveal the comments under one article, or the menu of a host with a single page, and it cannot tell a
 quotation from a template. So markup that names the parts of a page is heeded too: what it calls furniture goes, and
@@ -13,7 +16,7 @@ what it calls the article is held to a stricter threshold.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import text_function
@@ -37,17 +40,21 @@ def extract_main_text(
     min_share: float = 0.02,
     min_share_in_article: float = 0.8,
     shard_bytes: int = SHARD_BYTES,
+    enough_pages: int = 100,
 ) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: the first two, ``text``, ``n_chars`` and ``n_template_words``.
 
-    A run of ``length`` words and block edges is template if it is on ``min_share`` of the host's pages. The text is
-    the remaining blocks in page order, joined by single spaces. Copies of a page keep their text.
+    A run of ``length`` words and block edges is template if it is on ``min_share`` of the host's pages, or stands
+    outside a marked article on ``enough_pages`` of them. An article loses only what is on ``min_share_in_article``.
+    The text is the remaining blocks in page order, joined by single spaces. Copies of a page keep their text.
 
     Null or empty HTML gives the empty text, and pages of any length are read whole. Null URLs count as one host.
     Ids may be null, repeated rows each get a row, an empty table gives none, and other columns are ignored.
     """
     if length < 1 or not 0 < min_share <= min_share_in_article:
         raise ValueError("length must be at least 1, and min_share between 0 and min_share_in_article.")
+    if enough_pages < _MIN_PAGES:
+        raise ValueError(f"enough_pages must be at least {_MIN_PAGES}.")
     pages = pages.select("page_id", "url", text_of("html").alias("html"), host_of(F.col("url")).alias("host"))
     hosts = Lookup(stage(_plan_hosts(pages, min_share, min_share_in_article, shard_bytes), "hosts"), "host")
     parsed = with_fields(pages, text_function(parse_pages, PARSED_PAGE)("html"), ["tokens", "zones"]).drop("html")
@@ -69,17 +76,24 @@ def extract_main_text(
         texts, removed = pa.array([], pa.string()), pa.array([], pa.int64())
         if len(shard):
             substrings, counts = template["substring"].combine_chunks(), template["pages"].to_numpy()
-            bar = shard["min_pages_in_article"][0].as_py()
-            texts, removed = TokenStream(shard, length).main_texts(substrings, counts, bar)
+            bars = shard["min_pages"][0].as_py(), shard["min_pages_in_article"][0].as_py()
+            texts, removed = TokenStream(shard, length).main_texts(substrings, counts, *bars)
         return pa.table({"page_id": shard["page_id"], "url": shard["url"], "text": texts, "n_template_words": removed})
 
     about = "host string, n_shards bigint, min_pages bigint, substring bigint"
     proposed = shards.applyInArrow(propose, about).distinct()
-    counts = shards.cogroup(_to_each_shard(proposed)).applyInArrow(count, f"{about}, pages bigint")
-    template = counts.groupBy(*proposed.columns).agg(F.sum("pages").alias("pages")).where("pages >= min_pages")
+    to_count = _to_each_shard(proposed).groupBy("host", "shard")
+    counts = shards.cogroup(to_count).applyInArrow(count, f"{about}, pages bigint")
+    by_share = counts.groupBy(*proposed.columns).agg(F.sum("pages").alias("pages")).where("pages >= min_pages")
+    by_number = _on_enough_pages(shards, length, enough_pages)
+    template = (
+        by_number.union(_to_each_shard(by_share).select(*by_number.columns))
+        .groupBy("host", "shard", "substring")
+        .agg(F.max("pages").alias("pages"))
+    )
     identity = ", ".join(f"{name} {kind}" for name, kind in pages.select("page_id", "url").dtypes)
     schema = f"{identity}, text string, n_template_words bigint"
-    extracted = shards.cogroup(_to_each_shard(template)).applyInArrow(extract, schema)
+    extracted = shards.cogroup(template.groupBy("host", "shard")).applyInArrow(extract, schema)
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_template_words")
 
@@ -104,6 +118,24 @@ def _plan_hosts(pages: DataFrame, min_share: float, min_share_in_article: float,
     )
 
 
+def _on_enough_pages(shards: GroupedData, length: int, enough_pages: int) -> DataFrame:
+    """The substrings that stand outside an article on so many of a host's pages, for each shard in which they do."""
+
+    def tally(shard: pa.Table) -> pa.Table:
+        substrings = counts = pa.array([], pa.int64())
+        # Where the host's share asks for no more pages than this, it has found them all.
+        if shard["min_pages"][0].as_py() > enough_pages:
+            substrings, counts = map(pa.array, TokenStream(shard, length).outside_articles())
+        place = shard.select(["host", "shard"]).take(pa.repeat(0, len(substrings)))
+        return place.append_column("substring", substrings).append_column("pages", counts)
+
+    return (
+        shards.applyInArrow(tally, "host string, shard bigint, substring bigint, pages bigint")
+        .withColumn("pages", F.sum("pages").over(Window.partitionBy("substring", "host")))
+        .where(F.col("pages") >= enough_pages)
+    )
+
+
 def _about_host(rows: pa.Table, **columns: pa.Array) -> pa.Table:
     """The columns, beside what the first of ``rows`` says about its host."""
     table = pa.table(columns)
@@ -111,6 +143,6 @@ def _about_host(rows: pa.Table, **columns: pa.Array) -> pa.Table:
     return pa.table(host.columns + table.columns, host.column_names + table.column_names)
 
 
-def _to_each_shard(findings: DataFrame) -> GroupedData:
+def _to_each_shard(findings: DataFrame) -> DataFrame:
     numbers = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-    return findings.withColumn("shard", numbers).groupBy("host", "shard")
+    return findings.withColumn("shard", numbers)

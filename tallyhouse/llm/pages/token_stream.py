@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from tallyhouse.llm.batches import bounds_of, lists
 from tallyhouse.llm.hashing import rolling_hashes, word_hashes
-from tallyhouse.llm.pages.markup import FURNITURE, UNMARKED, visible_blocks
+from tallyhouse.llm.pages.markup import ARTICLE, FURNITURE, UNMARKED, visible_blocks
 from tallyhouse.llm.pages.suffix_array import shared_substrings
 
 # No word holds white space, so this token can stand before, between and after the blocks of a page.
@@ -47,15 +47,22 @@ class TokenStream:
 
     def page_counts(self, substrings: pa.Array) -> np.ndarray:
         """On how many distinct pages each of the substrings occurs."""
-        starts, which = self._find(substrings)
-        visits = np.unique(which * self.n_pages + self._page[starts])
-        return np.bincount(visits // self.n_pages, minlength=len(substrings))
+        return self._distinct_pages(*self._find(substrings), len(substrings))
+
+    def outside_articles(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every substring that stands outside the marked articles, and on how many distinct pages it does so."""
+        in_article = self._is_word & (self._zones == ARTICLE)[np.cumsum(~self._is_word) - 1]
+        article_words = np.append(0, np.cumsum(in_article))
+        starts = np.flatnonzero(article_words[self.length :] == article_words[: -self.length])
+        starts = starts[self._page[starts] == self._page[starts + self.length - 1]]
+        substrings, which = np.unique(self._hashes[starts], return_inverse=True)
+        return substrings, self._distinct_pages(starts, which, len(substrings))
 
     def main_texts(
-        self, template: pa.Array, page_counts: np.ndarray, min_pages_in_article: int
+        self, template: pa.Array, page_counts: np.ndarray, min_pages: int, min_pages_in_article: int
     ) -> tuple[pa.Array, np.ndarray]:
         """Each page's text without furniture and ``template`` substrings, and how many words the latter cover."""
-        is_word = pc.not_equal(self._words, EDGE).to_numpy(zero_copy_only=False)
+        is_word = self._is_word
         edges, block = np.flatnonzero(~is_word), np.cumsum(~is_word) - 1
         block_page = self._page[edges]
         best_zone = np.full(self.n_pages, UNMARKED, np.uint8)
@@ -63,16 +70,21 @@ class TokenStream:
         is_content = self._zones == best_zone[block_page]
 
         spread = self._spread(template, page_counts) * is_word
-        bar = np.maximum(
-            _copies_of_pages(spread, edges, block_page, is_content)[block_page] + 1,
-            np.where(self._zones > UNMARKED, min_pages_in_article, 0),
-        )
+        copies = _copies_of_pages(spread, edges, block_page, is_content)
+        # A page with fewer than ``min_pages`` copies shelters nothing that is on so many, even within a copied block.
+        is_rare = _copies_of_pages(spread * (spread >= min_pages), edges, block_page, is_content) == 0
+        copies[is_rare] = np.minimum(copies[is_rare], min_pages - 1)
+        bar = np.maximum(copies[block_page] + 1, np.where(self._zones == ARTICLE, min_pages_in_article, 0))
         boilerplate = _long_or_whole_runs(spread >= bar[block], is_word, self.length)
         kept = is_word & is_content[block] & ~boilerplate
         words = lists(self._words.filter(kept), bounds_of(np.bincount(self._page[kept], minlength=self.n_pages)))
         removed = np.bincount(self._page[boilerplate], minlength=self.n_pages)
         return pc.binary_join(words, pa.scalar(" ", self._words.type)), removed
 
+    @cached_property
+    def _is_word(self) -> np.ndarray:
+        return pc.not_equal(self._words, EDGE).to_numpy(zero_copy_only=False)
+
     @cached_property
     def _hashes(self) -> np.ndarray:
         words = word_hashes(self._encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
@@ -85,6 +97,10 @@ class TokenStream:
         starts = starts[self._page[starts] == self._page[starts + self.length - 1]]
         return starts, which[starts].astype(np.int64)
 
+    def _distinct_pages(self, starts: np.ndarray, which: np.ndarray, n_substrings: int) -> np.ndarray:
+        visits = np.unique(which * self.n_pages + self._page[starts])
+        return np.bincount(visits // self.n_pages, minlength=n_substrings)
+
     def _spread(self, substrings: pa.Array, page_counts: np.ndarray) -> np.ndarray:
         """For each token, the greatest page count among the substrings that cover it."""
         starts, which = self._find(substrings)

@@ -80,6 +80,27 @@ def test_an_unmarked_template_is_found_by_repetition_alone(spark, shard_bytes):
     assert_extracts(spark, rows, min_share=0.1, shard_bytes=shard_bytes)
 
 
+@pytest.mark.parametrize(
+    "enough, options",
+    [(100, {}), (100, {"shard_bytes": 1}), (3, {"shard_bytes": 1, "enough_pages": 3})],
+    ids=["whole", "sharded", "fewer-pages-than-shards"],
+)
+def test_a_large_host_loses_the_sidebar_of_a_small_section(spark, enough, options):
+    sidebar, quoted, copied, rows = prose(4, 10), prose(5, 10), prose(6, 40), []
+    for number in range(6000):
+        text = f"{number} {quoted} {quoted} {number}" if enough < number < 2 * enough else f"{number} own {number}"
+        page = f"<div>{TOP}</div><div>{text}</div><div>{sidebar * (number < enough)}</div>"
+        rows.append((number, f"https://a.example/{number}", page, text))
+    rows += [(6000, "https://a.example/copy", f"<div>{TOP}</div><div>{copied} {TOP}</div>", copied)] * 110
+    assert_extracts(spark, rows, **options)
+
+
+def test_a_bare_main_element_loses_the_notice_of_each_language(spark):
+    texts = [f"{number} {prose(number, 20)} {number}" for number in range(10, 22)]
+    pages = [f"<main><p>{notice}</p><p>{text}</p></main>" for notice, text in zip([TOP, BOTTOM, PLEA] * 4, texts)]
+    assert_extracts(spark, [(1, "http://a.example/", page, text) for page, text in zip(pages, texts)])
+
+
 def test_a_marked_article_loses_only_what_nearly_all_pages_repeat(spark):
     texts = [f"{number} {prose(number, 20)}" + f" {BOTTOM}" * (number % 2) + f" {number}" for number in range(10, 20)]
     page = "unmarked {0}<article><p>{0}</p><p>" + PLEA + "</p></article>"
