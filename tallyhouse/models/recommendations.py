@@ -11,6 +11,8 @@ exactly what scoring every product for every customer would.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from tallyhouse.sources.scratch import stage
 
 NUM_RECOMMENDATIONS = 5
 
+# A task scores and ranks at most about this many candidates, however many customers there are.
+CANDIDATES_PER_TASK = 1_000_000
+
 _ALL_PRODUCTS = "all products"
 
 
@@ -37,7 +42,8 @@ def recommend(orders: DataFrame, products: DataFrame, cutoff: Column, count: int
     owned = history.where("bought_earlier").select("customer_id", "product", "shelf")
     on_shelves = owned.withColumn("shelf", F.explode(F.array("shelf", F.lit(_ALL_PRODUCTS))))
     shelves = stage(_rank_on_shelves(on_shelves), "shelves")
-    candidates = Lookup(shelves, "shelf", "rank").attach(_free_ranks(on_shelves, shelves, count), "inner")
+    free_ranks = _free_ranks(on_shelves, shelves, count, _scoring_tasks(owned, count))
+    candidates = Lookup(shelves, "shelf", "rank").attach(free_ranks, "inner")
 
     liking = F.when(F.col("shelf") == _ALL_PRODUCTS, 0).otherwise(F.col("num_owned") / F.col("market_share"))
     score = F.col("buyers") * (1 + learn_taste_weight(owned) * liking)
@@ -68,13 +74,19 @@ def _rank_on_shelves(on_shelves: DataFrame) -> DataFrame:
     return ranked.select("shelf", "product", "buyers", "rank", market_share.alias("market_share"))
 
 
-def _free_ranks(on_shelves: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+def _scoring_tasks(owned: DataFrame, count: int) -> int:
+    """Spark would size these tasks by the purchases they read, each of which can bring two shelves of candidates."""
+    most_candidates = owned.count() * 2 * count
+    return max(owned.sparkSession.sparkContext.defaultParallelism, math.ceil(most_candidates / CANDIDATES_PER_TASK))
+
+
+def _free_ranks(on_shelves: DataFrame, shelves: DataFrame, count: int, tasks: int) -> DataFrame:
     """The first ``count`` ranks that each customer lacks on each of their shelves. The catalogue bounds the lists."""
     free = F.slice(F.array_except(F.sequence(F.lit(1), F.col("num_owned") + count), "owned"), 1, count)
     return (
         Lookup(shelves, "shelf", "product")
         .attach(on_shelves)
-        .repartition("customer_id")
+        .repartition(tasks, "customer_id")
         .groupBy("customer_id", "shelf")
         .agg(F.collect_list("rank").alias("owned"), F.count("*").alias("num_owned"))
         .select("customer_id", "shelf", "num_owned", F.explode(free).alias("rank"))

@@ -1,6 +1,7 @@
 """Each model must beat a plain baseline on data it has not seen, and must not be swayed by that data."""
 
 import random
+import re
 from datetime import date, timedelta
 from functools import partial
 
@@ -10,14 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.dataset import SalesData
-from tallyhouse.models import queries
+from tallyhouse.models import queries, recommendations
 from tallyhouse.models.amount_model import is_held_out, predict_amounts
 from tallyhouse.models.anomalies import score_days
 from tallyhouse.models.customer_outlook import forecast_value, predict_churn
 from tallyhouse.models.recommendations import recommend
 from tallyhouse.models.refund_risk import score_refund_risk
 from tallyhouse.models.revenue_forecast import forecast_revenue
-from tests.compare import assert_same_rows, run_sql, sql_frame
+from tallyhouse.schemas import PRODUCTS
+from tests.compare import assert_same_rows, plan_of, run_sql, sql_frame
 from tests.datasets import frame, write_tables
 
 
@@ -158,6 +160,16 @@ def test_recommendations_are_new_and_better_than_the_best_sellers(spark, request
     assert result.bought_later.sum() > gain * baseline_hits
 
 
+def test_more_candidates_are_scored_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 10, raising=False)
+    bought = [(f"C{number}", "Wok" if number % 3 else "Hat", date(2024, 1, 1), "completed") for number in range(30)]
+    orders = frame(spark, bought, "customer_id string, product string, order_date date, status string")
+    products = frame(spark, [("P1", "Wok", "Home", 1.0), ("P2", "Hat", "Wear", 1.0)], PRODUCTS)
+    offers = recommend(orders, products, F.lit(date(2025, 1, 1)))
+    assert max(map(int, re.findall(r"hashpartitioning\(customer_id#\d+, (\d+)\)", plan_of(offers)))) >= 30
+    assert_same_rows(offers, [(buyer, 1, "Hat" if owned == "Wok" else "Wok", False) for buyer, owned, *_ in bought])
+
+
 def test_categories_of_withheld_and_recased_listings(spark, sample_dir, tmp_path):
     listings = sql_frame(sample_dir, "listings").dropna().drop_duplicates("product_name", keep=False)
     withheld = listings.sample(150, random_state=1)
