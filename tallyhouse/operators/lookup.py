@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ _PREFIX = "_lookup_key_"
 _LANE, _TABLE_LANE = "_lookup_lane", "_lookup_table_lane"
 _BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 16
 
+_BLOCK = "_lookup_block"
+_WORDS = [f"_lookup_word_{number}" for number in range(8)]
+_BYTES_PER_BLOCK = _BYTES_PER_ROW + _BYTES_PER_FIELD * (1 + len(_WORDS))
+# A filter of this share of its table's size lets fewer than one in a hundred absent keys through.
+_FILTER_SHARE = 0.05
+
 
 class Lookup:
     """A table to be joined to facts on the columns ``keys``, which both have. A null key matches a null key.
@@ -51,7 +58,11 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table's size is within the broadcast limit."""
-        return self.size <= int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        return self.size <= self._broadcast_limit
+
+    @property
+    def _broadcast_limit(self) -> int:
+        return int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
     def attach(
         self, facts: DataFrame, how: str = "left", on: Sequence[str] = (), hot: Iterable[int] | None = None
@@ -95,6 +106,35 @@ class Lookup:
         return joined.drop(*table_keys, _LANE, _TABLE_LANE)
 
 
+class SparseLookup(Lookup):
+    """A lookup that few of the facts match, such as the changed keys of a large table.
+
+    If it is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only the facts that pass it
+    are shuffled for the exact join. The filter keeps to the broadcast limit; a crowded one just lets more facts pass.
+    The facts are then read more than once, so they should be a stored table.
+    """
+
+    def _join(self, facts: DataFrame, fact_keys: Sequence[str], how: str, hot: Iterable[int] | None) -> DataFrame:
+        if self.is_small:
+            return super()._join(facts, fact_keys, how, hot)
+
+        blocks = max(1, int(min(self.size * _FILTER_SHARE, self._broadcast_limit) / _BYTES_PER_BLOCK))
+        hashed = _key_hash(fact_keys)
+        screened = facts.join(F.broadcast(self._filter(blocks)), F.pmod(hashed, F.lit(blocks)) == F.col(_BLOCK), "left")
+        bits_are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in _filter_bits(hashed).items()]
+        may_match = F.coalesce(reduce(and_, bits_are_set), F.lit(False))
+        joined = super()._join(screened.where(may_match).drop(_BLOCK, *_WORDS), fact_keys, how, hot)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(screened.where(~may_match).drop(_BLOCK, *_WORDS), allowMissingColumns=True)
+
+    def _filter(self, blocks: int) -> DataFrame:
+        block = F.pmod("hash", F.lit(blocks))
+        words = [F.bit_or(bit).alias(word) for word, bit in _filter_bits(F.col("hash")).items()]
+        hashes = self.rows.select(_key_hash(self.keys).alias("hash")).withColumn(_BLOCK, block)
+        return hashes.repartition(_BLOCK).groupBy(_BLOCK).agg(*words)
+
+
 class HotKeys:
     """The hashes of the frequent keys of a table. They are found in one pass when a join first needs them."""
 
@@ -129,6 +169,13 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
+def _filter_bits(hashed: Column) -> dict[str, Column]:
+    """The bit that a key with this hash sets in each word of its block."""
+    mixed, one = F.xxhash64(hashed), F.lit(1).cast("long")
+    places = [F.shiftright(mixed, 6 * number).bitwiseAND(63).cast("int") for number in range(len(_WORDS))]
+    return {word: F.call_function("shiftleft", one, place) for word, place in zip(_WORDS, places)}
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("long")
     for field in rows.schema:

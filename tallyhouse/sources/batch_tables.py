@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.lookup import Lookup, keys_of
+from tallyhouse.operators.lookup import Lookup, SparseLookup, keys_of
 from tallyhouse.schemas import COUNT, table
 from tallyhouse.sources.filesystem import exists, matching_names, size_of, write_marker
 from tallyhouse.sources.parquet_files import read_parquet
@@ -183,9 +183,9 @@ class KeyedLog(BatchTable):
             rows = rows if where is None else rows.where(where)
             return rows if only is None or not chosen else only.matching(rows)
 
-        return self._resolve(commits, scan).select(*self.schema.names)
+        return self._resolve(commits, scan, is_whole=only is None).select(*self.schema.names)
 
-    def _resolve(self, commits: list[Commit], scan: Callable[[list[Commit]], DataFrame]) -> DataFrame:
+    def _resolve(self, commits: list[Commit], scan: Callable[[list[Commit]], DataFrame], is_whole: bool) -> DataFrame:
         return scan(commits)
 
     def _folders(self, commit: Commit, touched: list[int] | None) -> list[str]:
@@ -211,10 +211,11 @@ class KeyedTable(KeyedLog):
     A batch writes only its own rows. The large first version is filtered as it is read.
     """
 
-    def _resolve(self, commits: list[Commit], scan: Callable[[list[Commit]], DataFrame]) -> DataFrame:
+    def _resolve(self, commits: list[Commit], scan: Callable[[list[Commit]], DataFrame], is_whole: bool) -> DataFrame:
         if len(commits) < 2:
             return scan(commits)
-        latest = Lookup(scan(commits[1:]).groupBy(self.key).agg(F.max("batch").alias("latest_batch")), self.key)
+        lookup = SparseLookup if is_whole else Lookup
+        latest = lookup(scan(commits[1:]).groupBy(self.key).agg(F.max("batch").alias("latest_batch")), self.key)
         is_latest = F.col("batch") == F.coalesce("latest_batch", F.lit(commits[0].number))
         return latest.attach(scan(commits)).where(is_latest)
 

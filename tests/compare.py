@@ -67,6 +67,21 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(table: DataFrame) -> int:
+    """Compute the table, and count the rows that this sends through shuffles."""
+
+    def count(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(count(node.children().apply(place)) for place in range(node.children().size()))
+
+    table.collect()
+    return count(table._jdf.queryExecution().executedPlan())
+
+
 def edit_distance(left: str, right: str) -> int:
     """The textbook Levenshtein distance, in code points."""
     costs = list(range(len(right) + 1))

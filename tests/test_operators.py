@@ -13,7 +13,7 @@ from tallyhouse.operators.cooccurrence import shared_groups
 from tallyhouse.operators.costly import filter_in_place
 from tallyhouse.operators.edit_distance import by_diagonals, close_pairs
 from tallyhouse.operators.itemsets import frequent_itemsets
-from tallyhouse.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from tallyhouse.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, SparseLookup
 from tallyhouse.operators.ordering import SLICE, ordered_slices, running_totals, top_per_group
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.substrings import find_terms
@@ -50,6 +50,18 @@ def test_lookup_matches_nulls_and_repeated_keys(spark, either_size):
     assert_same_rows(table.not_matching(facts), [("b",)])
 
 
+@pytest.mark.parametrize("limit", ["-1", "5000"], ids=["crowded filter", "roomy filter"])
+def test_a_sparse_lookup_is_exact(spark, limit):
+    entries = [(None, 0), (7, -7), *[(key, key) for key in range(7, 3000, 7)]]
+    table = SparseLookup(frame(spark, entries, "key long, value long"), "key")
+    facts = frame(spark, [(key,) for key in [None, None, *range(1, 3000)]], "key int")
+    absent = [key for key in range(3000) if key % 7]
+    with defaults(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        assert_same_rows(table.attach(facts), [(None, 0), *entries, *[(key, None) for key in absent]])
+        assert_same_rows(table.matching(facts, hot=()), [(key,) for key in [None, None, *range(7, 3000, 7)]])
+        assert_same_rows(table.not_matching(facts, hot=()), [(key,) for key in absent])
+
+
 def test_lookup_is_broadcast_only_within_the_limit(spark):
     facts = frame(spark, [("a",)], "key string")
     with defaults(spark, {BROADCAST_LIMIT_SETTING: "1000"}):

@@ -5,12 +5,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import keys_of
+from tallyhouse.operators.lookup import BROADCAST_LIMIT_SETTING, keys_of
 from tallyhouse.schemas import COUNT, TEXT, table
+from tallyhouse.session import defaults
 from tallyhouse.sources.batch_tables import COMPACT_AFTER, BatchTable, KeyedTable
 from tallyhouse.sources.filesystem import exists
 from tallyhouse.sources.scratch import scratch_folder, stage, workspace
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_same_rows, plan_of, shuffled_rows
 from tests.datasets import frame
 from tests.stops import stopped_before_commit_of
 
@@ -83,6 +84,14 @@ def test_a_few_keys_are_read_from_their_buckets_and_filters_reach_the_scan(spark
     assert_same_rows(found, [("7", -1), ("8", 8)])
 
 
+def test_unchanged_rows_are_not_shuffled_when_the_changed_keys_are_too_many_to_broadcast(spark, large_table):
+    large_table.add(1, frame(spark, [(str(number), -1) for number in range(0, 50_000, 50)], ENTRIES))
+    with defaults(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+        current = large_table.read()
+    assert shuffled_rows(current) < 10_000
+    assert_same_rows(current, [(str(number), number if number % 50 else -1) for number in range(50_000)])
+
+
 def test_a_workspace_goes_away_and_what_it_keeps_stays(spark):
     with workspace(spark, "numbers") as work:
         kept = work.keep(work.stage(spark.range(3), "passing"), "lasting")
