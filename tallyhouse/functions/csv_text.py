@@ -16,10 +16,14 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _BLANK_LINES = r"(?:[ \t]*+(?:[\r\n]|\z))*+"
 
+# Only a quote at the start of a field opens anything, so this leaps from quote to quote. For Java and Python alike.
+CLOSED_QUOTES = rf'{_FIELD}(?:[^"]++|(?<![,\r\n])"|"{_QUOTED_TEXT}")*+'
+FIRST_RECORD = rf"(?:[ \t]*+(?:[\r\n]|\Z))*+(?!\Z)({_RECORD})(?=[\r\n]|\Z)"
+
 
 def quotes_are_closed(text: Column) -> Column:
     """Whether every field of the document that opens with a quote also closes it."""
-    return text.rlike(rf"\A{_BYTE_ORDER_MARK}{_FIELD}(?:[,\r\n]{_FIELD})*+\z")
+    return text.rlike(rf"\A{_BYTE_ORDER_MARK}{CLOSED_QUOTES}\z")
 
 
 def split_records(text: Column) -> Column:
@@ -48,7 +52,7 @@ def unquote(field: Column) -> Column:
 
 def first_record(text: str) -> tuple[list[str], str] | None:
     """The values of a document's first record and the text after it; None if there is none or a quote stays open."""
-    record = re.match(rf"(?:[ \t]*+(?:[\r\n]|\Z))*+(?!\Z)({_RECORD})(?=[\r\n]|\Z)", text)
+    record = re.match(FIRST_RECORD, text)
     if record is None:
         return None
     fields = re.findall(rf',(?:"({_QUOTED_TEXT})")?([^,]*+)', f",{record[1]}")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.csv_text import first_record, quotes_are_closed, split_fields, split_records, unquote
 from tallyhouse.operators.reshape import empty_table, union_all
+from tallyhouse.sources.csv_columns import TOO_MANY_FIELDS, UNCLOSED_QUOTE, split_columns
 from tallyhouse.sources.csv_pieces import shared_files, whole_files
 from tallyhouse.sources.filesystem import FileInfo, exists, list_files, read_start, write_marker
 
@@ -67,12 +68,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, allow_empty: bo
             raise MissingColumnsError(f"{files[0].path} lacks the columns {', '.join(absent)}.")
         for file in files:
             is_shared = file.size > SHARED_FILE_BYTES or file.name.lower().endswith(_COMPRESSED)
-            groups[opening.names, opening.usual_line_end if is_shared else None].append(_escape_wildcards(file.path))
+            groups[opening.names, opening.usual_line_end if is_shared else None].append(file)
 
-    parts = [
-        _parse(shared_files(spark, paths, line_end) if line_end else whole_files(spark, paths), names, schema)
-        for (names, line_end), paths in groups.items()
-    ]
+    parts = [_read_files(spark, files, names, line_end, schema) for (names, line_end), files in groups.items()]
     rows = union_all(parts) if parts else empty_table(spark, schema)
     if not allow_empty and not any(opening.has_records for opening, _ in exports) and rows.isEmpty():
         raise EmptyInputError(f"{path} holds only a header." if parts else f"{path} is empty.")
@@ -119,19 +117,36 @@ def _read_opening(spark: SparkSession, file: FileInfo, size: int = _FIRST_LOOK_B
     return _Opening(tuple(names), line_end, bool(rest.strip(" \t\r\n"))) if start.strip(_BLANK) else None
 
 
-def _parse(pieces: DataFrame, names: tuple[str, ...], schema: StructType) -> DataFrame:
+def _read_files(
+    spark: SparkSession, files: list[FileInfo], names: tuple[str, ...], line_end: str | None, schema: StructType
+) -> DataFrame:
+    """Files with the same header. Small tables, such as reports, are not worth starting Python workers for."""
+    paths, places = [_escape_wildcards(file.path) for file in files], [names.index(name) for name in schema.names]
+    pieces = shared_files(spark, paths, line_end) if line_end else whole_files(spark, paths)
+    is_large = line_end is not None or sum(file.size for file in files) > SHARED_FILE_BYTES
+    parse = _parse_in_bulk if is_large and len(names) > 1 else _parse
+    values = [F.nullif(F.col("values")[index], F.lit("")) for index in range(len(schema))]
+    typed = [value.try_cast(field.dataType).alias(field.name) for value, field in zip(values, schema)]
+    return parse(pieces, len(names), places).select(*typed)
+
+
+def _parse_in_bulk(pieces: DataFrame, width: int, places: list[int]) -> DataFrame:
+    wanted = F.array(*[f"field_{place}" for place in places])
+    values = F.when(F.col("fault").isNull(), wanted).otherwise(F.raise_error(F.col("fault")))
+    return split_columns(pieces, width, places).select(_once(values).alias("values"))
+
+
+def _parse(pieces: DataFrame, width: int, places: list[int]) -> DataFrame:
     text, record, fields = F.col("text"), F.col("record"), F.col("fields")
     is_closed = ~text.contains('"') | quotes_are_closed(text)
-    records = F.when(is_closed, split_records(text)).otherwise(F.raise_error("A quoted field is never closed."))
-    too_long = F.raise_error(F.concat(F.lit("A record has more fields than the header: "), record))
-    values = [F.nullif(F.col("values")[index], F.lit("")) for index in range(len(schema))]
-    wanted = F.array(*[unquote(F.get(fields, names.index(name))) for name in schema.names])
+    records = F.when(is_closed, split_records(text)).otherwise(F.raise_error(UNCLOSED_QUOTE))
+    too_long = F.raise_error(F.concat(F.lit(TOO_MANY_FIELDS), record))
+    wanted = F.array(*[unquote(F.get(fields, place)) for place in places])
     return (
         pieces.select("has_header", F.posexplode(records).alias("place", "record"))
         .where(F.col("place") >= F.col("has_header").cast("int"))
         .withColumn("fields", _once(split_fields(record)))
-        .select(_once(F.when(F.size(fields) <= len(names), wanted).otherwise(too_long)).alias("values"))
-        .select(*[value.try_cast(field.dataType).alias(field.name) for value, field in zip(values, schema)])
+        .select(_once(F.when(F.size(fields) <= width, wanted).otherwise(too_long)).alias("values"))
     )
 
 

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import random
+import re
 import uuid
 from datetime import date
 
@@ -13,7 +14,7 @@ from tallyhouse.schemas import DAY, FLAG, NUMBER, TEXT, table
 from tallyhouse.session import defaults
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.csv_files import EmptyInputError, MissingColumnsError, read_csv, write_csv
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.datasets import frame
 
 PAIR = table(a=TEXT, b=TEXT)
@@ -128,3 +129,29 @@ def test_parts_without_their_marker_are_taken_for_unfinished(spark, tmp_path):
     (tmp_path / f"part-00000-{uuid.uuid4()}-c000.csv").write_text("a,b\n1,2\n")
     with pytest.raises(csv_files.UnfinishedInputError):
         read_csv(spark, str(tmp_path), PAIR)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_a_large_table_is_split_in_bulk_into_the_same_rows(spark, tmp_path, monkeypatch, seed):
+    chance = random.Random(seed)
+
+    def field():
+        text = "".join(chance.choices([*AWKWARD, "a longer stretch of plain text" * seed], k=chance.randint(0, 5)))
+        plain = re.sub(r'^[",\r\n]+|[,\r\n]', "", text)
+        return chance.choice([plain, '"' + text.replace('"', '""') + '"' + chance.choice(["", plain])])
+
+    for name, opening in [("one.csv", '\N{BYTE ORDER MARK}"b",c,a\n'), ("two.csv", " \r\n\nb,c,a\r")]:
+        records = [",".join(field() for _ in range(chance.randint(0, 3))) for _ in range(3000)]
+        text = opening + "".join(record + chance.choice(["\n", "\r\n", "\r"]) for record in records)
+        (tmp_path / name).write_bytes(text.encode() + b"not UTF-8,,\xe9t\xe9")
+    expected = read_csv(spark, str(tmp_path), PAIR).collect()
+    monkeypatch.setattr(csv_files, "SHARED_FILE_BYTES", max(file.stat().st_size for file in tmp_path.iterdir()))
+    in_bulk = read_csv(spark, str(tmp_path), PAIR)
+    assert "regexp_extract" not in plan_of(in_bulk)
+    assert_same_rows(in_bulk, expected)
+
+
+def test_a_long_record_fails_whatever_is_asked_of_the_table(spark, tmp_path, either_reader):
+    (tmp_path / "t.csv").write_text("a,b\n1,2\n3\n1,204,50\n")
+    with pytest.raises(SparkRuntimeException, match="more fields than the header: 1,204,50"):
+        read_csv(spark, str(tmp_path), PAIR).where("a = '3'").count()
