@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.cleaning.customers import clean_customers, keep_latest_signup
 from tallyhouse.cleaning.fields import sentinels_to_null
 from tallyhouse.functions.text import is_missing
-from tallyhouse.operators.lookup import keys_of
+from tallyhouse.operators.lookup import SparseLookup, keys_of
 from tallyhouse.operators.ordering import first_per_group
 from tallyhouse.schemas import CLEAN_CUSTOMERS, COUNT, MOMENT, ORDER_UPDATES, RAW_ORDERS, table
 from tallyhouse.sources.batch_tables import KeyedTable
@@ -34,7 +34,7 @@ def latest_changes(updates: DataFrame) -> DataFrame:
 
 def apply_changes(orders: DataFrame, latest: DataFrame) -> DataFrame:
     """The orders after each latest change has replaced all rows with its id, or been added."""
-    untouched = keys_of(latest, "order_id").not_matching(orders)
+    untouched = SparseLookup(latest.select("order_id"), "order_id").not_matching(orders)
     return untouched.unionByName(latest.select(*orders.columns))
 
 

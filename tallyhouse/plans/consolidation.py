@@ -34,14 +34,20 @@ class SourceCounts(NamedTuple):
 
 
 def consolidate_orders(
-    raw_orders: DataFrame, updates: DataFrame, files: DataFrame, web_orders: DataFrame, clean_dir: str
+    raw_orders: DataFrame,
+    updates: DataFrame,
+    files: DataFrame,
+    web_orders: DataFrame,
+    clean_dir: str,
+    compressed: bool = False,
 ) -> dict[str, SourceCounts]:
     """Replace the clean orders in ``clean_dir``, where the reporting job reads them, and list the rejected files there.
 
     The latest update of an order takes the place of its rows in the export, but never of shop or web rows. A file that
-    is sent again adds nothing. All that remains is cleaned as one table, so the medians span every source.
+    is sent again adds nothing. All that remains is cleaned as one table, so the medians span every source. With
+    ``compressed`` the table's files are gzipped, which the reporting job reads just as well.
     """
-    spark = raw_orders.sparkSession
+    spark, path = raw_orders.sparkSession, f"{clean_dir}/{layout.CLEAN_ORDERS}"
     with workspace(spark, "consolidation") as work:
         digested = check_files(files).withColumn("digest", F.sha2("csv_text", 256)).drop("csv_text")
         preparations = [
@@ -56,7 +62,7 @@ def consolidate_orders(
         rejected = checked.where(F.col("outcome") != LOADABLE).select("file_id", "file_name", "outcome")
         steps = [
             gathered.groupBy("source").agg(F.count("*"), F.count_if(~lacks_both_ids())).collect,
-            lambda: write_csv(clean_orders(gathered).to(CONSOLIDATED_ORDERS), f"{clean_dir}/{layout.CLEAN_ORDERS}"),
+            lambda: write_csv(clean_orders(gathered).to(CONSOLIDATED_ORDERS), path, compressed=compressed),
             lambda: write_csv(rejected, f"{clean_dir}/{layout.REJECTED_FILES}"),
         ]
         found = {source: SourceCounts(*figures) for source, *figures in side_by_side(spark, steps)[0]}

@@ -65,7 +65,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean orders of the whole business: the export, its change feed, the shops' files and the web shop."""
     data, clean_dir = SalesData(spark, data_dir), scratch_folder(spark, "consolidated")
-    consolidate_orders(data.raw_orders, data.order_updates, data.order_files, data.web_orders, clean_dir)
+    sources = data.raw_orders, data.order_updates, data.order_files, data.web_orders
+    consolidate_orders(*sources, clean_dir, compressed=True)
     return read_csv(spark, f"{clean_dir}/{layout.CLEAN_ORDERS}", CONSOLIDATED_ORDERS, allow_empty=True)
 
 

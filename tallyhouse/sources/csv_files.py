@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.csv_text import first_record, quotes_are_closed, split_fields, split_records, unquote
 from tallyhouse.operators.reshape import empty_table, union_all
+from tallyhouse.sources.compression import GZIP
 from tallyhouse.sources.csv_columns import TOO_MANY_FIELDS, UNCLOSED_QUOTE, split_columns
 from tallyhouse.sources.csv_pieces import shared_files, whole_files
 from tallyhouse.sources.filesystem import FileInfo, exists, list_files, read_start, write_marker
@@ -82,9 +83,9 @@ def column_names(spark: SparkSession, path: str) -> tuple[str, ...]:
     return max((opening.names for opening, _ in _exports(spark, path)), key=len, default=())
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a folder of files that have a header, ISO dates and an empty field for null."""
-    rows.write.mode(mode).csv(
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", compressed: bool = False) -> None:
+    """Write a folder of files that have a header, ISO dates and an empty field for null; gzipped if ``compressed``."""
+    rows.write.mode(mode).options(**(GZIP if compressed else {})).csv(
         path, header=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_QUOTING
     )
     if not exists(rows.sparkSession, f"{path}/{_FINISHED}"):
