@@ -21,6 +21,9 @@ from tallyhouse.sources.filesystem import FileInfo, exists, list_files, read_sta
 # A file beyond this size, or a compressed one, is shared among tasks. The rows are the same either way.
 SHARED_FILE_BYTES = 16 * 1024**2
 
+# Written files of ordinary sales records stay below that size, which spares their readers the search for record ends.
+RECORDS_PER_FILE = 150_000
+
 # A quote within a quoted field is doubled, and no other character is special: neither the backslash nor NUL.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -85,7 +88,7 @@ def column_names(spark: SparkSession, path: str) -> tuple[str, ...]:
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", compressed: bool = False) -> None:
     """Write a folder of files that have a header, ISO dates and an empty field for null; gzipped if ``compressed``."""
-    rows.write.mode(mode).options(**(GZIP if compressed else {})).csv(
+    rows.write.mode(mode).options(**(GZIP if compressed else {})).option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
         path, header=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_QUOTING
     )
     if not exists(rows.sparkSession, f"{path}/{_FINISHED}"):
