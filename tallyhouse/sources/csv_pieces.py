@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import quotes_are_closed, rest_of_quoted_record
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.parquet_files import store_parquet
+from tallyhouse.sources.scratch import scratch_folder
 
 
 def whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -27,7 +28,8 @@ def whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def shared_files(spark: SparkSession, paths: list[str], line_end: str) -> DataFrame:
     """Each file as many rows of ``text``, cut at ``line_end``. ``has_header`` marks the one with its first record."""
-    chunks = stage(_with_quote_notes(_chunks(spark, paths, line_end)), "csv-chunks")
+    noted = _with_quote_notes(_chunks(spark, paths, line_end))
+    chunks = store_parquet(noted, scratch_folder(spark, "csv-chunks"), compression="zstd")
     seams = Lookup.staged(_seams(chunks), "chunk")
     text, moved, never = F.col("text"), F.col("moved"), F.lit(False)
     untouched = seams.not_matching(chunks, hot=()).select(text, never.alias("has_header"))

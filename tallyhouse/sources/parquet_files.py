@@ -15,7 +15,7 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType,
     return spark.read.schema(schema).options(**options).parquet(*paths) if paths else empty_table(spark, schema)
 
 
-def store_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def store_parquet(rows: DataFrame, path: str, mode: str = "errorifexists", **options: str) -> DataFrame:
     """Write ``rows`` to ``path`` in the given save mode and return the stored table."""
-    rows.write.mode(mode).parquet(path)
+    rows.write.mode(mode).options(**options).parquet(path)
     return read_parquet(rows.sparkSession, [path], rows.schema)
