@@ -22,9 +22,12 @@ def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
     side_by_side(spark, [partial(write_csv, rows, f"{folder}/{name}") for name, rows in tables.items()])
 
 
-def export_json(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
+def export_json(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, compressed: bool = False
+) -> DataFrame:
     """Replace ``<folder>/<name>`` with JSON lines, for each table. Returns the lines, keyed by the first column."""
-    side_by_side(spark, [partial(write_json_records, rows, f"{folder}/{name}") for name, rows in tables.items()])
+    write = partial(write_json_records, compressed=compressed)
+    side_by_side(spark, [partial(write, rows, f"{folder}/{name}") for name, rows in tables.items()])
     stored = {name: read_json_records(spark, f"{folder}/{name}", rows.columns[0]) for name, rows in tables.items()}
     return stack("dataset", stored)
 

@@ -89,10 +89,10 @@ def json_records_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two clean tables and the four reports as stored JSON records with explicit nulls."""
+    """The two clean tables and the four reports as stored, gzipped JSON records with explicit nulls."""
     data = SalesData(spark, data_dir)
     tables = {"clean_customers": data.customers, "clean_orders": data.orders, **data.reports}
-    return export_json(spark, tables, scratch_folder(spark, "json-export"))
+    return export_json(spark, tables, scratch_folder(spark, "json-export"), compressed=True)
 
 
 def customer_sample_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import TEXT, table
+from tallyhouse.sources.compression import GZIP
 
 
 def as_json_records(rows: DataFrame) -> DataFrame:
@@ -13,9 +14,9 @@ def as_json_records(rows: DataFrame) -> DataFrame:
     return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"))
 
 
-def write_json_records(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a folder of files with one JSON object per line."""
-    as_json_records(rows).write.mode(mode).text(path)
+def write_json_records(rows: DataFrame, path: str, mode: str = "overwrite", compressed: bool = False) -> None:
+    """Write a folder of files with one JSON object per line; gzipped if ``compressed``."""
+    as_json_records(rows).write.mode(mode).options(**(GZIP if compressed else {})).text(path)
 
 
 def read_json_records(spark: SparkSession, path: str, key: str) -> DataFrame:
