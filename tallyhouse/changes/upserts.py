@@ -70,7 +70,7 @@ class OrderTable:
     def initialize(self, raw_orders: DataFrame) -> None:
         """Store the raw orders to start from, unless the table has been started before."""
         unversioned = {"update_id": F.lit(None).cast(COUNT), "changed_at": F.lit(None).cast(MOMENT)}
-        self._table.replace(0, sentinels_to_null(raw_orders).withColumns(unversioned))
+        self._table.start_unbucketed(sentinels_to_null(raw_orders).withColumns(unversioned))
 
     def merge(self, updates: DataFrame) -> None:
         """Merge a batch of the order feed, and set its updates without an order id aside."""

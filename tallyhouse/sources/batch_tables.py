@@ -165,6 +165,16 @@ class KeyedLog(BatchTable):
         self.key = key
         self.rows_per_bucket = rows_per_bucket
 
+    def start_unbucketed(self, rows: DataFrame) -> None:
+        """Store ``rows`` as batch 0 without shuffling or sorting them: for rows that are never looked up by key."""
+
+        def write(folder: str) -> None:
+            # A stopped attempt may have left other buckets, which a write without rows replaces by none.
+            self._write(rows.limit(0), folder)
+            rows.to(self.schema).write.parquet(f"{folder}/bucket=0")
+
+        self.batches.commit(0, write)
+
     def read(self, before: int | None = None, only: Lookup | None = None, where: Column | None = None) -> DataFrame:
         """The table as it is now or was ``before`` a batch; with ``only``, just the rows whose key is in that.
 

@@ -50,6 +50,16 @@ def test_orders_and_their_quarantine(spark, data, tmp_path):
     assert spark.read.schema(data.raw_orders.schema).parquet(str(tmp_path / "orders/batch=3")).isEmpty()
 
 
+def test_the_starting_orders_are_stored_without_being_sorted_or_shuffled(spark, tmp_path):
+    orders = [(f"O{number}", None, None, None, None, None) for number in range(9, 0, -1)]
+    table = OrderTable(spark, str(tmp_path / "stored"))
+    raw_orders = SalesData(spark, write_tables(tmp_path, orders_raw=orders)).raw_orders
+    with stopped_before_commit_of("orders"):
+        table.initialize(raw_orders)
+    table.initialize(raw_orders)
+    assert rows_of(table.read().drop("update_id")) == orders
+
+
 def test_region_history(spark, data, tmp_path):
     history = RegionHistory(spark, str(tmp_path))
     history.initialize(data.customers)
