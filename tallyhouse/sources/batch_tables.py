@@ -166,12 +166,18 @@ class KeyedLog(BatchTable):
         self.rows_per_bucket = rows_per_bucket
 
     def start_unbucketed(self, rows: DataFrame) -> None:
-        """Store ``rows`` as batch 0 without shuffling or sorting them: for rows that are never looked up by key."""
+        """Store ``rows`` as batch 0 in a single bucket: for rows that are never looked up by key.
 
-        def write(folder: str) -> None:
+        A table of ordinary bucket size becomes one sorted file as usual. A larger one is neither shuffled nor sorted.
+        """
+
+        def write(folder: str) -> int:
+            if rows.count() < self.rows_per_bucket:
+                return self._write(rows, folder)
             # A stopped attempt may have left other buckets, which a write without rows replaces by none.
             self._write(rows.limit(0), folder)
             rows.to(self.schema).write.parquet(f"{folder}/bucket=0")
+            return 1
 
         self.batches.commit(0, write)
 

@@ -53,6 +53,7 @@ def test_orders_and_their_quarantine(spark, data, tmp_path):
 def test_the_starting_orders_are_stored_without_being_sorted_or_shuffled(spark, tmp_path):
     orders = [(f"O{number}", None, None, None, None, None) for number in range(9, 0, -1)]
     table = OrderTable(spark, str(tmp_path / "stored"))
+    table._table.rows_per_bucket = 5
     raw_orders = SalesData(spark, write_tables(tmp_path, orders_raw=orders)).raw_orders
     with stopped_before_commit_of("orders"):
         table.initialize(raw_orders)
